@@ -1,0 +1,90 @@
+"""Scoring by joins, for fits whose centroids are too large to broadcast.
+
+Each function takes vectors with a ``_fit`` column and centroids as ``(_fit, cluster_id,
+term_index, weight)`` rows, and adds the same columns as the ``Scorer`` method of its name.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from topicmill.clustering.scorer import SCORE_TOLERANCE
+from topicmill.functions.vectors import squared_length
+from topicmill.operators.joins import join_skewed
+from topicmill.operators.ranking import identify_rows
+from topicmill.operators.vector_forms import to_entries
+
+# Every vector and every centroid gets an entry at this position. Through it, a vector meets the
+# clusters that it shares no term with, and learns each centroid's length.
+_SHARED_POSITION = -1
+
+
+def score_all(vectors: DataFrame, centroids: DataFrame, metric: str) -> DataFrame:
+    """Add the array columns ``cluster_ids`` and ``scores``."""
+    rows = identify_rows(vectors, "_row")
+    entries = to_entries(
+        rows.select(
+            "_row",
+            "_fit",
+            F.array_prepend("indices", _SHARED_POSITION).alias("indices"),
+            F.array_prepend("weights", 0.0).alias("weights"),
+        )
+    )
+    values = centroids.withColumnRenamed("weight", "value")
+    squares = values.groupBy("_fit", "cluster_id").agg(
+        F.lit(_SHARED_POSITION).alias("term_index"), F.sum(F.col("value") ** 2).alias("value")
+    )
+    is_shared = F.col("term_index") == _SHARED_POSITION
+    clusters = (
+        join_skewed(entries, values.unionByName(squares), ["_fit", "term_index"])
+        .groupBy("_row", "cluster_id")
+        .agg(
+            F.sum(F.col("weight") * F.col("value")).alias("dot"),
+            F.max(F.when(is_shared, F.col("value"))).alias("square"),
+        )
+        .groupBy("_row")
+        .agg(F.sort_array(F.collect_list(F.struct("cluster_id", "dot", "square"))).alias("_all"))
+    )
+    score = {
+        "dot": lambda cluster, own: cluster.dot,
+        "euclidean": lambda cluster, own: 2 * cluster.dot - cluster.square - own,
+        "cosine": lambda cluster, own: F.coalesce(
+            F.try_divide(cluster.dot, F.sqrt(cluster.square * own)), F.lit(0.0)
+        ),
+    }[metric]
+    own_squares = F.array_repeat(squared_length("weights"), F.size("_all"))
+    return rows.join(clusters, "_row").select(
+        *vectors.columns,
+        F.col("_all.cluster_id").alias("cluster_ids"),
+        F.zip_with("_all", own_squares, score).alias("scores"),
+    )
+
+
+def label(vectors: DataFrame, centroids: DataFrame, metric: str) -> DataFrame:
+    """Add ``cluster_id``, ``score`` and ``runner_up_score``."""
+    bar = F.array_repeat(F.array_max("scores") - SCORE_TOLERANCE, F.size("scores"))
+    ties = F.zip_with("scores", bar, lambda score, lowest: score >= lowest)
+    placed = score_all(vectors, centroids, metric).withColumn(
+        "_place", F.array_position(ties, True).cast("int") - 1
+    )
+    others = F.filter("scores", lambda _, place: place != F.col("_place"))
+    return placed.select(
+        *vectors.columns,
+        F.get("cluster_ids", "_place").alias("cluster_id"),
+        F.get("scores", "_place").alias("score"),
+        F.array_max(others).alias("runner_up_score"),
+    )
+
+
+def measure(vectors: DataFrame, centroids: DataFrame, _: str) -> DataFrame:
+    """Add ``squared_error``, against the cluster that each row names."""
+    rows = identify_rows(vectors, "_row")
+    entries = to_entries(rows.select("_row", "_fit", "cluster_id", "indices", "weights"))
+    values = centroids.withColumnRenamed("weight", "value")
+    matched = join_skewed(entries, values, ["_fit", "cluster_id", "term_index"])
+    explained = matched.groupBy("_row").agg(
+        F.sum(F.col("value") * (2 * F.col("weight") - F.col("value"))).alias("_explained")
+    )
+    error = squared_length("weights") - F.coalesce("_explained", F.lit(0.0))
+    return rows.join(explained, "_row", "left").select(
+        *vectors.columns, F.greatest(error, F.lit(0.0)).alias("squared_error")
+    )
