@@ -1,7 +1,7 @@
 """Scoring by joins, for fits whose centroids are too large to broadcast.
 
 Each function takes vectors with a ``_fit`` column and centroids as ``(_fit, cluster_id,
-term_index, weight)`` rows, and adds the same columns as the ``Scorer`` method of its name.
+term_index, weight)`` rows, and adds the same columns as the ``FitScores`` method of its name.
 """
 
 from pyspark.sql import DataFrame

@@ -6,12 +6,13 @@ from copy import deepcopy
 from dataclasses import dataclass
 from functools import partial
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
 from topicmill.clustering.course import Course, Settings
 from topicmill.clustering.model import MAX_HELD_ENTRIES, Model
-from topicmill.clustering.training import RunningSums, TrainingSet
+from topicmill.clustering.training import Outcome, TrainingSet
 from topicmill.operators.curves import SSE_TOLERANCE
 from topicmill.sources.small_tables import small_table
 
@@ -109,7 +110,7 @@ def _run_stage(
     largest = max(map(training.max_entries, waves), default=0)
     n_threads = min(_MAX_CONCURRENT_WAVES, max(1, _MAX_ENTRIES_IN_FLIGHT // (largest + 1)))
     store_results = len(waves) > 1 and training.max_entries(model) > MAX_HELD_ENTRIES
-    step = partial(training.step, new_sums=partial(RunningSums, metric=settings.metric))
+    step = partial(training.step, metric=settings.metric)
     step_by_join = partial(training.step_by_join, metric=settings.metric)
 
     def run_wave(wave: Model) -> Model:
@@ -130,8 +131,8 @@ def _iterate(
     step: Callable, model: Model, courses: dict[int, Course], settings: Settings, n_iterations: int
 ) -> Model:
     """Advance a model's fits and their ``courses``. A finished fit drops out of later passes."""
-    finished, last_seen = [], {}
-    for iteration in range(n_iterations):
+    finished, cycles = [], {key: _CycleFinder() for key in model.shapes}
+    for _ in range(n_iterations):
         if not (keys := list(model.shapes)):
             break
         model, outcomes = step(model)
@@ -143,8 +144,23 @@ def _iterate(
             course.record(error, outcome.n_clusters, settings)
             if course.finished:
                 finished.append(model.select([key]))
-            elif outcome.fingerprint and (key, outcome) in last_seen:
-                course.skip_cycles(iteration - last_seen[key, outcome], settings)
-            last_seen[key, outcome] = iteration
+            elif period := cycles[key].period(outcome, model.held.get(key)):
+                course.skip_cycles(period, settings)
         model = model.select([key for key in keys if not courses[key].finished])
     return model.union(finished)
+
+
+class _CycleFinder:
+    """Brent's method: compare each state with one that is remembered for ever longer spans."""
+
+    def __init__(self) -> None:
+        self._remembered, self._age, self._span = None, 0, 1
+
+    def period(self, outcome: Outcome, centroids: pa.RecordBatch | None) -> int | None:
+        """How many iterations ago the fit was in exactly this state, if that is known."""
+        self._age += 1
+        if centroids is not None and (outcome, centroids) == self._remembered:
+            return self._age
+        if self._age >= self._span:
+            self._remembered, self._age, self._span = (outcome, centroids), 0, 2 * self._span
+        return None

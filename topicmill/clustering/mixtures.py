@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicmill.clustering.model import Model
-from topicmill.clustering.scorer import Scorer
+from topicmill.clustering.scorer import FitScores, Panel
 from topicmill.clustering.training import RunningSums, TrainingSet
 from topicmill.functions.batches import SparseRows
 
@@ -31,7 +31,7 @@ def fit_mixtures(count_vectors: DataFrame, start: Model, iterations: int) -> Mod
         if start.plan_waves(training.width)[1].shapes:
             raise ValueError("the topics exceed the broadcast limit; use fewer topics or terms")
         for _ in range(iterations):
-            topics, _ = training.step(topics, _ExpectedCounts)
+            topics, _ = training.step(topics, summing=_ExpectedCounts)
     return topics
 
 
@@ -47,13 +47,13 @@ def topic_shares(count_vectors: DataFrame, topics: Model) -> DataFrame:
     shared = topics.broadcast()
 
     def infer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer = Scorer(shared.value[0], "dot")
-        chances = _term_chances(scorer.matrix)
+        (centroids,) = shared.value.values()
+        chances = _term_chances(Panel([centroids]).matrix)
         for batch in batches:
             shares = np.full((len(batch), chances.shape[1]), 1 / chances.shape[1])
             for rows, _, counts, gathered in SparseRows(batch).gather(chances):
                 shares[rows] = _shares(counts, gathered)
-            for topic_id, column in zip(scorer.cluster_ids, shares.T):
+            for topic_id, column in zip(centroids["cluster_id"].to_numpy(), shares.T):
                 columns = [batch["doc_id"], np.full(len(batch), topic_id), column]
                 yield pa.record_batch(columns, ["doc_id", "topic_id", "share"])
 
@@ -64,11 +64,12 @@ def topic_shares(count_vectors: DataFrame, topics: Model) -> DataFrame:
 class _ExpectedCounts(RunningSums):
     """Totals in which every topic gets its part of each document."""
 
-    def __init__(self, centroids: pa.RecordBatch, width: int):
-        super().__init__(centroids, width)
-        self.chances = _term_chances(self.scorer.matrix)
+    chances: np.ndarray | None = None
 
-    def add(self, vectors: SparseRows) -> None:
+    def add(self, scored: FitScores) -> None:
+        vectors = scored.meeting.vectors
+        if self.chances is None:
+            self.chances = _term_chances(scored.meeting.panel.matrix)
         self.n_docs += len(vectors)
         self.n_stored += np.bincount(vectors.indices, minlength=self.totals.shape[1])
         topic_starts = np.arange(len(self.totals)) * self.totals.shape[1]

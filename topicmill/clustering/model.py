@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from topicmill.clustering import joined
-from topicmill.clustering.scorer import METRICS, Scorer, rows_by_fit
+from topicmill.clustering.scorer import METRICS, FitScores, Scorer
 from topicmill.functions.batches import lists_by_row
 from topicmill.operators.vector_forms import VECTOR_COLUMNS, other_columns, to_entries
 from topicmill.session import max_broadcast_bytes
@@ -89,14 +89,14 @@ class Model:
         tie, so it gets the empty vectors. The runner-up is null if the fit has just one cluster.
         """
         added = "cluster_id bigint, score double, runner_up_score double"
-        return self._apply(vectors, added, Scorer.label, joined.label, metric, keep_vectors)
+        return self._apply(vectors, added, FitScores.label, joined.label, metric, keep_vectors)
 
     def score_all(
         self, vectors: DataFrame, metric: str = "dot", keep_vectors: bool = False
     ) -> DataFrame:
         """Give each vector its ``scores`` for all of a fit's ``cluster_ids``, in rising order."""
         added = "cluster_ids array<bigint>, scores array<double>"
-        return self._apply(vectors, added, Scorer.score_all, joined.score_all, metric, keep_vectors)
+        return self._apply(vectors, added, FitScores.score_all, joined.score_all, metric, keep_vectors)
 
     def score(self, vectors: DataFrame, metric: str = "dot") -> DataFrame:
         """The result of :meth:`score_all` with one ``(cluster_id, score)`` row per cluster."""
@@ -106,7 +106,7 @@ class Model:
 
     def measure(self, members: DataFrame) -> DataFrame:
         """Give each labelled vector the ``squared_error`` of its stored entries in its cluster."""
-        return self._apply(members, "squared_error double", Scorer.measure, joined.measure)
+        return self._apply(members, "squared_error double", FitScores.measure, joined.measure)
 
     def entries(self) -> DataFrame:
         """The centroids in the form that :meth:`from_entries` reads."""
@@ -230,11 +230,12 @@ def _scoring_task(
     shared: Broadcast, metric: str, compute: Callable, kept: list[str], names: list[str]
 ) -> Callable:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorers = {fit: Scorer(centroids, metric) for fit, centroids in shared.value.items()}
+        scorer = Scorer(shared.value, metric)
         for batch in batches:
-            for fit, piece, vectors in rows_by_fit(batch, scorers):
-                added = [np.full(len(piece), fit), *compute(scorers[fit], vectors, piece)]
-                yield pa.record_batch([*piece.select(kept).columns, *added], names)
+            for scored in scorer.score(batch):
+                rows = scored.meeting.batch
+                added = [np.full(len(rows), scored.fit), *compute(scored)]
+                yield pa.record_batch([*rows.select(kept).columns, *added], names)
 
     return score
 

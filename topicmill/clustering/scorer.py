@@ -1,6 +1,8 @@
-"""Scoring one batch of vectors against the broadcast centroids of one fit."""
+"""Scoring batches of vectors against broadcast centroids, inside a task."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -13,73 +15,100 @@ METRICS = ("dot", "cosine", "euclidean")
 # Scores this close to the highest one tie, so that floating-point noise never decides a label.
 SCORE_TOLERANCE = 1e-9
 
-_MAX_SCORES_AT_ONCE = 1 << 22
+_MAX_SCORES_AT_ONCE = 1 << 21
 
 
-class Scorer:
-    """A fit's ``(cluster_id, indices, weights)`` rows, in rising order, as a dense matrix."""
+class Panel:
+    """The centroids of some fits side by side, so that one product scores them all."""
 
-    def __init__(self, centroids: pa.RecordBatch, metric: str):
-        rows = SparseRows(centroids)
-        self.metric = metric
-        self.cluster_ids = centroids["cluster_id"].to_numpy()
-        self.squared_lengths = rows.squared_lengths if metric != "dot" else None
+    def __init__(self, fits: Sequence[pa.RecordBatch]):
+        self.centroids = rows = SparseRows(pa.concat_batches(fits))
         # The extra last row is zero and stands for all positions that no centroid has.
         self.matrix = np.zeros((rows.indices.max(initial=-1) + 2, len(rows)))
         self.matrix[rows.indices, rows.per_entry(np.arange(len(rows)))] = rows.weights
 
-    def scores(self, vectors: SparseRows) -> np.ndarray:
-        """One row per vector and one column per cluster."""
-        products = vectors.times(self.matrix)
+
+class Meeting:
+    """Some rows of a batch and the panel that they are scored against."""
+
+    def __init__(self, batch: pa.RecordBatch, panel: Panel, metric: str):
+        self.batch, self.vectors, self.panel, self.metric = batch, SparseRows(batch), panel, metric
+
+    @cached_property
+    def scores(self) -> np.ndarray:
+        """One row per vector and one column per centroid."""
+        products = self.vectors.times(self.panel.matrix)
         if self.metric == "dot":
             return products
+        own, theirs = self.vectors.squared_lengths[:, None], self.panel.centroids.squared_lengths
         if self.metric == "euclidean":
-            return 2 * products - self.squared_lengths - vectors.squared_lengths[:, None]
-        lengths = np.outer(np.sqrt(vectors.squared_lengths), np.sqrt(self.squared_lengths))
+            return 2 * products - theirs - own
+        lengths = np.sqrt(own) * np.sqrt(theirs)
         return products / np.where(lengths > 0, lengths, 1.0)
 
-    def label(self, vectors: SparseRows, _: pa.RecordBatch) -> list:
-        """The columns ``cluster_id``, ``score`` and ``runner_up_score``."""
-        scores = self.scores(vectors)
-        rows, places = np.arange(len(vectors)), best_places(scores)
+
+class FitScores(NamedTuple):
+    """One fit's columns of a meeting. The methods compute output columns for its rows."""
+
+    fit: int
+    cluster_ids: np.ndarray
+    meeting: Meeting
+    columns: slice
+
+    def best_places(self) -> np.ndarray:
+        """For each row, the place of the first cluster that ties with its highest score."""
+        scores = np.ascontiguousarray(self.meeting.scores[:, self.columns])
+        highest = np.take_along_axis(scores, scores.argmax(axis=1)[:, None], axis=1)
+        return (scores >= highest - SCORE_TOLERANCE).argmax(axis=1)
+
+    def label(self) -> list:
+        """``cluster_id``, ``score`` and ``runner_up_score``."""
+        scores = self.meeting.scores[:, self.columns].copy()
+        rows, places = np.arange(len(scores)), self.best_places()
         best = scores[rows, places]
         scores[rows, places] = -np.inf
         runner_up = scores[rows, scores.argmax(axis=1)]
         return [self.cluster_ids[places], best, pa.array(runner_up, mask=np.isinf(runner_up))]
 
-    def score_all(self, vectors: SparseRows, _: pa.RecordBatch) -> list:
-        """The array columns ``cluster_ids`` and ``scores``."""
-        offsets = np.arange(len(vectors) + 1, dtype=np.int32) * len(self.cluster_ids)
-        columns = np.tile(self.cluster_ids, len(vectors)), self.scores(vectors).ravel()
+    def score_all(self) -> list:
+        """The arrays ``cluster_ids`` and ``scores``."""
+        scores = self.meeting.scores[:, self.columns]
+        offsets = np.arange(len(scores) + 1, dtype=np.int32) * len(self.cluster_ids)
+        columns = np.tile(self.cluster_ids, len(scores)), scores.ravel()
         return [pa.ListArray.from_arrays(offsets, values) for values in columns]
 
-    def measure(self, vectors: SparseRows, batch: pa.RecordBatch) -> list:
-        """The column ``squared_error``, against the cluster that each row names."""
-        places = pc.index_in(batch["cluster_id"], pa.array(self.cluster_ids))
-        positions = np.minimum(vectors.indices, len(self.matrix) - 1)
-        expected = self.matrix[positions, vectors.per_entry(places.fill_null(0).to_numpy())]
-        expected *= vectors.per_entry(places.is_valid().to_numpy(zero_copy_only=False))
+    def measure(self) -> list:
+        """``squared_error`` against the cluster that each row names; an unknown one is all zero."""
+        vectors, matrix = self.meeting.vectors, self.meeting.panel.matrix[:, self.columns]
+        places = pc.index_in(self.meeting.batch["cluster_id"], pa.array(self.cluster_ids))
+        places = vectors.per_entry(places.fill_null(-1).to_numpy())
+        expected = matrix[np.minimum(vectors.indices, len(matrix) - 1), places] * (places >= 0)
         return [vectors.row_sums((vectors.weights - expected) ** 2)]
 
 
-def best_places(scores: np.ndarray) -> np.ndarray:
-    """For each row, the first column that ties with its highest score."""
-    highest = np.take_along_axis(scores, scores.argmax(axis=1)[:, None], axis=1)
-    return (scores >= highest - SCORE_TOLERANCE).argmax(axis=1)
-
-
-def rows_by_fit(
-    batch: pa.RecordBatch, scorers: dict[int, Scorer]
-) -> Iterator[tuple[int, pa.RecordBatch, SparseRows]]:
-    """The rows that each fit is to score: those naming it in ``_fit``, or else all of them."""
-    most_clusters = max((len(scorer.cluster_ids) for scorer in scorers.values()), default=1)
-    step = max(1, _MAX_SCORES_AT_ONCE // most_clusters)
-    for start in range(0, len(batch), step):
-        piece = batch.slice(start, step)
-        if "_fit" in piece.schema.names:
-            for fit in scorers.keys() & pc.unique(piece["_fit"]).to_pylist():
-                own = piece.filter(pc.equal(piece["_fit"], fit))
-                yield fit, own, SparseRows(own)
-        else:
-            shared = SparseRows(piece)
-            yield from ((fit, piece, shared) for fit in scorers)
+class Scorer:
+    """A wave of fits, each given as ``(cluster_id, indices, weights)`` rows in rising id order."""
+
+    def __init__(self, fits: dict[int, pa.RecordBatch], metric: str):
+        self._fits, self._metric = fits, metric
+        self._panels: dict[tuple[int, ...], Panel] = {}
+
+    def score(self, batch: pa.RecordBatch) -> Iterator[FitScores]:
+        """Score each row against the fit that it names in ``_fit``, or else against every fit."""
+        if "_fit" in batch.schema.names:
+            for fit in self._fits.keys() & pc.unique(batch["_fit"]).to_pylist():
+                yield from self._meet(batch.filter(pc.equal(batch["_fit"], fit)), (fit,))
+        elif self._fits:
+            yield from self._meet(batch, tuple(self._fits))
+
+    def _meet(self, batch: pa.RecordBatch, fits: tuple[int, ...]) -> Iterator[FitScores]:
+        if fits not in self._panels:
+            self._panels[fits] = Panel([self._fits[fit] for fit in fits])
+        panel = self._panels[fits]
+        step = max(1, _MAX_SCORES_AT_ONCE // len(panel.centroids))
+        for start in range(0, len(batch), step):
+            meeting, first = Meeting(batch.slice(start, step), panel, self._metric), 0
+            for fit in fits:
+                cluster_ids = self._fits[fit]["cluster_id"].to_numpy()
+                yield FitScores(fit, cluster_ids, meeting, slice(first, first + len(cluster_ids)))
+                first += len(cluster_ids)

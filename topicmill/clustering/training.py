@@ -1,6 +1,5 @@
 """One iteration of assigning and averaging, as a single pass over cached vectors."""
 
-import hashlib
 import math
 from collections import defaultdict
 from collections.abc import Callable, Iterator
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from topicmill.clustering.model import WAVE_CELLS, Model
-from topicmill.clustering.scorer import Scorer, best_places, rows_by_fit
+from topicmill.clustering.scorer import FitScores, Scorer
 from topicmill.functions.batches import SparseRows, regroup
 from topicmill.operators.cluster_stats import cluster_errors, cluster_means, term_sums
 from topicmill.operators.vector_forms import VECTOR_COLUMNS
@@ -43,12 +42,42 @@ _SUMS = pa.schema(
 
 
 class Outcome(NamedTuple):
-    """What one iteration did to one fit. Equal fingerprints mean exactly equal centroids."""
+    """The errors of one fit after an iteration, and how many of its clusters have members."""
 
     sse: float
     full_sse: float
     n_clusters: int
-    fingerprint: bytes | None = None
+
+
+class RunningSums:
+    """One task's totals for the clusters of one fit."""
+
+    def __init__(self, cluster_ids: np.ndarray, width: int):
+        self.cluster_ids = cluster_ids
+        self.n_docs = np.zeros(len(cluster_ids), np.int64)
+        self.squares = np.zeros(len(cluster_ids))
+        self.n_stored = np.zeros((len(cluster_ids), width), np.int64)
+        self.totals = np.zeros((len(cluster_ids), width))
+
+    def add(self, scored: FitScores) -> None:
+        """Add each vector to its best cluster."""
+        vectors, places = scored.meeting.vectors, scored.best_places()
+        cells = vectors.per_entry(places * self.totals.shape[1])
+        cells += vectors.indices
+        np.add.at(self.n_docs, places, 1)
+        np.add.at(self.squares, places, vectors.squared_lengths)
+        np.add.at(self.n_stored.ravel(), cells, 1)
+        np.add.at(self.totals.ravel(), cells, vectors.weights)
+
+    def clusters(self) -> Iterator[dict]:
+        """The totals of the clusters that got members."""
+        for place in np.flatnonzero(self.n_docs):
+            yield {
+                "cluster_id": self.cluster_ids[place],
+                "n_docs": self.n_docs[place],
+                "squares": self.squares[place],
+                "entries": _pack_entries(self.n_stored[place], self.totals[place]),
+            }
 
 
 class TrainingSet:
@@ -84,14 +113,13 @@ class TrainingSet:
             for shape in model.shapes.values()
         )
 
-    def step(self, wave: Model, new_sums: Callable) -> tuple[Model, dict[int, Outcome]]:
-        """Advance a wave of fits with one broadcast. Only sums per cluster leave the tasks.
-
-        In each task, ``new_sums(centroids, width)`` makes the :class:`RunningSums` of one fit.
-        """
+    def step(
+        self, wave: Model, metric: str = "dot", summing: type[RunningSums] = RunningSums
+    ) -> tuple[Model, dict[int, Outcome]]:
+        """Advance a wave of fits with one broadcast. Only sums per cluster leave the tasks."""
         shared = wave.broadcast()
         try:
-            task = _summing_task(shared, new_sums, self.width)
+            task = _summing_task(shared, metric, summing, self.width)
             partial = self._blocks.mapInArrow(task, from_arrow_schema(_SUMS))
             sums = self._merged(partial, wave).toArrow()
         finally:
@@ -143,36 +171,6 @@ class TrainingSet:
         return sums
 
 
-class RunningSums:
-    """One task's totals for the clusters of one fit."""
-
-    def __init__(self, centroids: pa.RecordBatch, width: int, metric: str = "dot"):
-        self.scorer = Scorer(centroids, metric)
-        self.n_docs = np.zeros(len(centroids), np.int64)
-        self.squares = np.zeros(len(centroids))
-        self.n_stored = np.zeros((len(centroids), width), np.int64)
-        self.totals = np.zeros((len(centroids), width))
-
-    def add(self, vectors: SparseRows) -> None:
-        """Add each vector to its best cluster."""
-        places = best_places(self.scorer.scores(vectors))
-        cells = vectors.per_entry(places * self.totals.shape[1]) + vectors.indices
-        np.add.at(self.n_docs, places, 1)
-        np.add.at(self.squares, places, vectors.squared_lengths)
-        np.add.at(self.n_stored.ravel(), cells, 1)
-        np.add.at(self.totals.ravel(), cells, vectors.weights)
-
-    def clusters(self) -> Iterator[dict]:
-        """The totals of the clusters that got members."""
-        for place in np.flatnonzero(self.n_docs):
-            yield {
-                "cluster_id": self.scorer.cluster_ids[place],
-                "n_docs": self.n_docs[place],
-                "squares": self.squares[place],
-                "entries": _pack_entries(self.n_stored[place], self.totals[place]),
-            }
-
-
 def _to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in regroup(batches, _BLOCK_BYTES):
         block = pa.BufferOutputStream()
@@ -181,15 +179,15 @@ def _to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"block": [block.getvalue().to_pybytes()]})
 
 
-def _summing_task(shared: Broadcast, new_sums: Callable, width: int) -> Callable:
+def _summing_task(shared: Broadcast, metric: str, summing: type, width: int) -> Callable:
     def sum_clusters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        running = {fit: new_sums(centroids, width) for fit, centroids in shared.value.items()}
-        scorers = {fit: sums.scorer for fit, sums in running.items()}
+        fits = shared.value
+        scorer = Scorer(fits, metric)
+        running = {fit: summing(fits[fit]["cluster_id"].to_numpy(), width) for fit in fits}
         for batch in batches:
             for block in batch["block"]:
-                rows = pa.ipc.open_stream(block.as_buffer()).read_next_batch()
-                for fit, _, vectors in rows_by_fit(rows, scorers):
-                    running[fit].add(vectors)
+                for scored in scorer.score(pa.ipc.open_stream(block.as_buffer()).read_next_batch()):
+                    running[scored.fit].add(scored)
         lane = TaskContext.get().partitionId()
         for fit, sums in running.items():
             clusters = [{"fit": fit, "lane": lane, **cluster} for cluster in sums.clusters()]
@@ -200,7 +198,11 @@ def _summing_task(shared: Broadcast, new_sums: Callable, width: int) -> Callable
 
 def _pack_entries(n_stored: np.ndarray, totals: np.ndarray) -> bytes:
     indices = np.flatnonzero(n_stored > 0)
-    return np.rec.fromarrays([indices, n_stored[indices], totals[indices]], _ENTRY).tobytes()
+    entries = np.empty(len(indices), _ENTRY)
+    entries["index"] = indices
+    entries["n_stored"] = n_stored[indices]
+    entries["total"] = totals[indices]
+    return entries.tobytes()
 
 
 def _add_up(parts: list[dict], width: int) -> dict:
@@ -224,7 +226,6 @@ def _add_up(parts: list[dict], width: int) -> dict:
 def _average(clusters: list[dict]) -> tuple[pa.RecordBatch, Outcome]:
     """A fit's new centroids and their errors, from the complete sums of its clusters."""
     cluster_ids = np.array([cluster["cluster_id"] for cluster in clusters], np.int64)
-    fingerprint = hashlib.sha256(cluster_ids)
     indices, means, sse, full_sse = [], [], 0.0, 0.0
     for cluster in clusters:
         entries = np.frombuffer(cluster["entries"], _ENTRY)
@@ -235,8 +236,6 @@ def _average(clusters: list[dict]) -> tuple[pa.RecordBatch, Outcome]:
         sse += max(0.0, float(error - where_absent))
         indices.append(entries["index"].copy())
         means.append(mean)
-        fingerprint.update(indices[-1])
-        fingerprint.update(mean)
     centroids = pa.record_batch(
         {
             "cluster_id": cluster_ids,
@@ -244,4 +243,4 @@ def _average(clusters: list[dict]) -> tuple[pa.RecordBatch, Outcome]:
             "weights": pa.array(means, pa.list_(pa.float64())),
         }
     )
-    return centroids, Outcome(sse, full_sse, len(clusters), fingerprint.digest())
+    return centroids, Outcome(sse, full_sse, len(clusters))

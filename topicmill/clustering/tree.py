@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicmill.clustering.course import Settings
@@ -33,29 +33,30 @@ class TopicTree:
         """Add ``cluster_id``: the leaf reached by taking the nearer mean at every split."""
         leaf_at = {path: leaf for leaf, path in self.leaves.items()}
 
-        def descend(path: str) -> Column:
+        def descend(path: str) -> str:
             if path in leaf_at:
-                return F.lit(leaf_at[path]).cast("long")
-            goes_right = self._lead(path + "1") > SCORE_TOLERANCE
-            return F.when(goes_right, descend(path + "1")).otherwise(descend(path + "0"))
+                return f"{leaf_at[path]}L"
+            goes_right = f"{self._lead(path + '1')} > {SCORE_TOLERANCE}"
+            return f"if({goes_right}, {descend(path + '1')}, {descend(path + '0')})"
 
         scored = self.means.score_all(vectors, "euclidean", keep_vectors=True)
-        return scored.select(*vectors.columns, descend("").alias("cluster_id"))
+        return scored.select(*vectors.columns, F.expr(descend("")).alias("cluster_id"))
 
     def agreement(self, members: DataFrame) -> float:
         """The lowest share, on any side of a split, of members no nearer to the other side."""
         shares = []
         for path in filter(None, _nodes(self.leaves)):
-            below = [leaf for leaf, own in self.leaves.items() if own.startswith(path)]
-            is_content = (self._lead(path) >= -SCORE_TOLERANCE).cast("double")
-            shares.append(F.avg(F.when(F.col("cluster_id").isin(below), is_content)))
-        scored = self.means.score_all(members, "euclidean")
-        return min(scored.agg(*shares).first()) if shares else 1.0
-
-    def _lead(self, path: str) -> Column:
-        """How much nearer a vector is to a node's mean than to its sibling's."""
+            below = ", ".join(str(leaf) for leaf in _leaves_below(path, self.leaves))
+            is_content = f"{self._lead(path)} >= {-SCORE_TOLERANCE}"
+            shares.append(f"avg(int({is_content})) FILTER (WHERE cluster_id IN ({below}))")
+        if not shares:
+            return 1.0
+        return min(self.means.score_all(members, "euclidean").selectExpr(*shares).first())
+
+    def _lead(self, path: str) -> str:
+        """SQL for how much nearer a vector is to a node's mean than to its sibling's."""
         nodes, sibling = _nodes(self.leaves), path[:-1] + "10"[int(path[-1])]
-        return F.col("scores")[nodes[path]] - F.col("scores")[nodes[sibling]]
+        return f"scores[{nodes[path]}] - scores[{nodes[sibling]}]"
 
 
 def learn_tree(
@@ -103,6 +104,10 @@ def _nodes(leaves: dict[int, str]) -> dict[str, int]:
     return {path: number for number, path in enumerate(sorted(paths))}
 
 
+def _leaves_below(path: str, leaves: dict[int, str]) -> list[int]:
+    return [leaf for leaf, own in leaves.items() if own.startswith(path)]
+
+
 def _by_merging(model: Model, sizes: dict[int, int]) -> dict[int, str]:
     subtrees = {leaf: {leaf: ""} for leaf in sizes}
     for kept, absorbed in merge_order(model, sizes, until=1):
@@ -124,12 +129,8 @@ def _pruned(leaves: dict[int, str], alive: set[int]) -> dict[int, str]:
 
 
 def _node_means(leaf_sums: DataFrame, leaves: dict[int, str]) -> Model:
-    below = [
-        (leaf, node)
-        for path, node in _nodes(leaves).items()
-        for leaf, own in leaves.items()
-        if own.startswith(path)
-    ]
+    nodes = _nodes(leaves)
+    below = [(leaf, nodes[path]) for path in nodes for leaf in _leaves_below(path, leaves)]
     ancestors = small_table(leaf_sums.sparkSession, below, "leaf bigint, cluster_id bigint")
     sums = (
         leaf_sums.withColumnRenamed("cluster_id", "leaf")
