@@ -31,8 +31,11 @@ def pytest_configure(config):
 
 
 @pytest.fixture(scope="session")
-def spark():
-    return local_session(cores=2)
+def spark(tmp_path_factory):
+    """Started elsewhere, so that tasks cannot import the package from the working directory."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.chdir(tmp_path_factory.mktemp("spark"))
+        return local_session(cores=2)
 
 
 @pytest.fixture(scope="session")

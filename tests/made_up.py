@@ -75,7 +75,7 @@ ODD_JSON_LINES = [
     '{"user_id": 2}',
 ]
 
-HOT_AUTHOR, HOT_ID, HUGE_ID = 1, 5 << 42, (1 << 60) + 1
+HOT_AUTHOR, HOT_ID, HUGE_ID = 1, (5 << 42) + 1, (1 << 60) + 1
 
 
 def write_tables(folder):
@@ -88,8 +88,8 @@ def build_tables():
     chance = random.Random(7)
     posts, post_labels = _posts(chance)
     vectors, vector_labels = _vectors(chance)
-    accounts = [(1, "Ada"), (2, 'Bo "B", Jr.'), (2, " Bo "), (3, None), (4, ""), (4, ""), (9, "Idle")]
-    accounts += [(None, "No id"), (HUGE_ID, "Émile")]
+    accounts = [(1, "Ada"), (2, 'Bo "B", Jr.'), (2, " Bo "), (3, None), (4, ""), (4, "")]
+    accounts += [(9, "Idle"), (None, "No id"), (HUGE_ID, "Émile")]
     post_lines = [
         json.dumps({"id": post_id, "created_at": str(created), "user_id": author, "text": text})
         for post_id, created, author, text, _ in posts
@@ -126,7 +126,9 @@ def build_tables():
         ),
         "stop_words": _table(zip(STOP_WORDS), word=text),
         "documents": _table(enumerate(documents + ODD_TEXTS + [None]), doc_id=number, text=text),
-        "embeddings": _table(enumerate(embeddings), vec_id=number, embedding=pa.list_(pa.float32())),
+        "embeddings": _table(
+            enumerate(embeddings), vec_id=number, embedding=pa.list_(pa.float32())
+        ),
     }
 
 
@@ -150,10 +152,10 @@ def _posts(chance):
     posts += posts[:3]
     posts += [(*post[:3], "edited river", post[4] + timedelta(days=100)) for post in posts[3:6]]
     moment = datetime(2023, 6, 1)
-    posts += [(HOT_ID + 1, moment, HOT_AUTHOR, "Copied: tax audit #Budget", moment)] * 40
-    posts += [(HOT_ID + 1, moment, HOT_AUTHOR, _text(chance, 0), moment) for _ in range(10)]
+    posts += [(HOT_ID, moment, HOT_AUTHOR, "Copied: tax audit #Budget", moment)] * 40
+    posts += [(HOT_ID, moment, HOT_AUTHOR, _text(chance, 0), moment) for _ in range(10)]
     posts += [(1, moment, 2, "!!!", moment)]
-    labels += [(0, HOT_ID + 1)] * 5 + labels[:2] + [(3, 0), (None, 0), (2, None), (2, 12345), (13, 1)]
+    labels += [(0, HOT_ID)] * 5 + labels[:2] + [(3, 0), (None, 0), (2, None), (2, 12345), (13, 1)]
     return posts, labels
 
 
@@ -167,7 +169,8 @@ def _vectors(chance):
         length = math.hypot(*counts.values())
         vectors.append((n << 33, 30, indices, [counts[index] / length for index in indices]))
         labels += [(2, n % 2 * 3, n << 33), (4, n % 4, n << 33), (8, chance.randrange(6), n << 33)]
-    vectors += [vectors[1]] * 25 + [(2 << 33, 30, [29], [1.0]), (77, 30, [], []), (78, 30, [3], [1.0])]
+    vectors += [vectors[1]] * 25
+    vectors += [(2 << 33, 30, [29], [1.0]), (77, 30, [], []), (78, 30, [3], [1.0])]
     labels = labels[:-6] + [labels[3]] * 3 + [(4, 3, 0), (4, None, 0), (4, 1, None), (8, 1, 999)]
     return vectors, labels + [(8, 7, 77), (8, 9, 78), (16, 0, 0), (16, 0, 3 << 33), (32, 0, 999)]
 

@@ -20,6 +20,7 @@ BATCH_QUERIES = {
     ingest.scan_json_inferred: ingest.JSON_FIELD_PROFILE_SQL,
     ingest.audit_ingest_join: ingest.AUTHOR_AUDIT_SQL,
     ingest.assign_doc_ids: ingest.NUMBERED_POSTS_SQL,
+    ingest.join_posts_users: ingest.AUTHORED_POSTS_SQL,
     text.tokenize_posts: text.POST_TOKENS_SQL,
     text.tokenize_hashtags: text.POST_HASHTAGS_SQL,
     text.stem_corpus: text.STEM_DICTIONARY_SQL,
@@ -34,6 +35,7 @@ BATCH_QUERIES = {
     features.scan_features_parquet: features.VECTOR_ENTRIES_SQL,
     features.compact_feature_store: features.STORE_REPAIR_SQL,
     features.convert_vectors: features.UNIT_EMBEDDING_ENTRIES_SQL,
+    features.l2_normalize: features.POST_VECTORS_SQL,
     fitting.sample_seed_centroids: fitting.SEED_ENTRIES_SQL,
     scoring.score_documents_centroids: scoring.CENTROID_SCORES_SQL,
     scoring.assign_nearest_centroid: scoring.NEAREST_CENTROIDS_SQL,
@@ -50,6 +52,11 @@ BATCH_QUERIES = {
     summaries.top_hashtags_per_cluster: summaries.TOP_HASHTAGS_SQL,
     summaries.topics_by_author: summaries.AUTHOR_TOPICS_SQL,
     summaries.topic_share_by_month: summaries.MONTHLY_TOPIC_SHARES_SQL,
+    summaries.join_assignments_documents: summaries.MEMBER_TERMS_SQL,
+    summaries.explode_cluster_tokens: summaries.TERM_OCCURRENCES_SQL,
+    summaries.top_terms_per_cluster: summaries.TOP_TERMS_SQL,
+    summaries.topic_coherence: summaries.COHERENCE_SQL,
+    summaries.topic_bursts: summaries.TOPIC_BURSTS_SQL,
     evaluation.sink_assignments_by_k: evaluation.COMPLETE_LABELS_SQL,
     evaluation.cluster_sizes: evaluation.CLUSTER_SIZES_SQL,
     evaluation.update_centroids: evaluation.CENTROIDS_SQL,
@@ -59,6 +66,9 @@ BATCH_QUERIES = {
     evaluation.centroid_similarity: evaluation.CENTROID_SIMILARITY_SQL,
     evaluation.cluster_flows: evaluation.CLUSTER_FLOWS_SQL,
     evaluation.run_agreement: evaluation.RUN_AGREEMENT_SQL,
+    evaluation.describe_vector_clusters: evaluation.WEIGHTIEST_TERMS_SQL,
+    evaluation.total_sse: evaluation.RUN_ERRORS_SQL,
+    evaluation.run_convergence: evaluation.PENDING_MOVES_SQL,
 }
 STREAMING_QUERIES = {
     streams.stream_vocabulary_counts: streams.CORPUS_TERM_COUNTS_SQL,

@@ -1,4 +1,4 @@
-"""The learned models are judged by their quality, which is measured by brute force."""
+"""The quality of the learned models, measured by brute force."""
 
 from collections import Counter, defaultdict
 

@@ -1,4 +1,4 @@
-"""Find, judge and describe topics in large collections of text with Apache Spark."""
+"""Find, evaluate and describe topics in large collections of text with Apache Spark."""
 
 import sys
 

@@ -1,10 +1,11 @@
-"""Judging saved runs. Members are vectors with ``k`` and ``cluster_id``, and maybe ``copies``."""
+"""Evaluating runs. Members are vectors with ``k`` and ``cluster_id``, and maybe ``copies``."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicmill.clustering.model import Model
 from topicmill.clustering.seeds import DEFAULT_SEED, uniform
+from topicmill.functions.predicates import drop_nulls
 from topicmill.operators.cluster_stats import cluster_errors, cluster_means, run_errors, term_sums
 from topicmill.operators.joins import attach_labels, copies, each_copy, join_skewed
 from topicmill.operators.ranking import top_per_group
@@ -31,6 +32,17 @@ def outliers(members: DataFrame, n: int) -> DataFrame:
     return ranked.select(*cluster, "outlier_rank", "doc_id", "squared_error")
 
 
+def pending_moves(members: DataFrame) -> DataFrame:
+    """Per cluster, the members that one more iteration would take away; none once converged."""
+    model = Model.from_entries(cluster_means(term_sums(members, ["k"]), ["k"]), "k")
+    relabelled = model.label(_narrow(members).withColumnRenamed("cluster_id", "own"))
+    leaving = F.when(F.col("cluster_id") != F.col("own"), F.col("copies")).otherwise(0)
+    clusters = relabelled.groupBy("k", "own").agg(
+        F.sum("copies").alias("n_docs"), F.sum(leaving).alias("n_leaving")
+    )
+    return clusters.withColumnRenamed("own", "cluster_id")
+
+
 def silhouettes(members: DataFrame) -> DataFrame:
     """The mean silhouette of each cluster and of its run, by squared Euclidean distance.
 
@@ -79,7 +91,8 @@ def centroid_similarity(centroids: DataFrame) -> DataFrame:
     weights = Model.from_entries(centroids, "k")
     presence = Model.from_entries(weights.entries().withColumn("weight", F.col("weight") != 0), "k")
     shared = with_each_other(presence, "dot", "n_shared")
-    pairs = shared.join(with_each_other(weights, "cosine", "cosine"), ["k", "cluster_a", "cluster_b"])
+    cosines = with_each_other(weights, "cosine", "cosine")
+    pairs = shared.join(cosines, ["k", "cluster_a", "cluster_b"])
     return pairs.withColumn("n_shared", F.col("n_shared").cast("long"))
 
 
@@ -92,14 +105,14 @@ def estimate_run_errors(
     ``1 / sqrt(p * sse)``. A run whose estimate is too small for that to be safe is computed
     exactly, and so is a store too small to gain from sampling.
     """
-    labels = labels.dropna()
+    labels = drop_nulls(labels)
 
     def exact(some_labels: DataFrame) -> DataFrame:
         errors = run_errors(attach_labels(vectors, some_labels), ["k"])
         return errors.select("k", F.col("sse").alias("est_sse"))
 
     def needed(k: int) -> float:
-        """The error that a sample must hold, against its variance and the bias of k sample means."""
+        """The error that a sample must hold to outweigh its noise and the bias of its k means."""
         return max((_STANDARD_ERRORS / relative_error) ** 2, 20 * k / relative_error)
 
     n_labels = dict(collect_setting(labels.groupBy("k").count(), "runs"))
@@ -122,7 +135,8 @@ def _sample_ids(vectors: DataFrame, labels: DataFrame, rate: float, seed: int) -
     An id with ``a`` vectors and ``b`` labels has at most ``max(a, b) ** 2`` members, so each table
     can nominate its ids without a join.
     """
-    counts = vectors.groupBy("doc_id").count().union(labels.groupBy("doc_id", "k").count().drop("k"))
+    n_labels = labels.groupBy("doc_id", "k").count().drop("k")
+    counts = vectors.groupBy("doc_id").count().union(n_labels)
     chances = counts.withColumn("chance", F.least(rate * F.col("count") ** 2, F.lit(1.0)))
     drawn = chances.where(uniform(seed, "doc_id") < F.col("chance"))
     return drawn.groupBy("doc_id").agg(F.max("chance").alias("chance"))

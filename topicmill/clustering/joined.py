@@ -1,7 +1,7 @@
 """Scoring by joins, for fits whose centroids are too large to broadcast.
 
-Each function takes vectors with a ``_fit`` column and centroids as ``(_fit, cluster_id,
-term_index, weight)`` rows, and adds the same columns as the ``FitScores`` method of its name.
+Each function takes vectors with a unique pair of ``_row`` and ``_fit``, and centroids as ``(_fit,
+cluster_id, term_index, weight)`` rows. It adds the columns of the ``FitScores`` method of its name.
 """
 
 from pyspark.sql import DataFrame
@@ -10,21 +10,19 @@ from pyspark.sql import functions as F
 from topicmill.clustering.scorer import SCORE_TOLERANCE
 from topicmill.functions.vectors import squared_length
 from topicmill.operators.joins import join_skewed
-from topicmill.operators.ranking import identify_rows
 from topicmill.operators.vector_forms import to_entries
 
 # Every vector and every centroid gets an entry at this position. Through it, a vector meets the
 # clusters that it shares no term with, and learns each centroid's length.
 _SHARED_POSITION = -1
+_PAIR = ["_row", "_fit"]
 
 
 def score_all(vectors: DataFrame, centroids: DataFrame, metric: str) -> DataFrame:
     """Add the array columns ``cluster_ids`` and ``scores``."""
-    rows = identify_rows(vectors, "_row")
     entries = to_entries(
-        rows.select(
-            "_row",
-            "_fit",
+        vectors.select(
+            *_PAIR,
             F.array_prepend("indices", _SHARED_POSITION).alias("indices"),
             F.array_prepend("weights", 0.0).alias("weights"),
         )
@@ -36,12 +34,12 @@ def score_all(vectors: DataFrame, centroids: DataFrame, metric: str) -> DataFram
     is_shared = F.col("term_index") == _SHARED_POSITION
     clusters = (
         join_skewed(entries, values.unionByName(squares), ["_fit", "term_index"])
-        .groupBy("_row", "cluster_id")
+        .groupBy(*_PAIR, "cluster_id")
         .agg(
             F.sum(F.col("weight") * F.col("value")).alias("dot"),
             F.max(F.when(is_shared, F.col("value"))).alias("square"),
         )
-        .groupBy("_row")
+        .groupBy(_PAIR)
         .agg(F.sort_array(F.collect_list(F.struct("cluster_id", "dot", "square"))).alias("_all"))
     )
     score = {
@@ -52,7 +50,7 @@ def score_all(vectors: DataFrame, centroids: DataFrame, metric: str) -> DataFram
         ),
     }[metric]
     own_squares = F.array_repeat(squared_length("weights"), F.size("_all"))
-    return rows.join(clusters, "_row").select(
+    return vectors.join(clusters, _PAIR).select(
         *vectors.columns,
         F.col("_all.cluster_id").alias("cluster_ids"),
         F.zip_with("_all", own_squares, score).alias("scores"),
@@ -77,14 +75,13 @@ def label(vectors: DataFrame, centroids: DataFrame, metric: str) -> DataFrame:
 
 def measure(vectors: DataFrame, centroids: DataFrame, _: str) -> DataFrame:
     """Add ``squared_error``, against the cluster that each row names."""
-    rows = identify_rows(vectors, "_row")
-    entries = to_entries(rows.select("_row", "_fit", "cluster_id", "indices", "weights"))
+    entries = to_entries(vectors.select(*_PAIR, "cluster_id", "indices", "weights"))
     values = centroids.withColumnRenamed("weight", "value")
     matched = join_skewed(entries, values, ["_fit", "cluster_id", "term_index"])
-    explained = matched.groupBy("_row").agg(
+    explained = matched.groupBy(_PAIR).agg(
         F.sum(F.col("value") * (2 * F.col("weight") - F.col("value"))).alias("_explained")
     )
     error = squared_length("weights") - F.coalesce("_explained", F.lit(0.0))
-    return rows.join(explained, "_row", "left").select(
+    return vectors.join(explained, _PAIR, "left").select(
         *vectors.columns, F.greatest(error, F.lit(0.0)).alias("squared_error")
     )

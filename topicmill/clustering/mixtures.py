@@ -16,6 +16,7 @@ from topicmill.clustering.model import Model
 from topicmill.clustering.scorer import FitScores, Panel
 from topicmill.clustering.training import RunningSums, TrainingSet
 from topicmill.functions.batches import SparseRows
+from topicmill.functions.predicates import drop_nulls
 
 # Every document counts as having this many occurrences from each topic besides its own.
 _PRIOR_OCCURRENCES = 0.05
@@ -37,7 +38,7 @@ def fit_mixtures(count_vectors: DataFrame, start: Model, iterations: int) -> Mod
 
 def term_weights(topics: Model) -> DataFrame:
     """``(topic_id, term_index, weight)`` rows whose weights sum to 1 in each topic."""
-    entries = topics.entries().dropna().withColumnRenamed("cluster_id", "topic_id")
+    entries = drop_nulls(topics.entries()).withColumnRenamed("cluster_id", "topic_id")
     in_topic = F.sum("weight").over(Window.partitionBy("topic_id"))
     return entries.withColumn("weight", F.col("weight") / in_topic)
 

@@ -16,7 +16,8 @@ from pyspark.sql.types import StructField, StructType
 from topicmill.clustering import joined
 from topicmill.clustering.scorer import METRICS, FitScores, Scorer
 from topicmill.functions.batches import lists_by_row
-from topicmill.operators.vector_forms import VECTOR_COLUMNS, other_columns, to_entries
+from topicmill.operators.ranking import identify_rows
+from topicmill.operators.vector_forms import VECTOR_COLUMNS, to_entries
 from topicmill.session import max_broadcast_bytes
 from topicmill.sources.folders import materialize
 from topicmill.sources.small_tables import collect_if_small, collect_setting
@@ -28,7 +29,8 @@ MAX_HELD_ENTRIES = 1 << 22
 # Fits share a broadcast, and so a pass over the vectors, until their matrices have this many cells.
 WAVE_CELLS = 1 << 23
 
-_BYTES_PER_CELL = 8
+# A filled cell travels as an index and a weight.
+_BYTES_PER_CELL = 12
 _HELD_SCHEMA = pa.schema(
     {
         "cluster_id": pa.int64(),
@@ -96,7 +98,9 @@ class Model:
     ) -> DataFrame:
         """Give each vector its ``scores`` for all of a fit's ``cluster_ids``, in rising order."""
         added = "cluster_ids array<bigint>, scores array<double>"
-        return self._apply(vectors, added, FitScores.score_all, joined.score_all, metric, keep_vectors)
+        return self._apply(
+            vectors, added, FitScores.score_all, joined.score_all, metric, keep_vectors
+        )
 
     def score(self, vectors: DataFrame, metric: str = "dot") -> DataFrame:
         """The result of :meth:`score_all` with one ``(cluster_id, score)`` row per cluster."""
@@ -211,14 +215,14 @@ class Model:
         if metric not in METRICS:
             raise ValueError(f"metric must be one of {METRICS}, not {metric!r}")
         rows = self.without_key(vectors)
-        kept = rows.select(rows.columns if keep_vectors else other_columns(rows)).drop("_fit").schema
+        kept = rows.drop("_fit", *([] if keep_vectors else VECTOR_COLUMNS)).schema
         schema = StructType([*kept, *StructType.fromDDL(f"_fit bigint, {added}")])
         broadcasts, too_large = self._deployed
-        parts = [
-            rows.mapInArrow(_scoring_task(shared, metric, in_task, kept.names, schema.names), schema)
-            for shared in broadcasts
-        ]
+        tasks = [_scoring_task(b, metric, in_task, kept.names, schema.names) for b in broadcasts]
+        parts = [rows.mapInArrow(task, schema) for task in tasks]
         if fits := list(too_large.shapes):
+            if "_row" not in rows.columns:
+                rows = identify_rows(rows, "_row")
             if "_fit" not in rows.columns:
                 rows = rows.withColumn("_fit", F.explode(F.lit(fits).cast("array<bigint>")))
             scored = by_join(rows.where(F.col("_fit").isin(fits)), too_large._entries(), metric)
@@ -242,7 +246,8 @@ def _scoring_task(
 
 def _pack_by_fit(entries: pa.Table) -> dict[int, pa.RecordBatch]:
     """Turn ``(_fit, cluster_id, term_index, weight)`` rows into one row per centroid and fit."""
-    entries = entries.sort_by([(name, "ascending") for name in ("_fit", "cluster_id", "term_index")])
+    order = [(name, "ascending") for name in ("_fit", "cluster_id", "term_index")]
+    entries = entries.sort_by(order)
     packed = {}
     fits = np.unique(entries["_fit"].to_numpy(), return_index=True, return_counts=True)
     for fit, start, length in zip(*fits):

@@ -32,19 +32,10 @@ def spread_seeds(vectors: DataFrame, k: int, seed: int = DEFAULT_SEED, draws: in
         candidates = _add_distant(candidates, filled, 2 * k, seed + number)
     cells = fit(filled, candidates, _SETTLING)
     sizes = dict(cells.label(filled).groupBy("cluster_id").count().collect())
-
     groups = {cell: [cell] for cell in sorted(sizes)}
     for kept, absorbed in merge_order(cells.model, sizes, until=k):
         groups[kept] += groups.pop(absorbed)
-    shares = [
-        (cell, number, sizes[cell] / sum(map(sizes.get, group)))
-        for number, group in enumerate(groups.values())
-        for cell in group
-    ]
-    shares = small_table(vectors.sparkSession, shares, "cell bigint, cluster_id bigint, share double")
-    parts = cells.model.entries().withColumnRenamed("cluster_id", "cell").join(shares, "cell")
-    weight = F.sum(F.col("weight") * F.col("share")).alias("weight")
-    return Model.from_entries(parts.groupBy("cluster_id", "term_index").agg(weight))
+    return _group_means(cells.model, sizes, list(groups.values()))
 
 
 def merge_order(model: Model, sizes: dict[int, int], until: int) -> list[tuple[int, int]]:
@@ -73,6 +64,19 @@ def merge_order(model: Model, sizes: dict[int, int], until: int) -> list[tuple[i
     return merges
 
 
+def _group_means(cells: Model, sizes: dict[int, int], groups: list[list[int]]) -> Model:
+    """One centroid per group of cells: their mean, weighted by size."""
+    rows = [
+        (cell, number, sizes[cell] / sum(map(sizes.get, group)))
+        for number, group in enumerate(groups)
+        for cell in group
+    ]
+    shares = small_table(cells.spark, rows, "cell bigint, cluster_id bigint, share double")
+    parts = cells.entries().withColumnRenamed("cluster_id", "cell").join(shares, "cell")
+    weight = F.sum(F.col("weight") * F.col("share")).alias("weight")
+    return Model.from_entries(parts.groupBy("cluster_id", "term_index").agg(weight))
+
+
 def _add_distant(candidates: Model, vectors: DataFrame, n: int, seed: int) -> Model:
     """Draw ``n`` more vectors, by chances that grow with their squared distance from the rest."""
     nearest = candidates.label(vectors, "euclidean", keep_vectors=True)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from topicmill.clustering.model import Model
 from topicmill.clustering.scorer import SCORE_TOLERANCE
+from topicmill.functions.predicates import drop_nulls
 from topicmill.functions.text import Analyzer
 from topicmill.operators.ranking import top_per_group
 from topicmill.operators.vectorize import Vectorizer
@@ -37,7 +38,7 @@ class Topics:
 
         A text without known terms scores the same everywhere and gets the lowest cluster id.
         """
-        vectors = self.vectorizer.unit_vectors(documents.dropna(subset="text"), keep_text)
+        vectors = self.vectorizer.unit_vectors(drop_nulls(documents, "text"), keep_text)
         return self.model.label(vectors, self.metric).drop("runner_up_score")
 
     def exemplars(self, documents: DataFrame, n: int) -> DataFrame:
@@ -60,5 +61,5 @@ def prune_centroids(entries: DataFrame, max_loss: float) -> DataFrame:
     smallest_first = Window.partitionBy("cluster_id").orderBy(F.abs("weight"), "term_index")
     dropped_length = F.sqrt(F.sum(F.col("weight") ** 2).over(smallest_first))
     is_largest = F.lead("weight").over(smallest_first).isNull()
-    marked = entries.withColumn("_kept", is_largest | (2 * dropped_length + SCORE_TOLERANCE > max_loss))
-    return marked.where("_kept").drop("_kept")
+    is_needed = 2 * dropped_length + SCORE_TOLERANCE > max_loss
+    return entries.withColumn("_kept", is_needed | is_largest).where("_kept").drop("_kept")

@@ -3,6 +3,7 @@
 import math
 from collections import defaultdict
 from collections.abc import Callable, Iterator
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -14,8 +15,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from topicmill.clustering.model import WAVE_CELLS, Model
 from topicmill.clustering.scorer import FitScores, Scorer
-from topicmill.functions.batches import SparseRows, regroup
+from topicmill.functions.batches import regroup
 from topicmill.operators.cluster_stats import cluster_errors, cluster_means, term_sums
+from topicmill.operators.ranking import identify_rows
 from topicmill.operators.vector_forms import VECTOR_COLUMNS
 from topicmill.sources.folders import materialize
 
@@ -89,14 +91,14 @@ class TrainingSet:
 
     def __init__(self, vectors: DataFrame, start: Model):
         own_fit = [start.key.name] if start.key and start.key.name in vectors.columns else []
-        self.vectors = vectors.select(*own_fit, *VECTOR_COLUMNS)
-        n_rows, self.n_entries, last_index = self.vectors.agg(
+        self._vectors = vectors.select(*own_fit, *VECTOR_COLUMNS)
+        n_rows, self.n_entries, last_index = self._vectors.agg(
             F.count("*"), F.sum(F.size("indices")), F.max(F.array_max("indices"))
         ).collect()[0]
         if n_rows == 0:
             raise ValueError("there are no vectors to cluster")
         self.width = (last_index or 0) + 1
-        rows = self._balanced(start.without_key(self.vectors), start)
+        rows = self._balanced(start.without_key(self._vectors), start)
         self._blocks = rows.mapInArrow(_to_blocks, "block binary").persist()
         self._n_lanes = self._blocks.rdd.getNumPartitions()
 
@@ -136,7 +138,7 @@ class TrainingSet:
 
     def step_by_join(self, model: Model, metric: str) -> tuple[Model, dict[int, Outcome]]:
         """Advance fits of any size. Their centroids go from one stored table to the next."""
-        members = model.without_key(model.label(self.vectors, metric, keep_vectors=True))
+        members = model.without_key(model.label(self._identified, metric, keep_vectors=True))
         if model.key is None:
             members = members.withColumn("_fit", F.lit(0).cast("long"))
         sums = materialize(term_sums(members, ["_fit"]))
@@ -145,6 +147,11 @@ class TrainingSet:
         outcomes = {fit: Outcome(*outcome) for fit, *outcome in rows}
         return model.storing(cluster_means(sums, ["_fit"]).drop("n_docs")), outcomes
 
+    @cached_property
+    def _identified(self) -> DataFrame:
+        """The vectors with the row ids that a join needs, stored once for all iterations."""
+        return identify_rows(self._vectors, "_row")
+
     def _balanced(self, rows: DataFrame, start: Model) -> DataFrame:
         """Resize the tasks of a modest input: each should outweigh its copy of the centroids."""
         cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -25,9 +25,9 @@ class TopicTree:
 
     def centroids(self) -> DataFrame:
         """One ``(path, is_leaf, term_index, weight)`` row per node and entry; the root's is ""."""
-        nodes = [(n, path, path in self.leaves.values()) for path, n in _nodes(self.leaves).items()]
-        names = small_table(self.means.spark, nodes, "cluster_id long, path string, is_leaf boolean")
-        return names.join(self.means.entries(), "cluster_id").drop("cluster_id")
+        rows = [(n, path, path in self.leaves.values()) for path, n in _nodes(self.leaves).items()]
+        nodes = small_table(self.means.spark, rows, "cluster_id long, path string, is_leaf boolean")
+        return nodes.join(self.means.entries(), "cluster_id").drop("cluster_id")
 
     def route(self, vectors: DataFrame) -> DataFrame:
         """Add ``cluster_id``: the leaf reached by taking the nearer mean at every split."""
@@ -94,9 +94,8 @@ def split_clusters(
     """Fit ``n_parts`` sub-clusters inside every ``cluster_id`` at once, and add each ``sub_id``."""
     members = materialize(members.withColumnRenamed("cluster_id", "parent"))
     fits = fit(members, seeds_per_group(members, "parent", n_parts, seed), settings)
-    return fits.label(members).select(
-        "doc_id", F.col("parent").alias("cluster_id"), F.col("cluster_id").cast("int").alias("sub_id")
-    )
+    labelled = fits.label(members).select("doc_id", "parent", F.col("cluster_id").cast("int"))
+    return labelled.toDF("doc_id", "cluster_id", "sub_id")
 
 
 def _nodes(leaves: dict[int, str]) -> dict[str, int]:

@@ -1,8 +1,8 @@
 """From raw text to tokens and terms."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
-from functools import lru_cache
+from functools import lru_cache, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -80,12 +80,17 @@ class Analyzer:
             return F.coalesce(text, F.lit(""))
         return tokens(text, self.pattern, self.gaps)
 
+    def reader_factory(self) -> Callable[[], "TermReader"]:
+        """What a task calls to get its own reader for these rules."""
+        return partial(TermReader, self.stop_words, self.stemming)
+
     def terms(self, text: Column | str) -> Column:
         """The terms of a text in order, repeats kept. A null text has none."""
+        new_reader = self.reader_factory()
 
         @F.arrow_udf("array<string>")
         def terms(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            reader = TermReader(self.stop_words, self.stemming)
+            reader = new_reader()
             for texts in batches:
                 found = reader.read(texts)
                 yield lists_by_row(found.rows, found.terms.take(found.codes), len(texts))

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from topicmill.functions.predicates import drop_nulls
+
 
 def audit_authors(posts: DataFrame, accounts: DataFrame) -> DataFrame:
     """Per author id: its posts, its account rows, the rows their join gives, and a ``status``.
@@ -10,7 +12,7 @@ def audit_authors(posts: DataFrame, accounts: DataFrame) -> DataFrame:
     Posts without an author form one row with a null id. Accounts without an id are ignored.
     """
     ids = posts.select("user_id", F.lit(True).alias("is_post")).union(
-        accounts.dropna(subset="id").select("id", F.lit(False))
+        drop_nulls(accounts, "id").select("id", F.lit(False))
     )
     counts = ids.groupBy("user_id").agg(
         F.count_if("is_post").alias("n_posts"), F.count_if(~F.col("is_post")).alias("n_accounts")
@@ -28,7 +30,7 @@ def audit_authors(posts: DataFrame, accounts: DataFrame) -> DataFrame:
 def audit_labels(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """The ids that do not have exactly one document and one label, each with its ``problem``."""
     ids = documents.select("doc_id").unionByName(
-        labels.select("doc_id", "cluster_id").dropna(), allowMissingColumns=True
+        drop_nulls(labels.select("doc_id", "cluster_id")), allowMissingColumns=True
     )
     is_label = F.col("cluster_id").isNotNull()
     counts = (
@@ -52,7 +54,7 @@ def audit_labels(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def audit_vectors(vectors: DataFrame) -> DataFrame:
-    """Per ``doc_id``: ``n_rows``, distinct ``n_vectors``, and the ``vector`` if there is just one."""
+    """Per ``doc_id``: ``n_rows``, distinct ``n_vectors``, and the ``vector`` if it is unique."""
     vector = F.struct("width", "indices", "weights").alias("vector")
     ids = (
         vectors.groupBy("doc_id", vector)

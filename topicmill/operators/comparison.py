@@ -9,6 +9,7 @@ from itertools import combinations, pairwise
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from topicmill.functions.predicates import drop_nulls
 from topicmill.sources.small_tables import collect_setting
 
 
@@ -30,7 +31,12 @@ def run_agreement(labels: DataFrame) -> DataFrame:
 
     Only documents labelled in both count. Each measure is 1 where its denominator is 0.
     """
-    cells = _overlaps(labels, lambda runs: combinations(runs, 2)).withColumns(
+    return agreement_of(_overlaps(labels, lambda runs: combinations(runs, 2)))
+
+
+def agreement_of(overlaps: DataFrame) -> DataFrame:
+    """:func:`run_agreement` from ``(k_a, k_b, cluster_a, cluster_b, n_docs)`` counts."""
+    cells = overlaps.withColumns(
         {"a": _documents_per("cluster_a"), "b": _documents_per("cluster_b"), "n": _documents_per()}
     )
     size, a, b, n = (F.col(name) for name in ("n_docs", "a", "b", "n"))
@@ -57,9 +63,9 @@ def run_agreement(labels: DataFrame) -> DataFrame:
     return agreement.where(F.col("n_docs") >= 2)
 
 
-def _overlaps(labels: DataFrame, pair_up: Callable[[list], Iterable[tuple]]) -> DataFrame:
+def _overlaps(labels: DataFrame, pair_up: Callable[[range], Iterable[tuple]]) -> DataFrame:
     """For the chosen pairs of runs, the ``n_docs`` that two of their clusters have in common."""
-    labels = labels.dropna()
+    labels = drop_nulls(labels)
     ks = sorted(row.k for row in collect_setting(labels.select("k").distinct(), "runs"))
     lowest = [F.min(F.when(F.col("k") == k, F.col("cluster_id"))) for k in ks]
     # Documents with the same label in every run are counted before the runs are paired.
@@ -69,15 +75,17 @@ def _overlaps(labels: DataFrame, pair_up: Callable[[list], Iterable[tuple]]) ->
         .groupBy("clusters")
         .count()
     )
-    places = [list(pair) for pair in pair_up(range(len(ks)))]
-    run_pairs = F.from_json(F.lit(str(places)), "array<array<int>>")
-    sides = [
-        values[F.col("places")[side]].alias(f"{name}_{suffix}")
-        for name, values in (("k", F.lit(ks).cast("array<int>")), ("cluster", F.col("clusters")))
-        for side, suffix in enumerate("ab")
-    ]
-    paired = patterns.withColumn("places", F.explode(run_pairs)).select(*sides, "count").dropna()
-    return paired.groupBy("k_a", "k_b", "cluster_a", "cluster_b").agg(F.sum("count").alias("n_docs"))
+    run_pairs = F.lit([list(pair) for pair in pair_up(range(len(ks)))]).cast("array<array<int>>")
+    k_at, cluster_at = F.lit(ks).cast("array<int>"), F.col("clusters")
+    a, b = F.col("pair")[0], F.col("pair")[1]
+    paired = patterns.withColumn("pair", F.explode(run_pairs)).withColumns(
+        {"k_a": k_at[a], "k_b": k_at[b], "cluster_a": cluster_at[a], "cluster_b": cluster_at[b]}
+    )
+    return (
+        drop_nulls(paired, "cluster_a", "cluster_b")
+        .groupBy("k_a", "k_b", "cluster_a", "cluster_b")
+        .agg(F.sum("count").alias("n_docs"))
+    )
 
 
 def _documents_per(*cluster: str) -> Column:

@@ -5,12 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicmill.operators.partitioning import input_bytes
+from topicmill.functions.predicates import drop_nulls
+from topicmill.sources.folders import input_file_sizes
+from topicmill.sources.small_tables import collect_if_small
 
 # A key is hot from about this many rows. Only the hottest keys are split: any further one holds
 # less than a thousandth of its table, and is joined in the ordinary way.
 HOT_KEY_ROWS = 50_000
 MAX_HOT_KEYS = 1_000
+MAX_LOOKUP_ROWS = 100_000
 
 _SAMPLED_ROWS_PER_HOT_KEY = 50
 _TOO_SMALL_FOR_SKEW_BYTES = 16 << 20
@@ -18,8 +21,8 @@ _TOO_SMALL_FOR_SKEW_BYTES = 16 << 20
 
 def hot_keys(table: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """The hashes of the most repeated keys, each with its count in a sample of the rows."""
-    size = input_bytes(table)
-    if size is not None and size < _TOO_SMALL_FOR_SKEW_BYTES:
+    sizes = input_file_sizes(table)
+    if sizes and sum(sizes) < _TOO_SMALL_FOR_SKEW_BYTES:
         return {}
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / HOT_KEY_ROWS)
     counts = table.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys)).count()
@@ -36,6 +39,7 @@ def join_skewed(
     which also splits exact copies and is the same when a task is retried. The other side's rows
     for that key are repeated once per salt. The sample only shapes the plan, never the result.
     """
+    left, right = _with_common_key_types(left, right, keys)
     hot_left = hot_keys(left, keys)
     hot_right = hot_keys(right, keys) if right_may_be_hot else {}
     if not hot_left and not hot_right:
@@ -53,21 +57,27 @@ def join_skewed(
             .otherwise(F.array(F.lit(0)))
         )
 
-    # Equal keys must hash alike on both sides, whatever the width of their types.
-    common = left.select(*keys).union(right.select(*keys)).schema
-    widened = {field.name: F.col(field.name).cast(field.dataType) for field in common}
-    left = left.withColumns(widened).withColumn("_salt", salts(split_left, split_right))
-    right = right.withColumns(widened).withColumn("_salt", salts(split_right, split_left))
+    left = left.withColumn("_salt", salts(split_left, split_right))
+    right = right.withColumn("_salt", salts(split_right, split_left))
     return left.join(right, [*keys, "_salt"]).drop("_salt")
 
 
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The inner join with a table of one narrow row per key, broadcast if it proves small."""
+    small = collect_if_small(lookup, MAX_LOOKUP_ROWS)
+    if small is None:
+        return join_skewed(rows, lookup, keys)
+    known_to_be_small = rows.sparkSession.createDataFrame(small, lookup.schema)
+    return rows.join(F.broadcast(known_to_be_small), list(keys))
+
+
 def attach_authors(posts: DataFrame, accounts: DataFrame) -> DataFrame:
     """One ``(created_at, text, user_id, name)`` row per post and account with ``user_id = id``.
 
     Posts without a matching account vanish, and repeats on either side multiply.
     """
-    written = posts.select("created_at", "text", "user_id").dropna(subset="user_id")
-    names = accounts.select(F.col("id").alias("user_id"), "name").dropna(subset="user_id")
+    written = drop_nulls(posts, "user_id").select("created_at", "text", "user_id")
+    names = drop_nulls(accounts, "id").select(F.col("id").alias("user_id"), "name")
     joined = join_skewed(written, names, ["user_id"], right_may_be_hot=True)
     return joined.select("created_at", "text", "user_id", "name")
 
@@ -78,7 +88,7 @@ def attach_labels(rows: DataFrame, labels: DataFrame) -> DataFrame:
     Labels with a null are ignored. A repeated label is joined once and counted in ``copies``, so
     an id repeated on both sides gives a weight instead of the product of its rows.
     """
-    distinct = labels.dropna().groupBy(*labels.columns).agg(F.count("*").alias("copies"))
+    distinct = drop_nulls(labels).groupBy(*labels.columns).agg(F.count("*").alias("copies"))
     return join_skewed(rows, distinct, ["doc_id"])
 
 
@@ -91,3 +101,12 @@ def each_copy(members: DataFrame) -> DataFrame:
     """One row per member, for results that list them: each row as often as its ``copies``."""
     copy = F.explode(F.sequence(F.lit(1), copies(members)))
     return members.withColumn("copies", copy).drop("copies")
+
+
+def _with_common_key_types(
+    left: DataFrame, right: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Equal keys must hash alike on both sides, which an int and a long do not."""
+    common = left.select(*keys).union(right.select(*keys)).schema
+    widened = {field.name: F.col(field.name).cast(field.dataType) for field in common}
+    return left.withColumns(widened), right.withColumns(widened)

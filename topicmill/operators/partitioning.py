@@ -1,31 +1,20 @@
 """Keeping all cores busy when the input is small or badly split."""
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame
 
-from topicmill.sources.folders import Location
+from topicmill.sources.folders import input_file_sizes
 
-_MAX_MEASURED_FILES = 64
 _MIN_TASK_BYTES = 512 << 10
 
 
-def input_bytes(table: DataFrame) -> int | None:
-    """The size of the files that a table reads; None if there are none or too many to ask."""
-    files = table.inputFiles()
-    if not 0 < len(files) <= _MAX_MEASURED_FILES:
-        return None
-    return sum(Location(table.sparkSession, unquote(file)).size() for file in files)
-
-
 def spread(table: DataFrame, below_bytes_per_core: int = 2 << 20) -> DataFrame:
     """Deal a small input out to more tasks, ahead of work that costs far more than reading it.
 
     Larger inputs already come in enough splits and are left alone.
     """
     cores = table.sparkSession.sparkContext.defaultParallelism
-    size = input_bytes(table)
-    if size is None or size >= cores * below_bytes_per_core:
+    sizes = input_file_sizes(table)
+    if not sizes or sum(sizes) >= cores * below_bytes_per_core:
         return table
-    tasks = min(cores, size // _MIN_TASK_BYTES)
-    return table.repartition(tasks) if tasks > len(table.inputFiles()) else table
+    tasks = min(cores, sum(sizes) // _MIN_TASK_BYTES)
+    return table.repartition(tasks) if tasks > len(sizes) else table

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicmill.functions.batches import regroup
+from topicmill.functions.predicates import drop_nulls
 from topicmill.functions.text import Analyzer, TermReader
 from topicmill.operators.joins import copies
 from topicmill.operators.ranking import top_per_group, top_rows
@@ -34,7 +35,7 @@ def count_word_forms(documents: DataFrame, analyzer: Analyzer, by: str | None =
     unstemmed = Analyzer(stemming=False, pattern=analyzer.pattern, gaps=analyzer.gaps)
     counts = count_terms(documents, unstemmed, by).drop("doc_count")
     forms = counts.withColumnsRenamed({"term": "token", "term_count": "token_count"})
-    return forms.withColumn("term", F.explode_outer(analyzer.terms("token"))).dropna(subset="term")
+    return drop_nulls(forms.withColumn("term", F.explode_outer(analyzer.terms("token"))), "term")
 
 
 def stem_dictionary(documents: DataFrame) -> DataFrame:
@@ -106,9 +107,10 @@ def _partial_counts(
         copies(documents).alias("copies"),
         analyzer.task_input("text").alias("text"),
     )
+    new_reader = analyzer.reader_factory()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader = TermReader(analyzer.stop_words, analyzer.stemming)
+        reader = new_reader()
         for batch in regroup(batches, _COUNTED_BYTES):
             yield from _count_batch(batch, reader, min_share)
 

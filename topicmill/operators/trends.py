@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicmill.functions.periods import month_start
+from topicmill.functions.predicates import drop_nulls
 from topicmill.operators.joins import copies
 
 
@@ -13,7 +14,7 @@ def topics_by_author(members: DataFrame, accounts: DataFrame) -> DataFrame:
     An author goes by the smallest of their names, so repeated accounts never change a count.
     """
     counts = (
-        members.dropna(subset="user_id")
+        drop_nulls(members, "user_id")
         .groupBy("user_id", "cluster_id")
         .agg(F.sum(copies(members)).alias("n_posts"))
     )
@@ -36,7 +37,7 @@ def topic_share_by_month(members: DataFrame) -> DataFrame:
     ``previous_share`` is null if the calendar month before has no posts at all.
     """
     counts = (
-        members.dropna(subset="created_at")
+        drop_nulls(members, "created_at")
         .groupBy(month_start("created_at").alias("month_start"), "cluster_id")
         .agg(F.sum(copies(members)).alias("n_posts"))
     )
@@ -65,3 +66,26 @@ def topic_share_by_month(members: DataFrame) -> DataFrame:
         (n_posts(now) / now["total"]).alias("share"),
         F.when(is_adjacent, n_posts(before) / before["total"]).alias("previous_share"),
     )
+
+
+def topic_bursts(members: DataFrame, min_z_score: float = 4.0, min_posts: int = 5) -> DataFrame:
+    """The days on which a cluster has far more posts than its overall share leads one to expect.
+
+    ``z_score`` is the excess in binomial standard deviations. That overstates tiny counts, hence
+    ``min_posts``.
+    """
+    counts = (
+        drop_nulls(members, "created_at")
+        .groupBy(F.col("created_at").cast("date").alias("post_day"), "cluster_id")
+        .agg(F.sum(copies(members)).alias("n_posts"))
+    )
+
+    def posts_per(*columns: str) -> Column:
+        """These windows see one row per calendar day and cluster."""
+        return F.sum("n_posts").over(Window.partitionBy(*columns))
+
+    share = posts_per("cluster_id") / posts_per()
+    expected = posts_per("post_day") * share
+    z_score = F.try_divide(F.col("n_posts") - expected, F.sqrt(expected * (1 - share)))
+    days = counts.withColumns({"expected_posts": expected, "z_score": z_score})
+    return days.where((F.col("z_score") >= min_z_score) & (F.col("n_posts") >= min_posts))

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicmill.functions.batches import lists_by_row
-from topicmill.functions.text import Analyzer, Occurrences, TermReader
+from topicmill.functions.predicates import drop_nulls
+from topicmill.functions.text import Analyzer, Occurrences
 from topicmill.functions.vectors import total, unit_length
 from topicmill.operators.joins import join_skewed
 from topicmill.operators.ranking import identify_rows
@@ -39,18 +40,18 @@ class Vectorizer:
             self._shared = spark.sparkContext.broadcast(self.vocabulary.toArrow().combine_chunks())
 
     def count_vectors(self, documents: DataFrame) -> DataFrame:
-        """Add ``indices`` and ``weights``, the counts of known terms, and ``n_terms`` of any kind."""
+        """Add ``n_terms``, and the counts of the known ones as ``indices`` and ``weights``."""
         if self._shared is None:
             return self._count_by_join(documents)
-        analyzer, shared = self.analyzer, self._shared
+        new_reader, shared = self.analyzer.reader_factory(), self._shared
 
         @F.arrow_udf("struct<n_terms: bigint, indices: array<int>, weights: array<double>>")
         def count_vector(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            reader = TermReader(analyzer.stop_words, analyzer.stemming)
+            reader = new_reader()
             for texts in batches:
                 yield _count_known_terms(reader.read(texts), shared.value, len(texts))
 
-        counted = documents.withColumn("_vector", count_vector(analyzer.task_input("text")))
+        counted = documents.withColumn("_vector", count_vector(self.analyzer.task_input("text")))
         return counted.select(*documents.columns, "_vector.*")
 
     def unit_vectors(self, documents: DataFrame, keep_text: bool = False) -> DataFrame:
@@ -62,7 +63,7 @@ class Vectorizer:
         """Add the ``term`` at each ``term_index`` of this vocabulary; a null index has none."""
         if self._shared is not None:
             return entries.join(F.broadcast(self.vocabulary), "term_index", "left")
-        named = join_skewed(entries.dropna(subset="term_index"), self.vocabulary, ["term_index"])
+        named = join_skewed(drop_nulls(entries, "term_index"), self.vocabulary, ["term_index"])
         return named.unionByName(entries.where(F.isnull("term_index")), allowMissingColumns=True)
 
     def _count_by_join(self, documents: DataFrame) -> DataFrame:

@@ -75,14 +75,15 @@ def learn_classifier(examples: DataFrame, run: RunFolder, analyzer: Analyzer) ->
     dot product or by cosine is decided by which reproduces more of the examples, as the run that
     labelled them may have used either. Vocabulary, centroids and both accuracies are saved.
     """
-    examples = materialize(examples.select("text", F.col("cluster_id").alias("given")))
+    examples = examples.select("text", F.col("cluster_id").alias("given"))
     vocabulary = run.save("vocabulary", build_vocabulary(count_terms(examples, analyzer)))
     vectorizer = Vectorizer(vocabulary, analyzer)
     vectors = materialize(vectorizer.unit_vectors(examples))
     means = cluster_means(term_sums(vectors.withColumnRenamed("given", "cluster_id")))
     model = Model.from_entries(run.save("centroids", means))
 
-    dot, cosine = (model.label(vectors, m).withColumn("metric", F.lit(m)) for m in ("dot", "cosine"))
+    dot = model.label(vectors, "dot").withColumn("metric", F.lit("dot"))
+    cosine = model.label(vectors, "cosine").withColumn("metric", F.lit("cosine"))
     accuracy = F.avg((F.col("cluster_id") == F.col("given")).cast("double")).alias("accuracy")
     accuracies = run.save("accuracy", dot.union(cosine).groupBy("metric").agg(accuracy))
     best = accuracies.orderBy(F.desc("accuracy"), F.desc("metric")).first()

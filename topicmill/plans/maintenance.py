@@ -29,7 +29,8 @@ def improve_once(vectors: DataFrame, model: Model, run: RunFolder) -> DataFrame:
     centroids = run.save("centroids", cluster_stats.cluster_means(sums).drop("n_docs"))
     n_terms = centroids.groupBy("cluster_id").agg(F.count_if(F.col("weight") != 0).alias("n_terms"))
     shifts = cluster_stats.centroid_shifts(model.entries(), centroids)
-    report = cluster_stats.cluster_errors(sums).join(n_terms, "cluster_id").join(shifts, "cluster_id")
+    errors = cluster_stats.cluster_errors(sums)
+    report = errors.join(n_terms, "cluster_id").join(shifts, "cluster_id")
     return report.select("cluster_id", "n_docs", "n_terms", "sse", "shift")
 
 

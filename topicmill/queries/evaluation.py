@@ -1,10 +1,13 @@
-"""Judging and comparing the runs that were saved for the stored vectors."""
+"""Evaluating and comparing the runs that were saved for the stored vectors."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from topicmill.clustering import evaluation
+from topicmill.functions.predicates import drop_nulls
 from topicmill.operators import cluster_stats, comparison
 from topicmill.operators.curves import mark_lowest
+from topicmill.operators.ranking import top_per_group
 from topicmill.queries.shared_sql import LABELLED_VECTORS
 from topicmill.queries.tables import Tables
 from topicmill.sources import csv_files
@@ -39,7 +42,7 @@ FROM docs GROUP BY k, cluster_id
 
 def update_centroids(spark: SparkSession, folder: str) -> DataFrame:
     """The centroids of every run, rebuilt from its labels."""
-    return _means(Tables(spark, folder)).drop("n_docs").dropna()
+    return drop_nulls(_means(Tables(spark, folder)), "term_index").drop("n_docs")
 
 
 CENTROIDS_SQL = f"""
@@ -47,6 +50,26 @@ WITH {LABELLED_VECTORS} SELECT k, cluster_id, term_index, mean AS weight FROM me
 """
 
 
+def describe_vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten weightiest terms of every cluster's centroid, for an archive without texts."""
+    tables = Tables(spark, folder)
+    order = [F.round("weight", 9).desc(), "term_index"]
+    centroids = update_centroids(spark, folder)
+    top = top_per_group(centroids, ["k", "cluster_id"], 10, order, "term_rank")
+    named = top.join(tables["saved_vocabulary"], "term_index", "left")
+    return named.select("k", "cluster_id", "term_rank", "term_index", "term", "weight")
+
+
+WEIGHTIEST_TERMS_SQL = f"""
+WITH {LABELLED_VECTORS}
+SELECT k, cluster_id,
+       (row_number() OVER (PARTITION BY k, cluster_id
+                           ORDER BY round(mean, 9) DESC, term_index))::INT AS term_rank,
+       term_index, term, mean AS weight
+FROM means LEFT JOIN saved_vocabulary USING (term_index) QUALIFY term_rank <= 10
+"""
+
+
 def cluster_sse(spark: SparkSession, folder: str) -> DataFrame:
     """Each cluster's squared error, over stored entries only and in full."""
     sums = cluster_stats.term_sums(Tables(spark, folder).labelled_vectors(), ["k"])
@@ -69,10 +92,20 @@ FROM errors LEFT JOIN lengths USING (k, cluster_id) GROUP BY ALL
 """
 
 
+def total_sse(spark: SparkSession, folder: str) -> DataFrame:
+    """Each run's squared error, over stored entries only and in full."""
+    return cluster_stats.run_errors(Tables(spark, folder).labelled_vectors(), ["k"])
+
+
+RUN_ERRORS_SQL = f"""
+SELECT k, sum(n_docs)::BIGINT AS n_docs, sum(sse) AS sse, sum(full_sse) AS full_sse
+FROM ({CLUSTER_ERRORS_SQL}) GROUP BY k
+"""
+
+
 def select_best_k(spark: SparkSession, folder: str) -> DataFrame:
     """The error curve of the saved runs, with the k of the lowest error marked."""
-    errors = cluster_stats.run_errors(Tables(spark, folder).labelled_vectors(), ["k"])
-    return mark_lowest(errors.drop("full_sse"))
+    return mark_lowest(total_sse(spark, folder).drop("full_sse"))
 
 
 ERROR_CURVE_SQL = f"""
@@ -104,6 +137,27 @@ FROM errors QUALIFY outlier_rank <= 10
 """
 
 
+def run_convergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How many members each cluster would lose in one more iteration: is a refit worthwhile?"""
+    return evaluation.pending_moves(Tables(spark, folder).labelled_vectors())
+
+
+PENDING_MOVES_SQL = f"""
+WITH {LABELLED_VECTORS},
+products AS (
+    SELECT doc_no, m.cluster_id AS other, sum(weight * mean) AS product
+    FROM entries JOIN means m USING (k, term_index) GROUP BY ALL),
+ties AS (
+    SELECT doc_no, other
+    FROM (SELECT doc_no, s.cluster_id AS other FROM docs JOIN sizes s USING (k))
+    LEFT JOIN products USING (doc_no, other)
+    QUALIFY coalesce(product, 0) >= max(coalesce(product, 0)) OVER (PARTITION BY doc_no) - 1e-9)
+SELECT k, cluster_id, count(*) AS n_docs, count(*) FILTER (best <> cluster_id) AS n_leaving
+FROM docs JOIN (SELECT doc_no, min(other) AS best FROM ties GROUP BY ALL) USING (doc_no)
+GROUP BY ALL
+"""
+
+
 def cluster_silhouette(spark: SparkSession, folder: str) -> DataFrame:
     """The silhouette of every cluster and run, which does not favour the largest k."""
     return evaluation.silhouettes(Tables(spark, folder).labelled_vectors())

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicmill.functions.periods import month_start
+from topicmill.functions.predicates import drop_nulls
 from topicmill.operators import vectorize, vocabulary
 from topicmill.operators.term_counts import count_terms
 from topicmill.operators.vector_forms import to_entries
@@ -80,10 +81,25 @@ SELECT post_id, term_index, coalesce(tf, 0) AS tf FROM docs LEFT JOIN entries US
 """
 
 
+def l2_normalize(spark: SparkSession, folder: str) -> DataFrame:
+    """Each post's counts of the saved vocabulary's terms, scaled to Euclidean length 1."""
+    tables = Tables(spark, folder)
+    posts = tables.texts("post_id").withColumnRenamed("post_id", "doc_id")
+    return to_entries(tables.vectorizer.unit_vectors(posts))
+
+
+POST_VECTORS_SQL = f"""
+WITH {POSTS}, {SAVED_TERM_ENTRIES}
+SELECT post_id AS doc_id, term_index, coalesce(weight, 0) AS weight
+FROM docs LEFT JOIN entries USING (doc_no)
+"""
+
+
 def featurize_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Store the CSV corpus as unit vectors, and list the stored entries with their terms."""
     tables = Tables(spark, folder)
-    documents, run = csv_files.read_documents(spark, tables.as_files("corpus_lines")), tables.new_run()
+    documents = csv_files.read_documents(spark, tables.as_files("corpus_lines"))
+    run = tables.new_run()
     vectorizer = features.featurize(documents, run, tables.analyzer)
     entries = vectorizer.name_terms(to_entries(run.vectors()))
     return entries.select("doc_id", "term_index", "term", "weight")
@@ -105,17 +121,10 @@ def append_features(spark: SparkSession, folder: str) -> DataFrame:
     tables, store = Tables(spark, folder), scratch_folder(spark, "features")
     posts = tables["posts"].withColumnRenamed("post_id", "doc_id")
     for name, delivery in features.quarterly_deliveries(posts):
-        features.append_documents(delivery.dropna(subset="text"), tables.vectorizer, store, name)
+        features.append_documents(drop_nulls(delivery, "text"), tables.vectorizer, store, name)
     return to_entries(feature_store.read_deliveries(spark, store).drop("width"))
 
 
-POST_VECTORS_SQL = f"""
-WITH {POSTS}, {SAVED_TERM_ENTRIES}
-SELECT post_id AS doc_id, term_index, coalesce(weight, 0) AS weight
-FROM docs LEFT JOIN entries USING (doc_no)
-"""
-
-
 def scan_features_parquet(spark: SparkSession, folder: str) -> DataFrame:
     """Hand the vectors through a Parquet feature store, and list the entries read back."""
     store = scratch_folder(spark, "features")

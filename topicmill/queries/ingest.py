@@ -38,11 +38,20 @@ FROM records p JOIN records a USING (user_id) WHERE p.dump = 'posts' AND a.dump
 """
 
 
+def join_posts_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Every collected post with the name of each account that has its author's id."""
+    tables = Tables(spark, folder)
+    return attach_authors(tables["posts"], tables["accounts"])
+
+
+AUTHORED_POSTS_SQL = """
+SELECT created_at, text, user_id, name FROM posts JOIN accounts ON user_id = id
+"""
+
+
 def ingest_corpus_metadata(spark: SparkSession, folder: str) -> DataFrame:
     """Give each post of a known author an id, save text and metadata apart, and rejoin them."""
-    tables = Tables(spark, folder)
-    posts = attach_authors(tables["posts"], tables["accounts"])
-    corpus = ingest.save_corpus(posts, scratch_folder(spark, "corpus"))
+    corpus = ingest.save_corpus(join_posts_users(spark, folder), scratch_folder(spark, "corpus"))
     return corpus.documents.join(corpus.metadata, "doc_id")
 
 

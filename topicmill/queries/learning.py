@@ -1,9 +1,10 @@
-"""Learning models that are judged by their quality."""
+"""Learning models for their quality, where no fixed rule decides the result."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicmill.clustering.spread import spread_seeds
+from topicmill.functions.predicates import drop_nulls
 from topicmill.operators.ranking import top_per_group
 from topicmill.operators.vector_forms import one_vector_per_id
 from topicmill.plans import learning
@@ -42,14 +43,14 @@ def learn_label_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """
     tables = Tables(spark, folder)
     first = F.min(F.struct("collected_at", "text")).alias("first")
-    posts = tables["posts"].dropna(subset="text").groupBy("post_id").agg(first)
-    labels = tables["post_labels"].dropna().groupBy(F.col("doc_id").alias("post_id"))
+    posts = drop_nulls(tables["posts"], "text").groupBy("post_id").agg(first)
+    labels = drop_nulls(tables["post_labels"]).groupBy(F.col("doc_id").alias("post_id"))
     labels = labels.agg(F.min("cluster_id").alias("cluster_id"))
     is_early = F.col("first.collected_at") < F.lit("2023-10-01").cast("timestamp_ntz")
     posts = posts.select("post_id", "first.text", is_early.alias("is_early"))
     posts = materialize(posts.join(labels, "post_id", "left"))
 
-    examples = posts.where("is_early").dropna()
+    examples = drop_nulls(posts.where("is_early"), "cluster_id")
     topics = learning.learn_classifier(examples, tables.new_run(), tables.analyzer)
     later = posts.where(~F.col("is_early")).select("post_id", "text")
     if not topics.model.shapes:

@@ -8,13 +8,10 @@ from topicmill.clustering.topics import prune_centroids
 from topicmill.operators.vector_forms import one_vector_per_id
 from topicmill.plans import maintenance
 from topicmill.plans.features import quarterly_deliveries
-from topicmill.queries import shared_sql
+from topicmill.queries.shared_sql import NEXT_MEANS, SCORED_POSTS, SCORED_VECTORS
 from topicmill.queries.tables import Tables
 from topicmill.sources.folders import scratch_folder
 
-SCORED_VECTORS = f"{shared_sql.STORED_VECTORS}, {shared_sql.SAVED_MODEL_LABELS}"
-SCORED_POSTS = f"{shared_sql.POSTS}, {shared_sql.SAVED_TERM_ENTRIES}, {shared_sql.SAVED_MODEL_LABELS}"
-
 
 def score_documents_centroids(spark: SparkSession, folder: str) -> DataFrame:
     """The dot product of every stored vector with every saved centroid."""
@@ -68,13 +65,6 @@ def kmeans_step(spark: SparkSession, folder: str) -> DataFrame:
     return maintenance.improve_once(tables.vectors(), tables.model, tables.new_run())
 
 
-NEXT_MEANS = f"""{SCORED_VECTORS},
-sizes AS (SELECT cluster_id, count(*) AS n_docs FROM labelled GROUP BY ALL),
-members AS (SELECT cluster_id, term_index, weight FROM entries JOIN labelled USING (doc_no)),
-means AS (
-    SELECT cluster_id, term_index, sum(weight) / n_docs AS mean, n_docs
-    FROM members JOIN sizes USING (cluster_id) GROUP BY cluster_id, term_index, n_docs)"""
-
 ONE_STEP_REPORT_SQL = f"""
 WITH {NEXT_MEANS},
 errors AS (

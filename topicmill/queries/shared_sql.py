@@ -128,7 +128,7 @@ entries AS (
     FROM docs)"""
 
 # ``docs`` and ``entries`` of the stored vectors.
-STORED_VECTORS = f"""
+_STORED_VECTORS = f"""
 docs AS MATERIALIZED (SELECT row_number() OVER () AS doc_no, * FROM feature_vectors), {_UNNESTED}"""
 
 # The same for the members of the saved runs, with their clusters' ``sizes`` and ``means``.
@@ -143,7 +143,7 @@ means AS (
     FROM entries JOIN sizes USING (k, cluster_id) GROUP BY ALL)"""
 
 # From ``docs`` and ``entries``: all ``scores`` against the saved model, and the ``labelled`` docs.
-SAVED_MODEL_LABELS = """
+_SAVED_MODEL_LABELS = """
 products AS (
     SELECT doc_no, c.cluster_id, sum(e.weight * c.weight) AS score
     FROM entries e JOIN saved_centroids c USING (term_index) GROUP BY ALL),
@@ -157,3 +157,14 @@ labelled AS (
         SELECT doc_no, min(cluster_id) AS cluster_id, arg_min(score, cluster_id) AS score
         FROM (FROM scores QUALIFY score >= max(score) OVER (PARTITION BY doc_no) - 1e-9)
         GROUP BY doc_no) USING (doc_no))"""
+
+SCORED_VECTORS = f"{_STORED_VECTORS}, {_SAVED_MODEL_LABELS}"
+SCORED_POSTS = f"{POSTS}, {SAVED_TERM_ENTRIES}, {_SAVED_MODEL_LABELS}"
+
+# The ``sizes``, ``members`` and ``means`` of the clusters that the saved model makes.
+NEXT_MEANS = f"""{SCORED_VECTORS},
+sizes AS (SELECT cluster_id, count(*) AS n_docs FROM labelled GROUP BY ALL),
+members AS (SELECT cluster_id, term_index, weight FROM entries JOIN labelled USING (doc_no)),
+means AS (
+    SELECT cluster_id, term_index, sum(weight) / n_docs AS mean, n_docs
+    FROM members JOIN sizes USING (cluster_id) GROUP BY cluster_id, term_index, n_docs)"""

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from topicmill.clustering.topics import Topics
 from topicmill.functions.periods import quarter_start
 from topicmill.plans.ingest import ACCOUNT_FIELDS, take_fields
-from topicmill.queries.scoring import NEXT_MEANS, SCORED_POSTS
-from topicmill.queries.shared_sql import CSV_DOCUMENTS, TERMS
+from topicmill.queries.shared_sql import CSV_DOCUMENTS, NEXT_MEANS, SCORED_POSTS, TERMS
 from topicmill.queries.tables import Tables
 from topicmill.sources import json_lines
 from topicmill.sources.folders import scratch_folder

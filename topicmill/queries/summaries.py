@@ -1,11 +1,15 @@
 """Describing the clusters that an earlier run saved for the posts."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from topicmill.clustering.coherence import coherence
+from topicmill.functions.predicates import drop_nulls
 from topicmill.operators import audits, summaries, trends
+from topicmill.operators.joins import each_copy
 from topicmill.operators.term_counts import frequent_terms
 from topicmill.plans.topics import describe_labels
-from topicmill.queries.shared_sql import LABELLED_POSTS, LOWER_TEXT, TERMS
+from topicmill.queries.shared_sql import LABELLED_POSTS, LOWER_TEXT, POSTS, TERMS
 from topicmill.queries.tables import Tables
 from topicmill.sources import csv_files
 from topicmill.sources.folders import scratch_folder
@@ -20,7 +24,7 @@ counts AS (
 def audit_labels(spark: SparkSession, folder: str) -> DataFrame:
     """The post ids whose label is missing, orphaned, repeated or in conflict."""
     tables = Tables(spark, folder)
-    documents = tables["posts"].dropna(subset="text").withColumnRenamed("post_id", "doc_id")
+    documents = drop_nulls(tables["posts"], "text").withColumnRenamed("post_id", "doc_id")
     return audits.audit_labels(documents, tables["post_labels"])
 
 
@@ -36,8 +40,39 @@ WHERE n_documents <> 1 OR n_labels <> 1
 """
 
 
+def join_assignments_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every member of every cluster with its summary terms, joined by spaces."""
+    members = _members_with_terms(Tables(spark, folder))
+    return members.withColumn("terms", F.concat_ws(" ", "terms"))
+
+
+MEMBER_TERMS_SQL = f"""
+WITH {LABELLED_POSTS}, {TERMS}
+SELECT docs.post_id AS doc_id, docs.cluster_id,
+       coalesce(string_agg(term, ' ' ORDER BY place) FILTER (in_summaries), '') AS terms
+FROM docs LEFT JOIN terms USING (doc_no) GROUP BY doc_no, docs.post_id, docs.cluster_id
+"""
+
+
+def explode_cluster_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per occurrence of a summary term in a cluster, for analyses of one's own."""
+    members = _members_with_terms(Tables(spark, folder))
+    return drop_nulls(members.select("cluster_id", F.explode_outer("terms").alias("term")))
+
+
+TERM_OCCURRENCES_SQL = f"""
+WITH {LABELLED_POSTS}, {TERMS} SELECT cluster_id, term FROM terms WHERE in_summaries
+"""
+
+
+def top_terms_per_cluster(spark: SparkSession, folder: str) -> DataFrame:
+    """Each cluster's twenty most frequent terms, straight from the tables."""
+    tables = Tables(spark, folder)
+    return summaries.top_terms(tables.labelled_posts("text"), tables.analyzer.for_summaries())
+
+
 def describe_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    """Each cluster's twenty most frequent terms, by the job that reads labels and texts as CSV."""
+    """The same by the job that reads labels and texts as CSV and saves a record per cluster."""
     tables = Tables(spark, folder)
     labels, documents = scratch_folder(spark, "labels"), scratch_folder(spark, "documents")
     csv_files.write_labels(tables["post_labels"], labels)
@@ -124,6 +159,31 @@ HAVING 2 * n_clusters >= (SELECT count(DISTINCT cluster_id) FROM terms)
 """
 
 
+def topic_coherence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each cluster's ten top terms occur together in all posts: is it a real topic?"""
+    tables = Tables(spark, folder)
+    return coherence(top_terms_per_cluster(spark, folder), tables.texts(), tables.analyzer)
+
+
+COHERENCE_SQL = f"""
+WITH top AS MATERIALIZED (WITH {_COUNTS} SELECT cluster_id, term FROM counts WHERE place <= 10),
+held AS MATERIALIZED (
+    WITH {POSTS}, {TERMS}
+    SELECT DISTINCT doc_no, term FROM terms WHERE term IN (SELECT term FROM top)),
+shares AS (
+    SELECT x.term AS a, y.term AS b, count(*) / (SELECT count(text) FROM posts) AS p
+    FROM held x JOIN held y USING (doc_no) GROUP BY a, b)
+SELECT cluster_id, count(DISTINCT x.term) + 1 AS n_terms,
+       avg(CASE WHEN ab.p IS NULL THEN -1 WHEN ab.p = 1 THEN 1
+                ELSE ln(ab.p / aa.p / bb.p) / -ln(ab.p) END) AS coherence
+FROM top x JOIN top y USING (cluster_id)
+JOIN shares aa ON aa.a = x.term AND aa.b = x.term
+JOIN shares bb ON bb.a = y.term AND bb.b = y.term
+LEFT JOIN shares ab ON ab.a = x.term AND ab.b = y.term
+WHERE x.term < y.term GROUP BY cluster_id
+"""
+
+
 def top_hashtags_per_cluster(spark: SparkSession, folder: str) -> DataFrame:
     """Each cluster's twenty most used hashtags, and how many authors use them."""
     return summaries.top_hashtags(Tables(spark, folder).labelled_posts("user_id", "text"))
@@ -177,3 +237,26 @@ SELECT s.*, p.share AS previous_share
 FROM shares s LEFT JOIN shares p
 ON p.cluster_id = s.cluster_id AND p.month_start + INTERVAL 1 MONTH = s.month_start
 """
+
+
+def topic_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    """The days on which a topic drew far more than its usual share of the posts."""
+    return trends.topic_bursts(Tables(spark, folder).labelled_posts("created_at"))
+
+
+TOPIC_BURSTS_SQL = f"""
+WITH {LABELLED_POSTS},
+days AS (
+    SELECT created_at::DATE AS post_day, cluster_id, count(*) AS n_posts,
+           sum(count(*)) OVER (PARTITION BY cluster_id) / sum(count(*)) OVER () AS share
+    FROM docs WHERE created_at IS NOT NULL GROUP BY post_day, cluster_id)
+SELECT post_day, cluster_id, n_posts,
+       share * sum(n_posts) OVER (PARTITION BY post_day) AS expected_posts,
+       (n_posts - expected_posts) / nullif(sqrt(expected_posts * (1 - share)), 0) AS z_score
+FROM days QUALIFY z_score >= 4 AND n_posts >= 5
+"""
+
+
+def _members_with_terms(tables: Tables) -> DataFrame:
+    terms = tables.analyzer.for_summaries().terms("text")
+    return each_copy(tables.labelled_posts("text").withColumn("terms", terms).drop("text"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from topicmill.clustering.model import CENTROID_SCHEMA, Model
 from topicmill.clustering.topics import Topics
+from topicmill.functions.predicates import drop_nulls
 from topicmill.functions.text import Analyzer
 from topicmill.operators.joins import attach_labels
 from topicmill.operators.partitioning import spread
@@ -52,7 +53,7 @@ class Tables:
 
     def texts(self, *columns: str) -> DataFrame:
         """The given columns and the text of every post that has one."""
-        return spread(self["posts"].dropna(subset="text").select(*columns, "text"))
+        return spread(drop_nulls(self["posts"], "text").select(*columns, "text"))
 
     def vectors(self) -> DataFrame:
         """The stored ``(doc_id, indices, weights)`` rows."""
@@ -60,7 +61,7 @@ class Tables:
 
     def labelled_posts(self, *columns: str) -> DataFrame:
         """The posts with a text, as members of the clusters that an earlier run gave them."""
-        posts = self["posts"].dropna(subset="text").select(F.col("post_id").alias("doc_id"), *columns)
+        posts = drop_nulls(self["posts"], "text").select(F.col("post_id").alias("doc_id"), *columns)
         return attach_labels(spread(posts) if "text" in columns else posts, self["post_labels"])
 
     def labelled_vectors(self) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicmill.functions.periods import month_start
+from topicmill.functions.predicates import drop_nulls
 from topicmill.functions.text import SUMMARY_STOP_WORDS, Analyzer, hashtags, tokens
 from topicmill.operators import term_counts
 from topicmill.queries.shared_sql import LOWER_TEXT, POSTS, STEMS, TERMS, TOKENS
@@ -99,5 +100,6 @@ FROM (SELECT unnest(['rarest', 'commonest']) AS direction, * FROM counts) QUALIF
 def approx_vocabulary_size(spark: SparkSession, folder: str) -> DataFrame:
     """How the number of distinct terms grows month by month, to size the vocabulary limit."""
     tables = Tables(spark, folder)
-    posts = tables.texts("created_at").dropna().withColumn("month_start", month_start("created_at"))
+    dated = drop_nulls(tables.texts("created_at"))
+    posts = dated.withColumn("month_start", month_start("created_at"))
     return term_counts.vocabulary_growth(posts, tables.analyzer, "month_start")

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from topicmill.functions.predicates import drop_nulls
+
 DOCUMENT_SCHEMA = "doc_id bigint, text string"
 LABEL_SCHEMA = "cluster_id bigint, doc_id bigint"
 
@@ -39,7 +41,7 @@ def read_documents(spark: SparkSession, path: str, multiline: bool = False) -> D
     to be written by :func:`export_csv`, and texts may hold line breaks.
     """
     if multiline:
-        return read_export(spark, path, DOCUMENT_SCHEMA).dropna()
+        return drop_nulls(read_export(spark, path, DOCUMENT_SCHEMA))
     return parse_documents(spark.read.text(path))
 
 
@@ -65,8 +67,8 @@ def read_labels(spark: SparkSession, path: str, by_k: bool = False) -> DataFrame
     """
     if by_k:
         labels = spark.read.schema(f"{LABEL_SCHEMA}, k int").csv(path)
-        return labels.select("k", "cluster_id", "doc_id").dropna()
-    return spark.read.schema(LABEL_SCHEMA).csv(path).dropna()
+        return drop_nulls(labels.select("k", "cluster_id", "doc_id"))
+    return drop_nulls(spark.read.schema(LABEL_SCHEMA).csv(path))
 
 
 def export_csv(table: DataFrame, path: str, single_file: bool = False) -> None:

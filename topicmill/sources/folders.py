@@ -4,9 +4,12 @@ import json
 import tempfile
 import uuid
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+_MAX_MEASURED_FILES = 64
+
 
 @dataclass(frozen=True)
 class Location:
@@ -79,6 +82,15 @@ def child(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}"
 
 
+def input_file_sizes(table: DataFrame) -> list[int] | None:
+    """The sizes of the files that a table reads; None if there are too many to ask one by one."""
+    # The JVM's array can be counted without copying each of possibly millions of names.
+    files = table._jdf.inputFiles()
+    if len(files) > _MAX_MEASURED_FILES:
+        return None
+    return [Location(table.sparkSession, unquote(file)).size() for file in files]
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh path in the shared folder named by ``spark.checkpoint.dir``.
 

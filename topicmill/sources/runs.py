@@ -56,7 +56,7 @@ class RunFolder:
         return feature_store.read_vectors(self.spark, child(self.path, "vectors"))
 
     def save_labels(self, labels: DataFrame) -> None:
-        """Replace the ``(k, cluster_id, doc_id)`` rows, also those of a k that is no longer there."""
+        """Replace the ``(k, cluster_id, doc_id)`` rows; no earlier k remains."""
         csv_files.write_labels(labels, child(self.path, "labels"), by_k=True, mode="overwrite")
 
     def labels(self) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from topicmill.clustering.model import Model
 from topicmill.clustering.topics import Topics
+from topicmill.functions.predicates import drop_nulls
 from topicmill.operators.cluster_stats import term_sums
 from topicmill.streaming.files import current_table, for_each_batch
 
@@ -35,7 +36,7 @@ def follow_topics(
         sums = term_sums(members.where(F.size("indices") > 0))
         table.commit(blend(centroids, sums, decay), notes={"batch": batch_id})
 
-    return for_each_batch(posts.select("text").dropna(), output_path, handle)
+    return for_each_batch(drop_nulls(posts.select("text")), output_path, handle)
 
 
 def blend(centroids: DataFrame, sums: DataFrame, decay: float) -> DataFrame:

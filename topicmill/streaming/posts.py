@@ -23,7 +23,8 @@ def ingest(lines: DataFrame, accounts: DataFrame, output_path: str) -> DataStrea
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         line = F.col("value")
-        posts = take_fields(batch.where(json_lines.is_object(line)), POST_FIELDS, infer_schema=False)
+        objects = batch.where(json_lines.is_object(line))
+        posts = take_fields(objects, POST_FIELDS, infer_schema=False)
         append_batch(attach_authors(posts, accounts), child(output_path, "posts"), batch_id)
         broken = batch.where(json_lines.is_broken(line))
         append_batch(broken, child(output_path, "quarantine"), batch_id, "text")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from topicmill.functions.predicates import drop_nulls
 from topicmill.functions.text import Analyzer
 from topicmill.operators.joins import attach_labels
 from topicmill.operators.summaries import TOP_N, cluster_term_counts, rank_terms
@@ -38,8 +39,8 @@ def top_terms(
             counts.commit(totals, notes={"batch": batch_id})
         summary.commit(rank_terms(counts.read(), n))
 
-    arrivals = documents.select("doc_id", "text").dropna().unionByName(
-        labels.select("cluster_id", "doc_id").dropna(), allowMissingColumns=True
+    arrivals = drop_nulls(documents.select("doc_id", "text")).unionByName(
+        drop_nulls(labels.select("cluster_id", "doc_id")), allowMissingColumns=True
     )
     return for_each_batch(arrivals, output_path, handle)
 
@@ -50,7 +51,7 @@ def _completed_pairs(
     """Store a batch; pair its documents with all labels, and its labels with older documents."""
 
     def store(name: str, schema: str, *columns: str) -> DataFrame:
-        append_batch(batch.select(*columns).dropna(), child(output_path, name), batch_id)
+        append_batch(drop_nulls(batch.select(*columns)), child(output_path, name), batch_id)
         return read_batches(spark, child(output_path, name), schema)
 
     documents = store("documents", DOCUMENT_SCHEMA, "doc_id", "text")

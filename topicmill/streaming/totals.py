@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from topicmill.clustering.model import Model
+from topicmill.functions.predicates import drop_nulls
 from topicmill.functions.text import Analyzer
 from topicmill.operators.cluster_stats import cluster_means, term_sums
 from topicmill.operators.term_counts import count_terms
@@ -30,7 +31,7 @@ def term_counts(lines: DataFrame, analyzer: Analyzer, output_path: str) -> DataS
 
 def daily_counts(labelled_posts: DataFrame, output_path: str) -> DataStreamWriter:
     """Count distinct posts per day of writing and cluster, correcting past days."""
-    sightings = labelled_posts.dropna(subset="created_at").select(
+    sightings = drop_nulls(labelled_posts, "created_at").select(
         F.col("created_at").cast("date").alias("post_day"), "cluster_id", "post_id"
     )
     # The state store gets all copies of a post in one task, so most are dropped beforehand.
@@ -42,9 +43,8 @@ def daily_counts(labelled_posts: DataFrame, output_path: str) -> DataStreamWrite
 def centroid_means(vectors: DataFrame, model: Model, output_path: str) -> DataStreamWriter:
     """Average arriving vectors by the cluster that a fixed model gives them: its successor."""
     members = model.label(vectors.select("indices", "weights"), keep_vectors=True)
-    return keep_current(
-        term_sums(members), output_path, lambda sums: cluster_means(sums).dropna(subset="term_index")
-    )
+    sums = term_sums(members)
+    return keep_current(sums, output_path, finish=lambda state: drop_nulls(cluster_means(state)))
 
 
 def _distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
