@@ -115,7 +115,7 @@ def check_sweep(spark, table, vectors, ks, max_iterations):
 def test_a_sweep_split_into_waves_and_a_joined_fit(spark, configure, monkeypatch):
     """Fits of up to five centroids can be broadcast, and no result may stay in memory."""
     configure(MAX_BROADCAST_BYTES, 5 * 15 * 12)
-    monkeypatch.setattr("topicmill.clustering.kmeans.MAX_HELD_ENTRIES", 0)
+    monkeypatch.setattr("topicmill.clustering.kmeans.MAX_KEPT_ENTRIES", 0)
     monkeypatch.setattr("topicmill.clustering.model.MAX_HELD_ENTRIES", 0)
     vectors = random_vectors(60)
     fits = check_sweep(spark, vector_table(spark, vectors), vectors, [2, 3, 4, 7], 3)

@@ -1,7 +1,7 @@
 """Fitting centroids: many independent fits advance together and each stops on its own."""
 
 from collections.abc import Callable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 from copy import deepcopy
 from dataclasses import dataclass
 from functools import partial
@@ -11,7 +11,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
 from topicmill.clustering.course import Course, Settings
-from topicmill.clustering.model import MAX_HELD_ENTRIES, Model
+from topicmill.clustering.model import Model
 from topicmill.clustering.training import Outcome, TrainingSet
 from topicmill.operators.curves import SSE_TOLERANCE
 from topicmill.sources.small_tables import small_table
@@ -19,6 +19,8 @@ from topicmill.sources.small_tables import small_table
 # Waves run as concurrent Spark jobs, so that one's broadcast overlaps with another's tasks.
 _MAX_CONCURRENT_WAVES = 8
 _MAX_ENTRIES_IN_FLIGHT = 1 << 26
+# Finished waves stay in memory up to this many entries in all, and go to shared storage beyond.
+MAX_KEPT_ENTRIES = 1 << 23
 
 
 @dataclass(frozen=True)
@@ -109,20 +111,20 @@ def _run_stage(
     waves, too_large = model.plan_waves(training.width)
     largest = max(map(training.max_entries, waves), default=0)
     n_threads = min(_MAX_CONCURRENT_WAVES, max(1, _MAX_ENTRIES_IN_FLIGHT // (largest + 1)))
-    store_results = len(waves) > 1 and training.max_entries(model) > MAX_HELD_ENTRIES
     step = partial(training.step, metric=settings.metric)
     step_by_join = partial(training.step_by_join, metric=settings.metric)
 
     def run_wave(wave: Model) -> Model:
         fitted = _iterate(step, wave, courses, settings, n_iterations)
-        return fitted.storing() if store_results else fitted
+        return fitted if fitted.n_held * len(waves) <= MAX_KEPT_ENTRIES else fitted.storing()
 
     pool = ThreadPoolExecutor(n_threads)
     try:
         jobs = [pool.submit(inheritable_thread_target(model.spark)(run_wave), w) for w in waves]
-        fitted_waves = [job.result() for job in jobs]
+        wait(jobs, return_when=FIRST_EXCEPTION)
     finally:
         pool.shutdown(cancel_futures=True)
+    fitted_waves = [job.result() for job in jobs]
     joined = _iterate(step_by_join, too_large, courses, settings, n_iterations)
     return joined.union(fitted_waves)
 

@@ -31,6 +31,8 @@ WAVE_CELLS = 1 << 23
 
 # A filled cell travels as an index and a weight.
 _BYTES_PER_CELL = 12
+# Held centroids become a table by travelling inside tasks, whose size Spark limits.
+_CELLS_PER_TASK = 1 << 20
 _HELD_SCHEMA = pa.schema(
     {
         "cluster_id": pa.int64(),
@@ -125,6 +127,11 @@ class Model:
         }
         return dict(sorted({**held, **self.stored_shapes}.items()))
 
+    @property
+    def n_held(self) -> int:
+        """The number of centroid entries in memory."""
+        return sum(len(rows["indices"].flatten()) for rows in self.held.values())
+
     def select(self, fits: Collection[int]) -> "Model":
         """The model of some of the fits."""
         shapes = {fit: self.stored_shapes[fit] for fit in fits if fit in self.stored_shapes}
@@ -191,10 +198,10 @@ class Model:
     def _entries(self) -> DataFrame:
         if self.stored is not None and not self.held:
             return self.stored
-        batches = [
-            pa.record_batch([*rows.columns, np.full(len(rows), fit)], schema=_HELD_SCHEMA)
-            for fit, rows in self.held.items()
-        ]
+        batches = []
+        for fit, rows in self.held.items():
+            table = pa.table([*rows.columns, np.full(len(rows), fit)], schema=_HELD_SCHEMA)
+            batches += table.to_batches(max(1, _CELLS_PER_TASK // self.shapes[fit].width))
         held = to_entries(self.spark.createDataFrame(pa.Table.from_batches(batches, _HELD_SCHEMA)))
         return held if self.stored is None else held.unionByName(self.stored)
 

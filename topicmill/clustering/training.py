@@ -8,6 +8,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,11 +24,12 @@ from topicmill.sources.folders import materialize
 
 # Executors merge partial sums, this many at a time, until what is left is safe to collect.
 MERGE_FAN_IN = 16
-MAX_COLLECTED_ENTRIES = 1 << 24
+MAX_COLLECTED_ENTRIES = 1 << 22
 
 _BLOCK_BYTES = 4 << 20
 _MIN_TASK_ENTRIES = 1 << 16
 _MAX_RESHUFFLED_ENTRIES_PER_CORE = 1 << 23
+_MAX_TASKS_PER_CORE = 4
 
 # What a cluster's members add up to at one position: how many store it, and their total weight.
 _ENTRY = np.dtype([("index", "<i4"), ("n_stored", "<i8"), ("total", "<f8")])
@@ -153,10 +155,13 @@ class TrainingSet:
         return identify_rows(self._vectors, "_row")
 
     def _balanced(self, rows: DataFrame, start: Model) -> DataFrame:
-        """Resize the tasks of a modest input: each should outweigh its copy of the centroids."""
+        """Size the tasks so that each outweighs its copy of the centroids and of the sums.
+
+        A large input gets a few tasks per core, so what a pass shuffles does not grow with it.
+        """
         cores = rows.sparkSession.sparkContext.defaultParallelism
         if self.n_entries > cores * _MAX_RESHUFFLED_ENTRIES_PER_CORE:
-            return rows
+            return rows.coalesce(cores * _MAX_TASKS_PER_CORE)
         cells = sum(shape.clusters for shape in start.shapes.values()) * self.width
         task_entries = max(_MIN_TASK_ENTRIES, min(cells, WAVE_CELLS) // 8)
         return rows.repartition(min(cores, self.n_entries // task_entries + 1))
@@ -179,10 +184,11 @@ class TrainingSet:
 
 
 def _to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Serialize the rows, shortest first, since equally long ones are scored together."""
     for batch in regroup(batches, _BLOCK_BYTES):
         block = pa.BufferOutputStream()
         with pa.ipc.new_stream(block, batch.schema) as writer:
-            writer.write_batch(batch)
+            writer.write_batch(batch.take(pc.sort_indices(pc.list_value_length(batch["indices"]))))
         yield pa.record_batch({"block": [block.getvalue().to_pybytes()]})
 
 
