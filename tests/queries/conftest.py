@@ -4,6 +4,16 @@ from collections import defaultdict
 
 import pytest
 
+from topicmill.session import MAX_BROADCAST_BYTES
+
+
+@pytest.fixture
+def nothing_is_small(configure, monkeypatch):
+    """Nothing may be broadcast and every repeated key is hot, as with very large tables."""
+    configure(MAX_BROADCAST_BYTES, 0)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr("topicmill.operators.joins.HOT_KEY_ROWS", 2)
+
 
 @pytest.fixture
 def stop_words(fetch):

@@ -96,6 +96,21 @@ def test_streaming_query(spark, folder, database, query):
     check(query(spark, folder), database.sql(STREAMING_QUERIES[query]))
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        ingest.join_posts_users,
+        features.compact_feature_store,
+        scoring.label_new_posts,
+        summaries.cluster_term_counts,
+        evaluation.cluster_outliers,
+        evaluation.run_convergence,
+    ],
+)
+def test_query_by_salted_joins(spark, folder, database, nothing_is_small, query):
+    check(query(spark, folder), database.sql(BATCH_QUERIES[query]))
+
+
 def test_corpus_and_metadata_rejoin_into_one_row_per_pair(spark, folder, fetch):
     result = ingest.ingest_corpus_metadata(spark, folder)
     pairs = fetch("SELECT text, created_at, user_id, name FROM posts JOIN accounts ON user_id = id")

@@ -87,7 +87,8 @@ def silhouettes_by_all_pairs(vectors, labels):
             yield (outside - inside) / (max(inside, outside) or 1)
 
 
-def test_cluster_silhouette(spark, folder, runs):
+@pytest.fixture
+def silhouettes(runs):
     expected = []
     for k, members in runs.items():
         labels, _, vectors = zip(*members)
@@ -96,4 +97,12 @@ def test_cluster_silhouette(spark, folder, runs):
         for cluster_id, n_docs in Counter(labels.tolist()).items():
             own = values[labels == cluster_id]
             expected.append((k, cluster_id, n_docs, own.mean(), values.mean()))
-    assert_same_rows(evaluation.cluster_silhouette(spark, folder), expected)
+    return expected
+
+
+def test_cluster_silhouette(spark, folder, silhouettes):
+    assert_same_rows(evaluation.cluster_silhouette(spark, folder), silhouettes)
+
+
+def test_cluster_silhouette_by_salted_joins(spark, folder, silhouettes, nothing_is_small):
+    assert_same_rows(evaluation.cluster_silhouette(spark, folder), silhouettes)

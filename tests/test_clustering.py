@@ -66,6 +66,7 @@ def test_models_with_one_cluster_or_none(spark):
     vectors = vector_table(spark, [A])
     assert_same_rows(model_of(spark, {4: B}).label(vectors), [(0, 4, 0.0, None)])
     assert model_of(spark, {}).label(vectors).isEmpty()
+    assert model_of(spark, {}).entries().isEmpty()
 
 
 @pytest.mark.parametrize(

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 
 from topicmill.clustering.course import Course, Settings
 from topicmill.clustering.model import Model
-from topicmill.clustering.training import Outcome, TrainingSet
+from topicmill.clustering.sums import Outcome
+from topicmill.clustering.training import TrainingSet
 from topicmill.operators.curves import SSE_TOLERANCE
 from topicmill.sources.small_tables import small_table
 

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from topicmill.clustering.model import Model
 from topicmill.clustering.scorer import FitScores, Panel
-from topicmill.clustering.training import RunningSums, TrainingSet
+from topicmill.clustering.sums import RunningSums
+from topicmill.clustering.training import TrainingSet
 from topicmill.functions.batches import SparseRows
 from topicmill.functions.predicates import drop_nulls
 
@@ -68,9 +69,9 @@ class _ExpectedCounts(RunningSums):
     chances: np.ndarray | None = None
 
     def add(self, scored: FitScores) -> None:
-        vectors = scored.meeting.vectors
+        vectors = scored.rows.vectors
         if self.chances is None:
-            self.chances = _term_chances(scored.meeting.panel.matrix)
+            self.chances = _term_chances(scored.rows.panel.matrix)
         self.n_docs += len(vectors)
         self.n_stored += np.bincount(vectors.indices, minlength=self.totals.shape[1])
         topic_starts = np.arange(len(self.totals)) * self.totals.shape[1]

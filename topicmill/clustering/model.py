@@ -1,5 +1,7 @@
 """Centroid models, and applying them to vectors."""
 
+import heapq
+import math
 from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import dataclass, field, replace
 from functools import cached_property, reduce
@@ -57,6 +59,9 @@ class Model:
     Vectors that have the key column meet only the fit they name; others meet every fit and gain
     that column. A fit is broadcast if its dense matrix is within the broadcast limit, so that
     applying it shuffles nothing. A larger fit is joined on term positions instead.
+
+    Each fit's centroids are either ``held`` in memory, one row per centroid, or ``stored`` as a
+    table of entries in which ``_fit`` stands for the key.
     """
 
     spark: SparkSession
@@ -167,25 +172,17 @@ class Model:
     def plan_waves(self, min_width: int = 0) -> tuple[list["Model"], "Model"]:
         """Split into models that can each be broadcast, and one of the fits too large for that."""
         max_cells = max_broadcast_bytes(self.spark) // _BYTES_PER_CELL
-        waves, too_large, room = [], [], 0
-        for fit, shape in self.shapes.items():
-            cells = shape.clusters * max(shape.width, min_width)
-            if cells > max_cells:
-                too_large.append(fit)
-                continue
-            if cells > room:
-                waves.append([])
-                room = min(max_cells, WAVE_CELLS)
-            waves[-1].append(fit)
-            room -= cells
-        return [self.select(wave) for wave in waves], self.select(too_large)
+        cells = {fit: s.clusters * max(s.width, min_width) for fit, s in self.shapes.items()}
+        small = {fit: size for fit, size in cells.items() if size <= max_cells}
+        waves = _share_out(small, min(max_cells, WAVE_CELLS)) if small else []
+        return [self.select(wave) for wave in waves], self.select(cells.keys() - small.keys())
 
     def broadcast(self) -> Broadcast:
         """Send the centroids of one wave, as planned by :meth:`plan_waves`, to the executors."""
         loaded = {} if self.stored is None else _pack_by_fit(self.stored.toArrow())
         return self.spark.sparkContext.broadcast({**self.held, **loaded})
 
-    def without_key(self, rows: DataFrame) -> DataFrame:
+    def with_fit_column(self, rows: DataFrame) -> DataFrame:
         """Rename the key column, if the rows have it, to the ``_fit`` that tasks look for."""
         if self.key is None or self.key.name not in rows.columns:
             return rows
@@ -198,7 +195,7 @@ class Model:
     def _entries(self) -> DataFrame:
         if self.stored is not None and not self.held:
             return self.stored
-        batches = []
+        batches = [pa.RecordBatch.from_pylist([], _HELD_SCHEMA)]
         for fit, rows in self.held.items():
             table = pa.table([*rows.columns, np.full(len(rows), fit)], schema=_HELD_SCHEMA)
             batches += table.to_batches(max(1, _CELLS_PER_TASK // self.shapes[fit].width))
@@ -221,7 +218,7 @@ class Model:
     ) -> DataFrame:
         if metric not in METRICS:
             raise ValueError(f"metric must be one of {METRICS}, not {metric!r}")
-        rows = self.without_key(vectors)
+        rows = self.with_fit_column(vectors)
         kept = rows.drop("_fit", *([] if keep_vectors else VECTOR_COLUMNS)).schema
         schema = StructType([*kept, *StructType.fromDDL(f"_fit bigint, {added}")])
         broadcasts, too_large = self._deployed
@@ -237,6 +234,18 @@ class Model:
         return self._with_key(reduce(DataFrame.union, parts))
 
 
+def _share_out(sizes: dict[int, int], capacity: int) -> list[list[int]]:
+    """Even groups of fits, so that concurrent waves end together. Only a lone fit may overflow."""
+    groups = [(0, []) for _ in range(math.ceil(sum(sizes.values()) / capacity))]
+    for fit in sorted(sizes, key=sizes.get, reverse=True):
+        load, lightest = groups[0]
+        if load + sizes[fit] <= capacity:
+            heapq.heapreplace(groups, (load + sizes[fit], [*lightest, fit]))
+        else:
+            heapq.heappush(groups, (sizes[fit], [fit]))
+    return sorted(sorted(fits) for _, fits in groups if fits)
+
+
 def _scoring_task(
     shared: Broadcast, metric: str, compute: Callable, kept: list[str], names: list[str]
 ) -> Callable:
@@ -244,7 +253,7 @@ def _scoring_task(
         scorer = Scorer(shared.value, metric)
         for batch in batches:
             for scored in scorer.score(batch):
-                rows = scored.meeting.batch
+                rows = scored.rows.batch
                 added = [np.full(len(rows), scored.fit), *compute(scored)]
                 yield pa.record_batch([*rows.select(kept).columns, *added], names)
 

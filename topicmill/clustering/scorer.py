@@ -28,7 +28,7 @@ class Panel:
         self.matrix[rows.indices, rows.per_entry(np.arange(len(rows)))] = rows.weights
 
 
-class Meeting:
+class ScoredRows:
     """Some rows of a batch and the panel that they are scored against."""
 
     def __init__(self, batch: pa.RecordBatch, panel: Panel, metric: str):
@@ -48,22 +48,22 @@ class Meeting:
 
 
 class FitScores(NamedTuple):
-    """One fit's columns of a meeting. The methods compute output columns for its rows."""
+    """One fit's columns of the scores. The methods compute output columns for the rows."""
 
     fit: int
     cluster_ids: np.ndarray
-    meeting: Meeting
+    rows: ScoredRows
     columns: slice
 
     def best_places(self) -> np.ndarray:
         """For each row, the place of the first cluster that ties with its highest score."""
-        scores = np.ascontiguousarray(self.meeting.scores[:, self.columns])
+        scores = np.ascontiguousarray(self.rows.scores[:, self.columns])
         highest = np.take_along_axis(scores, scores.argmax(axis=1)[:, None], axis=1)
         return (scores >= highest - SCORE_TOLERANCE).argmax(axis=1)
 
     def label(self) -> list:
         """``cluster_id``, ``score`` and ``runner_up_score``."""
-        scores = self.meeting.scores[:, self.columns].copy()
+        scores = self.rows.scores[:, self.columns].copy()
         rows, places = np.arange(len(scores)), self.best_places()
         best = scores[rows, places]
         scores[rows, places] = -np.inf
@@ -72,15 +72,15 @@ class FitScores(NamedTuple):
 
     def score_all(self) -> list:
         """The arrays ``cluster_ids`` and ``scores``."""
-        scores = self.meeting.scores[:, self.columns]
+        scores = self.rows.scores[:, self.columns]
         offsets = np.arange(len(scores) + 1, dtype=np.int32) * len(self.cluster_ids)
         columns = np.tile(self.cluster_ids, len(scores)), scores.ravel()
         return [pa.ListArray.from_arrays(offsets, values) for values in columns]
 
     def measure(self) -> list:
         """``squared_error`` against the cluster that each row names; an unknown one is all zero."""
-        vectors, matrix = self.meeting.vectors, self.meeting.panel.matrix[:, self.columns]
-        places = pc.index_in(self.meeting.batch["cluster_id"], pa.array(self.cluster_ids))
+        vectors, matrix = self.rows.vectors, self.rows.panel.matrix[:, self.columns]
+        places = pc.index_in(self.rows.batch["cluster_id"], pa.array(self.cluster_ids))
         places = vectors.per_entry(places.fill_null(-1).to_numpy())
         expected = matrix[np.minimum(vectors.indices, len(matrix) - 1), places] * (places >= 0)
         return [vectors.row_sums((vectors.weights - expected) ** 2)]
@@ -97,18 +97,18 @@ class Scorer:
         """Score each row against the fit that it names in ``_fit``, or else against every fit."""
         if "_fit" in batch.schema.names:
             for fit in self._fits.keys() & pc.unique(batch["_fit"]).to_pylist():
-                yield from self._meet(batch.filter(pc.equal(batch["_fit"], fit)), (fit,))
+                yield from self._against(batch.filter(pc.equal(batch["_fit"], fit)), (fit,))
         elif self._fits:
-            yield from self._meet(batch, tuple(self._fits))
+            yield from self._against(batch, tuple(self._fits))
 
-    def _meet(self, batch: pa.RecordBatch, fits: tuple[int, ...]) -> Iterator[FitScores]:
+    def _against(self, batch: pa.RecordBatch, fits: tuple[int, ...]) -> Iterator[FitScores]:
         if fits not in self._panels:
             self._panels[fits] = Panel([self._fits[fit] for fit in fits])
         panel = self._panels[fits]
         step = max(1, _MAX_SCORES_AT_ONCE // len(panel.centroids))
         for start in range(0, len(batch), step):
-            meeting, first = Meeting(batch.slice(start, step), panel, self._metric), 0
+            rows, first = ScoredRows(batch.slice(start, step), panel, self._metric), 0
             for fit in fits:
                 cluster_ids = self._fits[fit]["cluster_id"].to_numpy()
-                yield FitScores(fit, cluster_ids, meeting, slice(first, first + len(cluster_ids)))
+                yield FitScores(fit, cluster_ids, rows, slice(first, first + len(cluster_ids)))
                 first += len(cluster_ids)

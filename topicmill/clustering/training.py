@@ -1,21 +1,27 @@
 """One iteration of assigning and averaging, as a single pass over cached vectors."""
 
 import math
-from collections import defaultdict
 from collections.abc import Callable, Iterator
 from functools import cached_property
-from typing import NamedTuple
+from itertools import groupby
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from topicmill.clustering.model import WAVE_CELLS, Model
-from topicmill.clustering.scorer import FitScores, Scorer
+from topicmill.clustering.scorer import Scorer
+from topicmill.clustering.sums import (
+    SUMS_SCHEMA,
+    Outcome,
+    RunningSums,
+    add_up,
+    average,
+    from_arrow,
+    to_arrow,
+)
 from topicmill.functions.batches import regroup
 from topicmill.operators.cluster_stats import cluster_errors, cluster_means, term_sums
 from topicmill.operators.ranking import identify_rows
@@ -31,58 +37,6 @@ _MIN_TASK_ENTRIES = 1 << 16
 _MAX_RESHUFFLED_ENTRIES_PER_CORE = 1 << 23
 _MAX_TASKS_PER_CORE = 4
 
-# What a cluster's members add up to at one position: how many store it, and their total weight.
-_ENTRY = np.dtype([("index", "<i4"), ("n_stored", "<i8"), ("total", "<f8")])
-_SUMS = pa.schema(
-    {
-        "fit": pa.int64(),
-        "cluster_id": pa.int64(),
-        "lane": pa.int64(),
-        "n_docs": pa.int64(),
-        "squares": pa.float64(),
-        "entries": pa.binary(),
-    }
-)
-
-
-class Outcome(NamedTuple):
-    """The errors of one fit after an iteration, and how many of its clusters have members."""
-
-    sse: float
-    full_sse: float
-    n_clusters: int
-
-
-class RunningSums:
-    """One task's totals for the clusters of one fit."""
-
-    def __init__(self, cluster_ids: np.ndarray, width: int):
-        self.cluster_ids = cluster_ids
-        self.n_docs = np.zeros(len(cluster_ids), np.int64)
-        self.squares = np.zeros(len(cluster_ids))
-        self.n_stored = np.zeros((len(cluster_ids), width), np.int64)
-        self.totals = np.zeros((len(cluster_ids), width))
-
-    def add(self, scored: FitScores) -> None:
-        """Add each vector to its best cluster."""
-        vectors, places = scored.meeting.vectors, scored.best_places()
-        cells = vectors.per_entry(places * self.totals.shape[1])
-        cells += vectors.indices
-        np.add.at(self.n_docs, places, 1)
-        np.add.at(self.squares, places, vectors.squared_lengths)
-        np.add.at(self.n_stored.ravel(), cells, 1)
-        np.add.at(self.totals.ravel(), cells, vectors.weights)
-
-    def clusters(self) -> Iterator[dict]:
-        """The totals of the clusters that got members."""
-        for place in np.flatnonzero(self.n_docs):
-            yield {
-                "cluster_id": self.cluster_ids[place],
-                "n_docs": self.n_docs[place],
-                "squares": self.squares[place],
-                "entries": _pack_entries(self.n_stored[place], self.totals[place]),
-            }
-
 
 class TrainingSet:
     """Vectors prepared for repeated passes. Use it in a ``with`` block, which frees the cache.
@@ -96,11 +50,11 @@ class TrainingSet:
         self._vectors = vectors.select(*own_fit, *VECTOR_COLUMNS)
         n_rows, self.n_entries, last_index = self._vectors.agg(
             F.count("*"), F.sum(F.size("indices")), F.max(F.array_max("indices"))
-        ).collect()[0]
+        ).first()
         if n_rows == 0:
             raise ValueError("there are no vectors to cluster")
         self.width = (last_index or 0) + 1
-        rows = self._balanced(start.without_key(self._vectors), start)
+        rows = self._balanced(start.with_fit_column(self._vectors), start)
         self._blocks = rows.mapInArrow(_to_blocks, "block binary").persist()
         self._n_lanes = self._blocks.rdd.getNumPartitions()
 
@@ -124,23 +78,20 @@ class TrainingSet:
         shared = wave.broadcast()
         try:
             task = _summing_task(shared, metric, summing, self.width)
-            partial = self._blocks.mapInArrow(task, from_arrow_schema(_SUMS))
-            sums = self._merged(partial, wave).toArrow()
+            collected = self._merged(self._blocks.mapInArrow(task, SUMS_SCHEMA), wave).toArrow()
         finally:
             shared.destroy()
 
-        parts = defaultdict(lambda: defaultdict(list))
-        for part in sums.to_pylist():
-            parts[part["fit"]][part["cluster_id"]].append(part)
         centroids, outcomes = {}, {}
-        for fit, clusters in parts.items():
-            totals = [_add_up(clusters[cluster_id], self.width) for cluster_id in sorted(clusters)]
-            centroids[fit], outcomes[fit] = _average(totals)
+        for fit, sums in groupby(from_arrow(collected), lambda row: row.fit):
+            by_cluster = groupby(sums, lambda row: row.cluster_id)
+            clusters = [add_up(list(lanes), self.width) for _, lanes in by_cluster]
+            centroids[fit], outcomes[fit] = average(clusters)
         return wave.holding(centroids), outcomes
 
     def step_by_join(self, model: Model, metric: str) -> tuple[Model, dict[int, Outcome]]:
         """Advance fits of any size. Their centroids go from one stored table to the next."""
-        members = model.without_key(model.label(self._identified, metric, keep_vectors=True))
+        members = model.with_fit_column(model.label(self._identified, metric, keep_vectors=True))
         if model.key is None:
             members = members.withColumn("_fit", F.lit(0).cast("long"))
         sums = materialize(term_sums(members, ["_fit"]))
@@ -170,9 +121,9 @@ class TrainingSet:
         """Merge each cluster's sums up a tree, so that no task gets more than a few of them."""
         n_lanes, width = self._n_lanes, self.width
 
-        def merge(parts: pa.Table) -> pa.Table:
-            total = _add_up(parts.to_pylist(), width)
-            return pa.Table.from_pylist([{**total, "lane": total["next_lane"]}], _SUMS)
+        def merge(lanes: pa.Table) -> pa.Table:
+            total = add_up(from_arrow(lanes), width)
+            return to_arrow([total._replace(lane=lanes["next_lane"][0].as_py())])
 
         while n_lanes > MERGE_FAN_IN or (
             n_lanes > 1 and self.max_entries(wave, n_lanes) > MAX_COLLECTED_ENTRIES
@@ -201,59 +152,7 @@ def _summing_task(shared: Broadcast, metric: str, summing: type, width: int) ->
             for block in batch["block"]:
                 for scored in scorer.score(pa.ipc.open_stream(block.as_buffer()).read_next_batch()):
                     running[scored.fit].add(scored)
-        lane = TaskContext.get().partitionId()
         for fit, sums in running.items():
-            clusters = [{"fit": fit, "lane": lane, **cluster} for cluster in sums.clusters()]
-            yield pa.RecordBatch.from_pylist(clusters, _SUMS)
+            yield from to_arrow(sums.finish(fit, TaskContext.get().partitionId())).to_batches()
 
     return sum_clusters
-
-
-def _pack_entries(n_stored: np.ndarray, totals: np.ndarray) -> bytes:
-    indices = np.flatnonzero(n_stored > 0)
-    entries = np.empty(len(indices), _ENTRY)
-    entries["index"] = indices
-    entries["n_stored"] = n_stored[indices]
-    entries["total"] = totals[indices]
-    return entries.tobytes()
-
-
-def _add_up(parts: list[dict], width: int) -> dict:
-    """Merge sums of one cluster, in a fixed order so that the result is exactly repeatable."""
-    if len(parts) == 1:
-        return parts[0]
-    n_stored, totals = np.zeros(width, np.int64), np.zeros(width)
-    for part in sorted(parts, key=lambda part: part["lane"]):
-        entries = np.frombuffer(part["entries"], _ENTRY)
-        indices = entries["index"].astype(np.int64)
-        n_stored[indices] += entries["n_stored"]
-        totals[indices] += entries["total"]
-    return {
-        **parts[0],
-        "n_docs": sum(part["n_docs"] for part in parts),
-        "squares": math.fsum(part["squares"] for part in parts),
-        "entries": _pack_entries(n_stored, totals),
-    }
-
-
-def _average(clusters: list[dict]) -> tuple[pa.RecordBatch, Outcome]:
-    """A fit's new centroids and their errors, from the complete sums of its clusters."""
-    cluster_ids = np.array([cluster["cluster_id"] for cluster in clusters], np.int64)
-    indices, means, sse, full_sse = [], [], 0.0, 0.0
-    for cluster in clusters:
-        entries = np.frombuffer(cluster["entries"], _ENTRY)
-        mean = entries["total"] / cluster["n_docs"]
-        error = cluster["squares"] - (mean * entries["total"]).sum()
-        where_absent = (mean * mean * (cluster["n_docs"] - entries["n_stored"])).sum()
-        full_sse += max(0.0, float(error))
-        sse += max(0.0, float(error - where_absent))
-        indices.append(entries["index"].copy())
-        means.append(mean)
-    centroids = pa.record_batch(
-        {
-            "cluster_id": cluster_ids,
-            "indices": pa.array(indices, pa.list_(pa.int32())),
-            "weights": pa.array(means, pa.list_(pa.float64())),
-        }
-    )
-    return centroids, Outcome(sse, full_sse, len(clusters))

@@ -6,24 +6,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicmill.functions.predicates import drop_nulls
+from topicmill.session import auto_broadcast_bytes
 from topicmill.sources.folders import input_file_sizes
 from topicmill.sources.small_tables import collect_if_small
 
 # A key is hot from about this many rows. Only the hottest keys are split: any further one holds
 # less than a thousandth of its table, and is joined in the ordinary way.
-HOT_KEY_ROWS = 50_000
+HOT_KEY_ROWS = 10_000
 MAX_HOT_KEYS = 1_000
 MAX_LOOKUP_ROWS = 100_000
 
-_SAMPLED_ROWS_PER_HOT_KEY = 50
-_TOO_SMALL_FOR_SKEW_BYTES = 16 << 20
+_SAMPLED_ROWS_PER_HOT_KEY = 20
 
 
 def hot_keys(table: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """The hashes of the most repeated keys, each with its count in a sample of the rows."""
-    sizes = input_file_sizes(table)
-    if sizes and sum(sizes) < _TOO_SMALL_FOR_SKEW_BYTES:
-        return {}
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / HOT_KEY_ROWS)
     counts = table.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys)).count()
     hottest = counts.where(F.col("count") >= HOT_KEY_ROWS * fraction).orderBy(F.desc("count"))
@@ -39,6 +36,8 @@ def join_skewed(
     which also splits exact copies and is the same when a task is retried. The other side's rows
     for that key are repeated once per salt. The sample only shapes the plan, never the result.
     """
+    if _will_be_broadcast(right):
+        return left.join(right, list(keys))
     left, right = _with_common_key_types(left, right, keys)
     hot_left = hot_keys(left, keys)
     hot_right = hot_keys(right, keys) if right_may_be_hot else {}
@@ -103,6 +102,12 @@ def each_copy(members: DataFrame) -> DataFrame:
     return members.withColumn("copies", copy).drop("copies")
 
 
+def _will_be_broadcast(table: DataFrame) -> bool:
+    """Whether its files are well within Spark's own limit, so that the join shuffles nothing."""
+    sizes = input_file_sizes(table)
+    return bool(sizes) and 2 * sum(sizes) <= auto_broadcast_bytes(table.sparkSession)
+
+
 def _with_common_key_types(
     left: DataFrame, right: DataFrame, keys: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:

@@ -53,6 +53,8 @@ def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
 
 def identify_rows(rows: DataFrame, name: str) -> DataFrame:
     """Add a unique 64-bit id, with gaps. The rows are stored, so that no retry can change it."""
+    if rows.isStreaming:
+        raise ValueError("a stream's rows cannot be stored; do this step inside foreachBatch")
     return materialize(rows.select(F.monotonically_increasing_id().alias(name), "*"))
 
 

@@ -13,6 +13,11 @@ def max_broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_BROADCAST_BYTES, str(DEFAULT_MAX_BROADCAST_BYTES)))
 
 
+def auto_broadcast_bytes(spark: SparkSession) -> int:
+    """The size up to which Spark itself broadcasts a side of a join; negative if it never does."""
+    return spark._jconf.autoBroadcastJoinThreshold()
+
+
 def session_builder(app_name: str = "topicmill") -> SparkSession.Builder:
     """A builder that leaves master, memory and parallelism to ``spark-submit``.
 
