@@ -101,7 +101,7 @@ def test_stop_rules(settings, iterations, reported, converged):
     assert (len(course.errors), course.sse, course.converged) == (iterations, reported, converged)
 
 
-def check_sweep(spark, table, vectors, ks, max_iterations):
+def check_sweep(table, vectors, ks, max_iterations):
     start = seeds.seeds_for_each_k(seeds.draw(table, max(ks)), ks)
     fits = fit(table, start, Settings(max_iterations=max_iterations))
     expected = []
@@ -119,7 +119,7 @@ def test_a_sweep_split_into_waves_and_a_joined_fit(spark, configure, monkeypatch
     monkeypatch.setattr("topicmill.clustering.kmeans.MAX_KEPT_ENTRIES", 0)
     monkeypatch.setattr("topicmill.clustering.model.MAX_HELD_ENTRIES", 0)
     vectors = random_vectors(60)
-    fits = check_sweep(spark, vector_table(spark, vectors), vectors, [2, 3, 4, 7], 3)
+    fits = check_sweep(vector_table(spark, vectors), vectors, [2, 3, 4, 7], 3)
     waves, too_large = fits.model.plan_waves()
     assert [list(model.shapes) for model in (*waves, too_large)] == [[2, 3], [4], [7]]
     assert not fits.model.held
@@ -129,7 +129,22 @@ def test_sums_are_merged_up_a_tree_when_there_are_many_tasks(spark, monkeypatch)
     monkeypatch.setattr("topicmill.clustering.training.MERGE_FAN_IN", 2)
     monkeypatch.setattr("topicmill.clustering.training._MAX_RESHUFFLED_ENTRIES_PER_CORE", 0)
     vectors = random_vectors(60)
-    check_sweep(spark, vector_table(spark, vectors).repartition(7), vectors, [2, 5], 3)
+    check_sweep(vector_table(spark, vectors).repartition(7), vectors, [2, 5], 3)
+
+
+def test_a_fit_survives_the_loss_of_its_cache_and_leaves_none_behind(spark, monkeypatch):
+    cached, step = spark.sparkContext._jsc.getPersistentRDDs, TrainingSet.step
+
+    def step_after_loss(*arguments, **options):
+        for blocks in cached().values():
+            blocks.unpersist(True)
+        return step(*arguments, **options)
+
+    vectors, before = random_vectors(60), set(cached())
+    check_sweep(vector_table(spark, vectors), vectors, [3], 3)
+    assert set(cached()) <= before
+    monkeypatch.setattr(TrainingSet, "step", step_after_loss)
+    check_sweep(vector_table(spark, vectors), vectors, [3], 3)
 
 
 def test_a_cycling_fit_reaches_the_cap_without_running_every_iteration(spark, monkeypatch):

@@ -8,13 +8,16 @@ import pytest
 from tests.helpers import assert_same_rows, rows_of, write_lines
 from topicmill.cli import main
 from topicmill.clustering.course import Settings
+from topicmill.clustering.topics import Topics
 from topicmill.clustering.training import TrainingSet
+from topicmill.functions.text import Analyzer
 from topicmill.plans import features, learning, maintenance, topics
 from topicmill.plans.sweep import resumable_sweep, sweep
 from topicmill.queries.tables import Tables
 from topicmill.sources import csv_files, feature_store, summaries
 from topicmill.sources.runs import RunFolder
 from topicmill.sources.small_tables import small_table
+from topicmill.sources.versioned import VersionedTable
 
 # Three made-up texts without a common term, in three copies each.
 TEXTS = ["Harbour cranes lifting", '"Quiet, quiet libraries"', "Frozen rivers thaw"]
@@ -79,6 +82,8 @@ def test_a_run_that_fails_is_not_taken_for_complete(spark, tmp_path, monkeypatch
     with pytest.raises(ZeroDivisionError):
         topics.cluster_corpus(spark, write_lines(tmp_path / "corpus", CORPUS), str(tmp_path))
     assert not run.is_complete()
+    with pytest.raises(ValueError, match="did not finish"):
+        Topics.load(spark, run.path, 2, Analyzer())
 
 
 def test_an_output_that_cannot_be_replaced_fails_the_job(spark, tmp_path):
@@ -134,11 +139,12 @@ def test_merges_commute_and_rewrite_only_their_own_part(spark, tables, tmp_path)
     )
     second = small_table(spark, [(1, late, "tax"), (2, early, "tax"), (3, late, None)], schema)
     for name, deliveries in (("a", [first, second, second]), ("b", [second, first])):
+        table = VersionedTable(spark, str(tmp_path / name))
         for delivery in deliveries:
-            maintenance.upsert_labels(delivery, tables.topics, str(tmp_path / name))
-        labels = maintenance.read_current_labels(spark, str(tmp_path / name))
+            maintenance.upsert_labels(delivery, tables.topics, table)
+        labels = maintenance.current_labels(table)
         assert_same_rows(labels, [(1, late, 1, 0.5), (2, late, 7, 0.6), (far, early, 1, 0.5)])
-    assert len(list((tmp_path / "a").glob("*/_part=2"))) == 1
+    assert [path.parent.name[-1] for path in (tmp_path / "a").glob("*/_part=2")] == ["0"]
 
 
 def test_repairing_a_store_sets_conflicts_aside_and_is_idempotent(spark, tables, tmp_path):

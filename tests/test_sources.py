@@ -142,6 +142,7 @@ def test_a_writer_clears_only_the_versions_that_it_wrote(spark, tmp_path):
     for _ in range(4):
         table.commit(spark.range(1))
     assert sorted(int(path.name[-3:]) for path in tmp_path.iterdir()) == [0, 3, 4]
+    assert [int(path[-3:]) for path in table.superseded()] == [0, 3]
 
 
 def test_scratch_folders_are_fresh_and_shared(spark):

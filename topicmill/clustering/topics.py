@@ -28,6 +28,8 @@ class Topics:
     ) -> "Topics":
         """The topics that a run found for one k. Analyzer and metric must be those of that run."""
         run = RunFolder(spark, run_path)
+        if run.is_interrupted():
+            raise ValueError(f"the last run into {run_path} did not finish")
         model = Model.from_entries(run.table("centroids").where(F.col("k") == k))
         if not model.shapes:
             raise ValueError(f"{run_path} has no centroids for k = {k}")

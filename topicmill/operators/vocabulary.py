@@ -10,7 +10,7 @@ MAX_TERMS = 1 << 18
 VOCABULARY_SCHEMA = "term_index bigint, term string"
 
 # The most candidate terms that one task is asked to merge.
-_MAX_MERGED_TERMS = 1 << 24
+_MAX_MERGED_TERMS = 1 << 26
 
 
 def build_vocabulary(

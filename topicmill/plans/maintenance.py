@@ -1,6 +1,6 @@
 """Keeping a saved model and its labels current as new data comes in."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicmill.clustering.course import Settings
@@ -16,6 +16,7 @@ from topicmill.sources.versioned import VersionedTable
 CURRENT_LABEL_SCHEMA = "post_id bigint, collected_at timestamp_ntz, cluster_id bigint, score double"
 
 _MAX_LABEL_PARTS = 256
+_MIN_RANGE_BITS = 20
 
 
 def improve_once(vectors: DataFrame, model: Model, run: RunFolder) -> DataFrame:
@@ -52,15 +53,14 @@ def refit(vectors: DataFrame, model: Model, run: RunFolder, settings: Settings)
     return sizes.join(cluster_stats.centroid_shifts(model.entries(), centroids), "cluster_id")
 
 
-def upsert_labels(delivery: DataFrame, topics: Topics, path: str, range_bits: int = 42) -> None:
+def upsert_labels(delivery: DataFrame, topics: Topics, table: VersionedTable) -> None:
     """Merge posts into a table of one label per ``post_id``, that of its newest text.
 
     The later ``collected_at`` is newer, then the greater text, so deliveries may come in any order
-    and more than once. The table is split by ranges of ``2 ** range_bits`` ids, fixed at the first
-    merge, and only the parts that the delivery touches are read and rewritten.
+    and more than once. The table is split into ranges of ids about as wide as the first delivery,
+    and a merge reads and rewrites only the parts that it touches: few, if ids rise with time.
     """
-    table = VersionedTable(delivery.sparkSession, path)
-    notes = table.notes or {"range_bits": range_bits}
+    notes = table.notes or {"range_bits": _range_bits(delivery)}
     part = F.pmod(F.shiftright("post_id", notes["range_bits"]), F.lit(_MAX_LABEL_PARTS))
     touched = [row[0] for row in delivery.select(part).distinct().collect()]
 
@@ -71,7 +71,14 @@ def upsert_labels(delivery: DataFrame, topics: Topics, path: str, range_bits: in
     table.commit(rows.groupBy("post_id").agg(newest).select("post_id", "newest.*"), part, notes)
 
 
-def read_current_labels(spark: SparkSession, path: str) -> DataFrame:
-    """The table kept by :func:`upsert_labels`; empty before the first merge."""
-    stored = VersionedTable(spark, path).read()
-    return small_table(spark, [], CURRENT_LABEL_SCHEMA) if stored is None else stored.drop("text")
+def current_labels(table: VersionedTable) -> DataFrame:
+    """The labels kept by :func:`upsert_labels`; none before the first merge."""
+    if (stored := table.read()) is not None:
+        return stored.drop("text")
+    return small_table(table.spark, [], CURRENT_LABEL_SCHEMA)
+
+
+def _range_bits(delivery: DataFrame) -> int:
+    lowest, highest = delivery.agg(F.min("post_id"), F.max("post_id")).first()
+    bits = ((highest or 0) - (lowest or 0)).bit_length() - 1
+    return max(_MIN_RANGE_BITS, bits)

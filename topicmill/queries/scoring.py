@@ -11,6 +11,7 @@ from topicmill.plans.features import quarterly_deliveries
 from topicmill.queries.shared_sql import NEXT_MEANS, SCORED_POSTS, SCORED_VECTORS
 from topicmill.queries.tables import Tables
 from topicmill.sources.folders import scratch_folder
+from topicmill.sources.versioned import VersionedTable
 
 
 def score_documents_centroids(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,10 +91,10 @@ POST_LABELS_SQL = f"WITH {SCORED_POSTS} SELECT post_id, cluster_id, score FROM l
 
 def upsert_post_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the posts quarter by quarter into a table of one current label per post."""
-    tables, path = Tables(spark, folder), scratch_folder(spark, "labels")
+    tables, labels = Tables(spark, folder), VersionedTable(spark, scratch_folder(spark, "labels"))
     for _, delivery in quarterly_deliveries(tables["posts"]):
-        maintenance.upsert_labels(delivery, tables.topics, path)
-    return maintenance.read_current_labels(spark, path)
+        maintenance.upsert_labels(delivery, tables.topics, labels)
+    return maintenance.current_labels(labels)
 
 
 CURRENT_POST_LABELS_SQL = f"""

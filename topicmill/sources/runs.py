@@ -16,8 +16,8 @@ _STATUS = "_STATUS"
 class RunFolder:
     """The datasets of one run. Saving a dataset replaces it whole and touches nothing else.
 
-    ``vocabulary``, ``vectors``, ``centroids`` and ``curve`` are Parquet. ``labels`` (CSV) and
-    ``summary`` (JSON Lines) have a folder for each k.
+    ``labels`` (CSV) and ``summary`` (JSON Lines) have a folder for each k. All others, such as
+    ``vocabulary``, ``vectors``, ``centroids`` and ``curve``, are Parquet.
     """
 
     spark: SparkSession
@@ -39,6 +39,10 @@ class RunFolder:
         status = (Location(self.spark, self.path) / _STATUS).read_note()
         return bool(status and status["complete"])
 
+    def is_interrupted(self) -> bool:
+        """Whether a run into this folder began and has not finished."""
+        return (Location(self.spark, self.path) / _STATUS).exists() and not self.is_complete()
+
     def save(self, name: str, table: DataFrame) -> DataFrame:
         """Replace a Parquet dataset and return it as read back."""
         return save_table(table, child(self.path, name), "overwrite")
