@@ -83,7 +83,7 @@ def test_a_run_that_fails_is_not_taken_for_complete(spark, tmp_path, monkeypatch
         topics.cluster_corpus(spark, write_lines(tmp_path / "corpus", CORPUS), str(tmp_path))
     assert not run.is_complete()
     with pytest.raises(ValueError, match="did not finish"):
-        Topics.load(spark, run.path, 2, Analyzer())
+        Topics.load(run, Analyzer(), k=2)
 
 
 def test_an_output_that_cannot_be_replaced_fails_the_job(spark, tmp_path):
@@ -156,6 +156,15 @@ def test_repairing_a_store_sets_conflicts_aside_and_is_idempotent(spark, tables,
     assert_same_rows(again, [(row.doc_id, 1, 1, True) for row in report if row.kept])
 
 
+def test_a_saved_classifier_can_be_loaded_again(spark, tmp_path):
+    examples = small_table(spark, [("tax cuts", 4), ("storms", 9)], "text string, cluster_id long")
+    run = RunFolder(spark, str(tmp_path))
+    learning.learn_classifier(examples, run, Analyzer())
+    fresh = small_table(spark, [(1, "a storm"), (2, "Taxes!")], "doc_id long, text string")
+    labelled = Topics.load(run, Analyzer()).label(fresh)
+    assert_same_rows(labelled.drop("score"), [(1, 9), (2, 4)])
+
+
 def test_learning_from_small_samples_labels_every_document(spark, tables, tmp_path):
     vectors, run = tables.vectors().distinct(), RunFolder(spark, str(tmp_path))
     labels = learning.learn_clusters_from_samples(vectors, run, 4, tables.model, 10)

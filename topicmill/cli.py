@@ -75,7 +75,7 @@ def _describe(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _label(spark: SparkSession, args: argparse.Namespace) -> None:
     """Sort a fresh CSV corpus into the topics that an earlier run found for one k."""
-    saved = Topics.load(spark, args.run_folder, args.k, Analyzer.english(), args.metric)
+    saved = Topics.load(RunFolder(spark, args.run_folder), Analyzer.english(), args.k, args.metric)
     documents = csv_files.read_documents(spark, args.input, args.multiline)
     csv_files.write_labels(saved.label(documents), args.output)
 

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicmill.clustering.model import Model
@@ -24,15 +24,17 @@ class Topics:
 
     @classmethod
     def load(
-        cls, spark: SparkSession, run_path: str, k: int, analyzer: Analyzer, metric: str = "dot"
+        cls, run: RunFolder, analyzer: Analyzer, k: int | None = None, metric: str = "dot"
     ) -> "Topics":
-        """The topics that a run found for one k. Analyzer and metric must be those of that run."""
-        run = RunFolder(spark, run_path)
+        """A run's topics, or a sweep's for one ``k``. Analyzer and metric must be the run's."""
         if run.is_interrupted():
-            raise ValueError(f"the last run into {run_path} did not finish")
-        model = Model.from_entries(run.table("centroids").where(F.col("k") == k))
+            raise ValueError(f"the last run into {run.path} did not finish")
+        centroids = run.table("centroids")
+        if "k" in centroids.columns:
+            centroids = centroids.where(F.col("k") == k)
+        model = Model.from_entries(centroids)
         if not model.shapes:
-            raise ValueError(f"{run_path} has no centroids for k = {k}")
+            raise ValueError(f"{run.path} has no centroids for k = {k}")
         return cls(Vectorizer(run.table("vocabulary"), analyzer), model, metric)
 
     def label(self, documents: DataFrame, keep_text: bool = False) -> DataFrame:

@@ -41,7 +41,7 @@ _MAX_TASKS_PER_CORE = 4
 class TrainingSet:
     """Vectors prepared for repeated passes. Use it in a ``with`` block, which frees the cache.
 
-    The vectors are cached as serialized Arrow blocks, so a pass hands them to NumPy without
+    The vectors are cached as compressed Arrow blocks, so a pass hands them to NumPy without
     converting rows. The cache keeps its lineage: a lost executor's blocks are computed again.
     """
 
@@ -136,22 +136,29 @@ class TrainingSet:
 
 def _to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Serialize the rows, shortest first, since equally long ones are scored together."""
+    options = pa.ipc.IpcWriteOptions(compression="lz4", use_threads=False)
     for batch in regroup(batches, _BLOCK_BYTES):
         block = pa.BufferOutputStream()
-        with pa.ipc.new_stream(block, batch.schema) as writer:
+        with pa.ipc.new_stream(block, batch.schema, options=options) as writer:
             writer.write_batch(batch.take(pc.sort_indices(pc.list_value_length(batch["indices"]))))
         yield pa.record_batch({"block": [block.getvalue().to_pybytes()]})
 
 
+def _from_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    options = pa.ipc.IpcReadOptions(use_threads=False)
+    for batch in batches:
+        for block in batch["block"]:
+            yield from pa.ipc.open_stream(block.as_buffer(), options=options)
+
+
 def _summing_task(shared: Broadcast, metric: str, summing: type, width: int) -> Callable:
     def sum_clusters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fits = shared.value
         scorer = Scorer(fits, metric)
         running = {fit: summing(fits[fit]["cluster_id"].to_numpy(), width) for fit in fits}
-        for batch in batches:
-            for block in batch["block"]:
-                for scored in scorer.score(pa.ipc.open_stream(block.as_buffer()).read_next_batch()):
-                    running[scored.fit].add(scored)
+        for batch in _from_blocks(batches):
+            for scored in scorer.score(batch):
+                running[scored.fit].add(scored)
         for fit, sums in running.items():
             yield from to_arrow(sums.finish(fit, TaskContext.get().partitionId())).to_batches()
 

@@ -11,7 +11,7 @@ from topicmill.clustering.model import Model
 from topicmill.clustering.scorer import SCORE_TOLERANCE
 from topicmill.clustering.seeds import DEFAULT_SEED, seeds_per_group
 from topicmill.clustering.spread import merge_order, spread_seeds
-from topicmill.operators.cluster_stats import cluster_means, term_sums
+from topicmill.operators.cluster_stats import cluster_means, merge_sums, term_sums
 from topicmill.sources.folders import materialize
 from topicmill.sources.small_tables import small_table
 
@@ -131,10 +131,5 @@ def _node_means(leaf_sums: DataFrame, leaves: dict[int, str]) -> Model:
     nodes = _nodes(leaves)
     below = [(leaf, nodes[path]) for path in nodes for leaf in _leaves_below(path, leaves)]
     ancestors = small_table(leaf_sums.sparkSession, below, "leaf bigint, cluster_id bigint")
-    sums = (
-        leaf_sums.withColumnRenamed("cluster_id", "leaf")
-        .join(ancestors, "leaf")
-        .groupBy("cluster_id", "term_index")
-        .agg(F.sum("total").alias("total"), F.sum("n_first").alias("n_first"))
-    )
-    return Model.from_entries(cluster_means(sums))
+    sums = leaf_sums.withColumnRenamed("cluster_id", "leaf").join(ancestors, "leaf")
+    return Model.from_entries(cluster_means(merge_sums(sums)))

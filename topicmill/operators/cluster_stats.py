@@ -51,6 +51,12 @@ def term_sums(members: DataFrame, runs: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def merge_sums(sums: DataFrame, runs: Sequence[str] = ()) -> DataFrame:
+    """Add up :func:`term_sums` whose clusters have been renumbered into coarser ones."""
+    totals = [F.sum(name).alias(name) for name in ("total", "squares", "n_stored", "n_first")]
+    return sums.groupBy(*runs, "cluster_id", "term_index").agg(*totals)
+
+
 def cluster_means(sums: DataFrame, runs: Sequence[str] = ()) -> DataFrame:
     """Centroid entries with their cluster's ``n_docs``, from :func:`term_sums`.
 
@@ -90,21 +96,10 @@ def run_errors(members: DataFrame, runs: Sequence[str]) -> DataFrame:
 
 def run_gains(members: DataFrame, runs: Sequence[str]) -> DataFrame:
     """Per run, the ``gain``: how much lower its full squared error is than that of one cluster."""
-    means = cluster_means(term_sums(members, runs), runs)
-    total = F.col("weight") * F.col("n_docs")
-    cluster = Window.partitionBy(*runs, "cluster_id").orderBy("term_index")
-    size_once = F.when(F.row_number().over(cluster) == 1, F.col("n_docs"))
-    terms = (
-        means.withColumn("size", size_once)
-        .groupBy(*runs, "term_index")
-        .agg(
-            F.sum(total * F.col("weight")).alias("by_cluster"),
-            (F.sum(total) ** 2).alias("overall"),
-            F.sum("size").alias("size"),
-        )
-    )
-    gain = F.sum("by_cluster") - F.sum("overall") / F.sum("size")
-    return terms.groupBy(*runs).agg(F.greatest(gain, F.lit(0.0)).alias("gain"))
+    own_and_whole = F.explode(F.array("cluster_id", F.lit(None)))
+    sums = merge_sums(term_sums(members, runs).withColumn("cluster_id", own_and_whole), runs)
+    gain = F.sum(F.when(F.isnull("cluster_id"), 1).otherwise(-1) * F.col("full_sse"))
+    return cluster_errors(sums, runs).groupBy(*runs).agg(F.greatest(gain, F.lit(0.0)).alias("gain"))
 
 
 def centroid_shifts(before: DataFrame, after: DataFrame) -> DataFrame:

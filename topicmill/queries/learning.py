@@ -42,17 +42,11 @@ def learn_label_classifier(spark: SparkSession, folder: str) -> DataFrame:
     A post counts once, with the text collected first and the lowest of its labels.
     """
     tables = Tables(spark, folder)
-    first = F.min(F.struct("collected_at", "text")).alias("first")
-    posts = drop_nulls(tables["posts"], "text").groupBy("post_id").agg(first)
-    labels = drop_nulls(tables["post_labels"]).groupBy(F.col("doc_id").alias("post_id"))
-    labels = labels.agg(F.min("cluster_id").alias("cluster_id"))
-    is_early = F.col("first.collected_at") < F.lit("2023-10-01").cast("timestamp_ntz")
-    posts = posts.select("post_id", "first.text", is_early.alias("is_early"))
-    posts = materialize(posts.join(labels, "post_id", "left"))
-
-    examples = drop_nulls(posts.where("is_early"), "cluster_id")
+    posts = _first_sightings(tables)
+    is_early = F.col("collected_at") < F.lit("2023-10-01").cast("timestamp_ntz")
+    examples = drop_nulls(posts.where(is_early), "cluster_id")
     topics = learning.learn_classifier(examples, tables.new_run(), tables.analyzer)
-    later = posts.where(~F.col("is_early")).select("post_id", "text")
+    later = posts.where(~is_early).select("post_id", "text")
     if not topics.model.shapes:
         return later.select("post_id", F.lit(None).cast("long").alias("cluster_id"))
     return topics.label(later).drop("score")
@@ -71,5 +65,16 @@ def learn_topic_mixtures(spark: SparkSession, folder: str) -> DataFrame:
     return named.select(F.col("doc_id").alias("post_id"), "topic_id", "share", "topic_terms")
 
 
+def _first_sightings(tables: Tables) -> DataFrame:
+    first = F.min(F.struct("collected_at", "text")).alias("first")
+    posts = drop_nulls(tables["posts"], "text").groupBy("post_id").agg(first)
+    labels = (
+        drop_nulls(tables["post_labels"])
+        .groupBy(F.col("doc_id").alias("post_id"))
+        .agg(F.min("cluster_id").alias("cluster_id"))
+    )
+    return materialize(posts.select("post_id", "first.*").join(labels, "post_id", "left"))
+
+
 def _documents(tables: Tables) -> DataFrame:
     return materialize(one_vector_per_id(tables.vectors()))
