@@ -103,6 +103,7 @@ def test_streaming_query(spark, folder, database, query):
         features.compact_feature_store,
         scoring.label_new_posts,
         summaries.cluster_term_counts,
+        summaries.join_assignments_documents,
         evaluation.cluster_outliers,
         evaluation.run_convergence,
     ],

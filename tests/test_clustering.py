@@ -62,6 +62,15 @@ def test_errors_are_measured_over_stored_entries(spark, either_way):
     assert_same_rows(measured, [(0, 3, 4.25), (1, 3, 0.0), (2, 8, 1.0)])
 
 
+def test_keyed_rows_meet_only_their_own_fit_in_whatever_wave(spark, configure):
+    configure(MAX_BROADCAST_BYTES, 3 * 12)
+    model = Model.from_vectors(vector_table(spark, [A, B, C], k=[2, 3, 4], cluster_id=[7] * 3), "k")
+    waves, too_large = model.plan_waves()
+    assert [list(part.shapes) for part in (*waves, too_large)] == [[2], [3], [4]]
+    scores = model.score(vector_table(spark, [A, A, C, C], k=[2, 3, 4, 5]))
+    assert_same_rows(scores, [(2, 0, 7, 1.0), (3, 1, 7, 0.0), (4, 2, 7, 1.0)])
+
+
 def test_models_with_one_cluster_or_none(spark):
     vectors = vector_table(spark, [A])
     assert_same_rows(model_of(spark, {4: B}).label(vectors), [(0, 4, 0.0, None)])

@@ -60,7 +60,7 @@ def test_repeated_labels_become_a_weight(spark):
     labels = small_table(spark, [(0, 1)] * 3 + [(None, 2), (4, 9)], "cluster_id long, doc_id long")
     members = joins.attach_labels(rows, labels)
     assert rows_of(members) == [(1, 0, 3)] * 2
-    assert rows_of(joins.each_copy(members)) == [(1, 0)] * 6
+    assert rows_of(joins.list_members(rows, labels)) == [(1, 0)] * 6
 
 
 def test_numbering_spreads_a_flood_of_copies(spark, plain_shuffles):

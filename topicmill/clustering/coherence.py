@@ -24,6 +24,7 @@ def coherence(
     """
     if not 2 <= n <= MAX_TERMS_PER_CLUSTER:
         raise ValueError(f"n must lie between 2 and {MAX_TERMS_PER_CLUSTER}")
+    # This window sees at most n rows per cluster.
     term_index = F.dense_rank().over(Window.orderBy("term")) - 1
     top = materialize(summary.where(F.col("term_rank") <= n).withColumn("term_index", term_index))
     n_terms = top.groupBy("cluster_id").agg(F.count("*").alias("n_terms"))

@@ -7,7 +7,7 @@ from topicmill.clustering.model import Model
 from topicmill.clustering.seeds import DEFAULT_SEED, uniform
 from topicmill.functions.predicates import drop_nulls
 from topicmill.operators.cluster_stats import cluster_errors, cluster_means, run_errors, term_sums
-from topicmill.operators.joins import attach_labels, copies, each_copy, join_skewed
+from topicmill.operators.joins import attach_labels, copies, join_skewed
 from topicmill.operators.ranking import top_per_group
 from topicmill.operators.vector_forms import from_entries
 from topicmill.session import max_broadcast_bytes
@@ -19,6 +19,7 @@ _ZERO_DISTANCE = 1e-12
 _BYTES_PER_CLUSTER = 48
 # A sample must keep this many standard errors within the allowed error.
 _STANDARD_ERRORS = 5
+_MAX_USEFUL_RATE = 0.5
 
 
 def outliers(members: DataFrame, n: int) -> DataFrame:
@@ -27,7 +28,7 @@ def outliers(members: DataFrame, n: int) -> DataFrame:
     measured = model.measure(_narrow(members, "doc_id"))
     cluster, order = ["k", "cluster_id"], [F.round("squared_error", 9).desc(), "doc_id"]
     worst = top_per_group(measured, cluster, n, order, "outlier_rank")
-    listed = each_copy(worst.withColumn("copies", F.least("copies", F.lit(n))))
+    listed = worst.withColumn("copy", F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(n)))))
     ranked = top_per_group(listed, cluster, n, order, "outlier_rank")
     return ranked.select(*cluster, "outlier_rank", "doc_id", "squared_error")
 
@@ -103,7 +104,7 @@ def estimate_run_errors(
 
     For non-negative unit vectors, a sample at rate ``p`` has a relative standard error of at most
     ``1 / sqrt(p * sse)``. A run whose estimate is too small for that to be safe is computed
-    exactly, and so is a store too small to gain from sampling.
+    exactly, and so is one too small to gain from sampling.
     """
     labels = drop_nulls(labels)
 
@@ -116,12 +117,14 @@ def estimate_run_errors(
         return max((_STANDARD_ERRORS / relative_error) ** 2, 20 * k / relative_error)
 
     n_labels = dict(collect_setting(labels.groupBy("k").count(), "runs"))
-    rate = max((2 * needed(k) / count for k, count in n_labels.items()), default=1.0)
-    if rate >= 0.5:
+    rates = [2 * needed(k) / count for k, count in n_labels.items()]
+    rate = max((rate for rate in rates if rate < _MAX_USEFUL_RATE), default=None)
+    if rate is None:
         return exact(labels)
 
     sample = materialize(_sample_ids(vectors, labels, rate, seed))
-    members = attach_labels(vectors.join(sample, "doc_id"), labels.join(sample, "doc_id", "semi"))
+    sampled_labels = join_skewed(labels, sample.select("doc_id"), ["doc_id"])
+    members = attach_labels(join_skewed(vectors, sample, ["doc_id"]), sampled_labels)
     errors = run_errors(members.withColumn("copies", F.col("copies") / F.col("chance")), ["k"])
     safe = {row.k: row.sse for row in errors.collect() if rate * row.sse >= needed(row.k)}
     estimates = small_table(vectors.sparkSession, safe.items(), "k int, est_sse double")

@@ -72,7 +72,10 @@ class Model:
 
     @classmethod
     def from_entries(cls, entries: DataFrame, key: str | None = None) -> "Model":
-        """Read ``(cluster_id, term_index, weight)`` rows. A null index marks an empty centroid."""
+        """Read ``(cluster_id, term_index, weight)`` rows. A null index marks an empty centroid.
+
+        A model too large to be held is read twice, so a costly plan is better stored first.
+        """
         model = cls(entries.sparkSession, entries.schema[key] if key else None)
         rows = entries.select(
             (F.col(key) if key else F.lit(0)).cast("long").alias("_fit"),
@@ -203,9 +206,16 @@ class Model:
         return held if self.stored is None else held.unionByName(self.stored)
 
     @cached_property
-    def _deployed(self) -> tuple[list[Broadcast], "Model"]:
+    def _waves(self) -> tuple[list["Model"], "Model"]:
         waves, too_large = self.plan_waves()
-        return [wave.broadcast() for wave in (waves if self.shapes else [self])], too_large
+        return waves if self.shapes else [self], too_large
+
+    @cached_property
+    def _shared(self) -> Broadcast:
+        return self.broadcast()
+
+    def _own_rows(self, rows: DataFrame) -> DataFrame:
+        return rows.where(F.col("_fit").isin(list(self.shapes))) if "_fit" in rows.columns else rows
 
     def _apply(
         self,
@@ -221,16 +231,14 @@ class Model:
         rows = self.with_fit_column(vectors)
         kept = rows.drop("_fit", *([] if keep_vectors else VECTOR_COLUMNS)).schema
         schema = StructType([*kept, *StructType.fromDDL(f"_fit bigint, {added}")])
-        broadcasts, too_large = self._deployed
-        tasks = [_scoring_task(b, metric, in_task, kept.names, schema.names) for b in broadcasts]
-        parts = [rows.mapInArrow(task, schema) for task in tasks]
-        if fits := list(too_large.shapes):
-            if "_row" not in rows.columns:
-                rows = identify_rows(rows, "_row")
-            if "_fit" not in rows.columns:
-                rows = rows.withColumn("_fit", F.explode(F.lit(fits).cast("array<bigint>")))
-            scored = by_join(rows.where(F.col("_fit").isin(fits)), too_large._entries(), metric)
-            parts.append(scored.select(schema.names))
+        waves, too_large = self._waves
+        parts = []
+        for wave in waves:
+            task = _scoring_task(wave._shared, metric, in_task, kept.names, schema.names)
+            parts.append(wave._own_rows(rows).mapInArrow(task, schema))
+        if too_large.shapes:
+            pairs = _paired_with_fits(too_large._own_rows(rows), list(too_large.shapes))
+            parts.append(by_join(pairs, too_large._entries(), metric).select(schema.names))
         return self._with_key(reduce(DataFrame.union, parts))
 
 
@@ -246,6 +254,15 @@ def _share_out(sizes: dict[int, int], capacity: int) -> list[list[int]]:
     return sorted(sorted(fits) for _, fits in groups if fits)
 
 
+def _paired_with_fits(rows: DataFrame, fits: list[int]) -> DataFrame:
+    """Complete the ``_row`` and ``_fit`` columns that scoring by join needs."""
+    if "_row" not in rows.columns:
+        rows = identify_rows(rows, "_row")
+    if "_fit" not in rows.columns:
+        rows = rows.withColumn("_fit", F.explode(F.lit(fits).cast("array<bigint>")))
+    return rows
+
+
 def _scoring_task(
     shared: Broadcast, metric: str, compute: Callable, kept: list[str], names: list[str]
 ) -> Callable:

@@ -33,7 +33,7 @@ MERGE_FAN_IN = 16
 MAX_COLLECTED_ENTRIES = 1 << 22
 
 _BLOCK_BYTES = 4 << 20
-_MIN_TASK_ENTRIES = 1 << 16
+_MIN_TASK_ENTRIES = 1 << 18
 _MAX_RESHUFFLED_ENTRIES_PER_CORE = 1 << 23
 _MAX_TASKS_PER_CORE = 4
 

@@ -91,17 +91,16 @@ def attach_labels(rows: DataFrame, labels: DataFrame) -> DataFrame:
     return join_skewed(rows, distinct, ["doc_id"])
 
 
+def list_members(rows: DataFrame, labels: DataFrame) -> DataFrame:
+    """:func:`attach_labels` with a row for every pair, for results that must list each member."""
+    return join_skewed(rows, drop_nulls(labels), ["doc_id"], right_may_be_hot=True)
+
+
 def copies(members: DataFrame) -> Column:
     """How many members a row stands for: its ``copies`` if it has that column, otherwise one."""
     return F.col("copies") if "copies" in members.columns else F.lit(1).cast("long")
 
 
-def each_copy(members: DataFrame) -> DataFrame:
-    """One row per member, for results that list them: each row as often as its ``copies``."""
-    copy = F.explode(F.sequence(F.lit(1), copies(members)))
-    return members.withColumn("copies", copy).drop("copies")
-
-
 def _will_be_broadcast(table: DataFrame) -> bool:
     """Whether its files are well within Spark's own limit, so that the join shuffles nothing."""
     sizes = input_file_sizes(table)

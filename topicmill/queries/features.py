@@ -84,8 +84,7 @@ SELECT post_id, term_index, coalesce(tf, 0) AS tf FROM docs LEFT JOIN entries US
 def l2_normalize(spark: SparkSession, folder: str) -> DataFrame:
     """Each post's counts of the saved vocabulary's terms, scaled to Euclidean length 1."""
     tables = Tables(spark, folder)
-    posts = tables.texts("post_id").withColumnRenamed("post_id", "doc_id")
-    return to_entries(tables.vectorizer.unit_vectors(posts))
+    return to_entries(tables.vectorizer.unit_vectors(tables.post_documents()))
 
 
 POST_VECTORS_SQL = f"""

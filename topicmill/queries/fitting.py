@@ -10,7 +10,7 @@ from topicmill.clustering.course import Settings
 from topicmill.clustering.kmeans import fit
 from topicmill.clustering.model import Model
 from topicmill.operators.curves import mark_elbow
-from topicmill.operators.joins import attach_labels, each_copy
+from topicmill.operators.joins import list_members
 from topicmill.operators.vector_forms import from_dense, to_entries
 from topicmill.plans import maintenance
 from topicmill.plans.sweep import best_of_restarts, resumable_sweep, sweep
@@ -117,7 +117,7 @@ def split_clusters(spark: SparkSession, folder: str) -> DataFrame:
     tables = Tables(spark, folder)
     labels = tables["vector_labels"]
     coarsest = labels.where(F.col("k") == labels.agg(F.min("k")).first()[0]).drop("k")
-    return tree.split_clusters(each_copy(attach_labels(tables.vectors(), coarsest)), 3, SHORT_FIT)
+    return tree.split_clusters(list_members(tables.vectors(), coarsest), 3, SHORT_FIT)
 
 
 def _sizes_with_errors(run: RunFolder) -> DataFrame:

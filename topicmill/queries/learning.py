@@ -55,12 +55,13 @@ def learn_label_classifier(spark: SparkSession, folder: str) -> DataFrame:
 def learn_topic_mixtures(spark: SparkSession, folder: str) -> DataFrame:
     """Each post's share in twelve overlapping topics, named by their five weightiest terms."""
     tables = Tables(spark, folder)
-    posts, run = tables.texts("post_id").withColumnRenamed("post_id", "doc_id"), tables.new_run()
+    posts, run = tables.post_documents(), tables.new_run()
     shares = learning.learn_mixtures(posts, run, 12, tables.analyzer.for_summaries())
     top = top_per_group(run.table("topics"), ["topic_id"], 5, [F.desc("weight"), "term"], "rank")
     entry = F.struct("rank", F.format_string("%s:%.4f", "term", "weight").alias("text"))
     terms = F.concat_ws(" ", F.sort_array(F.collect_list(entry))["text"])
     names = top.groupBy("topic_id").agg(terms.alias("topic_terms"))
+    # One short row for each of the twelve topics.
     named = shares.join(F.broadcast(names), "topic_id", "left")
     return named.select(F.col("doc_id").alias("post_id"), "topic_id", "share", "topic_terms")
 

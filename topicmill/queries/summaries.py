@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from topicmill.clustering.coherence import coherence
 from topicmill.functions.predicates import drop_nulls
 from topicmill.operators import audits, summaries, trends
-from topicmill.operators.joins import each_copy
+from topicmill.operators.joins import list_members
 from topicmill.operators.term_counts import frequent_terms
 from topicmill.plans.topics import describe_labels
 from topicmill.queries.shared_sql import LABELLED_POSTS, LOWER_TEXT, POSTS, TERMS
@@ -259,4 +259,5 @@ FROM days QUALIFY z_score >= 4 AND n_posts >= 5
 
 def _members_with_terms(tables: Tables) -> DataFrame:
     terms = tables.analyzer.for_summaries().terms("text")
-    return each_copy(tables.labelled_posts("text").withColumn("terms", terms).drop("text"))
+    members = list_members(tables.post_documents(), tables["post_labels"])
+    return members.select("doc_id", "cluster_id", terms.alias("terms"))

@@ -55,6 +55,10 @@ class Tables:
         """The given columns and the text of every post that has one."""
         return spread(drop_nulls(self["posts"], "text").select(*columns, "text"))
 
+    def post_documents(self) -> DataFrame:
+        """The posts that have a text, as ``(doc_id, text)``."""
+        return self.texts("post_id").withColumnRenamed("post_id", "doc_id")
+
     def vectors(self) -> DataFrame:
         """The stored ``(doc_id, indices, weights)`` rows."""
         return self["feature_vectors"].drop("width")
