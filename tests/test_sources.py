@@ -23,6 +23,8 @@ KEPT_LINES = {
     '6,"say ""hi"" ok"': (6, '"say ""hi"" ok"'),
     '7,"a, "b" c, d"': (7, '"a, "b" c'),
     '8,"a" ': (8, '"a" '),
+    "9,many" + ",fields" * 30_000: (9, "many"),
+    '10,"' + r'a\"' * 50_000 + '"': (10, 'a"' * 50_000),
     "-9223372036854775808,!!!": (-(1 << 63), "!!!"),
 }
 DROPPED_LINES = ["id,text", "2,", '3,""', '4,"', "7", "1.5,x", "9223372036854775808,x", ",x"]

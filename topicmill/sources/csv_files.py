@@ -11,9 +11,10 @@ from topicmill.functions.predicates import drop_nulls
 DOCUMENT_SCHEMA = "doc_id bigint, text string"
 LABEL_SCHEMA = "cluster_id bigint, doc_id bigint"
 
-_INSIDE_QUOTES = r'(?:[^"\\]++|\\["\\]?+)*+'
-_NEVER_CLOSED = rf'^[^,]*+,"({_INSIDE_QUOTES})\z'
-_CLOSED_EARLY = rf'^[^,]*+,("{_INSIDE_QUOTES}"[^,]++)'
+_ID = r'^("?)([+-]?\d++)\1,'
+_QUOTED = r'^"((?:[^"\\]++|\\["\\]?+)*+)'
+_CLOSED_EARLY = _QUOTED + '"[^,]++'
+_ESCAPED = r'\\(["\\])'
 
 # Quotes are doubled and nothing is trimmed, so any string can be read back as it was.
 _LOSSLESS = {
@@ -29,7 +30,8 @@ def parse_documents(lines: DataFrame) -> DataFrame:
     """The ``(doc_id, text)`` records among the lines of a batch or streaming text source.
 
     A line is kept if it starts with a 64-bit id and has a non-empty text. Further fields are
-    ignored, a backslash escapes a quote, and no record spans lines.
+    ignored and no record spans lines. In quotes, a backslash escapes a quote or a backslash. If the
+    quotes never close, the text runs to the line's end; if they close early, it stays verbatim.
     """
     return _parse(lines).where(_is_usable()).select("doc_id", "text")
 
@@ -88,19 +90,22 @@ def read_export(spark: SparkSession, path: str, schema: StructType | str) -> Dat
 
 
 def _parse(lines: DataFrame) -> DataFrame:
-    """Each line with its fields. Spark's parser drops characters from badly quoted texts, so
-    those are taken from the line: verbatim if the quotes close early, to its end if they never do.
+    """Each line with its two fields.
+
+    Spark's CSV parser will not do for raw dumps: it drops characters from badly quoted texts, and
+    one line with too many commas fails the job.
     """
     line = F.col("value")
-    fields = lines.select(line, F.inline(F.array(F.from_csv(line, DOCUMENT_SCHEMA))))
-    to_the_end = F.regexp_replace(F.regexp_extract(line, _NEVER_CLOSED, 1), r'\\(["\\])', "$1")
+    doc_id = F.regexp_extract(line, _ID, 2).try_cast("long")
+    rest = F.substr(line, F.instr(line, ",") + 1)
     text = (
-        F.when(line.rlike(_CLOSED_EARLY), F.regexp_extract(line, _CLOSED_EARLY, 1))
-        .when(line.rlike(_NEVER_CLOSED), to_the_end)
-        .otherwise(F.col("text"))
+        F.when(~rest.startswith('"'), F.substring_index(rest, ",", 1))
+        .when(rest.rlike(_CLOSED_EARLY), F.regexp_extract(rest, _CLOSED_EARLY, 0))
+        .otherwise(F.regexp_replace(F.regexp_extract(rest, _QUOTED, 1), _ESCAPED, "$1"))
     )
     # The generator keeps later filters from evaluating these expressions a second time.
-    return fields.select(line, F.inline(F.array(F.struct("doc_id", text.alias("text")))))
+    fields = F.struct(doc_id.alias("doc_id"), text.alias("text"))
+    return lines.select(line, F.inline(F.array(fields)))
 
 
 def _is_usable() -> Column:
