@@ -1,4 +1,4 @@
-"""The example in the README runs as written."""
+"""The examples in the README run as written."""
 
 import re
 from pathlib import Path
@@ -6,10 +6,16 @@ from pathlib import Path
 from topicmill.queries.tables import Tables
 
 
-def test_the_library_example(spark, made_up_folder, tmp_path, capsys):
+def test_the_library_examples(spark, made_up_folder, tmp_path, capsys):
+    tables = Tables(spark, made_up_folder)
+    paths = {name: str(tmp_path / name) for name in ("output_path", "inbox_path", "labels_path")}
+    tables["posts"].write.parquet(paths["inbox_path"])
+    names = {"spark": spark, "documents": tables["documents"], **paths}
+
     readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
-    (example,) = re.findall("```python\n(.*?)```", readme, re.DOTALL)
-    documents = Tables(spark, made_up_folder)["documents"]
-    exec(example, {"spark": spark, "documents": documents, "output_path": str(tmp_path)})
+    for example in re.findall("```python\n(.*?)```", readme, re.DOTALL):
+        exec(example, names)
+
     shown = capsys.readouterr().out
     assert "is_elbow" in shown and "lift" in shown
+    assert names["posts"].read_labels(spark, paths["labels_path"]).count() == tables.texts().count()
