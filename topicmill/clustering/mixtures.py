@@ -69,6 +69,7 @@ class _ExpectedCounts(RunningSums):
     chances: np.ndarray | None = None
 
     def add(self, scored: FitScores) -> None:
+        """Divide each count among the topics by how likely they are to have produced it."""
         vectors = scored.rows.vectors
         if self.chances is None:
             self.chances = _term_chances(scored.rows.panel.matrix)

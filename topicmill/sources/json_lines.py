@@ -51,9 +51,9 @@ def profile_fields(objects: DataFrame) -> DataFrame:
     """
     # Every string gets a leading "s", so that a quoted value stays recognizable once it is parsed.
     marked = F.regexp_replace("value", _STRING_LITERAL, '"s$1"')
-    parsed = objects.select(F.explode(F.array(F.from_json(marked, "map<string,string>"))))
-    fields = parsed.select("col", F.explode(F.array_distinct(F.map_keys("col"))).alias("key"))
-    value = F.col("col")[F.col("key")]
+    records = objects.select(F.from_json(marked, "map<string,string>").alias("record"))
+    fields = records.withColumn("key", F.explode(F.array_distinct(F.map_keys("record"))))
+    value = F.col("record")[F.col("key")]
     values = fields.select(F.substr("key", F.lit(2)).alias("field"), _kind(value).alias("kind"))
 
     kinds = F.sort_array(F.collect_set("kind"))
