@@ -7,9 +7,11 @@ above it returns.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicmill.llm import byte_bpe, language_id, quality_rules, simhash
+from topicmill.llm import byte_bpe, language_id, quality_rules, repeats, sharding, simhash, url_rules
+from topicmill.llm.texts import text_or_empty
 from topicmill.operators.partitioning import spread
-from topicmill.sources.folders import child
+from topicmill.sources.folders import child, scratch_folder
+from topicmill.sources.small_tables import small_table
 
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
@@ -18,6 +20,14 @@ SCHEMAS = {
     "pages": "page_id long, url string",
 }
 
+URL_RULES = [
+    ("allow", "com", "/"),
+    ("block", "example.com", "/en/"),
+    ("allow", "www.example.com", "/en/"),
+    ("block", "net", "/es/"),
+    ("block", "net", "/fr/"),
+]
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of the tables in ``SCHEMAS``; its other columns are ignored."""
@@ -35,6 +45,12 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each page's host and path, the longest of the ``URL_RULES`` that fits, and the verdict."""
+    rules = small_table(spark, URL_RULES, url_rules.RULE_SCHEMA)
+    return url_rules.judge_urls(read_table(spark, folder, "pages"), rules).drop("url")
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's statistics, and whether the base rules and the boosted trees keep it."""
     documents = _documents(spark, folder)
@@ -44,6 +60,38 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", "score")
 
 
+def hilbert_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Write 24 shards of equally many documents, clustered by language, source and length.
+
+    Returns where each document lies, with its size and checksum as read back from the shards.
+    """
+    documents = read_table(spark, folder, "documents")
+    sharded = sharding.assign_shards(documents, ["lang", "source", "n_chars"], shards=24)
+    data = text_or_empty().cast("binary")
+    return sharding.write_shards(sharded, scratch_folder(spark, "shards")).select(
+        "doc_id",
+        (F.length(data).cast("long") + 8).alias("size"),
+        F.crc32(data).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+        "curve_index",
+    )
+
+
+def repeat_removal_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document loses when all repeats of 200 bytes go, and a digest of the rest."""
+    size = F.octet_length(text_or_empty()).cast("long")
+    return repeats.remove_repeats(_documents(spark, folder)).select(
+        "doc_id",
+        size.alias("n_bytes"),
+        (size - F.length("kept_bytes")).alias("n_removed"),
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's language, by profiles learned from the two thirds that are not held out."""
     documents = _documents(spark, folder).withColumn("held_out", held_out(3, 1))

@@ -1,6 +1,9 @@
 """DataFrame steps that the operators share: storing, keying, looking up and sampling rows."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicmill.llm.texts import private_name, text_or_empty
@@ -11,15 +14,21 @@ _MIN_ROWS_PER_SALT = 256
 _HOT_KEYS_PER_TASK = 4
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop each query's shuffle files as it ends, not at some later garbage collection."""
+    earlier = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, earlier)
+
+
 def store(table: DataFrame) -> DataFrame:
     """Write a table to the shared scratch folder, and free the shuffle files that led to it."""
-    conf = table.sparkSession.conf
-    earlier = conf.get(_FREE_SHUFFLES)
-    conf.set(_FREE_SHUFFLES, "true")
-    try:
+    with freeing_shuffles(table.sparkSession):
         return materialize(table)
-    finally:
-        conf.set(_FREE_SHUFFLES, earlier)
 
 
 def shuffle_tasks(table: DataFrame) -> int:
