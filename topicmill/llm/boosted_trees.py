@@ -10,6 +10,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from topicmill.llm.linear import sigmoid
+
 
 @dataclass(frozen=True)
 class Boosting:
@@ -48,11 +50,6 @@ class Forest:
         return sigmoid(self.bias + self.value[nodes].sum(axis=1))
 
 
-def sigmoid(log_odds: np.ndarray) -> np.ndarray:
-    """The probability behind log-odds, without overflow."""
-    return 0.5 + 0.5 * np.tanh(log_odds / 2)
-
-
 def fit_forest(
     features: np.ndarray, labels: np.ndarray, directions: Sequence[int], settings: Boosting
 ) -> Forest:

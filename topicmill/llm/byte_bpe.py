@@ -161,6 +161,20 @@ def encode_and_decode(documents: DataFrame, bpe: ByteBpe) -> DataFrame:
     return add_columns(documents, schema, compute, slice_size=_SLICE_BYTES)
 
 
+def encode_and_verify(documents: DataFrame, bpe: ByteBpe) -> DataFrame:
+    """Add ``token_ids``, ``n_tokens``, and ``lossless``: whether the ids decode to the text again.
+
+    A null text counts as empty: it has no tokens and is lossless.
+    """
+
+    def compute(texts: pa.Array) -> list[pa.Array]:
+        ids = bpe.encode(texts)
+        return [ids, ids.value_lengths(), pc.equal(bpe.decode(ids), texts.cast(pa.large_binary()))]
+
+    schema = "token_ids array<int>, n_tokens long, lossless boolean"
+    return add_columns(documents, schema, compute, slice_size=_SLICE_BYTES)
+
+
 def _last_merge(token: bytes, ranks: dict[bytes, int]) -> list[bytes]:
     """The two tokens that merging by rank joins into ``token``; other counts if it never does."""
     parts = [bytes([byte]) for byte in token]

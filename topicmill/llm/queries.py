@@ -7,7 +7,18 @@ above it returns.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicmill.llm import byte_bpe, language_id, quality_rules, repeats, sharding, simhash, url_rules
+from topicmill.llm import (
+    byte_bpe,
+    decontamination,
+    language_id,
+    quality_classifier,
+    quality_rules,
+    repeats,
+    sharding,
+    simhash,
+    toxicity,
+    url_rules,
+)
 from topicmill.llm.texts import text_or_empty
 from topicmill.operators.partitioning import spread
 from topicmill.sources.folders import child, scratch_folder
@@ -28,6 +39,8 @@ URL_RULES = [
     ("block", "net", "/fr/"),
 ]
 
+_SCORE_COLUMNS = ["doc_id", "held_out", "score", "predicted"]
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of the tables in ``SCHEMAS``; its other columns are ignored."""
@@ -39,6 +52,11 @@ def held_out(folds: int, fold: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold
 
 
+def toxicity_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The labels that toxicity is learned from: all but those of the held-out fifth."""
+    return _labels(spark, folder, "toxic").where(~held_out(5, 0))
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash in hex, and the smallest id of its group of near duplicates."""
     groups = simhash.group_near_duplicates(_documents(spark, folder))
@@ -60,6 +78,13 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", "score")
 
 
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document leaks benchmark items, which ones, and how much of the closest."""
+    benchmark = read_table(spark, folder, "benchmark")
+    flagged = decontamination.flag_contamination(_documents(spark, folder), benchmark)
+    return flagged.select("doc_id", "contaminated", "item_ids", "lcs_share")
+
+
 def hilbert_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Write 24 shards of equally many documents, clustered by language, source and length.
 
@@ -92,6 +117,21 @@ def repeat_removal_digests(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality, by a classifier that has not seen the labels of a held-out third."""
+    documents = _documents(spark, folder).withColumn("held_out", held_out(3, 1))
+    labels = _labels(spark, folder, "quality").where(~held_out(3, 1))
+    model = quality_classifier.learn_quality(documents, labels)
+    return quality_classifier.score_quality(documents, model).select(*_SCORE_COLUMNS)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity, by a model that has not seen the labels of a held-out fifth."""
+    documents = _documents(spark, folder).withColumn("held_out", held_out(5, 0))
+    model = toxicity.learn_toxicity(documents, toxicity_labels(spark, folder))
+    return toxicity.score_toxicity(documents, model).select(*_SCORE_COLUMNS)
+
+
 def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's language, by profiles learned from the two thirds that are not held out."""
     documents = _documents(spark, folder).withColumn("held_out", held_out(3, 1))

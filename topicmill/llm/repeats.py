@@ -64,6 +64,29 @@ def remove_repeats(documents: DataFrame, length: int = 200, max_group: int = 102
     character; ``kept_text`` lacks the rest of such characters as well, so that it is valid UTF-8.
     """
     name = private_name()
+    return unpack(_with_remains(documents, name, length, max_group), name)
+
+
+def cut_repeats(documents: DataFrame, length: int = 200, max_group: int = 1024) -> DataFrame:
+    """Replace each text that has repeats by its ``kept_text``, and update ``n_chars`` if present.
+
+    A document that the cuts leave blank is dropped. All other rows and columns stay as they are,
+    also null and empty texts.
+    """
+    name = private_name()
+    untouched, left = F.size(F.col(name)["removed_spans"]) == 0, F.col(name)["kept_text"]
+    changed = {"text": left, "n_chars": F.length(left)}
+    updates = {
+        column: F.when(untouched, F.col(column)).otherwise(changed[column].cast(kind))
+        for column, kind in documents.dtypes
+        if column in changed
+    }
+    remains = _with_remains(documents, name, length, max_group)
+    return remains.where(untouched | left.rlike(r"\S")).withColumns(updates).drop(name)
+
+
+def _with_remains(documents: DataFrame, name: str, length: int, max_group: int) -> DataFrame:
+    """Add the columns of :func:`remove_repeats` as one struct."""
     found = find_repeats(documents, length, max_group).withColumnRenamed("spans", name)
     spans = F.coalesce(name, F.array().cast(_SPANS))
 
@@ -85,7 +108,7 @@ def remove_repeats(documents: DataFrame, length: int = 200, max_group: int = 102
 
     # As a lambda's argument, the text is turned into bytes once instead of once per span.
     result = F.transform(F.array(text_or_empty().cast("binary")), cut)[0]
-    return unpack(attach(documents, found, name).withColumn(name, result), name)
+    return attach(documents, found, name).withColumn(name, result)
 
 
 def _shared_fragments(texts: DataFrame, shape: Shape) -> DataFrame:

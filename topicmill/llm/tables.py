@@ -78,20 +78,19 @@ def count_up_to(value: Column, ascending: Column, length: int) -> Column:
     return F.aggregate(F.lit(steps), F.lit(0), advance) if length else F.lit(0)
 
 
+def usable_labels(labels: DataFrame) -> DataFrame:
+    """One ``label`` of 0 or 1 per ``doc_id``. Other labels are ignored, and 1 wins a conflict."""
+    binary = labels.select("doc_id", F.col("label").cast("int")).where(F.col("label").isin(0, 1))
+    return binary.groupBy("doc_id").agg(F.max("label").alias("label"))
+
+
 def labelled_sample(documents: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     """``(doc_id, label, text)`` for at most ``max_examples`` ids of ``labels``, drawn by hash.
 
-    ``labels`` has ``doc_id`` and a ``label`` of 0 or 1. Null ids and other labels are ignored, and
-    an id with both labels counts as 1. The drawn ids are broadcast, so no text is shuffled.
+    Null ids are ignored. The drawn ids are broadcast, so no text is shuffled.
     """
-    drawn = (
-        labels.select("doc_id", F.col("label").cast("int"))
-        .where(F.col("label").isin(0, 1))
-        .groupBy("doc_id")
-        .agg(F.max("label").alias("label"))
-        .join(documents.select("doc_id").distinct(), "doc_id", "left_semi")
-    )
-    chosen = F.broadcast(draw(drawn, max_examples))
+    present = usable_labels(labels).join(documents.select("doc_id").distinct(), "doc_id")
+    chosen = F.broadcast(draw(present, max_examples))
     return documents.select("doc_id", text_or_empty()).join(chosen, "doc_id")
 
 

@@ -75,13 +75,25 @@ class Words:
         return mix((self._sums[last] - self._sums[self._starts - 1]) * self._shifts)
 
     def ngrams(self, n: int) -> tuple[np.ndarray, np.ndarray]:
-        """The text and the hash of every run of ``n`` words within one text."""
+        """The number of the first word, and the hash, of every run of ``n`` words in one text."""
         count = max(0, len(self.hashes) - n + 1)
         hashes = self.hashes[:count]
         for shift in range(1, n):
             hashes = mix(hashes * _BASE + self.hashes[shift : shift + count])
-        within = self.text[:count] == self.text[n - 1 :]
-        return self.text[:count][within], hashes[within]
+        starts = np.flatnonzero(self.text[:count] == self.text[n - 1 :])
+        return starts, hashes[starts]
+
+    def min_hashes(self) -> np.ndarray:
+        """Each text's smallest hash of three words, or of one if it is shorter, as a signed number.
+
+        Two texts get the same one about as often as a run of one of them is in both.
+        """
+        starts, hashes = self.ngrams(3)
+        short = self.per_text[self.text] < 3
+        least = np.full(len(self.per_text), np.iinfo(np.int64).max)
+        np.minimum.at(least, self.text[starts], hashes.view(np.int64))
+        np.minimum.at(least, self.text[short], self.hashes[short].view(np.int64))
+        return least
 
 
 def phrase_hashes(phrases: Iterable[str]) -> np.ndarray:
