@@ -1,15 +1,13 @@
 """Spark sessions for the command line, and the library's own session settings."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 MAX_BROADCAST_BYTES = "spark.topicmill.maxBroadcastBytes"
 DEFAULT_MAX_BROADCAST_BYTES = 256 << 20
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def max_broadcast_bytes(spark: SparkSession) -> int:
-    """The size up to which a vocabulary or a model is broadcast. Larger ones are joined."""
+    """The size up to which a vocabulary or a model is broadcast whole."""
     return int(spark.conf.get(MAX_BROADCAST_BYTES, str(DEFAULT_MAX_BROADCAST_BYTES)))
 
 
@@ -18,17 +16,14 @@ def auto_broadcast_bytes(spark: SparkSession) -> int:
     return spark._jconf.autoBroadcastJoinThreshold()
 
 
-def session_builder(app_name: str = "topicmill") -> SparkSession.Builder:
-    """A builder that leaves master, memory and parallelism to ``spark-submit``.
+def shuffle_tasks(table: DataFrame) -> int:
+    """The number of tasks that the table's session gives a shuffle."""
+    return int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    Streaming state goes to RocksDB because no late post is ever dropped, so it outgrows the heap.
-    """
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.streaming.stateStore.providerClass", _ROCKSDB)
-        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
-    )
+
+def session_builder(app_name: str = "topicmill") -> SparkSession.Builder:
+    """A builder that leaves master, memory and parallelism to ``spark-submit``."""
+    return SparkSession.builder.appName(app_name).config("spark.sql.session.timeZone", "UTC")
 
 
 def local_session(cores: int, memory: str = "4g") -> SparkSession:

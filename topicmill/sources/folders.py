@@ -3,12 +3,17 @@
 import json
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cache
+from pathlib import Path
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 _MAX_MEASURED_FILES = 64
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @dataclass(frozen=True)
@@ -94,7 +99,7 @@ def input_file_sizes(table: DataFrame) -> list[int] | None:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh path in the shared folder named by ``spark.checkpoint.dir``.
 
-    A local session without that setting gets a temporary folder. A cluster must name one that
+    A local session without that setting shares one temporary folder. A cluster must name one that
     all executors can reach, and its retention rules decide when the contents go.
     """
     context = spark.sparkContext
@@ -102,17 +107,57 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     if root is None:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="topicmill-"))
-        root = context.getCheckpointDir()
+        root = _local_scratch()
     return child(root, f"{purpose}-{uuid.uuid4().hex}")
 
 
+@cache
+def _local_scratch() -> str:
+    return Path(tempfile.mkdtemp(prefix="topicmill-")).as_uri()
+
+
 def save_table(table: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     """Write a table as Parquet and return it as read back."""
     table.write.mode(mode).parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a query's shuffle files as it ends, not at some later garbage collection."""
+    if spark.conf.get(_FREE_SHUFFLES) == "true":
+        yield
+        return
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, "false")
+
+
 def materialize(table: DataFrame) -> DataFrame:
     """Compute a table once, into shared storage, so that its rows survive the loss of executors."""
-    return save_table(table, scratch_folder(table.sparkSession, "table"))
+    return Relay(table.sparkSession).store(table)
+
+
+class Relay:
+    """Scratch space for the steps of a loop, of which only the latest is needed."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._latest = spark, None
+
+    def store(self, table: DataFrame) -> DataFrame:
+        """Like :func:`materialize`; once it is written, the table stored before it is removed."""
+        path = scratch_folder(self._spark, "table")
+        with freeing_shuffles(table.sparkSession):
+            stored = save_table(table, path)
+        self.clear()
+        self._latest = Location(self._spark, path)
+        return stored
+
+    def clear(self) -> None:
+        """Remove the last table that this object stored."""
+        if self._latest is not None:
+            system, path = self._latest.resolve()
+            system.delete(path, True)
+            self._latest = None
