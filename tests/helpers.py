@@ -49,3 +49,19 @@ def write_lines(folder, lines, name="part-0"):
     folder.mkdir(parents=True, exist_ok=True)
     (folder / name).write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
     return str(folder)
+
+
+def files_in(folder):
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
+def counting_reads(table):
+    """The same table, and an accumulator of how many of its rows have been read."""
+    counter = table.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            counter.add(len(batch))
+            yield batch
+
+    return table.mapInArrow(count, table.schema), counter

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from statistics import median
 
 import pytest
 from pyspark.ml.feature import CountVectorizerModel, Normalizer
@@ -11,6 +12,7 @@ from tests.helpers import assert_same_rows, rows_of, vector_table
 from tests.made_up import ODD_TEXTS
 from topicmill.functions.text import Analyzer
 from topicmill.operators import cluster_stats, comparison, curves, joins, ranking, vector_forms
+from topicmill.operators.components import connected_components
 from topicmill.operators.term_counts import count_terms, frequent_terms, vocabulary_growth
 from topicmill.operators.vectorize import Vectorizer
 from topicmill.operators.vocabulary import VOCABULARY_SCHEMA, build_vocabulary, extend_vocabulary
@@ -37,13 +39,41 @@ def test_hot_keys_on_either_side_are_split_and_nothing_is_lost(spark, plain_shuf
         return spark.range(0, 201_000, 1, 16).select(key.cast(key_type), "id").toDF("key", name)
 
     left, right = side(1, "int", "a"), side(2, "long", "b")
-    salted = joins.join_skewed(left, right, ["key"], right_may_be_hot=True)
+    salted = joins.join_skewed(left, right, ["key"], many_to_many=True)
     digest = F.count("*"), F.sum(F.hash(F.col("key").cast("long"), "a", "b"))
     assert salted.agg(*digest).first() == left.join(right, "key").agg(*digest).first()
     assert largest_partition_share(left.join(right, "key")) > 0.49
     assert largest_partition_share(salted) < 0.35
 
 
+@pytest.mark.parametrize(
+    ("n_keys", "copies"), [(1, 5000), (1200, 110)], ids=["one square key", "very many hot keys"]
+)
+def test_no_task_joins_far_more_pairs_than_the_median(spark, plain_shuffles, n_keys, copies):
+    hot = n_keys * copies
+    side = spark.range(0, hot + 5000, 1, 1).selectExpr(f"if(id < {hot}, id % {n_keys}, id) AS key")
+    joined = joins.join_skewed(side, side, ["key"], many_to_many=True)
+    sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == n_keys * copies**2 + 5000
+    assert len(sizes) == 8 and max(sizes) < 2.5 * median(sizes)
+
+
+def test_a_counted_join_spreads_a_hot_key(spark, plain_shuffles):
+    rows = spark.range(30_000).selectExpr("id", "if(id % 2 = 0, 0, id) AS key")
+    table = rows.where("key < 20000").groupBy("key").agg(F.count("*").alias("n_rows"), F.min("id"))
+    joined = joins.join_counted(rows, table, "key", F.col("id"), "left")
+    assert joined.exceptAll(rows.join(table.drop("n_rows"), "key", "left")).isEmpty()
+    assert joined.count() == 30_000 and largest_partition_share(joined) < 0.3
+
+
+def test_components_of_a_long_chain_and_a_large_star(spark):
+    links = spark.range(0, 3000, 1, 4).selectExpr("if(id < 999, id + 1, -1) AS a", "id AS b")
+    roots = connected_components(links.where("b != 999").repartition(6))
+    groups = roots.groupBy("root").agg(F.count("*"), F.min("node"), F.max("node")).drop("root")
+    assert_same_rows(groups, [(1000, 0, 999), (2001, -1, 2999)])
+    assert connected_components(links.limit(0)).isEmpty()
+
+
 @pytest.mark.parametrize(("max_rows", "is_broadcast"), [(3, True), (2, False)])
 def test_a_lookup_is_broadcast_only_if_small(
     spark, plain_shuffles, monkeypatch, capsys, max_rows, is_broadcast
@@ -86,9 +116,7 @@ def counts(spark):
     return count_terms(texts, Analyzer())
 
 
-@pytest.mark.parametrize("merged_in_one_task", [1 << 24, 0])
-def test_the_vocabulary_is_cut_by_count_and_then_by_term(counts, monkeypatch, merged_in_one_task):
-    monkeypatch.setattr("topicmill.operators.vocabulary._MAX_MERGED_TERMS", merged_in_one_task)
+def test_the_vocabulary_is_cut_by_count_and_then_by_term(counts, plain_shuffles):
     expected = [(0, "d", 3, 1), (1, "a", 2, 2), (2, "b", 2, 1)]
     assert_same_rows(build_vocabulary(counts, max_terms=3), expected)
     assert_same_rows(build_vocabulary(counts, min_doc_count=2), [(0, "a", 2, 2), (1, "c", 2, 2)])

@@ -1,64 +1,84 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from topicmill.functions.names import private_name
 from topicmill.functions.predicates import drop_nulls
-from topicmill.session import auto_broadcast_bytes
+from topicmill.session import auto_broadcast_bytes, shuffle_tasks
 from topicmill.sources.folders import input_file_sizes
-from topicmill.sources.small_tables import collect_if_small
+from topicmill.sources.small_tables import collect_if_small, small_table
 
-# A key is hot from about this many rows. Only the hottest keys are split: any further one holds
-# less than a thousandth of its table, and is joined in the ordinary way.
+# A key may be split from this many joined rows up.
 HOT_KEY_ROWS = 10_000
-MAX_HOT_KEYS = 1_000
 MAX_LOOKUP_ROWS = 100_000
 
-_SAMPLED_ROWS_PER_HOT_KEY = 20
-
-
-def hot_keys(table: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """The hashes of the most repeated keys, each with its count in a sample of the rows."""
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / HOT_KEY_ROWS)
-    counts = table.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys)).count()
-    hottest = counts.where(F.col("count") >= HOT_KEY_ROWS * fraction).orderBy(F.desc("count"))
-    return dict(hottest.take(MAX_HOT_KEYS))
+# Hot keys are cut into pieces so small that a shuffle task gets at least this many of them.
+_PIECES_PER_TASK = 16
+_MIN_ROWS_PER_SALT = 256
 
 
 def join_skewed(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], right_may_be_hot: bool = False
+    left: DataFrame, right: DataFrame, keys: Sequence[str], many_to_many: bool = False
 ) -> DataFrame:
-    """The inner join on ``keys``, with the rows of hot keys dealt out over many tasks.
+    """The inner join on ``keys``, with every key that yields many rows spread over many tasks.
+
+    Such a key's pairs are cut into a grid. A left row takes one line of it and goes to each cell
+    there, and a right row does the same with a column, so that each pair meets exactly once.
 
-    On the side where a key is hot, its rows are salted with the number of their input partition,
-    which also splits exact copies and is the same when a task is retried. The other side's rows
-    for that key are repeated once per salt. The sample only shapes the plan, never the result.
+    A small right side is left to Spark's broadcast without counting keys, unless the join is
+    ``many_to_many``: then a few input rows could still flood the task that holds them.
     """
-    if _will_be_broadcast(right):
+    if not many_to_many and _will_be_broadcast(right):
         return left.join(right, list(keys))
     left, right = _with_common_key_types(left, right, keys)
-    hot_left = hot_keys(left, keys)
-    hot_right = hot_keys(right, keys) if right_may_be_hot else {}
-    if not hot_left and not hot_right:
+    if not (grids := _plan_grids(left, right, keys)):
         return left.join(right, list(keys))
+    hot = F.broadcast(small_table(left.sparkSession, grids, "_key long, _lines int, _columns int"))
+    cell = [*keys, "_lines", "_columns"]
+
+    def in_cells(rows: DataFrame, own: str, other: str) -> DataFrame:
+        # Rows are dealt out in turn, which splits even exact copies. They are sorted first, so
+        # that a retried task deals them the same way.
+        ordered = rows.withColumn("_turn", F.xxhash64("*")).sortWithinPartitions("_turn")
+        turn = F.monotonically_increasing_id() % (1 << 33) + F.spark_partition_id()
+        ways = {name: F.coalesce(name, F.lit(1)) for name in (own, other)}
+        sized = ordered.withColumn("_turn", turn).join(hot, F.xxhash64(*keys) == F.col("_key"), "left")
+        placed = sized.select(
+            *rows.columns,
+            (F.col("_turn") % ways[own]).cast("int").alias(own),
+            F.explode(F.sequence(F.lit(0), ways[other] - 1)).alias(other),
+        )
+        # Spark would merge partitions whose input is small, however many pairs they yield.
+        return placed.repartition(shuffle_tasks(rows), *cell)
 
-    split_left = [key for key, count in hot_left.items() if count >= hot_right.get(key, 0)]
-    split_right = [key for key, count in hot_right.items() if count > hot_left.get(key, 0)]
-    n_salts = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lines, columns = in_cells(left, "_lines", "_columns"), in_cells(right, "_columns", "_lines")
+    return lines.join(columns, cell).drop("_lines", "_columns")
 
-    def salts(split: list[int], repeated: list[int]) -> Column:
-        key = F.xxhash64(*keys)
-        return F.explode(
-            F.when(key.isin(split), F.array(F.spark_partition_id() % n_salts))
-            .when(key.isin(repeated), F.sequence(F.lit(0), F.lit(n_salts - 1)))
-            .otherwise(F.array(F.lit(0)))
-        )
 
-    left = left.withColumn("_salt", salts(split_left, split_right))
-    right = right.withColumn("_salt", salts(split_right, split_left))
-    return left.join(right, [*keys, "_salt"]).drop("_salt")
+def join_counted(
+    rows: DataFrame, table: DataFrame, key: str, spread: Column, how: str = "inner"
+) -> DataFrame:
+    """Join ``rows`` to a table with one row per ``key``, whose ``n_rows`` says how many seek it.
+
+    The rows of a frequent key are dealt over many tasks by the hash of ``spread``. Only four keys
+    per shuffle task are broadcast for this: any other has under a quarter of a task's fair share.
+    """
+    tasks, salts, salt = shuffle_tasks(rows), private_name(), private_name()
+    hot = F.broadcast(
+        table.where(F.col("n_rows") > _MIN_ROWS_PER_SALT)
+        .orderBy(F.desc("n_rows"), key)
+        .limit(4 * tasks)
+        .select(key, F.ceil(F.col("n_rows") / _MIN_ROWS_PER_SALT).alias(salts))
+    )
+    ways = F.least(F.coalesce(salts, F.lit(1)), F.lit(tasks))
+    dealt = rows.join(hot, key, "left").withColumn(salt, F.pmod(F.xxhash64(spread), ways))
+    every_salt = F.explode(F.sequence(F.lit(0), ways - 1))
+    copied = table.join(hot, key, "left").withColumn(salt, every_salt)
+    return dealt.drop(salts).join(copied.drop(salts, "n_rows"), [key, salt], how).drop(salt)
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -77,7 +97,7 @@ def attach_authors(posts: DataFrame, accounts: DataFrame) -> DataFrame:
     """
     written = drop_nulls(posts, "user_id").select("created_at", "text", "user_id")
     names = drop_nulls(accounts, "id").select(F.col("id").alias("user_id"), "name")
-    joined = join_skewed(written, names, ["user_id"], right_may_be_hot=True)
+    joined = join_skewed(written, names, ["user_id"], many_to_many=True)
     return joined.select("created_at", "text", "user_id", "name")
 
 
@@ -93,7 +113,7 @@ def attach_labels(rows: DataFrame, labels: DataFrame) -> DataFrame:
 
 def list_members(rows: DataFrame, labels: DataFrame) -> DataFrame:
     """:func:`attach_labels` with a row for every pair, for results that must list each member."""
-    return join_skewed(rows, drop_nulls(labels), ["doc_id"], right_may_be_hot=True)
+    return join_skewed(rows, drop_nulls(labels), ["doc_id"], many_to_many=True)
 
 
 def copies(members: DataFrame) -> Column:
@@ -101,6 +121,34 @@ def copies(members: DataFrame) -> Column:
     return F.col("copies") if "copies" in members.columns else F.lit(1).cast("long")
 
 
+def _plan_grids(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[tuple]:
+    """The hash of each hot key, with the lines and columns of its grid, from exact counts.
+
+    Keys are judged by the product of their counts. No more of them can exceed the size of a piece
+    than there are pieces, so that many are collected, however large the tables are.
+    """
+    key = F.xxhash64(*keys).alias("key")
+    sides = [
+        drop_nulls(rows, *keys).select(key, F.lit(side == 0).alias("is_left"))
+        for side, rows in enumerate([left, right])
+    ]
+    is_left = F.col("is_left")
+    counts = DataFrame.union(*sides).groupBy("key").agg(F.count_if(is_left), F.count_if(~is_left))
+    size = F.col("n_left").cast("double") * F.col("n_right")
+    n_pieces = _PIECES_PER_TASK * shuffle_tasks(left)
+    large = counts.toDF("key", "n_left", "n_right").where(size >= HOT_KEY_ROWS)
+    largest = large.orderBy(size.desc()).take(n_pieces)
+
+    piece = max(HOT_KEY_ROWS / 2, sum(row.n_left * row.n_right for row in largest) / n_pieces)
+    grids = []
+    for key_hash, n_left, n_right in largest:
+        cells = math.ceil(n_left * n_right / piece)
+        # Square cells copy the fewest rows.
+        lines = min(cells, math.ceil(math.sqrt(cells * n_left / n_right)))
+        grids.append((key_hash, lines, math.ceil(cells / lines)))
+    return grids
+
+
 def _will_be_broadcast(table: DataFrame) -> bool:
     """Whether its files are well within Spark's own limit, so that the join shuffles nothing."""
     sizes = input_file_sizes(table)

@@ -3,15 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from topicmill.operators.ranking import number_rows, top_rows
-from topicmill.sources.folders import materialize
+from topicmill.operators.ranking import number_rows
+from topicmill.sources.folders import Relay, materialize
 
 MAX_TERMS = 1 << 18
 VOCABULARY_SCHEMA = "term_index bigint, term string"
 
-# The most candidate terms that one task is asked to merge.
-_MAX_MERGED_TERMS = 1 << 26
-
 
 def build_vocabulary(
     counts: DataFrame, max_terms: int = MAX_TERMS, min_doc_count: int = 1
@@ -23,12 +20,10 @@ def build_vocabulary(
     order = [F.desc("term_count"), "term"]
     if min_doc_count > 1:
         counts = counts.where(F.col("doc_count") >= min_doc_count)
-    n_partitions = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    if n_partitions * max_terms <= _MAX_MERGED_TERMS:
-        ranked = top_rows(counts, max_terms, order, "rank")
-        return ranked.select((F.col("rank").cast("long") - 1).alias("term_index"), *counts.columns)
-    candidates = _without_long_tail(materialize(counts), max_terms)
-    return number_rows(candidates, order, "term_index").where(F.col("term_index") < max_terms)
+    scratch = Relay(counts.sparkSession)
+    numbered = number_rows(_without_long_tail(scratch.store(counts), max_terms), order, "term_index")
+    scratch.clear()
+    return numbered.where(F.col("term_index") < max_terms)
 
 
 def extend_vocabulary(
