@@ -3,6 +3,8 @@
 import math
 from collections import Counter
 
+import pytest
+
 from tests import brute_force as slow
 from tests.helpers import assert_same_rows
 from topicmill.queries import fitting
@@ -21,6 +23,7 @@ def sizes_with_errors(fits):
     ]
 
 
+@pytest.mark.also_on_given_tables
 def test_kmeans_fit(spark, folder, stored):
     fit = fit_each(stored, [12], max_iterations=21)[12]
     assert_same_rows(fitting.kmeans_fit(spark, folder), zip(stored[0], fit.labels))
@@ -33,6 +36,7 @@ def test_kmeans_fit_signed_stop(spark, folder, stored):
     assert_same_rows(fitting.kmeans_fit_signed_stop(spark, folder), expected)
 
 
+@pytest.mark.also_on_given_tables
 def test_kmeans_sweep(spark, folder, stored):
     expected = [
         (k, fit.sse, len(fit.errors), fit.converged, len(set(fit.labels)))
@@ -41,6 +45,7 @@ def test_kmeans_sweep(spark, folder, stored):
     assert_same_rows(fitting.kmeans_sweep(spark, folder), expected)
 
 
+@pytest.mark.also_on_given_tables
 def test_kmeans_sweep_concurrent(spark, folder, stored):
     expected = sizes_with_errors(fit_each(stored, range(2, 8), signed=True))
     assert_same_rows(fitting.kmeans_sweep_concurrent(spark, folder), expected)

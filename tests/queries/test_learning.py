@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from tests import brute_force as slow
@@ -30,6 +31,7 @@ def share_nearest_to_own_mean(vectors, labels):
     return sum(row[c] >= max(row.values()) - 1e-9 for row, c in zip(rows, labels)) / len(rows)
 
 
+@pytest.mark.also_on_given_tables
 def test_euclidean_clusters_beat_the_saved_model(spark, folder, first_per_id, saved_gain):
     ids, vectors = first_per_id
     labels = labels_of(learning.learn_euclidean_clusters(spark, folder), ids, vectors)
@@ -38,6 +40,7 @@ def test_euclidean_clusters_beat_the_saved_model(spark, folder, first_per_id, sa
     assert share_nearest_to_own_mean(vectors, labels) >= 0.95
 
 
+@pytest.mark.also_on_given_tables
 def test_clusters_from_samples_rival_the_saved_model(spark, folder, first_per_id, saved_gain):
     ids, vectors = first_per_id
     labels = labels_of(learning.learn_clusters_from_sample(spark, folder), ids, vectors)
@@ -45,6 +48,7 @@ def test_clusters_from_samples_rival_the_saved_model(spark, folder, first_per_id
     assert slow.gain(vectors, labels) >= 0.9 * saved_gain
 
 
+@pytest.mark.also_on_given_tables
 def test_topic_tree_has_sound_splits(spark, folder, first_per_id, saved_gain):
     ids, vectors = first_per_id
     paths = labels_of(learning.learn_topic_tree(spark, folder), ids, vectors)
@@ -110,6 +114,19 @@ def test_topic_mixtures_are_shares_that_follow_the_known_labels(spark, folder, f
     assert sum(max(own.values()) for own in by_topic.values()) > 1.5 * max(everything.values())
 
 
+@pytest.mark.also_on_given_tables
+def test_latent_space_is_orthonormal_and_nearly_the_best(spark, folder, stored):
+    used = sorted({index for vector in stored[1] for index in vector})
+    matrix = np.array([[vector.get(index, 0.0) for index in used] for vector in stored[1]])
+    rows, count = sorted(rows_of(learning.learn_latent_space(spark, folder))), min(32, len(used))
+    assert [row[:2] for row in rows] == [(n, index) for n in range(count) for index in used]
+    directions, energies = (np.reshape(column, (count, -1)) for column in list(zip(*rows))[2:])
+    assert directions @ directions.T == pytest.approx(np.eye(count), abs=1e-6)
+    reached = ((matrix @ directions.T) ** 2).sum(axis=0)
+    assert energies[:, 0] == pytest.approx(reached) and (np.diff(energies[:, 0]) <= 0).all()
+    assert reached.sum() >= 0.99 * np.linalg.eigvalsh(matrix @ matrix.T)[-count:].sum()
+
+
 def test_online_centroids_equal_decayed_means(spark, folder, fetch, stop_words, saved_centroids):
     position = {term: index for index, term in fetch("FROM saved_vocabulary")}
     centroids, mass = dict(saved_centroids), dict.fromkeys(saved_centroids, 50.0)

@@ -1,32 +1,37 @@
-"""Models and fits, by broadcast and by join."""
+"""Models and fits, broadcast whole and block by block."""
 
 import random
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force as slow
 from tests.helpers import assert_same_rows, model_of, rows_of, vector_table
-from topicmill.clustering import evaluation, seeds
-from topicmill.clustering.course import Course, Settings
+from topicmill.clustering import mixtures, seeds
+from topicmill.clustering.course import ConvergenceWarning, Course, Settings
+from topicmill.clustering.estimates import estimate_run_errors
+from topicmill.clustering.inverted import label_within, prune_centroids
 from topicmill.clustering.kmeans import fit
 from topicmill.clustering.model import Model
 from topicmill.clustering.scorer import METRICS
 from topicmill.clustering.spread import merge_order, spread_seeds
-from topicmill.clustering.topics import prune_centroids
 from topicmill.clustering.training import TrainingSet
 from topicmill.clustering.tree import learn_tree
 from topicmill.operators.cluster_stats import run_errors
 from topicmill.operators.joins import attach_labels
 from topicmill.session import MAX_BROADCAST_BYTES
+from topicmill.sources.folders import scratch_folder
 
 A, B, C = {0: 0.6, 1: 0.8}, {2: 1.0}, {3: 0.8, 4: 0.6}
 
 
-@pytest.fixture(params=["by broadcast", "by join"])
-def either_way(request, configure):
-    if request.param == "by join":
+@pytest.fixture(params=["whole", "in blocks"])
+def either_way(request, configure, monkeypatch):
+    if request.param == "in blocks":
         configure(MAX_BROADCAST_BYTES, 0)
+        monkeypatch.setattr("topicmill.clustering.model.MIN_BLOCK_CELLS", 0)
 
 
 def random_vectors(n, seed=3):
@@ -56,6 +61,56 @@ def test_near_ties_go_to_the_lowest_id(spark, either_way):
     assert_same_rows(labelled.select("doc_id", "cluster_id"), [(0, 1), (1, 2)])
 
 
+def test_a_tie_is_judged_against_the_highest_score_of_all(spark, either_way):
+    model = model_of(spark, {n: {0: 0.5 + step * 7e-10} for n, step in enumerate([0, 1, 0, 2])})
+    assert model.label(vector_table(spark, [{0: 1}])).first().cluster_id == 1
+
+
+def test_a_block_of_several_clusters_heeds_its_rivals(spark, configure, monkeypatch):
+    configure(MAX_BROADCAST_BYTES, 0)
+    monkeypatch.setattr("topicmill.clustering.model.MIN_BLOCK_CELLS", 2)
+    model = model_of(spark, {n: {0: 0.5 + step * 7e-10} for n, step in enumerate([0, 1, 0, 2])})
+    assert model.label(vector_table(spark, [{0: 1}])).first().cluster_id == 1
+
+
+def test_two_hundred_clusters_at_full_width_are_labelled_without_a_shuffle(spark, capsys):
+    def widened(vector):
+        return {(1 << 18) - 1 - index: weight for index, weight in vector.items()}
+
+    centroids = dict(enumerate(map(widened, random_vectors(200, seed=4))))
+    vectors, model = list(map(widened, random_vectors(50))), model_of(spark, centroids)
+    assert [block.shapes[0].clusters for block in model.in_blocks()] == [30, 85, 85]
+    labelled = model.label(vector_table(spark, vectors)).select("doc_id", "cluster_id")
+    assert_same_rows(labelled, enumerate(slow.assign(vectors, centroids)))
+    labelled.explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
+def test_a_sweep_at_full_width_shares_its_passes(spark):
+    drawn = vector_table(spark, [{(1 << 18) - 1: 1}] * 50, cluster_id=range(50))
+    start = seeds.seeds_for_each_k(drawn, range(2, 51))
+    with TrainingSet(drawn, start) as training:
+        waves, too_large = training.plan_waves(start)
+    assert len(waves) <= 20 and not too_large.shapes
+
+
+def test_tasks_grow_with_the_input_and_not_with_the_cores(spark, monkeypatch):
+    monkeypatch.setattr("topicmill.clustering.training.TASK_ENTRIES", 10)
+    for size in (300, 900):
+        rows = spark.range(0, size, 1, 100).selectExpr("array(0) AS indices", "array(1D) AS weights")
+        with TrainingSet(rows, model_of(spark, {0: A})) as training:
+            assert training.vectors().rdd.getNumPartitions() == size // 10
+
+
+def test_a_fit_in_blocks_leaves_only_its_last_centroids(spark, configure):
+    configure(MAX_BROADCAST_BYTES, 0)
+    scratch = Path(urlparse(scratch_folder(spark, "test")).path).parent
+    vectors, before = random_vectors(40), set(scratch.iterdir())
+    start = model_of(spark, dict(enumerate(vectors[:3])))
+    fit(vector_table(spark, vectors), start, Settings(max_iterations=2))
+    assert len(set(scratch.iterdir()) - before) == 1
+
+
 def test_errors_are_measured_over_stored_entries(spark, either_way):
     members = vector_table(spark, [{0: 1, 9: 2}, {}, {0: 1}], cluster_id=[3, 3, 8])
     measured = model_of(spark, {3: {0: 0.5, 1: 0.5}}).measure(members)
@@ -122,7 +177,7 @@ def check_sweep(table, vectors, ks, max_iterations):
     return fits
 
 
-def test_a_sweep_split_into_waves_and_a_joined_fit(spark, configure, monkeypatch):
+def test_a_sweep_split_into_waves_and_a_fit_in_blocks(spark, configure, monkeypatch):
     """Fits of up to five centroids can be broadcast, and no result may stay in memory."""
     configure(MAX_BROADCAST_BYTES, 5 * 15 * 12)
     monkeypatch.setattr("topicmill.clustering.kmeans.MAX_KEPT_ENTRIES", 0)
@@ -136,7 +191,7 @@ def test_a_sweep_split_into_waves_and_a_joined_fit(spark, configure, monkeypatch
 
 def test_sums_are_merged_up_a_tree_when_there_are_many_tasks(spark, monkeypatch):
     monkeypatch.setattr("topicmill.clustering.training.MERGE_FAN_IN", 2)
-    monkeypatch.setattr("topicmill.clustering.training._MAX_RESHUFFLED_ENTRIES_PER_CORE", 0)
+    monkeypatch.setattr("topicmill.clustering.training.TASK_ENTRIES", 1)
     vectors = random_vectors(60)
     check_sweep(vector_table(spark, vectors).repartition(7), vectors, [2, 5], 3)
 
@@ -200,11 +255,60 @@ def test_a_sampled_error_curve_allows_for_hot_ids_and_tight_runs(spark):
         vectors.where("doc_id > 0").selectExpr("3", "if(doc_id < 210, 0, doc_id % 50)", "doc_id")
     )
     exact = {row.k: row.sse for row in run_errors(attach_labels(vectors, labels), ["k"]).collect()}
-    estimates = dict(rows_of(evaluation.estimate_run_errors(vectors, labels, 0.08)))
+    estimates = dict(rows_of(estimate_run_errors(vectors, labels, 0.08).drop("rate")))
     assert estimates[2] == pytest.approx(exact[2], rel=0.08) and estimates[2] != exact[2]
     assert estimates[3] == pytest.approx(exact[3])
 
 
+def test_a_sampled_error_curve_allows_for_many_small_clusters(spark):
+    vectors = spark.range(100_000).selectExpr(
+        "id AS doc_id", "array(int(pmod(hash(id), 500))) AS indices", "array(1D) AS weights"
+    )
+    labels = vectors.selectExpr("16 AS k", "doc_id % 6000 AS cluster_id", "doc_id").union(
+        vectors.selectExpr("4", "doc_id % 4", "doc_id")
+    )
+    exact = {row.k: row.sse for row in run_errors(attach_labels(vectors, labels), ["k"]).collect()}
+    rows = {row.k: row for row in estimate_run_errors(vectors, labels, 0.05).collect()}
+    assert {k: row.est_sse for k, row in rows.items()} == pytest.approx(exact, rel=0.05)
+    assert rows[4].rate < 0.25
+
+
+def test_an_inverted_index_skips_most_of_thousands_of_centroids(spark):
+    chance = random.Random(2)
+
+    def sparse(size):
+        return slow.unit({i: chance.gauss(0, 1) ** 3 for i in chance.sample(range(400), size)})
+
+    centroids = {number: sparse(40) for number in range(2000)}
+    vectors = [{}, *(sparse(chance.randint(1, 12)) for _ in range(60))]
+    entries = model_of(spark, centroids).entries()
+    labels = sorted(rows_of(label_within(vector_table(spark, vectors), entries, 0.005)))
+    for (_, label, _), scores in zip(labels, slow.scores(vectors, centroids), strict=True):
+        assert scores[label] >= max(scores.values()) - 0.005
+    shared = sum(len(v.keys() & c.keys()) for v in vectors for c in centroids.values())
+    assert sum(row[2] for row in labels) < shared < sum(map(len, vectors)) * len(centroids) / 5
+
+
+def test_mixtures_in_blocks_equal_those_by_broadcast(spark, configure, monkeypatch):
+    counts = [{index: round(5 * weight) + 1 for index, weight in v.items()} for v in random_vectors(30)]
+    vectors, start = vector_table(spark, counts), model_of(spark, {0: A, 4: B, 7: C})
+
+    def shares():
+        with pytest.warns(ConvergenceWarning):
+            topics = mixtures.fit_mixtures(vectors, start, max_iterations=2)
+        return mixtures.topic_shares(vectors, topics)
+
+    expected = rows_of(shares())
+    configure(MAX_BROADCAST_BYTES, 0)
+    monkeypatch.setattr("topicmill.clustering.model.MIN_BLOCK_CELLS", 30)
+    assert_same_rows(shares(), expected)
+
+
+def test_a_tree_that_misses_its_bound_says_so(spark):
+    with pytest.warns(ConvergenceWarning, match="tree"):
+        learn_tree(vector_table(spark, [A, B, C]), 2, min_agreement=1.5, max_iterations=1)
+
+
 def test_merges_add_least_error_first(spark):
     model = model_of(spark, {0: {0: 0.0}, 1: {0: 1.0}, 2: {0: 2.5}, 3: {0: 10.0}, 4: {0: 3.0}})
     assert merge_order(model, {0: 50, 1: 50, 2: 1, 3: 1}, until=1) == [(1, 2), (0, 1), (0, 3)]

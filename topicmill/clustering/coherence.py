@@ -10,7 +10,8 @@ from topicmill.functions.text import Analyzer
 from topicmill.operators.vectorize import Vectorizer
 from topicmill.sources.folders import materialize
 
-MAX_TERMS_PER_CLUSTER = 16
+# A document's terms are the bits of a sum of doubles, which holds this many exactly.
+MAX_TERMS_PER_CLUSTER = 53
 
 
 def coherence(
@@ -28,9 +29,10 @@ def coherence(
     term_index = F.dense_rank().over(Window.orderBy("term")) - 1
     top = materialize(summary.where(F.col("term_rank") <= n).withColumn("term_index", term_index))
     n_terms = top.groupBy("cluster_id").agg(F.count("*").alias("n_terms"))
+    n_documents = documents.count()
 
     def share(holds: Column) -> Column:
-        return F.sum(F.col("count") * holds) / F.sum("count")
+        return F.sum(F.col("count") * holds) / max(1, n_documents)
 
     has_a, has_b = (F.getbit("pattern", F.col("ranks")[side]) for side in (0, 1))
     both = share(has_a * has_b)
@@ -51,12 +53,14 @@ def coherence(
 def _count_patterns(top: DataFrame, documents: DataFrame, analyzer: Analyzer) -> DataFrame:
     """Count the documents by which of a cluster's terms they hold, one bit per rank.
 
-    Weighing the terms by powers of two makes that pattern a dot product. It leaves at most
-    ``2 ** n`` rows per cluster, however large the corpus, and no document yields pairs of terms.
+    Weighing the terms by powers of two makes that pattern a dot product. A document yields a row
+    only for the clusters of which it has a term, and never a pair of terms.
     """
     bits = Model.from_entries(top.withColumn("weight", F.pow(2.0, F.col("term_rank") - 1)))
     vectorizer = Vectorizer(top.select("term", "term_index").distinct(), analyzer)
     ones = F.array_repeat(F.lit(1.0), F.size("indices"))
     present = vectorizer.count_vectors(documents).select("indices", ones.alias("weights"))
-    pattern = F.col("score").cast("long").alias("pattern")
-    return bits.score(present).groupBy("cluster_id", pattern).count()
+    pairs = F.arrays_zip("cluster_ids", "scores").cast("array<struct<id: long, pattern: long>>")
+    held = bits.score_all(present).select(F.inline(F.filter(pairs, lambda pair: pair.pattern > 0)))
+    counts = held.toDF("cluster_id", "pattern").groupBy("cluster_id", "pattern").count()
+    return counts.union(top.select("cluster_id", F.lit(0), F.lit(0)).distinct())

@@ -1,5 +1,6 @@
 """The rules of a fit, and the record of its iterations that decides when it stops."""
 
+import warnings
 from dataclasses import dataclass, field
 
 from topicmill.clustering.scorer import METRICS
@@ -8,6 +9,16 @@ ERRORS = ("stored", "full")
 STOP_RULES = ("absolute", "signed")
 
 
+class ConvergenceWarning(UserWarning):
+    """A learner ran out of iterations before it met its goal."""
+
+
+def warn_unsettled(what: str, max_iterations: int) -> None:
+    """Tell the caller that a model is returned although it has not converged."""
+    message = f"{what} had not converged after max_iterations = {max_iterations}"
+    warnings.warn(message, ConvergenceWarning, stacklevel=3)
+
+
 @dataclass(frozen=True)
 class Settings:
     """How vectors are assigned, how the error is measured, and when a fit stops.

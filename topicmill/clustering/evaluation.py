@@ -4,28 +4,23 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicmill.clustering.model import Model
-from topicmill.clustering.seeds import DEFAULT_SEED, uniform
-from topicmill.functions.predicates import drop_nulls
-from topicmill.operators.cluster_stats import cluster_errors, cluster_means, run_errors, term_sums
-from topicmill.operators.joins import attach_labels, copies, join_skewed
+from topicmill.operators.cluster_stats import cluster_errors, cluster_means, term_sums
+from topicmill.operators.joins import copies, join_skewed
 from topicmill.operators.ranking import top_per_group
 from topicmill.operators.vector_forms import from_entries
 from topicmill.session import max_broadcast_bytes
 from topicmill.sources.folders import materialize
-from topicmill.sources.small_tables import collect_setting, small_table
 
 # Squared distances below this are what floating-point arithmetic leaves of zero.
 _ZERO_DISTANCE = 1e-12
 _BYTES_PER_CLUSTER = 48
-# A sample must keep this many standard errors within the allowed error.
-_STANDARD_ERRORS = 5
-_MAX_USEFUL_RATE = 0.5
 
 
 def outliers(members: DataFrame, n: int) -> DataFrame:
     """Each cluster's ``n`` members with the highest squared error over their stored entries."""
+    members = materialize(_narrow(members, "doc_id"))
     model = Model.from_entries(cluster_means(term_sums(members, ["k"]), ["k"]), "k")
-    measured = model.measure(_narrow(members, "doc_id"))
+    measured = model.measure(members)
     cluster, order = ["k", "cluster_id"], [F.round("squared_error", 9).desc(), "doc_id"]
     worst = top_per_group(measured, cluster, n, order, "outlier_rank")
     listed = worst.withColumn("copy", F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(n)))))
@@ -35,8 +30,9 @@ def outliers(members: DataFrame, n: int) -> DataFrame:
 
 def pending_moves(members: DataFrame) -> DataFrame:
     """Per cluster, the members that one more iteration would take away; none once converged."""
+    members = materialize(_narrow(members))
     model = Model.from_entries(cluster_means(term_sums(members, ["k"]), ["k"]), "k")
-    relabelled = model.label(_narrow(members).withColumnRenamed("cluster_id", "own"))
+    relabelled = model.label(members.withColumnRenamed("cluster_id", "own"))
     leaving = F.when(F.col("cluster_id") != F.col("own"), F.col("copies")).otherwise(0)
     clusters = relabelled.groupBy("k", "own").agg(
         F.sum("copies").alias("n_docs"), F.sum(leaving).alias("n_leaving")
@@ -50,13 +46,14 @@ def silhouettes(members: DataFrame) -> DataFrame:
     A vector's mean distance to a cluster's members is its distance to their mean plus their
     variance, so no two documents are ever compared.
     """
+    members = materialize(_narrow(members))
     sums = materialize(term_sums(members, ["k"]))
     model = Model.from_entries(cluster_means(sums, ["k"]), "k")
     variance = (F.col("full_sse") / F.col("n_docs")).alias("variance")
     in_id_order = F.sort_array(F.collect_list(F.struct("cluster_id", "n_docs", variance)))
     runs = cluster_errors(sums, ["k"]).groupBy("k").agg(in_id_order.alias("clusters"))
 
-    scored = model.score_all(_narrow(members), "euclidean")
+    scored = model.score_all(members, "euclidean")
     n_clusters = sum(shape.clusters for shape in model.shapes.values())
     if n_clusters * _BYTES_PER_CLUSTER <= max_broadcast_bytes(model.spark):
         scored = scored.join(F.broadcast(runs), "k")
@@ -97,54 +94,6 @@ def centroid_similarity(centroids: DataFrame) -> DataFrame:
     return pairs.withColumn("n_shared", F.col("n_shared").cast("long"))
 
 
-def estimate_run_errors(
-    vectors: DataFrame, labels: DataFrame, relative_error: float, seed: int = DEFAULT_SEED
-) -> DataFrame:
-    """Each run's squared error over stored entries, as ``est_sse``, from a sample of the ids.
-
-    For non-negative unit vectors, a sample at rate ``p`` has a relative standard error of at most
-    ``1 / sqrt(p * sse)``. A run whose estimate is too small for that to be safe is computed
-    exactly, and so is one too small to gain from sampling.
-    """
-    labels = drop_nulls(labels)
-
-    def exact(some_labels: DataFrame) -> DataFrame:
-        errors = run_errors(attach_labels(vectors, some_labels), ["k"])
-        return errors.select("k", F.col("sse").alias("est_sse"))
-
-    def needed(k: int) -> float:
-        """The error that a sample must hold to outweigh its noise and the bias of its k means."""
-        return max((_STANDARD_ERRORS / relative_error) ** 2, 20 * k / relative_error)
-
-    n_labels = dict(collect_setting(labels.groupBy("k").count(), "runs"))
-    rates = [2 * needed(k) / count for k, count in n_labels.items()]
-    rate = max((rate for rate in rates if rate < _MAX_USEFUL_RATE), default=None)
-    if rate is None:
-        return exact(labels)
-
-    sample = materialize(_sample_ids(vectors, labels, rate, seed))
-    sampled_labels = join_skewed(labels, sample.select("doc_id"), ["doc_id"])
-    members = attach_labels(join_skewed(vectors, sample, ["doc_id"]), sampled_labels)
-    errors = run_errors(members.withColumn("copies", F.col("copies") / F.col("chance")), ["k"])
-    safe = {row.k: row.sse for row in errors.collect() if rate * row.sse >= needed(row.k)}
-    estimates = small_table(vectors.sparkSession, safe.items(), "k int, est_sse double")
-    unsafe = list(n_labels.keys() - safe.keys())
-    return estimates.union(exact(labels.where(F.col("k").isin(unsafe)))) if unsafe else estimates
-
-
-def _sample_ids(vectors: DataFrame, labels: DataFrame, rate: float, seed: int) -> DataFrame:
-    """Ids with their ``chance`` of being drawn, which is at least ``rate`` for each member.
-
-    An id with ``a`` vectors and ``b`` labels has at most ``max(a, b) ** 2`` members, so each table
-    can nominate its ids without a join.
-    """
-    n_labels = labels.groupBy("doc_id", "k").count().drop("k")
-    counts = vectors.groupBy("doc_id").count().union(n_labels)
-    chances = counts.withColumn("chance", F.least(rate * F.col("count") ** 2, F.lit(1.0)))
-    drawn = chances.where(uniform(seed, "doc_id") < F.col("chance"))
-    return drawn.groupBy("doc_id").agg(F.max("chance").alias("chance"))
-
-
 def _narrow(members: DataFrame, *columns: str) -> DataFrame:
     weight = copies(members).alias("copies")
     return members.select("k", "cluster_id", *columns, weight, "indices", "weights")

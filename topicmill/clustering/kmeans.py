@@ -1,20 +1,23 @@
 """Fitting centroids: many independent fits advance together and each stops on its own."""
 
+import time
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 from copy import deepcopy
 from dataclasses import dataclass
 from functools import partial
+from itertools import count
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
-from topicmill.clustering.course import Course, Settings
+from topicmill.clustering.course import Course, Settings, warn_unsettled
 from topicmill.clustering.model import Model
 from topicmill.clustering.sums import Outcome
 from topicmill.clustering.training import TrainingSet
 from topicmill.operators.curves import SSE_TOLERANCE
+from topicmill.sources.folders import Relay
 from topicmill.sources.small_tables import small_table
 
 # Waves run as concurrent Spark jobs, so that one's broadcast overlaps with another's tasks.
@@ -41,6 +44,12 @@ class Fits:
         lowest = min(course.sse for course in self.courses.values())
         return min(key for key, c in self.courses.items() if c.sse <= lowest + SSE_TOLERANCE)
 
+    def settled(self) -> "Fits":
+        """These fits, after a warning if one of them ran out of iterations."""
+        if not all(course.converged for course in self.courses.values()):
+            warn_unsettled("a fit", self.settings.max_iterations)
+        return self
+
     def only(self, key: int) -> "Fits":
         """One of the fits."""
         return Fits(self.model.select([key]), {key: self.courses[key]}, self.settings)
@@ -84,10 +93,12 @@ def fit_in_stages(
     settings: Settings,
     stage_iterations: int,
     courses: dict[int, Course] | None = None,
+    stage_seconds: float = 0.0,
 ) -> Iterator[Fits]:
     """Like :func:`fit`, but yield the fits that moved after every ``stage_iterations``.
 
-    ``courses`` holds the iterations that led to ``start``, if it is not a first draw.
+    A stage goes on beyond those until it has lasted ``stage_seconds``. ``courses`` holds the
+    iterations that led to ``start``, if it is not a first draw.
     """
     if stage_iterations < 1:
         raise ValueError("stage_iterations must be at least 1")
@@ -97,26 +108,31 @@ def fit_in_stages(
             raise ValueError("there are no centroids to start from")
         while model.shapes:
             courses = {key: deepcopy(courses.get(key, Course())) for key in model.shapes}
-            model = _run_stage(training, model, courses, settings, stage_iterations)
+            stage = _Stage(stage_iterations, time.monotonic() + stage_seconds)
+            model = _run_stage(training, model, courses, settings, stage)
             yield Fits(model, courses, settings)
             model = model.select([key for key in courses if not courses[key].finished])
 
 
+@dataclass(frozen=True)
+class _Stage:
+    iterations: int
+    not_before: float
+
+    def is_over(self, iterations_done: int) -> bool:
+        return iterations_done >= self.iterations and time.monotonic() >= self.not_before
+
+
 def _run_stage(
-    training: TrainingSet,
-    model: Model,
-    courses: dict[int, Course],
-    settings: Settings,
-    n_iterations: int,
+    training: TrainingSet, model: Model, courses: dict[int, Course], settings: Settings, stage: _Stage
 ) -> Model:
-    waves, too_large = model.plan_waves(training.width)
+    waves, too_large = training.plan_waves(model)
     largest = max(map(training.max_entries, waves), default=0)
     n_threads = min(_MAX_CONCURRENT_WAVES, max(1, _MAX_ENTRIES_IN_FLIGHT // (largest + 1)))
     step = partial(training.step, metric=settings.metric)
-    step_by_join = partial(training.step_by_join, metric=settings.metric)
 
     def run_wave(wave: Model) -> Model:
-        fitted = _iterate(step, wave, courses, settings, n_iterations)
+        fitted = _iterate(step, wave, courses, settings, stage)
         return fitted if fitted.n_held * len(waves) <= MAX_KEPT_ENTRIES else fitted.storing()
 
     pool = ThreadPoolExecutor(n_threads)
@@ -125,18 +141,20 @@ def _run_stage(
         wait(jobs, return_when=FIRST_EXCEPTION)
     finally:
         pool.shutdown(cancel_futures=True)
-    fitted_waves = [job.result() for job in jobs]
-    joined = _iterate(step_by_join, too_large, courses, settings, n_iterations)
-    return joined.union(fitted_waves)
+    parts = [job.result() for job in jobs]
+    for key in too_large.shapes:
+        step = partial(training.step_in_blocks, metric=settings.metric, centroids=Relay(model.spark))
+        parts.append(_iterate(step, too_large.select([key]), courses, settings, stage))
+    return model.select([]).union(parts)
 
 
 def _iterate(
-    step: Callable, model: Model, courses: dict[int, Course], settings: Settings, n_iterations: int
+    step: Callable, model: Model, courses: dict[int, Course], settings: Settings, stage: _Stage
 ) -> Model:
     """Advance a model's fits and their ``courses``. A finished fit drops out of later passes."""
     finished, cycles = [], {key: _CycleFinder() for key in model.shapes}
-    for _ in range(n_iterations):
-        if not (keys := list(model.shapes)):
+    for iterations_done in count():
+        if not (keys := list(model.shapes)) or stage.is_over(iterations_done):
             break
         model, outcomes = step(model)
         for key in keys:

@@ -5,35 +5,55 @@ which each occurrence of a term is divided among the topics instead of going to
 documents' shares are worked out afresh in every pass, so only the topics are kept between passes.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from topicmill.clustering.model import Model
+from topicmill.clustering.course import warn_unsettled
+from topicmill.clustering.model import CENTROID_SCHEMA, Model
 from topicmill.clustering.scorer import FitScores, Panel
 from topicmill.clustering.sums import RunningSums
 from topicmill.clustering.training import TrainingSet
 from topicmill.functions.batches import SparseRows
 from topicmill.functions.predicates import drop_nulls
+from topicmill.operators.vector_forms import VECTOR_COLUMNS
+from topicmill.sources.folders import Relay
+from topicmill.sources.small_tables import collect_setting
 
 # Every document counts as having this many occurrences from each topic besides its own.
 _PRIOR_OCCURRENCES = 0.05
 # This part of each topic is spread evenly over all terms, so that none is ruled out for good.
 _SMOOTHING = 0.01
-_STEPS_PER_DOCUMENT = 8
+# A document's shares are settled once no topic gains or loses more than this many occurrences.
+_SHARE_TOLERANCE = 0.01
 
+Pieces = Iterator[tuple[np.ndarray, ...]]
 
-def fit_mixtures(count_vectors: DataFrame, start: Model, iterations: int) -> Model:
-    """Refine the centroids of ``start`` into topics: expected term occurrences per document."""
-    topics = start
+
+def fit_mixtures(
+    count_vectors: DataFrame, start: Model, tolerance: float = 1e-4, max_iterations: int = 200
+) -> Model:
+    """Refine the centroids of ``start`` into topics, whose weights follow expected occurrences.
+
+    The fit ends when a pass improves the log-likelihood by at most ``tolerance`` of its size.
+    """
+    topics, loss, stored = start, math.inf, Relay(start.spark)
     with TrainingSet(count_vectors, start) as training:
-        if start.plan_waves(training.width)[1].shapes:
-            raise ValueError("the topics exceed the broadcast limit; use fewer topics or terms")
-        for _ in range(iterations):
-            topics, _ = training.step(topics, summing=_ExpectedCounts)
+        for _ in range(max_iterations):
+            earlier = loss
+            if training.plan_waves(topics)[1].shapes:
+                topics, loss = _step_in_blocks(training.vectors(), topics, stored)
+            else:
+                topics, outcomes = training.step(topics, summing=_ExpectedCounts)
+                loss = outcomes[0].squares
+            if earlier - loss <= tolerance * loss:
+                return topics
+    warn_unsettled("the topic mixture", max_iterations)
     return topics
 
 
@@ -46,57 +66,111 @@ def term_weights(topics: Model) -> DataFrame:
 
 def topic_shares(count_vectors: DataFrame, topics: Model) -> DataFrame:
     """One ``(doc_id, topic_id, share)`` row per document and topic of :func:`fit_mixtures`."""
-    shared = topics.broadcast()
+    vectors, topic_ids, pieces = _meet(count_vectors.select("doc_id", *VECTOR_COLUMNS), topics)
 
     def infer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (centroids,) = shared.value.values()
-        chances = _term_chances(Panel([centroids]).matrix)
         for batch in batches:
-            shares = np.full((len(batch), chances.shape[1]), 1 / chances.shape[1])
-            for rows, _, counts, gathered in SparseRows(batch).gather(chances):
-                shares[rows] = _shares(counts, gathered)
-            for topic_id, column in zip(centroids["cluster_id"].to_numpy(), shares.T):
+            shares = np.full((len(batch), len(topic_ids)), 1 / len(topic_ids))
+            for rows, _, counts, chances in pieces(batch):
+                shares[rows] = _shares(counts, chances)
+            for topic_id, column in zip(topic_ids, shares.T):
                 columns = [batch["doc_id"], np.full(len(batch), topic_id), column]
                 yield pa.record_batch(columns, ["doc_id", "topic_id", "share"])
 
-    vectors = count_vectors.select("doc_id", "indices", "weights")
     return vectors.mapInArrow(infer, "doc_id bigint, topic_id bigint, share double")
 
 
 class _ExpectedCounts(RunningSums):
-    """Totals in which every topic gets its part of each document."""
+    """Totals in which every topic gets its part of each document, and ``squares`` sum the loss."""
 
     chances: np.ndarray | None = None
 
     def add(self, scored: FitScores) -> None:
-        """Divide each count among the topics by how likely they are to have produced it."""
-        vectors = scored.rows.vectors
+        vectors, matrix = scored.rows.vectors, scored.rows.panel.matrix
         if self.chances is None:
-            self.chances = _term_chances(scored.rows.panel.matrix)
+            self.chances = _term_chances(matrix, matrix.sum(axis=0), len(matrix))
         self.n_docs += len(vectors)
-        self.n_stored += np.bincount(vectors.indices, minlength=self.totals.shape[1])
+        self.n_stored[:, np.unique(vectors.indices)] = 1
         topic_starts = np.arange(len(self.totals)) * self.totals.shape[1]
-        for _, indices, counts, gathered in vectors.gather(self.chances):
-            shares = _shares(counts, gathered)
-            parts = gathered * shares[:, None, :] * _surprise(counts, gathered, shares)[:, :, None]
+        for _, indices, counts, chances in vectors.gather(self.chances):
+            parts, loss = _divide(counts, chances)
             cells = indices[:, :, None] + topic_starts
             np.add.at(self.totals.ravel(), cells.ravel(), parts.ravel())
+            self.squares[0] += loss
+
+
+def _step_in_blocks(vectors: DataFrame, topics: Model, stored: Relay) -> tuple[Model, float]:
+    """A pass for topics above the broadcast limit, whose expected counts Spark adds up by term."""
+    scratch = Relay(topics.spark)
+    vectors, topic_ids, pieces = _meet(vectors, replace(topics, relay=scratch))
+
+    def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, indices, counts, chances in pieces(batch):
+                parts, loss = _divide(counts, chances)
+                columns = np.broadcast_arrays(topic_ids, indices[:, :, None], parts, loss / parts.size)
+                names = ["cluster_id", "term_index", "weight", "loss"]
+                yield pa.record_batch([column.ravel() for column in columns], names)
+
+    expected = vectors.mapInArrow(expect, f"{CENTROID_SCHEMA}, loss double")
+    sums = [F.sum(name).alias(name) for name in ("weight", "loss")]
+    expected = scratch.store(expected.groupBy("cluster_id", "term_index").agg(*sums))
+    loss = expected.agg(F.sum("loss")).first()[0]
+    if loss is not None:
+        entries = expected.select(F.lit(0).cast("long").alias("_fit"), "*").drop("loss")
+        topics = topics.storing(entries, stored.store)
+    scratch.clear()
+    return topics, loss or 0.0
+
+
+def _meet(
+    vectors: DataFrame, topics: Model
+) -> tuple[DataFrame, np.ndarray, Callable[[pa.RecordBatch], Pieces]]:
+    """The vectors, the topics' ids, and how a task gathers the chances of a batch's terms.
 
+    Topics within the limit are broadcast. Of larger ones, each vector is given the values it needs.
+    """
+    sums = topics.entries().groupBy("cluster_id").sum("weight")
+    topic_ids, totals = map(np.array, zip(*sorted(collect_setting(sums, "topics"))))
+    n_terms = topics.shapes[0].width + 1
+    if not topics.plan_waves()[1].shapes:
+        shared = topics.broadcast()
 
-def _term_chances(matrix: np.ndarray) -> np.ndarray:
-    totals = matrix.sum(axis=0)
-    return (1 - _SMOOTHING) * matrix / np.where(totals > 0, totals, 1) + _SMOOTHING / len(matrix)
+        def from_broadcast(batch: pa.RecordBatch) -> Pieces:
+            matrix = Panel(list(shared.value.values())).matrix
+            return SparseRows(batch).gather(_term_chances(matrix, totals, n_terms))
+
+        return vectors, topic_ids, from_broadcast
+
+    def from_values(batch: pa.RecordBatch) -> Pieces:
+        for rows, indices, counts, _ in SparseRows(batch).gather(np.zeros((1, len(totals)))):
+            values = batch["values"].take(rows).flatten().to_numpy()
+            by_term = values.reshape(len(rows), len(totals), -1).swapaxes(1, 2)
+            yield rows, indices, counts, _term_chances(by_term, totals, n_terms)
+
+    return topics.look_up(vectors), topic_ids, from_values
+
+
+def _term_chances(values: np.ndarray, totals: np.ndarray, n_terms: int) -> np.ndarray:
+    return (1 - _SMOOTHING) * values / np.where(totals > 0, totals, 1) + _SMOOTHING / n_terms
+
+
+def _divide(counts: np.ndarray, chances: np.ndarray) -> tuple[np.ndarray, float]:
+    """Each count divided among the topics that may have made it, and the negative log-likelihood."""
+    shares = _shares(counts, chances)
+    likelihoods = np.matmul(chances, shares[:, :, None])
+    loss = -(counts * np.log(likelihoods[:, :, 0])).sum()
+    return chances * shares[:, None, :] * (counts[:, :, None] / likelihoods), loss
 
 
 def _shares(counts: np.ndarray, chances: np.ndarray) -> np.ndarray:
     """Document by topic, from counts by document and term and chances by those and topic."""
-    shares = np.ones((len(counts), chances.shape[2]))
-    for _ in range(_STEPS_PER_DOCUMENT):
-        support = np.matmul(_surprise(counts, chances, shares)[:, None, :], chances)[:, 0]
-        shares = shares * support + _PRIOR_OCCURRENCES
+    shares, moving = np.ones((len(counts), chances.shape[2])), np.arange(len(counts))
+    while len(moving):
+        earlier = shares[moving]
+        surprise = counts / np.matmul(chances, earlier[:, :, None])[:, :, 0]
+        shares[moving] = earlier * np.matmul(surprise[:, None, :], chances)[:, 0] + _PRIOR_OCCURRENCES
+        moved = np.abs(shares[moving] - earlier).max(axis=1) > _SHARE_TOLERANCE
+        if not moved.all():
+            moving, counts, chances = moving[moved], counts[moved], chances[moved]
     return shares / shares.sum(axis=1, keepdims=True)
-
-
-def _surprise(counts: np.ndarray, chances: np.ndarray, shares: np.ndarray) -> np.ndarray:
-    """Each count over what the document's shares lead one to expect, up to a common factor."""
-    return counts / np.matmul(chances, shares[:, :, None])[:, :, 0]

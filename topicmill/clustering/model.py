@@ -2,7 +2,8 @@
 
 import heapq
 import math
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
+from contextlib import closing
 from dataclasses import dataclass, field, replace
 from functools import cached_property, reduce
 from typing import NamedTuple
@@ -15,21 +16,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from topicmill.clustering import joined
+from topicmill.clustering import blocks
 from topicmill.clustering.scorer import METRICS, FitScores, Scorer
 from topicmill.functions.batches import lists_by_row
-from topicmill.operators.ranking import identify_rows
 from topicmill.operators.vector_forms import VECTOR_COLUMNS, to_entries
 from topicmill.session import max_broadcast_bytes
-from topicmill.sources.folders import materialize
+from topicmill.sources.folders import Relay, materialize
 from topicmill.sources.small_tables import collect_if_small, collect_setting
 
 CENTROID_SCHEMA = "cluster_id bigint, term_index bigint, weight double"
 
 # A model with more entries than this is kept in shared storage instead of in memory.
 MAX_HELD_ENTRIES = 1 << 22
-# Fits share a broadcast, and so a pass over the vectors, until their matrices have this many cells.
-WAVE_CELLS = 1 << 23
+# A block of centroids may have this many cells however low the broadcast limit is set.
+MIN_BLOCK_CELLS = 1 << 18
 
 # A filled cell travels as an index and a weight.
 _BYTES_PER_CELL = 12
@@ -58,10 +58,11 @@ class Model:
 
     Vectors that have the key column meet only the fit they name; others meet every fit and gain
     that column. A fit is broadcast if its dense matrix is within the broadcast limit, so that
-    applying it shuffles nothing. A larger fit is joined on term positions instead.
+    applying it shuffles nothing. A larger fit is broadcast one block of centroids after another.
 
     Each fit's centroids are either ``held`` in memory, one row per centroid, or ``stored`` as a
-    table of entries in which ``_fit`` stands for the key.
+    table of entries in which ``_fit`` stands for the key. A loop can lend the model a ``relay``, in
+    which each result that is worked out block by block then replaces the one before.
     """
 
     spark: SparkSession
@@ -69,6 +70,7 @@ class Model:
     held: dict[int, pa.RecordBatch] = field(default_factory=dict)
     stored: DataFrame | None = None
     stored_shapes: dict[int, Shape] = field(default_factory=dict)
+    relay: Relay | None = None
 
     @classmethod
     def from_entries(cls, entries: DataFrame, key: str | None = None) -> "Model":
@@ -101,7 +103,7 @@ class Model:
         tie, so it gets the empty vectors. The runner-up is null if the fit has just one cluster.
         """
         added = "cluster_id bigint, score double, runner_up_score double"
-        return self._apply(vectors, added, FitScores.label, joined.label, metric, keep_vectors)
+        return self._apply(vectors, added, FitScores.label, blocks.label, metric, keep_vectors)
 
     def score_all(
         self, vectors: DataFrame, metric: str = "dot", keep_vectors: bool = False
@@ -109,7 +111,7 @@ class Model:
         """Give each vector its ``scores`` for all of a fit's ``cluster_ids``, in rising order."""
         added = "cluster_ids array<bigint>, scores array<double>"
         return self._apply(
-            vectors, added, FitScores.score_all, joined.score_all, metric, keep_vectors
+            vectors, added, FitScores.score_all, blocks.score_all, metric, keep_vectors
         )
 
     def score(self, vectors: DataFrame, metric: str = "dot") -> DataFrame:
@@ -120,7 +122,12 @@ class Model:
 
     def measure(self, members: DataFrame) -> DataFrame:
         """Give each labelled vector the ``squared_error`` of its stored entries in its cluster."""
-        return self._apply(members, "squared_error double", FitScores.measure, joined.measure)
+        return self._apply(members, "squared_error double", FitScores.measure, blocks.measure)
+
+    def look_up(self, vectors: DataFrame) -> DataFrame:
+        """Add ``values``: each centroid's weights at the vector's indices, by rising cluster id."""
+        added = "values array<double>"
+        return self._apply(vectors, added, FitScores.look_up, blocks.look_up, keep_vectors=True)
 
     def entries(self) -> DataFrame:
         """The centroids in the form that :meth:`from_entries` reads."""
@@ -165,21 +172,59 @@ class Model:
         """A model with the same key and these centroids, in memory."""
         return Model(self.spark, self.key, held=centroids)
 
-    def storing(self, entries: DataFrame | None = None) -> "Model":
+    def storing(self, entries: DataFrame | None = None, store: Callable = materialize) -> "Model":
         """A model with the same key and these entries, or its own, in shared storage."""
-        stored = materialize(self._entries() if entries is None else entries)
+        stored = store(self._entries() if entries is None else entries)
         sizes = stored.groupBy("_fit").agg(F.count_distinct("cluster_id"), F.max("term_index"))
         shapes = {fit: Shape(n, (last or 0) + 1) for fit, n, last in collect_setting(sizes, "fits")}
         return Model(self.spark, self.key, stored=stored, stored_shapes=shapes)
 
-    def plan_waves(self, min_width: int = 0) -> tuple[list["Model"], "Model"]:
-        """Split into models that can each be broadcast, and one of the fits too large for that."""
+    def plan_waves(
+        self, min_width: int = 0, wave_cells: int | None = None
+    ) -> tuple[list["Model"], "Model"]:
+        """Split into models that can each be broadcast, and one of the fits too large for that.
+
+        The fits of a wave share a pass over the vectors. Waves are as full as the broadcast limit
+        allows, or as ``wave_cells`` if that is lower.
+        """
         max_cells = max_broadcast_bytes(self.spark) // _BYTES_PER_CELL
         cells = {fit: s.clusters * max(s.width, min_width) for fit, s in self.shapes.items()}
         small = {fit: size for fit, size in cells.items() if size <= max_cells}
-        waves = _share_out(small, min(max_cells, WAVE_CELLS)) if small else []
+        waves = _share_out(small, min(max_cells, wave_cells or max_cells)) if small else []
         return [self.select(wave) for wave in waves], self.select(cells.keys() - small.keys())
 
+    def in_waves(self, vectors: DataFrame) -> Iterator["Model"]:
+        """The fits in groups that are applied one after the other, to ``vectors`` read only once.
+
+        A group's broadcast is destroyed when the next is asked for, so finish with it first.
+        """
+        waves, too_large = self.plan_waves()
+        parts = [*waves, *(too_large.select([fit]) for fit in too_large.shapes)]
+        caching = len(parts) > 1 and not vectors.is_cached
+        if caching:
+            vectors.persist()
+        try:
+            yield from _releasing(parts)
+        finally:
+            if caching:
+                vectors.unpersist()
+
+    def in_blocks(self, min_width: int = 0) -> Iterator["Model"]:
+        """The clusters of a single fit in blocks that can be broadcast, from the highest ids down."""
+        ((fit, shape),) = self.shapes.items()
+        cells = max(max_broadcast_bytes(self.spark) // _BYTES_PER_CELL, MIN_BLOCK_CELLS)
+        size = max(1, cells // max(shape.width, min_width))
+        starts = reversed(range(0, shape.clusters, size))
+        if self.held:
+            return _releasing(self.holding({fit: _copy(self.held[fit], at, size)}) for at in starts)
+        ids = np.sort(self.stored.select("cluster_id").distinct().toArrow()["cluster_id"]).tolist()
+
+        def block(own: list[int]) -> "Model":
+            entries = self.stored.where(F.col("cluster_id").between(own[0], own[-1]))
+            return self.holding(_pack_by_fit(entries.toArrow()))
+
+        return _releasing(block(ids[at : at + size]) for at in starts)
+
     def broadcast(self) -> Broadcast:
         """Send the centroids of one wave, as planned by :meth:`plan_waves`, to the executors."""
         loaded = {} if self.stored is None else _pack_by_fit(self.stored.toArrow())
@@ -205,11 +250,6 @@ class Model:
         held = to_entries(self.spark.createDataFrame(pa.Table.from_batches(batches, _HELD_SCHEMA)))
         return held if self.stored is None else held.unionByName(self.stored)
 
-    @cached_property
-    def _waves(self) -> tuple[list["Model"], "Model"]:
-        waves, too_large = self.plan_waves()
-        return waves if self.shapes else [self], too_large
-
     @cached_property
     def _shared(self) -> Broadcast:
         return self.broadcast()
@@ -222,24 +262,66 @@ class Model:
         vectors: DataFrame,
         added: str,
         in_task: Callable,
-        by_join: Callable,
+        merge: Callable,
         metric: str = "dot",
         keep_vectors: bool = False,
     ) -> DataFrame:
         if metric not in METRICS:
             raise ValueError(f"metric must be one of {METRICS}, not {metric!r}")
-        rows = self.with_fit_column(vectors)
-        kept = rows.drop("_fit", *([] if keep_vectors else VECTOR_COLUMNS)).schema
-        schema = StructType([*kept, *StructType.fromDDL(f"_fit bigint, {added}")])
-        waves, too_large = self._waves
-        parts = []
-        for wave in waves:
-            task = _scoring_task(wave._shared, metric, in_task, kept.names, schema.names)
-            parts.append(wave._own_rows(rows).mapInArrow(task, schema))
+        waves, too_large = self.plan_waves()
+        if len(waves) + len(too_large.shapes) > 1:
+            options = added, in_task, merge, metric, keep_vectors
+            with closing(self.in_waves(vectors)) as parts:
+                results = [materialize(part._apply(vectors, *options)) for part in parts]
+            return reduce(DataFrame.union, results)
+
+        rows = self._own_rows(self.with_fit_column(vectors))
+        kept = rows.drop("_fit", *([] if keep_vectors else VECTOR_COLUMNS)).columns
         if too_large.shapes:
-            pairs = _paired_with_fits(too_large._own_rows(rows), list(too_large.shapes))
-            parts.append(by_join(pairs, too_large._entries(), metric).select(schema.names))
-        return self._with_key(reduce(DataFrame.union, parts))
+            merged = self._block_by_block(rows.drop("_fit"), added, in_task, merge, metric)
+            return self._with_key(merged.select(*kept, "_fit", "_merged.*"))
+        return self._with_key(self._in_tasks(rows, kept, added, in_task, metric))
+
+    def _in_tasks(
+        self, rows: DataFrame, kept: list[str], added: str, in_task: Callable, metric: str
+    ) -> DataFrame:
+        schema = StructType([*rows.select(kept).schema, *StructType.fromDDL(f"_fit long, {added}")])
+        task = _scoring_task(self._shared, metric, in_task, kept, schema.names)
+        return rows.mapInArrow(task, schema)
+
+    def _block_by_block(
+        self, rows: DataFrame, added: str, in_task: Callable, merge: Callable, metric: str
+    ) -> DataFrame:
+        """Pass the rows by each block in turn, carrying the ``_merged`` result. Nothing is shuffled."""
+        if rows.isStreaming:
+            raise ValueError("a model above the broadcast limit must be applied in foreachBatch")
+        relay, own = self.relay or Relay(self.spark), F.struct(*StructType.fromDDL(added).names)
+        names, merged = rows.columns, None
+        for block in self.in_blocks():
+            if merged is None:
+                scored, result = block._in_tasks(rows, names, added, in_task, metric), own
+            else:
+                if merge is blocks.label:
+                    merged = merged.withColumn("_rival", blocks.highest(F.col("_merged")))
+                scored = block._in_tasks(merged, [*names, "_merged"], added, in_task, metric)
+                result = merge(own, F.col("_merged"))
+            merged = relay.store(scored.select(*names, "_fit", result.alias("_merged")))
+        return merged
+
+
+def _releasing(models: Iterable[Model]) -> Iterator[Model]:
+    """Hand out models one at a time, and destroy the broadcast of each after its turn."""
+    for model in models:
+        try:
+            yield model
+        finally:
+            if shared := vars(model).pop("_shared", None):
+                shared.destroy()
+
+
+def _copy(centroids: pa.RecordBatch, start: int, size: int) -> pa.RecordBatch:
+    """Some rows without the buffers of the others, which a mere slice would take along."""
+    return centroids.take(np.arange(start, min(start + size, len(centroids))))
 
 
 def _share_out(sizes: dict[int, int], capacity: int) -> list[list[int]]:
@@ -254,15 +336,6 @@ def _share_out(sizes: dict[int, int], capacity: int) -> list[list[int]]:
     return sorted(sorted(fits) for _, fits in groups if fits)
 
 
-def _paired_with_fits(rows: DataFrame, fits: list[int]) -> DataFrame:
-    """Complete the ``_row`` and ``_fit`` columns that scoring by join needs."""
-    if "_row" not in rows.columns:
-        rows = identify_rows(rows, "_row")
-    if "_fit" not in rows.columns:
-        rows = rows.withColumn("_fit", F.explode(F.lit(fits).cast("array<bigint>")))
-    return rows
-
-
 def _scoring_task(
     shared: Broadcast, metric: str, compute: Callable, kept: list[str], names: list[str]
 ) -> Callable:

@@ -56,9 +56,16 @@ class FitScores(NamedTuple):
     columns: slice
 
     def best_places(self) -> np.ndarray:
-        """For each row, the place of the first cluster that ties with its highest score."""
+        """For each row, the place of the first cluster that ties with its highest score.
+
+        If the clusters are one block of a fit, ``_rival`` is the highest score in the others. A
+        cluster has to tie with that too, unless none of them does.
+        """
         scores = np.ascontiguousarray(self.rows.scores[:, self.columns])
         highest = np.take_along_axis(scores, scores.argmax(axis=1)[:, None], axis=1)
+        if "_rival" in self.rows.batch.schema.names:
+            rival = self.rows.batch["_rival"].to_numpy()[:, None]
+            highest = np.where(highest >= rival - SCORE_TOLERANCE, np.fmax(highest, rival), highest)
         return (scores >= highest - SCORE_TOLERANCE).argmax(axis=1)
 
     def label(self) -> list:
@@ -77,6 +84,14 @@ class FitScores(NamedTuple):
         columns = np.tile(self.cluster_ids, len(scores)), scores.ravel()
         return [pa.ListArray.from_arrays(offsets, values) for values in columns]
 
+    def look_up(self) -> list:
+        """``values``: what each centroid in turn holds at the positions of the row's entries."""
+        vectors, matrix = self.rows.vectors, self.rows.panel.matrix[:, self.columns]
+        ends = np.cumsum(vectors.lengths)
+        by_row = np.split(matrix.take(vectors.indices, axis=0, mode="clip"), ends[:-1])
+        values = np.concatenate([own.T.ravel() for own in by_row])
+        return [pa.ListArray.from_arrays(np.append(0, ends) * matrix.shape[1], values)]
+
     def measure(self) -> list:
         """``squared_error`` against the cluster that each row names; an unknown one is all zero."""
         vectors, matrix = self.rows.vectors, self.rows.panel.matrix[:, self.columns]

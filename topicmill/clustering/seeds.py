@@ -39,6 +39,19 @@ def draw(
     return _numbered_from_zero(drawn)
 
 
+def draw_per_group(
+    rows: DataFrame,
+    group: str,
+    k: int,
+    seed: int = DEFAULT_SEED,
+    by: str = "doc_id",
+    ties: Sequence[str] = VECTOR_COLUMNS,
+) -> DataFrame:
+    """A :func:`draw` within each value of ``group``."""
+    lots = rows.withColumn("_lot", lot(by, seed))
+    return _numbered_from_zero(top_per_group(lots, [group], k, ["_lot", *ties], "cluster_id"))
+
+
 def draw_texts(documents: DataFrame, k: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """Draw ``k`` different texts, for a corpus whose ids are arbitrary."""
     lots = documents.select("text", lot("text", seed).alias("lot"))
@@ -62,9 +75,7 @@ def seeds_for_restarts(vectors: DataFrame, k: int, seeds: Sequence[int]) -> Mode
 
 def seeds_per_group(vectors: DataFrame, group: str, k: int, seed: int = DEFAULT_SEED) -> Model:
     """One fit per value of ``group``, starting from ``k`` of that group's vectors."""
-    lots = vectors.withColumn("_lot", lot("doc_id", seed))
-    drawn = top_per_group(lots, [group], k, ["_lot", *VECTOR_COLUMNS], "cluster_id")
-    return Model.from_vectors(_numbered_from_zero(drawn), key=group)
+    return Model.from_vectors(draw_per_group(vectors, group, k, seed), key=group)
 
 
 def _numbered_from_zero(drawn: DataFrame) -> DataFrame:

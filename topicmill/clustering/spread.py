@@ -16,13 +16,21 @@ from topicmill.clustering.scorer import SCORE_TOLERANCE
 from topicmill.clustering.seeds import DEFAULT_SEED, draw, uniform
 from topicmill.operators.ranking import top_rows
 from topicmill.operators.vector_forms import VECTOR_COLUMNS, from_entries, to_entries
+from topicmill.session import DEFAULT_MAX_BROADCAST_BYTES, MAX_BROADCAST_BYTES, max_broadcast_bytes
 from topicmill.sources.small_tables import small_table
 
-_SETTLING = Settings(metric="cosine", max_iterations=3)
+# Merging holds a few matrices with a number for each pair of centroids.
+_BYTES_PER_PAIR = 32
 
 
-def spread_seeds(vectors: DataFrame, k: int, seed: int = DEFAULT_SEED, draws: int = 2) -> Model:
-    """At most ``k`` seeds, numbered from 0, out of ``draws`` passes of ``2 * k`` candidates."""
+def spread_seeds(
+    vectors: DataFrame, k: int, seed: int = DEFAULT_SEED, draws: int = 2, settling_passes: int = 3
+) -> Model:
+    """At most ``k`` seeds, numbered from 0, out of ``draws`` passes of ``2 * k`` candidates.
+
+    The candidates move for ``settling_passes`` before they are merged. As they are only a start,
+    they are not meant to converge.
+    """
     vectors = vectors.select("doc_id", *VECTOR_COLUMNS)
     filled = vectors.where(F.size("indices") > 0)
     candidates = Model.from_vectors(draw(filled, 2 * k, seed))
@@ -30,7 +38,7 @@ def spread_seeds(vectors: DataFrame, k: int, seed: int = DEFAULT_SEED, draws: in
         return Model.from_vectors(draw(vectors, 1, seed))
     for number in range(1, draws):
         candidates = _add_distant(candidates, filled, 2 * k, seed + number)
-    cells = fit(filled, candidates, _SETTLING)
+    cells = fit(filled, candidates, Settings("cosine", max_iterations=settling_passes))
     sizes = dict(cells.label(filled).groupBy("cluster_id").count().collect())
     groups = {cell: [cell] for cell in sorted(sizes)}
     for kept, absorbed in merge_order(cells.model, sizes, until=k):
@@ -42,8 +50,12 @@ def merge_order(model: Model, sizes: dict[int, int], until: int) -> list[tuple[i
     """Ward's merges of the clusters in ``sizes``, as (kept, absorbed) ids, until few are left.
 
     Each merge is the one that adds least to the squared error. Only the distances between the
-    centroids are collected, so the work does not grow with the data.
+    centroids are collected, so the work does not grow with the data. Fails if those would take
+    more memory than a broadcast may.
     """
+    limit = max(max_broadcast_bytes(model.spark), DEFAULT_MAX_BROADCAST_BYTES)
+    if model.shapes[0].clusters ** 2 * _BYTES_PER_PAIR > limit:
+        raise ValueError(f"too many centroids to merge in {limit} bytes; raise {MAX_BROADCAST_BYTES}")
     ids = sorted(sizes)
     centroids = from_entries(model.entries().withColumnRenamed("cluster_id", "own"), "own")
     scores = {row.own: row for row in model.score_all(centroids, "euclidean").collect()}

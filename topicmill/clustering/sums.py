@@ -31,11 +31,12 @@ class ClusterSums(NamedTuple):
 
 
 class Outcome(NamedTuple):
-    """The errors of one fit after an iteration, and how many of its clusters have members."""
+    """One fit after an iteration: its errors, its clusters with members, and all their squares."""
 
     sse: float
     full_sse: float
     n_clusters: int
+    squares: float = 0.0
 
 
 class RunningSums:
@@ -45,7 +46,7 @@ class RunningSums:
         self.cluster_ids = cluster_ids
         self.n_docs = np.zeros(len(cluster_ids), np.int64)
         self.squares = np.zeros(len(cluster_ids))
-        self.n_stored = np.zeros((len(cluster_ids), width), np.int64)
+        self.n_stored = np.zeros((len(cluster_ids), width), np.int32)
         self.totals = np.zeros((len(cluster_ids), width))
 
     def add(self, scored: FitScores) -> None:
@@ -55,7 +56,7 @@ class RunningSums:
         cells += vectors.indices
         np.add.at(self.n_docs, places, 1)
         np.add.at(self.squares, places, vectors.squared_lengths)
-        np.add.at(self.n_stored.ravel(), cells, 1)
+        np.add.at(self.n_stored.ravel(), cells, np.int32(1))
         np.add.at(self.totals.ravel(), cells, vectors.weights)
 
     def finish(self, fit: int, lane: int) -> Iterator[ClusterSums]:
@@ -118,7 +119,8 @@ def average(clusters: Sequence[ClusterSums]) -> tuple[pa.RecordBatch, Outcome]:
             "weights": pa.array(means, pa.list_(pa.float64())),
         }
     )
-    return centroids, Outcome(sse, full_sse, len(clusters))
+    squares = math.fsum(cluster.squares for cluster in clusters)
+    return centroids, Outcome(sse, full_sse, len(clusters), squares)
 
 
 def _pack(n_stored: np.ndarray, totals: np.ndarray) -> bytes:

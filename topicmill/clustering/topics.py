@@ -2,11 +2,10 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicmill.clustering.model import Model
-from topicmill.clustering.scorer import SCORE_TOLERANCE
 from topicmill.functions.predicates import drop_nulls
 from topicmill.functions.text import Analyzer
 from topicmill.operators.ranking import top_per_group
@@ -16,7 +15,7 @@ from topicmill.sources.runs import RunFolder
 
 @dataclass(frozen=True)
 class Topics:
-    """Saved topics, ready to label batch or streaming tables with a ``text`` column."""
+    """Saved topics, ready to label tables with a ``text`` column."""
 
     vectorizer: Vectorizer
     model: Model
@@ -27,8 +26,6 @@ class Topics:
         cls, run: RunFolder, analyzer: Analyzer, k: int | None = None, metric: str = "dot"
     ) -> "Topics":
         """A run's topics, or a sweep's for one ``k``. Analyzer and metric must be the run's."""
-        if run.is_interrupted():
-            raise ValueError(f"the last run into {run.path} did not finish")
         centroids = run.table("centroids")
         if "k" in centroids.columns:
             centroids = centroids.where(F.col("k") == k)
@@ -54,16 +51,3 @@ class Topics:
         order = [F.round("score", 9).desc(), "doc_id", "text"]
         best = top_per_group(labelled, ["cluster_id"], n, order, "exemplar_rank")
         return best.select("cluster_id", "exemplar_rank", "doc_id", "text", "n_copies", "score")
-
-
-def prune_centroids(entries: DataFrame, max_loss: float) -> DataFrame:
-    """Shrink a model so that no unit vector's label scores more than ``max_loss`` below its best.
-
-    Each centroid loses its smallest entries while their Euclidean length stays within half the
-    loss, which by the Cauchy-Schwarz inequality bounds the change of every dot product.
-    """
-    smallest_first = Window.partitionBy("cluster_id").orderBy(F.abs("weight"), "term_index")
-    dropped_length = F.sqrt(F.sum(F.col("weight") ** 2).over(smallest_first))
-    is_largest = F.lead("weight").over(smallest_first).isNull()
-    is_needed = 2 * dropped_length + SCORE_TOLERANCE > max_loss
-    return entries.withColumn("_kept", is_needed | is_largest).where("_kept").drop("_kept")

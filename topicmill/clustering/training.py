@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Callable, Iterator
-from functools import cached_property
+from dataclasses import replace
 from itertools import groupby
 
 import pyarrow as pa
@@ -11,7 +11,7 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicmill.clustering.model import WAVE_CELLS, Model
+from topicmill.clustering.model import Model
 from topicmill.clustering.scorer import Scorer
 from topicmill.clustering.sums import (
     SUMS_SCHEMA,
@@ -24,18 +24,21 @@ from topicmill.clustering.sums import (
 )
 from topicmill.functions.batches import regroup
 from topicmill.operators.cluster_stats import cluster_errors, cluster_means, term_sums
-from topicmill.operators.ranking import identify_rows
 from topicmill.operators.vector_forms import VECTOR_COLUMNS
-from topicmill.sources.folders import materialize
+from topicmill.sources.folders import Relay
 
 # Executors merge partial sums, this many at a time, until what is left is safe to collect.
 MERGE_FAN_IN = 16
 MAX_COLLECTED_ENTRIES = 1 << 22
 
+# Small input splits are combined up to this many entries. Nothing else limits the number of tasks.
+TASK_ENTRIES = 1 << 23
+
 _BLOCK_BYTES = 4 << 20
 _MIN_TASK_ENTRIES = 1 << 18
-_MAX_RESHUFFLED_ENTRIES_PER_CORE = 1 << 23
-_MAX_TASKS_PER_CORE = 4
+# Fits that would all go into one broadcast still form a few waves, whose work can then overlap.
+_OVERLAPPING_WAVES = 4
+_MIN_WAVE_CELLS = 1 << 23
 
 
 class TrainingSet:
@@ -47,14 +50,15 @@ class TrainingSet:
 
     def __init__(self, vectors: DataFrame, start: Model):
         own_fit = [start.key.name] if start.key and start.key.name in vectors.columns else []
-        self._vectors = vectors.select(*own_fit, *VECTOR_COLUMNS)
-        n_rows, self.n_entries, last_index = self._vectors.agg(
+        vectors = vectors.select(*own_fit, *VECTOR_COLUMNS)
+        self.n_rows, self.n_entries, last_index = vectors.agg(
             F.count("*"), F.sum(F.size("indices")), F.max(F.array_max("indices"))
         ).first()
-        if n_rows == 0:
+        if self.n_rows == 0:
             raise ValueError("there are no vectors to cluster")
         self.width = (last_index or 0) + 1
-        rows = self._balanced(start.with_fit_column(self._vectors), start)
+        rows = self._balanced(start.with_fit_column(vectors), start)
+        self._schema = rows.schema
         self._blocks = rows.mapInArrow(_to_blocks, "block binary").persist()
         self._n_lanes = self._blocks.rdd.getNumPartitions()
 
@@ -64,6 +68,15 @@ class TrainingSet:
     def __exit__(self, *_) -> None:
         self._blocks.unpersist()
 
+    def plan_waves(self, model: Model) -> tuple[list[Model], Model]:
+        """The groups of fits that share a pass, and the fits that have to go block by block."""
+        wave_cells = max(_MIN_WAVE_CELLS, self._cells(model) // (_OVERLAPPING_WAVES - 1))
+        return model.plan_waves(self.width, wave_cells)
+
+    def vectors(self) -> DataFrame:
+        """The cached vectors as rows again."""
+        return self._blocks.mapInArrow(_from_blocks, self._schema)
+
     def max_entries(self, model: Model, n_lanes: int = 1) -> int:
         """A bound on the entries of the model's next centroids, summed in separate lanes."""
         return sum(
@@ -89,32 +102,31 @@ class TrainingSet:
             centroids[fit], outcomes[fit] = average(clusters)
         return wave.holding(centroids), outcomes
 
-    def step_by_join(self, model: Model, metric: str) -> tuple[Model, dict[int, Outcome]]:
-        """Advance fits of any size. Their centroids go from one stored table to the next."""
-        members = model.with_fit_column(model.label(self._identified, metric, keep_vectors=True))
-        if model.key is None:
-            members = members.withColumn("_fit", F.lit(0).cast("long"))
-        sums = materialize(term_sums(members, ["_fit"]))
-        errors = cluster_errors(sums, ["_fit"]).groupBy("_fit")
-        rows = errors.agg(F.sum("sse"), F.sum("full_sse"), F.count("*")).collect()
-        outcomes = {fit: Outcome(*outcome) for fit, *outcome in rows}
-        return model.storing(cluster_means(sums, ["_fit"]).drop("n_docs")), outcomes
-
-    @cached_property
-    def _identified(self) -> DataFrame:
-        """The vectors with the row ids that a join needs, stored once for all iterations."""
-        return identify_rows(self._vectors, "_row")
+    def step_in_blocks(
+        self, model: Model, metric: str, centroids: Relay
+    ) -> tuple[Model, dict[int, Outcome]]:
+        """Advance one fit of any size. Of all its tables, only the latest ``centroids`` remain."""
+        (fit,), scratch = model.shapes, Relay(model.spark)
+        members = replace(model, relay=scratch).label(self.vectors(), metric, keep_vectors=True)
+        sums = scratch.store(term_sums(members))
+        outcome = Outcome(*cluster_errors(sums).agg(*map(F.sum, ["sse", "full_sse", F.lit(1)])).first())
+        means = cluster_means(sums).select(F.lit(fit).cast("long").alias("_fit"), "*").drop("n_docs")
+        advanced = model.storing(means, centroids.store)
+        scratch.clear()
+        return advanced, {fit: outcome}
+
+    def _cells(self, model: Model) -> int:
+        return sum(shape.clusters for shape in model.shapes.values()) * self.width
 
     def _balanced(self, rows: DataFrame, start: Model) -> DataFrame:
-        """Size the tasks so that each outweighs its copy of the centroids and of the sums.
+        """Size the tasks by their entries, so that each outweighs its centroids and its sums.
 
-        A large input gets a few tasks per core, so what a pass shuffles does not grow with it.
+        Only an input too small to give every core such a task is dealt out afresh.
         """
         cores = rows.sparkSession.sparkContext.defaultParallelism
-        if self.n_entries > cores * _MAX_RESHUFFLED_ENTRIES_PER_CORE:
-            return rows.coalesce(cores * _MAX_TASKS_PER_CORE)
-        cells = sum(shape.clusters for shape in start.shapes.values()) * self.width
-        task_entries = max(_MIN_TASK_ENTRIES, min(cells, WAVE_CELLS) // 8)
+        if self.n_entries > cores * TASK_ENTRIES:
+            return rows.coalesce(math.ceil(self.n_entries / TASK_ENTRIES))
+        task_entries = max(_MIN_TASK_ENTRIES, min(self._cells(start), _MIN_WAVE_CELLS) // 8)
         return rows.repartition(min(cores, self.n_entries // task_entries + 1))
 
     def _merged(self, sums: DataFrame, wave: Model) -> DataFrame:

@@ -5,14 +5,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicmill.clustering.course import Settings
+from topicmill.clustering.course import Settings, warn_unsettled
 from topicmill.clustering.kmeans import fit
 from topicmill.clustering.model import Model
 from topicmill.clustering.scorer import SCORE_TOLERANCE
 from topicmill.clustering.seeds import DEFAULT_SEED, seeds_per_group
 from topicmill.clustering.spread import merge_order, spread_seeds
 from topicmill.operators.cluster_stats import cluster_means, merge_sums, term_sums
-from topicmill.sources.folders import materialize
+from topicmill.sources.folders import Relay, materialize
 from topicmill.sources.small_tables import small_table
 
 
@@ -65,24 +65,30 @@ def learn_tree(
     seed: int = DEFAULT_SEED,
     min_agreement: float = 0.95,
     max_iterations: int = 100,
+    seeding_iterations: int = 2,
 ) -> tuple[TopicTree, DataFrame]:
     """A tree of at most ``n_leaves`` leaves, and the rows with ``cluster_id`` and ``leaf_path``.
 
-    Fine topics are merged two at a time to shape the tree. Then all splits are refined in the same
-    passes, by routing and averaging, until ``min_agreement`` is reached on every side.
+    Fine topics from ``seeding_iterations`` passes are merged two at a time to shape the tree. Then
+    all splits are refined in the same passes, by routing and averaging, until ``min_agreement`` is
+    reached on every side. A warning tells if ``max_iterations`` were not enough for that.
     """
     seeds = spread_seeds(vectors, n_leaves, seed)
-    fine = fit(vectors, seeds, Settings(metric="euclidean", error="full", max_iterations=2)).model
+    fine = fit(vectors, seeds, Settings("euclidean", "full", max_iterations=seeding_iterations)).model
     members = fine.label(vectors, "euclidean", keep_vectors=True)
-    leaves = None
+    leaves, scratch = None, Relay(vectors.sparkSession)
     for iteration in range(1, max_iterations + 1):
-        sums = materialize(term_sums(members))
+        sums = scratch.store(term_sums(members))
         sizes = dict(sums.groupBy("cluster_id").agg(F.sum("n_first")).collect())
         leaves = _by_merging(fine, sizes) if leaves is None else _pruned(leaves, set(sizes))
         tree = TopicTree(leaves, _node_means(sums, leaves))
-        if iteration == max_iterations or tree.agreement(members) >= min_agreement:
+        if tree.agreement(members) >= min_agreement:
             break
-        members = tree.route(vectors)
+        if iteration < max_iterations:
+            members = tree.route(vectors)
+    else:
+        warn_unsettled("the topic tree", max_iterations)
+    scratch.clear()
     paths = F.create_map(*(F.lit(item) for leaf in leaves.items() for item in leaf))
     leaf_path = paths.cast("map<bigint, string>")[F.col("cluster_id")].alias("leaf_path")
     return tree, members.select(*vectors.columns, "cluster_id", leaf_path)

@@ -1,4 +1,7 @@
-"""Jobs that learn a model for its quality, rather than by fixed rules from a uniform draw."""
+"""Jobs that learn a model for its quality, rather than by fixed rules from a uniform draw.
+
+A learner that runs out of ``max_iterations`` returns its model with a ``ConvergenceWarning``.
+"""
 
 import logging
 
@@ -7,6 +10,7 @@ from pyspark.sql import functions as F
 
 from topicmill.clustering.course import Settings
 from topicmill.clustering.kmeans import fit
+from topicmill.clustering.latent import fit_directions
 from topicmill.clustering.mixtures import fit_mixtures, term_weights, topic_shares
 from topicmill.clustering.model import Model
 from topicmill.clustering.seeds import DEFAULT_SEED, uniform
@@ -25,6 +29,7 @@ from topicmill.sources.runs import RunFolder
 
 log = logging.getLogger(__name__)
 
+MAX_ITERATIONS = 200
 SAMPLED_PER_CLUSTER = 500
 
 # A Euclidean fit stops once an iteration saves less than this much squared error per document.
@@ -32,11 +37,16 @@ _TOLERANCE_PER_DOCUMENT = 2e-5
 
 
 def learn_clusters(
-    vectors: DataFrame, run: RunFolder, k: int, baseline: Model | None, seed: int = DEFAULT_SEED
+    vectors: DataFrame,
+    run: RunFolder,
+    k: int,
+    baseline: Model | None,
+    seed: int = DEFAULT_SEED,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """Learn at most ``k`` clusters of least full squared error, and label every document."""
-    fits = fit(vectors, spread_seeds(vectors, k, seed), _euclidean(vectors.count()))
-    return _publish(vectors, fits.model, run, baseline)
+    fits = fit(vectors, spread_seeds(vectors, k, seed), _euclidean(vectors.count(), max_iterations))
+    return _publish(vectors, fits.settled().model, run, baseline)
 
 
 def learn_clusters_from_samples(
@@ -46,6 +56,7 @@ def learn_clusters_from_samples(
     baseline: Model | None,
     documents_per_cluster: int = SAMPLED_PER_CLUSTER,
     seed: int = DEFAULT_SEED,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """Like :func:`learn_clusters`, at a cost of fitting that does not grow with the store.
 
@@ -54,15 +65,19 @@ def learn_clusters_from_samples(
     n_documents, size = vectors.count(), k * documents_per_cluster
     start = spread_seeds(_sample(vectors, size, n_documents, seed), k, seed)
     larger_sample = _sample(vectors, 2 * size, n_documents, ~seed)
-    fits = fit(larger_sample, start, _euclidean(min(n_documents, 2 * size)))
-    return _publish(vectors, fits.model, run, baseline)
+    fits = fit(larger_sample, start, _euclidean(min(n_documents, 2 * size), max_iterations))
+    return _publish(vectors, fits.settled().model, run, baseline)
 
 
 def learn_topic_tree(
-    vectors: DataFrame, run: RunFolder, n_leaves: int, baseline: Model | None
+    vectors: DataFrame,
+    run: RunFolder,
+    n_leaves: int,
+    baseline: Model | None,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """Learn a hierarchy, save every node's centroid, and give each document its ``leaf_path``."""
-    tree, members = learn_tree(vectors, n_leaves)
+    tree, members = learn_tree(vectors, n_leaves, max_iterations=max_iterations)
     run.save("tree", tree.centroids())
     _report_gain(members, run, baseline)
     return members.select("doc_id", "leaf_path")
@@ -91,25 +106,43 @@ def learn_classifier(examples: DataFrame, run: RunFolder, analyzer: Analyzer) ->
 
 
 def learn_mixtures(
-    documents: DataFrame, run: RunFolder, n_topics: int, analyzer: Analyzer, iterations: int = 10
+    documents: DataFrame,
+    run: RunFolder,
+    n_topics: int,
+    analyzer: Analyzer,
+    tolerance: float = 1e-4,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """Learn overlapping topics, and give each ``(doc_id, text)`` row its ``share`` in every one.
 
     The run's ``topics`` table gets the ``weight`` of each term in each topic. Weights and shares
-    sum to 1; a document without known terms has equal shares. Terms of a single document link
-    nothing and are left out.
+    sum to 1; a document without known terms has equal shares.
     """
     counts = count_terms(documents, analyzer)
-    vocabulary = run.save("vocabulary", build_vocabulary(counts, min_doc_count=2))
+    vocabulary = run.save("vocabulary", build_vocabulary(counts))
     vectors = materialize(Vectorizer(vocabulary, analyzer).count_vectors(documents).drop("text"))
-    sample = _sample(vectors, n_topics * SAMPLED_PER_CLUSTER, vectors.count(), DEFAULT_SEED)
-    start = spread_seeds(sample.withColumn("weights", unit_length("weights")), n_topics)
-    topics = fit_mixtures(vectors, start, iterations)
+    start = spread_seeds(vectors.withColumn("weights", unit_length("weights")), n_topics)
+    topics = fit_mixtures(vectors, start, tolerance, max_iterations)
     terms = term_weights(topics).join(vocabulary.select("term_index", "term"), "term_index")
     run.save("topics", terms.select("topic_id", "term", "weight"))
     return topic_shares(vectors, topics)
 
 
+def learn_latent_space(vectors: DataFrame, run: RunFolder, n_dimensions: int) -> DataFrame:
+    """Save the leading ``directions`` of the vectors, and every row's dense ``coordinates`` on them.
+
+    Returns the directions as ``(component, term_index, weight, energy)`` rows.
+    """
+    vectors = vectors.select("doc_id", *VECTOR_COLUMNS)
+    model, energies = fit_directions(vectors, n_dimensions)
+    nothing = F.array().cast("array<double>")
+    scored = model.score_all(vectors) if energies else vectors.withColumn("scores", nothing)
+    run.save("coordinates", scored.select("doc_id", F.col("scores").alias("coordinates")))
+    component = F.col("cluster_id").cast("int").alias("component")
+    energy = F.get(F.lit(energies).cast("array<double>"), component).alias("energy")
+    return run.save("directions", model.entries().select(component, "term_index", "weight", energy))
+
+
 def _sample(vectors: DataFrame, size: int, n_documents: int, seed: int) -> DataFrame:
     """About ``size`` documents, which any document has the same chance to be among."""
     if size >= n_documents:
@@ -117,9 +150,9 @@ def _sample(vectors: DataFrame, size: int, n_documents: int, seed: int) -> DataF
     return materialize(vectors.where(uniform(seed, "doc_id", "indices") < size / n_documents))
 
 
-def _euclidean(n_documents: int) -> Settings:
+def _euclidean(n_documents: int, max_iterations: int) -> Settings:
     tolerance = _TOLERANCE_PER_DOCUMENT * n_documents
-    return Settings(metric="euclidean", error="full", tolerance=tolerance, max_iterations=200)
+    return Settings("euclidean", "full", tolerance=tolerance, max_iterations=max_iterations)
 
 
 def _publish(vectors: DataFrame, model: Model, run: RunFolder, baseline: Model | None) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicmill.clustering import evaluation
+from topicmill.clustering.estimates import estimate_run_errors
 from topicmill.functions.predicates import drop_nulls
 from topicmill.operators import cluster_stats, comparison
 from topicmill.operators.curves import mark_lowest
@@ -117,9 +118,9 @@ FROM curve
 
 
 def approx_sse_curve(spark: SparkSession, folder: str) -> DataFrame:
-    """The error curve to within 2%, from a sample where the store is large."""
+    """The error curve to within 2%, from a sample whose size does not grow with the store."""
     tables = Tables(spark, folder)
-    return evaluation.estimate_run_errors(tables.vectors(), tables["vector_labels"], 0.02)
+    return estimate_run_errors(tables.vectors(), tables["vector_labels"], 0.02).drop("rate")
 
 
 def cluster_outliers(spark: SparkSession, folder: str) -> DataFrame:

@@ -66,6 +66,12 @@ def learn_topic_mixtures(spark: SparkSession, folder: str) -> DataFrame:
     return named.select(F.col("doc_id").alias("post_id"), "topic_id", "share", "topic_terms")
 
 
+def learn_latent_space(spark: SparkSession, folder: str) -> DataFrame:
+    """The 32 orthonormal directions that keep most of the stored vectors, with their energies."""
+    tables = Tables(spark, folder)
+    return learning.learn_latent_space(tables.vectors(), tables.new_run(), 32)
+
+
 def _first_sightings(tables: Tables) -> DataFrame:
     first = F.min(F.struct("collected_at", "text")).alias("first")
     posts = drop_nulls(tables["posts"], "text").groupBy("post_id").agg(first)

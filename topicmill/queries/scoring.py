@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicmill.clustering.model import Model
-from topicmill.clustering.topics import prune_centroids
+from topicmill.clustering.inverted import label_within
 from topicmill.operators.vector_forms import one_vector_per_id
 from topicmill.plans import maintenance
 from topicmill.plans.features import quarterly_deliveries
@@ -41,10 +40,10 @@ FROM labelled l
 
 
 def approx_assign(spark: SparkSession, folder: str) -> DataFrame:
-    """Label each document by a pruned model, which costs it at most 0.005 of its best score."""
+    """Label each document by an inverted index, at a loss of at most 0.005 of its best score."""
     tables = Tables(spark, folder)
-    model = Model.from_entries(prune_centroids(tables["saved_centroids"], max_loss=0.005))
-    return model.label(one_vector_per_id(tables.vectors())).select("doc_id", "cluster_id")
+    labelled = label_within(one_vector_per_id(tables.vectors()), tables["saved_centroids"], 0.005)
+    return labelled.select("doc_id", "cluster_id")
 
 
 def approx_score_quantiles(spark: SparkSession, folder: str) -> DataFrame:
