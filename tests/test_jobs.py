@@ -5,16 +5,18 @@ from datetime import datetime
 
 import pytest
 
-from tests.helpers import assert_same_rows, rows_of, write_lines
+from tests.helpers import assert_same_rows, counting_reads, files_in, rows_of, write_lines
 from topicmill.cli import main
 from topicmill.clustering.course import Settings
+from topicmill.clustering.model import Model
 from topicmill.clustering.topics import Topics
 from topicmill.clustering.training import TrainingSet
 from topicmill.functions.text import Analyzer
-from topicmill.plans import features, learning, maintenance, topics
+from topicmill.plans import features, ingest, learning, maintenance, topics
 from topicmill.plans.sweep import resumable_sweep, sweep
 from topicmill.queries.tables import Tables
-from topicmill.sources import csv_files, feature_store, summaries
+from topicmill.session import MAX_BROADCAST_BYTES
+from topicmill.sources import csv_files, feature_store, json_lines, summaries
 from topicmill.sources.runs import RunFolder
 from topicmill.sources.small_tables import small_table
 from topicmill.sources.versioned import VersionedTable
@@ -29,10 +31,6 @@ def tables(spark, made_up_folder):
     return Tables(spark, made_up_folder)
 
 
-def files_in(folder):
-    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
-
-
 def test_the_stages_on_the_command_line_equal_the_main_job(spark, tmp_path):
     corpus, out = write_lines(tmp_path / "corpus", CORPUS), str(tmp_path)
     main(["topics", corpus, out, "1", "9", "10", "2"])
@@ -43,7 +41,8 @@ def test_the_stages_on_the_command_line_equal_the_main_job(spark, tmp_path):
 
     main(["featurize", corpus, f"{out}/staged"])
     main(["sweep", f"{out}/staged/vectors", f"{out}/staged", f"--min-k={k}", f"--max-k={k}"])
-    main(["describe", f"{out}/staged/labels/k={k}", corpus, f"{out}/summary", "--top-n=2"])
+    labels = RunFolder(spark, f"{out}/staged").path_of("labels")
+    main(["describe", f"{labels}/k={k}", corpus, f"{out}/summary", "--top-n=2"])
     main(["label", f"{out}/staged", corpus, f"{out}/fresh", f"--k={k}"])
     summary = summaries.read_summary(spark, f"{out}/summary")
     assert_same_rows(summary, rows_of(whole.summary().drop("k")))
@@ -65,25 +64,103 @@ def test_dumps_on_the_command_line(spark, tmp_path):
 def test_a_rerun_replaces_its_own_version_only(spark, tmp_path, configure):
     configure("spark.sql.sources.partitionOverwriteMode", "dynamic")
     corpus, out = write_lines(tmp_path / "corpus", CORPUS), tmp_path / "out"
-    write_lines(out / "v1/labels/k=40", ["0,1"])
-    write_lines(out / "v1/vectors/_temporary", ["left by a run that was stopped"])
+    write_lines(out / "v1/run-000001/labels/k=40", ["0,1"])
+    write_lines(out / "v1/run-000001/vectors", ["left by a run that was stopped"])
     write_lines(out / "v2/labels/k=2", ["0,1"])
     other_version = files_in(out / "v2")
     run = topics.cluster_corpus(spark, corpus, str(out), 1, max_k=2)
-    assert run.is_complete() and not (out / "v1/vectors/_temporary").exists()
+    assert run.is_complete() and run.vectors().count() == 9
+    assert run.superseded() == [str(out / "v1/run-000001")]
     assert [row.k for row in run.labels().collect()] == [2] * 9
     assert files_in(out / "v2") == other_version
 
 
 def test_a_run_that_fails_is_not_taken_for_complete(spark, tmp_path, monkeypatch):
     run = RunFolder(spark, str(tmp_path / "v1"))
-    run.mark(complete=True)
     monkeypatch.setattr(TrainingSet, "step", lambda *_, **__: 1 / 0)
     with pytest.raises(ZeroDivisionError):
         topics.cluster_corpus(spark, write_lines(tmp_path / "corpus", CORPUS), str(tmp_path))
     assert not run.is_complete()
     with pytest.raises(ValueError, match="did not finish"):
         Topics.load(run, Analyzer(), k=2)
+    with pytest.raises(ValueError, match="did not finish"):
+        run.vectors()
+
+
+def test_readers_never_see_a_mix_of_two_runs(spark, tmp_path, monkeypatch):
+    out = str(tmp_path / "out")
+    run = topics.cluster_corpus(spark, write_lines(tmp_path / "old", CORPUS), out, max_k=2)
+    before = rows_of(run.inventory())
+    monkeypatch.setattr(TrainingSet, "step", lambda *_, **__: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        topics.cluster_corpus(spark, write_lines(tmp_path / "new", CORPUS[:2]), out, max_k=2)
+    assert not run.is_complete()
+    assert_same_rows(run.inventory(), before)
+
+
+def test_a_sweep_does_not_take_another_jobs_run_for_its_own(spark, tables, tmp_path):
+    run, settings = RunFolder(spark, str(tmp_path / "v2")), Settings(max_iterations=1)
+    assert resumable_sweep(tables.vectors(), run, [2, 3, 4], settings)
+    topics.cluster_corpus(spark, write_lines(tmp_path / "in", CORPUS), str(tmp_path), 2, max_k=3)
+    assert {row.k for row in run.labels().collect()} == {2}
+    assert resumable_sweep(tables.vectors(), run, [2, 3, 4], settings)
+    assert {row.k for row in run.labels().collect()} == {2, 3, 4}
+
+
+def test_the_main_job_reads_its_texts_once_and_resumes(spark, tables, tmp_path, monkeypatch):
+    ks, run = [2, 3, 6], RunFolder(spark, str(tmp_path))
+    documents, reads = counting_reads(tables.post_documents())
+    lengths = {k: len(c.errors) for k, c in topics.find_topics(documents, run, ks).courses.items()}
+    assert reads.value == tables.post_documents().count() and len(set(lengths.values())) > 1
+    unbroken = rows_of(run.summary())
+
+    advanced, step, commit = [], TrainingSet.step, VersionedTable.commit
+    monkeypatch.setattr(
+        TrainingSet, "step", lambda *a, **kw: advanced.extend(a[1].shapes) or step(*a, **kw)
+    )
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(topics, "SAVE_EVERY", min(lengths.values()))
+        patch.setattr(topics, "SECONDS_BETWEEN_SAVES", 0)
+        patch.setattr(VersionedTable, "commit", lambda *a, **kw: commit(*a, **kw) or 1 / 0)
+        topics.find_topics(documents, run, ks)
+    topics.find_topics(documents, run, ks)
+    assert run.is_complete() and {k: advanced.count(k) for k in ks} == lengths
+    assert_same_rows(run.summary(), unbroken)
+
+
+def test_many_waves_are_saved_from_one_read_and_free_their_broadcasts(
+    spark, tables, tmp_path, configure, monkeypatch
+):
+    def reads_of_sweep(name):
+        vectors, reads = counting_reads(tables.vectors())
+        run = RunFolder(spark, str(tmp_path / name))
+        return sweep(vectors, run, [2, 3, 4], Settings(max_iterations=1)), reads.value, run
+
+    fits, in_one_wave, whole = reads_of_sweep("one")
+    configure(MAX_BROADCAST_BYTES, 4 * 12 * fits.model.shapes[4].width)
+    sent, broadcast = [], Model.broadcast
+    monkeypatch.setattr(Model, "broadcast", lambda model: sent.append(broadcast(model)) or sent[-1])
+    fits, in_three_waves, parted = reads_of_sweep("three")
+    assert len(fits.model.plan_waves()[0]) == 3 and in_three_waves == in_one_wave
+    assert not any(shared._jbroadcast.isValid() for shared in sent)
+    assert_same_rows(parted.labels(), rows_of(whole.labels()))
+    assert_same_rows(parted.table("sizes"), rows_of(whole.table("sizes")))
+
+
+def test_ingest_reads_each_dump_twice_and_compares_ids_exactly(spark, tmp_path, monkeypatch):
+    posts = [json.dumps({"text": str(n), "user_id": u}) for n, u in enumerate([7, "7", " 7", "7\n"])]
+    dumps = write_lines(tmp_path / "posts", posts), write_lines(tmp_path / "users", ['{"id": 7}'])
+    counters, read_objects = [], json_lines.read_objects
+
+    def counted(*arguments):
+        objects, counter = counting_reads(read_objects(*arguments))
+        counters.append(counter)
+        return objects
+
+    monkeypatch.setattr(json_lines, "read_objects", counted)
+    exported = ingest.export_posts(spark, *dumps, str(tmp_path / "out"))
+    assert sorted(row.text for row in exported.collect()) == ["0", "1"]
+    assert [counter.value for counter in counters] == [2 * len(posts), 2]
 
 
 def test_an_output_that_cannot_be_replaced_fails_the_job(spark, tmp_path):
@@ -116,8 +193,8 @@ def test_a_resumed_sweep_repeats_no_work(spark, tables, tmp_path, monkeypatch):
 
     monkeypatch.setattr(TrainingSet, "step", recording_step)
     assert not resumable_sweep(vectors, resumed, ks, save_every=min(lengths.values()), max_saves=1)
-    write_lines(tmp_path / "parts/progress/version-000000001/_part=2", ["half-written"])
-    write_lines(tmp_path / "parts/labels/k=2", ["0,1"])
+    write_lines(tmp_path / "parts/run-000001/progress/version-000000001/_part=2", ["half-written"])
+    write_lines(tmp_path / "parts/run-000001/labels/k=2", ["0,1"])
     assert resumable_sweep(vectors, resumed, ks)
     assert {k: advanced.count(k) for k in ks} == lengths
     assert_same_rows(resumed.labels(), rows_of(unbroken.labels()))
@@ -125,10 +202,9 @@ def test_a_resumed_sweep_repeats_no_work(spark, tables, tmp_path, monkeypatch):
 
     finished = files_in(tmp_path / "parts")
     assert resumable_sweep(vectors, resumed, ks) and files_in(tmp_path / "parts") == finished
-    with pytest.raises(ValueError, match="another sweep"):
-        resumable_sweep(vectors, resumed, ks, Settings(stop="signed"))
-    with pytest.raises(ValueError, match="another sweep"):
-        resumable_sweep(vectors.where("doc_id > 0"), resumed, ks)
+    assert not resumable_sweep(vectors, resumed, ks, Settings(stop="signed"), max_saves=0)
+    assert not resumable_sweep(vectors.where("doc_id > 0"), resumed, ks, max_saves=0)
+    assert len(list((tmp_path / "parts").glob("run-*"))) == 3
 
 
 def test_merges_commute_and_rewrite_only_their_own_part(spark, tables, tmp_path):

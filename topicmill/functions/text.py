@@ -57,12 +57,13 @@ class Analyzer:
     """The rules that turn text into terms: tokenize, stem, then drop stop words.
 
     Stop words are compared with the stems as they are written, so ``very`` survives as ``veri``.
-    ``pattern`` and ``gaps`` mean the same as in :func:`tokens`.
+    ``pattern`` and ``gaps`` mean the same as in :func:`tokens`. Without a pattern, the text has
+    to be an array of tokens already.
     """
 
     stop_words: frozenset[str] = frozenset()
     stemming: bool = True
-    pattern: str = WORD
+    pattern: str | None = WORD
     gaps: bool = False
 
     @classmethod
@@ -76,6 +77,8 @@ class Analyzer:
 
     def task_input(self, text: Column | str) -> Column:
         """What a :class:`TermReader` is fed: raw text, or tokens if the pattern is a custom one."""
+        if self.pattern is None:
+            return F.coalesce(text, F.array().cast("array<string>"))
         if self.pattern == WORD and not self.gaps:
             return F.coalesce(text, F.lit(""))
         return tokens(text, self.pattern, self.gaps)
@@ -98,6 +101,10 @@ class Analyzer:
         return terms(self.task_input(text))
 
 
+# The rules for arrays that :meth:`Analyzer.terms` made, and that need no second analysis.
+ANALYZED = Analyzer(stemming=False, pattern=None)
+
+
 class Occurrences(NamedTuple):
     """The terms of a batch of texts: occurrence ``i`` is ``terms[codes[i]]`` in ``rows[i]``."""
 

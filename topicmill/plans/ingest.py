@@ -2,13 +2,13 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicmill.operators.joins import attach_authors
 from topicmill.operators.ranking import identify_rows
 from topicmill.sources import csv_files, json_lines
-from topicmill.sources.folders import child, save_table
+from topicmill.sources.folders import child, materialize, save_table
 
 POST_FIELDS = {"created_at": "string", "text": "string", "user_id": "bigint"}
 ACCOUNT_FIELDS = {"id": "bigint", "name": "string"}
@@ -29,20 +29,28 @@ def take_fields(objects: DataFrame, fields: dict[str, str], infer_schema: bool)
     """
     as_text = ", ".join(f"{name} string" for name in fields)
     schema = json_lines.infer_schema(objects, list(fields)) if infer_schema else as_text
-    return json_lines.parse_objects(objects, schema).select(
-        [F.col(name).cast("string").try_cast(kind).alias(name) for name, kind in fields.items()]
-    )
+
+    def typed(name: str, kind: str) -> Column:
+        text = F.col(name).cast("string")
+        # A cast alone would also accept digits with white space around them.
+        usable = text if kind == "string" else F.when(text.rlike(r"\A[+-]?\d+\z"), text)
+        return usable.try_cast(kind).alias(name)
+
+    return json_lines.parse_objects(objects, schema).select(*map(typed, fields, fields.values()))
 
 
 def read_authored_posts(
     spark: SparkSession, posts_path: str, accounts_path: str, infer_schema: bool = True
 ) -> DataFrame:
-    """Read two folders of JSON Lines, skipping broken lines, and name the author of each post."""
+    """Read two folders of JSON Lines, skipping broken lines, and name the author of each post.
+
+    Each dump is read once to infer its schema, and once into a narrow table that the join uses.
+    """
     posts = json_lines.read_objects(spark, posts_path)
     accounts = json_lines.read_objects(spark, accounts_path)
     return attach_authors(
-        take_fields(posts, POST_FIELDS, infer_schema),
-        take_fields(accounts, ACCOUNT_FIELDS, infer_schema),
+        materialize(take_fields(posts, POST_FIELDS, infer_schema)),
+        materialize(take_fields(accounts, ACCOUNT_FIELDS, infer_schema)),
     )
 
 

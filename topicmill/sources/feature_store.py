@@ -1,5 +1,6 @@
 """Parquet stores of ``(doc_id, features)`` rows, whose vectors MLlib can use as they are."""
 
+from collections.abc import Sequence
 from urllib.parse import quote
 
 from pyspark.ml.linalg import VectorUDT
@@ -16,7 +17,7 @@ _DELIVERY_PREFIX = "delivery="
 _DELIVERED = "_DELIVERED"
 
 
-def as_ml_vectors(vectors: DataFrame) -> DataFrame:
+def as_ml_vectors(vectors: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Turn ``(doc_id, width, indices, weights)`` into ``doc_id`` and sparse MLlib ``features``."""
     features = F.struct(
         F.lit(_SPARSE).cast("byte").alias("type"),
@@ -25,20 +26,31 @@ def as_ml_vectors(vectors: DataFrame) -> DataFrame:
         F.col("weights").alias("values"),
     )
     # SQL cannot cast a struct to the vector type, but Arrow batches of the two are identical.
-    structs = vectors.select("doc_id", features.alias("features"))
-    return structs.mapInArrow(lambda batches: batches, _store_schema("doc_id", "features"))
+    structs = vectors.select("doc_id", features.alias("features"), *extra)
+    schema = _store_schema("doc_id", "features", vectors.select(*extra).schema)
+    return structs.mapInArrow(lambda batches: batches, schema)
 
 
-def write_vectors(vectors: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Store one sparse vector per row of ``(doc_id, width, indices, weights)``."""
-    as_ml_vectors(vectors).write.mode(mode).parquet(path)
+def write_vectors(
+    vectors: DataFrame, path: str, mode: str = "errorifexists", extra: Sequence[str] = ()
+) -> None:
+    """Store one sparse vector per row of ``(doc_id, width, indices, weights)``, and ``extra`` columns."""
+    as_ml_vectors(vectors, extra).write.mode(mode).parquet(path)
 
 
 def read_vectors(
-    spark: SparkSession, *paths: str, id_column: str = "doc_id", vector_column: str = "features"
+    spark: SparkSession,
+    *paths: str,
+    id_column: str = "doc_id",
+    vector_column: str = "features",
+    extra: str = "struct<>",
 ) -> DataFrame:
-    """Read sparse or dense vectors as ``(doc_id, width, indices, weights)``, without zeros."""
-    stored = spark.read.schema(_store_schema(id_column, vector_column)).parquet(*paths)
+    """Read sparse or dense vectors as ``(doc_id, width, indices, weights)``, without zeros.
+
+    ``extra`` is the schema of further columns to read.
+    """
+    others = StructType.fromDDL(extra)
+    stored = spark.read.schema(_store_schema(id_column, vector_column, others)).parquet(*paths)
     vector = F.unwrap_udt(F.col(vector_column))
     is_dense, values = vector["type"] != _SPARSE, vector["values"]
     has_zeros = F.array_contains(values, 0.0)
@@ -52,6 +64,7 @@ def read_vectors(
         F.when(is_dense, F.size(values)).otherwise(vector["size"]).alias("width"),
         indices.alias("indices"),
         F.array_remove(values, 0.0).alias("weights"),
+        *others.names,
     )
 
 
@@ -77,5 +90,5 @@ def read_deliveries(spark: SparkSession, store: str) -> DataFrame:
     return read_vectors(spark, *complete)
 
 
-def _store_schema(id_column: str, vector_column: str) -> StructType:
-    return StructType().add(id_column, "long").add(vector_column, VectorUDT())
+def _store_schema(id_column: str, vector_column: str, others: StructType) -> StructType:
+    return StructType([*StructType().add(id_column, "long").add(vector_column, VectorUDT()), *others])

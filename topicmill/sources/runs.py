@@ -1,6 +1,7 @@
-"""The folder in which a clustering run keeps its results."""
+"""The folder in which a job keeps its results."""
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -9,79 +10,114 @@ from pyspark.sql import DataFrame, SparkSession
 from topicmill.sources import csv_files, feature_store, summaries
 from topicmill.sources.folders import Location, child, save_table
 
-_STATUS = "_STATUS"
+_PREFIX = "run-"
+_STARTED, _FINISHED = "_STARTED", "_FINISHED"
 
 
 @dataclass(frozen=True)
 class RunFolder:
-    """The datasets of one run. Saving a dataset replaces it whole and touches nothing else.
+    """The datasets of a job.
 
     ``labels`` (CSV) and ``summary`` (JSON Lines) have a folder for each k. All others, such as
     ``vocabulary``, ``vectors``, ``centroids`` and ``curve``, are Parquet.
+
+    A job that may be run again writes each run to a numbered folder of its own, and publishes it by
+    one last note. Readers then get all datasets from the latest published run, and never anything
+    of an older or an unfinished one. Nothing is deleted; :meth:`superseded` lists what may go.
     """
 
     spark: SparkSession
     path: str
 
     @contextmanager
-    def replacing(self) -> Iterator["RunFolder"]:
-        """Mark the folder as incomplete until the block succeeds, as it may mix two runs."""
-        self.mark(complete=False)
-        yield self
-        self.mark(complete=True)
-
-    def mark(self, complete: bool) -> None:
-        """Record whether all datasets belong to one finished run."""
-        (Location(self.spark, self.path) / _STATUS).write_note({"complete": complete})
-
-    def is_complete(self) -> bool:
-        """Whether the last run into this folder finished."""
-        status = (Location(self.spark, self.path) / _STATUS).read_note()
-        return bool(status and status["complete"])
-
-    def is_interrupted(self) -> bool:
-        """Whether a run into this folder began and has not finished."""
-        return (Location(self.spark, self.path) / _STATUS).exists() and not self.is_complete()
+    def replacing(self, arguments: dict | None = None) -> Iterator["RunFolder"]:
+        """A run as of :meth:`begin`, which is published if the block succeeds."""
+        attempt = self.begin(arguments)
+        yield attempt
+        attempt.publish()
+
+    def begin(self, arguments: dict | None = None, keep: Sequence[str] = ()) -> "RunFolder":
+        """An empty run, or the last one again if it stopped with the very same ``arguments``.
+
+        The present datasets named in ``keep`` will count as part of the run.
+        """
+        runs = self._runs()
+        if runs and arguments is not None and not _is_published(runs[-1]):
+            if ((runs[-1] / _STARTED).read_note() or {}).get("arguments") == arguments:
+                return RunFolder(self.spark, runs[-1].path)
+        number = _number(runs[-1].path) + 1 if runs else 1
+        attempt = Location(self.spark, self.path) / f"{_PREFIX}{number:06d}"
+        kept = {name: self._place_of(name, self._published()) for name in keep}
+        (attempt / _STARTED).write_note({"arguments": arguments, "kept": kept})
+        return RunFolder(self.spark, attempt.path)
+
+    def publish(self) -> None:
+        """Make this run, which came from :meth:`begin`, the one that its folder's readers get."""
+        (Location(self.spark, self.path) / _FINISHED).write_note({})
+
+    def is_complete(self, arguments: dict | None = None) -> bool:
+        """Whether the last run into this folder finished, and had these arguments if any are given."""
+        runs = self._runs()
+        if not runs or not _is_published(runs[-1]):
+            return False
+        return arguments is None or (runs[-1] / _STARTED).read_note()["arguments"] == arguments
+
+    def superseded(self) -> list[str]:
+        """The paths of the runs before the published one that hold none of its datasets."""
+        runs, current = self._runs(), self._published()
+        if current is None:
+            return []
+        kept = (current / _STARTED).read_note()["kept"].values()
+        in_use = {child(self.path, place.partition("/")[0]) for place in kept}
+        return [run.path for run in runs[: runs.index(current)] if run.path not in in_use]
+
+    def path_of(self, name: str) -> str:
+        """Where a dataset is read from. Fails if runs were begun here but none has finished."""
+        current = self._published()
+        if current is None and self._runs():
+            raise ValueError(f"the runs into {self.path} did not finish")
+        return child(self.path, self._place_of(name, current))
 
     def save(self, name: str, table: DataFrame) -> DataFrame:
         """Replace a Parquet dataset and return it as read back."""
-        return save_table(table, child(self.path, name), "overwrite")
+        return save_table(table, self._target(name), "overwrite")
 
     def table(self, name: str) -> DataFrame:
         """A dataset stored by :meth:`save`."""
-        return self.spark.read.parquet(child(self.path, name))
+        return self.spark.read.parquet(self.path_of(name))
 
-    def save_vectors(self, vectors: DataFrame) -> None:
-        """Replace the ``(doc_id, width, indices, weights)`` rows."""
-        feature_store.write_vectors(vectors, child(self.path, "vectors"), "overwrite")
+    def save_vectors(self, vectors: DataFrame, extra: Sequence[str] = ()) -> None:
+        """Replace the ``(doc_id, width, indices, weights)`` rows, with any ``extra`` columns."""
+        feature_store.write_vectors(vectors, self._target("vectors"), "overwrite", extra)
 
     def vectors(self) -> DataFrame:
         """The stored vectors."""
-        return feature_store.read_vectors(self.spark, child(self.path, "vectors"))
+        return feature_store.read_vectors(self.spark, self.path_of("vectors"))
 
-    def save_labels(self, labels: DataFrame) -> None:
-        """Replace the ``(k, cluster_id, doc_id)`` rows; no earlier k remains."""
-        csv_files.write_labels(labels, child(self.path, "labels"), by_k=True, mode="overwrite")
+    def save_labels(self, labels: DataFrame, add: bool = False) -> None:
+        """Replace all ``(k, cluster_id, doc_id)`` rows, or ``add`` those of further k."""
+        mode = "append" if add else "overwrite"
+        csv_files.write_labels(labels, self._target("labels"), by_k=True, mode=mode)
 
     def labels(self) -> DataFrame:
         """The labels of every k."""
-        return csv_files.read_labels(self.spark, child(self.path, "labels"), by_k=True)
+        return csv_files.read_labels(self.spark, self.path_of("labels"), by_k=True)
 
     def labels_of(self, k: int) -> DataFrame:
         """The ``(cluster_id, doc_id)`` rows of one k, read without listing the others."""
-        return csv_files.read_labels(self.spark, child(self.path, f"labels/k={k}"))
+        return csv_files.read_labels(self.spark, child(self.path_of("labels"), f"k={k}"))
 
     def save_summary(self, top_terms: DataFrame) -> None:
         """Replace the ``(k, cluster_id, term_rank, term, freq)`` rows."""
-        summaries.write_summary(top_terms, child(self.path, "summary"), by_k=True, mode="overwrite")
+        summaries.write_summary(top_terms, self._target("summary"), by_k=True, mode="overwrite")
 
     def summary(self) -> DataFrame:
         """The stored summary, one row per term."""
-        return summaries.read_summary(self.spark, child(self.path, "summary"), by_k=True)
+        return summaries.read_summary(self.spark, self.path_of("summary"), by_k=True)
 
     def inventory(self) -> DataFrame:
         """How many vectors, label lines and summary records are stored, per ``dataset`` and k."""
-        records = summaries.read_summary_records(self.spark, child(self.path, "summary"), by_k=True)
+        records = summaries.read_summary_records(self.spark, self.path_of("summary"), by_k=True)
         stored = (
             self.vectors()
             .selectExpr("'vectors' AS dataset", "CAST(NULL AS int) AS k")
@@ -89,3 +125,31 @@ class RunFolder:
             .union(records.selectExpr("'summary'", "k"))
         )
         return stored.groupBy("dataset", "k").count().withColumnRenamed("count", "n_rows")
+
+    def _runs(self) -> list[Location]:
+        root = Location(self.spark, self.path)
+        names = [name for name in root.names() if re.fullmatch(rf"{_PREFIX}\d+", name)]
+        return [root / name for name in sorted(names, key=_number)]
+
+    def _published(self) -> Location | None:
+        return next(filter(_is_published, reversed(self._runs())), None)
+
+    def _place_of(self, name: str, run: Location | None) -> str:
+        """A dataset's path within this folder."""
+        if run is None:
+            return name
+        own = f"{run.path.rpartition('/')[2]}/{name}"
+        return (run / _STARTED).read_note()["kept"].get(name, own)
+
+    def _target(self, name: str) -> str:
+        if self._runs():
+            raise ValueError(f"{self.path} holds whole runs; begin another one to write there")
+        return child(self.path, name)
+
+
+def _is_published(run: Location) -> bool:
+    return (run / _FINISHED).exists()
+
+
+def _number(path: str) -> int:
+    return int(path.rpartition(_PREFIX)[2])
