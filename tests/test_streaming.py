@@ -1,5 +1,6 @@
 """The streaming jobs neither lose nor double input when they stop at the worst moment."""
 
+from datetime import datetime
 from functools import partial
 
 import pytest
@@ -7,13 +8,14 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tests.helpers import assert_same_rows, rows_of, write_lines
+from tests.helpers import assert_same_rows, model_of, rows_of, vector_table, write_lines
 from topicmill.operators import summaries as batch_summaries
 from topicmill.queries.tables import Tables
 from topicmill.sources.small_tables import small_table
 from topicmill.streaming import online, posts, summaries, totals
 from topicmill.streaming.backfill import Feed
 from topicmill.streaming.files import catch_up, read_current, watch_lines
+from topicmill.streaming.state import History
 
 
 @pytest.fixture
@@ -64,6 +66,55 @@ def test_term_counts(spark, tables, tmp_path, crash_and_restart):
     assert_same_rows(counts, [("tax", 3, 2), ("storm", 1, 1)])
 
 
+def test_labels(spark, tables, tmp_path, crash_and_restart):
+    lines, output = watch_lines(spark, write_lines(tmp_path / "in", ["tax"])), str(tmp_path / "out")
+    stream = lines.selectExpr("5L AS post_id", "value AS text")
+    crash_and_restart(lambda: posts.label(stream, tables.topics, output))
+    half_written = small_table(spark, [(6, 1, 0.5)], posts.POST_LABEL_SCHEMA)
+    half_written.write.parquet(f"{output}/labels/batch=1")
+    assert rows_of(posts.read_labels(spark, output)) == [(5, 1, 0.5)]
+
+
+def test_daily_counts_rewrite_only_the_days_of_a_late_batch(
+    spark, tables, tmp_path, crash_and_restart
+):
+    march, june = datetime(2023, 3, 1, 12), datetime(2023, 6, 1, 12)
+    rows = [(1, march, "tax", 0), (1, march, "tax", 0), (2, june, "tax", 0)]
+    rows += [(1, march, "tax", 1), (1, march, "storm", 1), (3, march, "tax", 1), (4, None, "tax", 2)]
+    table = small_table(spark, rows, "post_id long, created_at timestamp_ntz, text string, n int")
+    feed, files = Feed(table, table.columns[:3], F.col("n")), []
+    for name in feed.deliveries:
+        feed.deliver(name)
+        crash_and_restart(lambda: totals.daily_counts(feed.stream, tables.topics, str(tmp_path)))
+        counts = read_current(spark, str(tmp_path), totals.DAILY_COUNT_SCHEMA)
+        files.append(set(counts.inputFiles()))
+    assert_same_rows(counts, [(march.date(), 1, 2), (march.date(), 7, 1), (june.date(), 1, 1)])
+    assert len(files[0] & files[1]) == 1 and files[1] == files[2]
+    assert not (tmp_path / "checkpoint/state").exists()
+
+
+def test_centroid_means(spark, tmp_path, crash_and_restart):
+    vectors = vector_table(spark, [{0: 1}, {1: 1}, {0: 0.8, 1: 0.6}])
+    feed = Feed(vectors, ["indices", "weights"], F.col("doc_id") > 1)
+    model, files = model_of(spark, {0: {0: 1}, 1: {1: 1}}), []
+    for name in feed.deliveries:
+        feed.deliver(name)
+        crash_and_restart(lambda: totals.centroid_means(feed.stream, model, str(tmp_path)))
+        means = read_current(spark, str(tmp_path), totals.MEAN_SCHEMA)
+        files.append(set(means.inputFiles()))
+    assert_same_rows(means, [(0, 0, 0.9, 2), (0, 1, 0.3, 2), (1, 1, 1.0, 1)])
+    assert len(files[0] & files[1]) == 1
+
+
+def test_a_history_opens_only_the_parts_that_are_asked_for(spark, tmp_path):
+    history = History(spark, str(tmp_path), "id long", F.floor(F.col("id") / 10))
+    for batch_id, rows in [(0, spark.range(30)), (1, spark.range(5)), (1, spark.range(5))]:
+        history.add(rows, batch_id)
+    assert history.before(1, [0]).count() == 10 and history.before(2, [0, 7]).count() == 15
+    assert all("_part=2" in file for file in history.before(2, [2]).inputFiles())
+    assert history.before(2, []).isEmpty()
+
+
 def test_top_terms_with_labels_before_and_after_their_posts(
     spark, tables, tmp_path, crash_and_restart
 ):

@@ -1,10 +1,13 @@
-"""Keeping all cores busy when the input is small or badly split."""
+"""Dividing rows: among tasks, and among the parts of a stored table."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from topicmill.sources.folders import input_file_sizes
 
 _MIN_TASK_BYTES = 512 << 10
+_MAX_ID_PARTS = 256
+_MIN_RANGE_BITS = 20
 
 
 def spread(table: DataFrame, below_bytes_per_core: int = 2 << 20) -> DataFrame:
@@ -18,3 +21,14 @@ def spread(table: DataFrame, below_bytes_per_core: int = 2 << 20) -> DataFrame:
         return table
     tasks = min(cores, sum(sizes) // _MIN_TASK_BYTES)
     return table.repartition(tasks) if tasks > len(sizes) else table
+
+
+def id_range_bits(first_delivery: DataFrame, column: str) -> int:
+    """The width, in bits, of ranges of ids that are about as wide as a first delivery."""
+    lowest, highest = first_delivery.agg(F.min(column), F.max(column)).first()
+    return max(_MIN_RANGE_BITS, ((highest or 0) - (lowest or 0)).bit_length() - 1)
+
+
+def id_range_part(column: str, bits: int) -> Column:
+    """The part that holds an id's range. Where ids rise with time, a delivery touches few parts."""
+    return F.pmod(F.shiftright(column, bits), F.lit(_MAX_ID_PARTS))

@@ -8,6 +8,7 @@ from topicmill.clustering.kmeans import fit
 from topicmill.clustering.model import Model
 from topicmill.clustering.topics import Topics
 from topicmill.operators import cluster_stats
+from topicmill.operators.partitioning import id_range_bits, id_range_part
 from topicmill.sources.folders import materialize
 from topicmill.sources.runs import RunFolder
 from topicmill.sources.small_tables import small_table
@@ -15,9 +16,6 @@ from topicmill.sources.versioned import VersionedTable
 
 CURRENT_LABEL_SCHEMA = "post_id bigint, collected_at timestamp_ntz, cluster_id bigint, score double"
 
-_MAX_LABEL_PARTS = 256
-_MIN_RANGE_BITS = 20
-
 
 def improve_once(vectors: DataFrame, model: Model, run: RunFolder) -> DataFrame:
     """Save the centroids after one iteration from ``model``, and report on each of them.
@@ -60,8 +58,8 @@ def upsert_labels(delivery: DataFrame, topics: Topics, table: VersionedTable) ->
     and more than once. The table is split into ranges of ids about as wide as the first delivery,
     and a merge reads and rewrites only the parts that it touches: few, if ids rise with time.
     """
-    notes = table.notes or {"range_bits": _range_bits(delivery)}
-    part = F.pmod(F.shiftright("post_id", notes["range_bits"]), F.lit(_MAX_LABEL_PARTS))
+    notes = table.notes or {"range_bits": id_range_bits(delivery, "post_id")}
+    part = id_range_part("post_id", notes["range_bits"])
     touched = [row[0] for row in delivery.select(part).distinct().collect()]
 
     rows = topics.label(delivery.select("post_id", "collected_at", "text"), keep_text=True)
@@ -76,9 +74,3 @@ def current_labels(table: VersionedTable) -> DataFrame:
     if (stored := table.read()) is not None:
         return stored.drop("text")
     return small_table(table.spark, [], CURRENT_LABEL_SCHEMA)
-
-
-def _range_bits(delivery: DataFrame) -> int:
-    lowest, highest = delivery.agg(F.min("post_id"), F.max("post_id")).first()
-    bits = ((highest or 0) - (lowest or 0)).bit_length() - 1
-    return max(_MIN_RANGE_BITS, bits)

@@ -56,7 +56,7 @@ def stream_topic_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Count posts per saved topic and day of writing, despite late and repeated deliveries."""
     tables, output = Tables(spark, folder), scratch_folder(spark, "stream")
     feed = Feed(tables["posts"], ["post_id", "created_at", "text"], _dealt_by("collected_at"))
-    backfill(totals.daily_counts(tables.topics.label(feed.stream), output), feed)
+    backfill(totals.daily_counts(feed.stream, tables.topics, output), feed)
     return read_current(spark, output, totals.DAILY_COUNT_SCHEMA)
 
 

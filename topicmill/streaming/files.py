@@ -3,6 +3,7 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
@@ -10,6 +11,8 @@ from topicmill.sources.folders import Location, child
 from topicmill.sources.small_tables import small_table
 from topicmill.sources.versioned import VersionedTable
 
+_BATCH, _COMPLETE = "batch=", "_COMPLETE"
+
 
 def watch_lines(spark: SparkSession, path: str, **options: str) -> DataFrame:
     """The lines of the text files that arrive anywhere under ``path``."""
@@ -33,28 +36,22 @@ def for_each_batch(
 
 
 def append_batch(rows: DataFrame, path: str, batch_id: int, file_format: str = "parquet") -> None:
-    """Add a batch in a folder of its own, so that a repeated batch replaces itself."""
-    rows.write.save(child(path, f"batch={batch_id}"), file_format, mode="overwrite")
+    """Add a batch in a folder of its own, which counts once it is marked as complete."""
+    folder = Location(rows.sparkSession, path) / f"{_BATCH}{batch_id}"
+    if not (folder / _COMPLETE).exists():
+        rows.write.save(folder.path, file_format, mode="overwrite")
+        (folder / _COMPLETE).write_note({})
 
 
 def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The Parquet rows of all batches so far, with their ``batch`` number."""
-    schema = f"{schema}, batch bigint"
-    if not Location(spark, path).exists():
+    """The Parquet rows of all complete batches, with their ``batch`` number."""
+    root, schema = Location(spark, path), f"{schema}, batch bigint"
+    numbers = [int(name.removeprefix(_BATCH)) for name in root.names() if name.startswith(_BATCH)]
+    if not numbers:
         return small_table(spark, [], schema)
-    return spark.read.schema(schema).parquet(path)
-
-
-def keep_current(
-    aggregate: DataFrame, output_path: str, finish: Callable[[DataFrame], DataFrame] | None = None
-) -> DataStreamWriter:
-    """A writer that publishes a streaming aggregate, after ``finish``, at the end of each batch."""
-    table = current_table(aggregate.sparkSession, output_path)
-
-    def publish(state: DataFrame, _: int) -> None:
-        table.commit(finish(state) if finish else state)
-
-    return for_each_batch(aggregate, output_path, publish).outputMode("complete")
+    # A batch begins only after the one before it is complete.
+    end = max(numbers) + (root / f"{_BATCH}{max(numbers)}" / _COMPLETE).exists()
+    return spark.read.schema(schema).parquet(path).where(F.col("batch") < end)
 
 
 def current_table(spark: SparkSession, output_path: str) -> VersionedTable:

@@ -1,43 +1,53 @@
 """Cluster summaries kept current while documents and their labels arrive on separate streams."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from topicmill.functions.predicates import drop_nulls
 from topicmill.functions.text import Analyzer
 from topicmill.operators.joins import attach_labels
+from topicmill.operators.partitioning import id_range_bits, id_range_part
 from topicmill.operators.summaries import TOP_N, cluster_term_counts, rank_terms
 from topicmill.sources.csv_files import DOCUMENT_SCHEMA, LABEL_SCHEMA
-from topicmill.sources.folders import child
+from topicmill.sources.folders import Location, child
 from topicmill.sources.versioned import VersionedTable
-from topicmill.streaming.files import append_batch, current_table, for_each_batch, read_batches
+from topicmill.streaming.files import current_table, for_each_batch
+from topicmill.streaming.state import History, RunningTotals, hash_part, parts_of
 
 SUMMARY_SCHEMA = "cluster_id bigint, term_rank int, term string, freq bigint"
 
 
 def top_terms(
-    documents: DataFrame, labels: DataFrame, analyzer: Analyzer, output_path: str, n: int = TOP_N
+    documents: DataFrame,
+    labels: DataFrame,
+    analyzer: Analyzer,
+    output_path: str,
+    n: int = TOP_N,
+    n_parts: int = 32,
 ) -> DataStreamWriter:
     """Keep each cluster's ``n`` most frequent terms current.
 
-    A label may come any time before or after its document, so both sides must be kept for good.
-    They are kept as Parquet, where a state store would hold every text on the executors. Each
-    batch counts only the pairs that it completes, and adds them to the stored counts.
+    A label may come any time before or after its document, so both sides are kept for good, in
+    ranges of ids. A batch reads only the ranges of its own ids, counts the pairs that it completes,
+    and adds them to the stored counts. As counts never fall, the new leaders are among the old ones
+    and the counts just rewritten.
     """
     spark = documents.sparkSession
-    counts = VersionedTable(spark, child(output_path, "counts"))
+    stored = VersionedTable(spark, child(output_path, "counts"))
+    counts = RunningTotals(stored, ["cluster_id", "term"], hash_part("term", n_parts))
     summary = current_table(spark, output_path)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if counts.notes.get("batch") != batch_id:
-            members = _completed_pairs(spark, batch, batch_id, output_path)
-            totals = cluster_term_counts(members, analyzer).drop("n_docs")
-            if (earlier := counts.read()) is not None:
-                both = totals.unionByName(earlier)
-                totals = both.groupBy("cluster_id", "term").agg(F.sum("freq").alias("freq"))
-            counts.commit(totals, notes={"batch": batch_id})
-        summary.commit(rank_terms(counts.read(), n))
+        def count_new_pairs() -> DataFrame:
+            members = _completed_pairs(batch, batch_id, Location(spark, output_path))
+            return cluster_term_counts(members, analyzer).drop("n_docs")
+
+        candidates = counts.add(count_new_pairs, batch_id)
+        if (leaders := summary.read()) is not None:
+            both = rank_terms(candidates, n).unionByName(leaders)
+            candidates = both.groupBy("cluster_id", "term").agg(F.max("freq").alias("freq"))
+        summary.commit(rank_terms(candidates, n))
 
     arrivals = drop_nulls(documents.select("doc_id", "text")).unionByName(
         drop_nulls(labels.select("cluster_id", "doc_id")), allowMissingColumns=True
@@ -45,25 +55,18 @@ def top_terms(
     return for_each_batch(arrivals, output_path, handle)
 
 
-def _completed_pairs(
-    spark: SparkSession, batch: DataFrame, batch_id: int, output_path: str
-) -> DataFrame:
+def _completed_pairs(batch: DataFrame, batch_id: int, output: Location) -> DataFrame:
     """Store a batch; pair its documents with all labels, and its labels with older documents."""
+    if (ranges := (output / "_RANGES").read_note()) is None:
+        (output / "_RANGES").write_note(ranges := {"bits": id_range_bits(batch, "doc_id")})
+    part = id_range_part("doc_id", ranges["bits"])
+    documents = History(output.spark, child(output.path, "documents"), DOCUMENT_SCHEMA, part)
+    labels = History(output.spark, child(output.path, "labels"), LABEL_SCHEMA, part)
 
-    def store(name: str, schema: str, *columns: str) -> DataFrame:
-        append_batch(drop_nulls(batch.select(*columns)), child(output_path, name), batch_id)
-        return read_batches(spark, child(output_path, name), schema)
-
-    documents = store("documents", DOCUMENT_SCHEMA, "doc_id", "text")
-    labels = store("labels", LABEL_SCHEMA, "cluster_id", "doc_id")
-    is_new = F.col("batch") == batch_id
-    new_documents, new_labels = documents.where(is_new), labels.where(is_new).drop("batch")
-    return attach_labels(new_documents, _in_id_range(labels.drop("batch"), new_documents)).union(
-        attach_labels(_in_id_range(documents.where(~is_new), new_labels), new_labels)
-    )
-
-
-def _in_id_range(history: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """Where ids rise with time, this filter lets the Parquet reader skip most of the history."""
-    lowest, highest = new_rows.agg(F.min("doc_id"), F.max("doc_id")).first()
-    return history.where(F.col("doc_id").between(F.lit(lowest), F.lit(highest)))
+    new_documents = drop_nulls(batch.select("doc_id", "text"))
+    new_labels = drop_nulls(batch.select("cluster_id", "doc_id"))
+    documents.add(new_documents, batch_id)
+    labels.add(new_labels, batch_id)
+    all_labels = labels.before(batch_id + 1, parts_of(new_documents, part))
+    older_documents = documents.before(batch_id, parts_of(new_labels, part))
+    return attach_labels(new_documents, all_labels).union(attach_labels(older_documents, new_labels))

@@ -1,52 +1,83 @@
-"""Running totals in Spark's state store, published as a table after every batch.
+"""Running totals, of which each batch republishes only the parts that it changes.
 
 There are no watermarks, because a row counts however late it comes. Read a job's result with
-``read_current`` and the schema beside it. The models must be within the broadcast limit.
+``read_current`` and the schema beside it. The number or size of parts must stay the same for as
+long as an output folder is used.
 """
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from topicmill.clustering.model import Model
+from topicmill.clustering.topics import Topics
 from topicmill.functions.predicates import drop_nulls
 from topicmill.functions.text import Analyzer
 from topicmill.operators.cluster_stats import cluster_means, term_sums
 from topicmill.operators.term_counts import count_terms
 from topicmill.sources.csv_files import parse_documents
-from topicmill.streaming.files import keep_current
+from topicmill.sources.folders import Relay, child
+from topicmill.sources.versioned import VersionedTable
+from topicmill.streaming.files import current_table, for_each_batch
+from topicmill.streaming.state import History, RunningTotals, hash_part, parts_of
 
 TERM_COUNT_SCHEMA = "term string, term_count bigint, doc_count bigint"
 DAILY_COUNT_SCHEMA = "post_day date, cluster_id bigint, n_posts bigint"
 MEAN_SCHEMA = "cluster_id bigint, term_index bigint, weight double, n_docs bigint"
 
+_SIGHTING_SCHEMA = "post_day date, cluster_id bigint, post_id bigint"
+
 
-def term_counts(lines: DataFrame, analyzer: Analyzer, output_path: str) -> DataStreamWriter:
+def term_counts(
+    lines: DataFrame, analyzer: Analyzer, output_path: str, n_parts: int = 32
+) -> DataStreamWriter:
     """Count every term of a CSV corpus whose files keep arriving."""
-    return keep_current(count_terms(parse_documents(lines), analyzer), output_path)
+    table = current_table(lines.sparkSession, output_path)
+    counts = RunningTotals(table, ["term"], hash_part("term", n_parts))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        counts.add(lambda: count_terms(batch, analyzer), batch_id)
+
+    return for_each_batch(parse_documents(lines), output_path, handle)
+
+
+def daily_counts(
+    posts: DataFrame, topics: Topics, output_path: str, days_per_part: int = 14
+) -> DataStreamWriter:
+    """Count distinct posts per day of writing and topic, correcting past days.
+
+    A batch's posts are checked only against those written in the same periods.
+    """
+    spark, part = posts.sparkSession, F.floor(F.unix_date("post_day") / days_per_part)
+    counts = RunningTotals(current_table(spark, output_path), ["post_day", "cluster_id"], part)
+    seen, scratch = History(spark, child(output_path, "seen"), _SIGHTING_SCHEMA, part), Relay(spark)
+
+    def count_first_sightings(batch: DataFrame, batch_id: int) -> DataFrame:
+        day = F.col("created_at").cast("date").alias("post_day")
+        sightings = scratch.store(topics.label(batch).select(day, "cluster_id", "post_id").distinct())
+        earlier = seen.before(batch_id, parts_of(sightings, part))
+        first = scratch.store(sightings.join(earlier, sightings.columns, "anti"))
+        seen.add(first, batch_id)
+        return first.groupBy("post_day", "cluster_id").agg(F.count("*").alias("n_posts"))
 
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        counts.add(lambda: count_first_sightings(batch, batch_id), batch_id)
+        scratch.clear()
 
-def daily_counts(labelled_posts: DataFrame, output_path: str) -> DataStreamWriter:
-    """Count distinct posts per day of writing and cluster, correcting past days."""
-    sightings = drop_nulls(labelled_posts, "created_at").select(
-        F.col("created_at").cast("date").alias("post_day"), "cluster_id", "post_id"
-    )
-    # The state store gets all copies of a post in one task, so most are dropped beforehand.
-    first_sightings = sightings.mapInArrow(_distinct_rows, sightings.schema).dropDuplicates()
-    counts = first_sightings.groupBy("post_day", "cluster_id").agg(F.count("*").alias("n_posts"))
-    return keep_current(counts, output_path)
+    return for_each_batch(drop_nulls(posts.select("post_id", "created_at", "text")), output_path, handle)
 
 
-def centroid_means(vectors: DataFrame, model: Model, output_path: str) -> DataStreamWriter:
+def centroid_means(
+    vectors: DataFrame, model: Model, output_path: str, n_parts: int = 32
+) -> DataStreamWriter:
     """Average arriving vectors by the cluster that a fixed model gives them: its successor."""
-    members = model.label(vectors.select("indices", "weights"), keep_vectors=True)
-    sums = term_sums(members)
-    return keep_current(sums, output_path, finish=lambda state: drop_nulls(cluster_means(state)))
+    spark, part = vectors.sparkSession, F.pmod("cluster_id", F.lit(n_parts))
+    stored = VersionedTable(spark, child(output_path, "sums"))
+    sums = RunningTotals(stored, ["cluster_id", "term_index"], part)
+    means = current_table(spark, output_path)
 
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        touched = sums.add(lambda: term_sums(model.label(batch, keep_vectors=True)), batch_id)
+        means.commit(drop_nulls(cluster_means(touched)), part)
 
-def _distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield batch.filter(~batch.to_pandas(date_as_object=False).duplicated().to_numpy())
+    return for_each_batch(vectors.select("indices", "weights"), output_path, handle)
