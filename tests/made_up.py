@@ -55,6 +55,9 @@ ODD_CSV_LINES = [
     '7009,"a \\"quote\\" and a \\\\ backslash"',
     "7010,!!!",
     "7011,   ",
+    '"7013" ,"closed by a run"" ,tax',
+    '7014,"',
+    '7015,"dangling \\',
     "-7012,negative budget",
     "7006,one id on two texts",
 ]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_same_rows, rows_of, vector_table, write_lines
 from tests.made_up import ODD_JSON_LINES
 from topicmill.sources import csv_files, feature_store, json_lines, summaries
-from topicmill.sources.folders import scratch_folder
+from topicmill.sources.folders import Location, Relay, scratch_folder
 from topicmill.sources.small_tables import collect_if_small, collect_setting, small_table
 from topicmill.sources.versioned import VersionedTable
 
@@ -19,15 +19,19 @@ KEPT_LINES = {
     "2,x,y": (2, "x"),
     '"3", spaces ': (3, " spaces "),
     r'4,"\"q\" \\ \n"': (4, r'"q" \ \n'),
-    '5,"never closed, \\': (5, "never closed, \\"),
+    '5,"never closed, \\': (5, "never closed, "),
     '6,"say ""hi"" ok"': (6, '"say ""hi"" ok"'),
     '7,"a, "b" c, d"': (7, '"a, "b" c'),
-    '8,"a" ': (8, '"a" '),
+    '8,"a" ': (8, "a"),
+    '"11" ,"a""': (11, 'a"'),
+    '12,"a""" ,more': (12, 'a""'),
+    '13,"': (13, '"'),
+    r'14,"a\"b"c,d': (14, '"a"b"c'),
     "9,many" + ",fields" * 30_000: (9, "many"),
     '10,"' + r'a\"' * 50_000 + '"': (10, 'a"' * 50_000),
     "-9223372036854775808,!!!": (-(1 << 63), "!!!"),
 }
-DROPPED_LINES = ["id,text", "2,", '3,""', '4,"', "7", "1.5,x", "9223372036854775808,x", ",x"]
+DROPPED_LINES = ["id,text", "2,", '3,""', '4,"\\', "7", "1.5,x", "9223372036854775808,x", ",x"]
 
 
 def test_csv_lines_are_either_documents_or_rejected(spark, tmp_path):
@@ -148,9 +152,24 @@ def test_a_writer_clears_only_the_versions_that_it_wrote(spark, tmp_path):
 
 
 def test_scratch_folders_are_fresh_and_shared(spark):
-    first, second = scratch_folder(spark, "test"), scratch_folder(spark, "test")
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    assert first != second and first.startswith(root)
+    setting = spark.sparkContext.getCheckpointDir()
+    first, second = (scratch_folder(spark, "test").rpartition("/") for _ in range(2))
+    assert first[0] == second[0] and first[2] != second[2]
+    assert spark.sparkContext.getCheckpointDir() == setting
+
+
+def test_scratch_folders_lie_where_the_session_says(spark, monkeypatch):
+    monkeypatch.setattr(spark.conf, "get", {"spark.checkpoint.dir": "hdfs:///shared"}.get)
+    assert scratch_folder(spark, "test").startswith("hdfs:///shared/test-")
+
+
+def test_a_relay_keeps_only_its_latest_table(spark):
+    relay = Relay(spark)
+    first = relay.store(spark.range(3))
+    earlier_files = first.inputFiles()
+    second = relay.store(first.selectExpr("id + 1 AS id"))
+    assert sorted(rows_of(second)) == [(1,), (2,), (3,)]
+    assert earlier_files and not any(Location(spark, file).exists() for file in earlier_files)
 
 
 def test_collecting_is_all_or_nothing(spark):

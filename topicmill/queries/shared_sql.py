@@ -12,13 +12,17 @@ docs AS MATERIALIZED (
 
 CSV_DOCUMENTS = r"""
 fields AS (
-    SELECT try_cast(trim(regexp_extract(line, '^([+-]?\d+|"[+-]?\d+"),', 1), '"') AS BIGINT) AS id,
+    SELECT try_cast(regexp_extract(regexp_extract(line, '^([+-]?\d+|"[+-]?\d+"\s*),'), '[+-]?\d+')
+                    AS BIGINT) AS id,
            substr(line, strpos(line, ',') + 1) AS rest,
-           regexp_extract(rest, '^"((?:\\["\\]|[^"])*)', 1) AS quoted,
-           split_part(substr(rest, length(quoted) + 3), ',', 1) AS stray,
-           CASE WHEN rest NOT LIKE '"%' THEN split_part(rest, ',', 1)
-                WHEN stray <> '' THEN '"' || quoted || '"' || stray
-                ELSE regexp_replace(quoted, '\\(["\\])', '\1', 'g') END AS text
+           regexp_extract(rest, '^"((?:\\.|[^"\\])*)', 1) AS quoted,
+           regexp_replace(quoted, '\\(["\\])', '\1', 'g') AS inside,
+           split_part(substr(rest, length(quoted) + 2), ',', 1) AS ending,
+           CASE WHEN rest NOT LIKE '"%' OR rest = '"' THEN split_part(rest, ',', 1)
+                WHEN regexp_full_match(ending, '"+\s*')
+                    THEN inside || regexp_extract(ending, '"("*)', 1)
+                WHEN ending LIKE '"%' THEN '"' || inside || ending
+                ELSE inside END AS text
     FROM corpus_lines),
 docs AS MATERIALIZED (
     SELECT row_number() OVER () AS doc_no, id AS doc_id, text

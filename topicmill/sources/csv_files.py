@@ -11,9 +11,10 @@ from topicmill.functions.predicates import drop_nulls
 DOCUMENT_SCHEMA = "doc_id bigint, text string"
 LABEL_SCHEMA = "cluster_id bigint, doc_id bigint"
 
-_ID = r'^("?)([+-]?\d++)\1,'
-_QUOTED = r'^"((?:[^"\\]++|\\["\\]?+)*+)'
-_CLOSED_EARLY = _QUOTED + '"[^,]++'
+_ID = r'^("?)([+-]?\d++)\1(?:(?<=")\s*+)?,'
+# After an opening quote: the text up to the next unescaped quote, or up to a dangling backslash.
+_QUOTED = r'^"((?:[^"\\]++|\\["\\]|\\(?!\z))*+)'
+_CLOSING = r'^"("*+)\s*+(?:,|\z)'
 _ESCAPED = r'\\(["\\])'
 
 # Quotes are doubled and nothing is trimmed, so any string can be read back as it was.
@@ -30,8 +31,9 @@ def parse_documents(lines: DataFrame) -> DataFrame:
     """The ``(doc_id, text)`` records among the lines of a batch or streaming text source.
 
     A line is kept if it starts with a 64-bit id and has a non-empty text. Further fields are
-    ignored and no record spans lines. In quotes, a backslash escapes a quote or a backslash. If the
-    quotes never close, the text runs to the line's end; if they close early, it stays verbatim.
+    ignored and no record spans lines. In quotes, a backslash escapes a quote or a backslash. The
+    last of a run of quotes closes them if only white space follows it in the field. If more
+    follows, the quotes stay in the text, and if they never close, it runs to the line's end.
     """
     return _parse(lines).where(_is_usable()).select("doc_id", "text")
 
@@ -98,10 +100,13 @@ def _parse(lines: DataFrame) -> DataFrame:
     line = F.col("value")
     doc_id = F.regexp_extract(line, _ID, 2).try_cast("long")
     rest = F.substr(line, F.instr(line, ",") + 1)
+    quoted = F.regexp_extract(rest, _QUOTED, 1)
+    inside, after = F.regexp_replace(quoted, _ESCAPED, "$1"), F.substr(rest, F.length(quoted) + 2)
     text = (
         F.when(~rest.startswith('"'), F.substring_index(rest, ",", 1))
-        .when(rest.rlike(_CLOSED_EARLY), F.regexp_extract(rest, _CLOSED_EARLY, 0))
-        .otherwise(F.regexp_replace(F.regexp_extract(rest, _QUOTED, 1), _ESCAPED, "$1"))
+        .when(after.rlike(_CLOSING), F.concat(inside, F.regexp_extract(after, _CLOSING, 1)))
+        .when(after.startswith('"'), F.concat(F.lit('"'), inside, F.substring_index(after, ",", 1)))
+        .otherwise(F.when(rest == '"', rest).otherwise(inside))
     )
     # The generator keeps later filters from evaluating these expressions a second time.
     fields = F.struct(doc_id.alias("doc_id"), text.alias("text"))
