@@ -29,9 +29,9 @@ def test_work_on_single_documents_shuffles_nothing(spark, made_up_folder, capsys
 
 
 @pytest.mark.parametrize(
-    ("query", "reads_stored_counts"),
+    ("query", "needs_no_python"),
     [
-        (text.rank_corpus_terms, False),
+        (text.rank_corpus_terms, True),
         (summaries.approx_top_terms, False),
         (summaries.distinctive_terms, True),
         (summaries.readable_top_terms, False),
@@ -39,10 +39,10 @@ def test_work_on_single_documents_shuffles_nothing(spark, made_up_folder, capsys
     ],
 )
 def test_texts_are_analyzed_once_and_cut_before_ranking(
-    spark, made_up_folder, capsys, query, reads_stored_counts
+    spark, made_up_folder, capsys, query, needs_no_python
 ):
     plan = final_plan(query(spark, made_up_folder), capsys)
-    assert plan.count("MapInArrow") == (0 if reads_stored_counts else 1)
+    assert plan.count("MapInArrow") == (0 if needs_no_python else 1)
     assert "TakeOrderedAndProject" in plan or ", Partial" in plan
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
 

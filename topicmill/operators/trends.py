@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from topicmill.functions.periods import month_start
 from topicmill.functions.predicates import drop_nulls
-from topicmill.operators.joins import copies
+from topicmill.operators.joins import copies, join_lookup
+from topicmill.sources.folders import materialize
+from topicmill.sources.small_tables import collect_setting
 
 
 def topics_by_author(members: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -36,36 +38,18 @@ def topic_share_by_month(members: DataFrame) -> DataFrame:
 
     ``previous_share`` is null if the calendar month before has no posts at all.
     """
-    counts = (
-        drop_nulls(members, "created_at")
-        .groupBy(month_start("created_at").alias("month_start"), "cluster_id")
-        .agg(F.sum(copies(members)).alias("n_posts"))
-    )
-    months = counts.groupBy("month_start").agg(
-        F.map_from_entries(F.collect_list(F.struct("cluster_id", "n_posts"))).alias("posts"),
-        F.sum("n_posts").alias("total"),
-    )
-    # These windows see one row per calendar month.
-    in_order = Window.orderBy("month_start")
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    clusters = F.array_distinct(F.flatten(F.collect_list(F.map_keys("posts")).over(whole)))
-    month = F.struct("month_start", "posts", "total")
-    grid = months.select(
-        month.alias("now"), F.lag(month).over(in_order).alias("before"), clusters.alias("clusters")
-    ).withColumn("cluster_id", F.explode("clusters"))
+    counts = _count_posts(members, month_start("created_at").alias("month_start"))
+    totals = dict(collect_setting(counts.groupBy("month_start").sum("n_posts"), "months"))
+    months = [F.struct(F.lit(month), F.lit(total)) for month, total in totals.items()]
+    months = F.array(*months).cast("array<struct<month_start: date, total: long>>")
+    grid = counts.select("cluster_id").distinct().select(F.inline(months), "cluster_id")
+    filled = grid.join(counts, ["month_start", "cluster_id"], "left").fillna(0, "n_posts")
 
-    def n_posts(month: Column) -> Column:
-        return F.coalesce(F.try_element_at(month["posts"], F.col("cluster_id")), F.lit(0))
-
-    now, before = F.col("now"), F.col("before")
-    is_adjacent = F.add_months(before["month_start"], 1) == now["month_start"]
-    return grid.select(
-        "now.month_start",
-        "cluster_id",
-        n_posts(now).alias("n_posts"),
-        (n_posts(now) / now["total"]).alias("share"),
-        F.when(is_adjacent, n_posts(before) / before["total"]).alias("previous_share"),
-    )
+    in_order = Window.partitionBy("cluster_id").orderBy("month_start")
+    share = F.col("n_posts") / F.col("total")
+    is_adjacent = F.add_months(F.lag("month_start").over(in_order), 1) == F.col("month_start")
+    previous = F.when(is_adjacent, F.lag(share).over(in_order))
+    return filled.withColumns({"share": share, "previous_share": previous}).drop("total")
 
 
 def topic_bursts(members: DataFrame, min_z_score: float = 4.0, min_posts: int = 5) -> DataFrame:
@@ -74,18 +58,16 @@ def topic_bursts(members: DataFrame, min_z_score: float = 4.0, min_posts: int =
     ``z_score`` is the excess in binomial standard deviations. That overstates tiny counts, hence
     ``min_posts``.
     """
-    counts = (
-        drop_nulls(members, "created_at")
-        .groupBy(F.col("created_at").cast("date").alias("post_day"), "cluster_id")
-        .agg(F.sum(copies(members)).alias("n_posts"))
-    )
-
-    def posts_per(*columns: str) -> Column:
-        """These windows see one row per calendar day and cluster."""
-        return F.sum("n_posts").over(Window.partitionBy(*columns))
-
-    share = posts_per("cluster_id") / posts_per()
-    expected = posts_per("post_day") * share
+    counts = days = _count_posts(members, F.col("created_at").cast("date").alias("post_day"))
+    for key, name in (("cluster_id", "in_cluster"), ("post_day", "on_day")):
+        days = join_lookup(days, counts.groupBy(key).agg(F.sum("n_posts").alias(name)), [key])
+    share = F.col("in_cluster") / F.lit(counts.agg(F.sum("n_posts")).first()[0])
+    expected = F.col("on_day") * share
     z_score = F.try_divide(F.col("n_posts") - expected, F.sqrt(expected * (1 - share)))
-    days = counts.withColumns({"expected_posts": expected, "z_score": z_score})
+    days = days.select(*counts.columns, expected.alias("expected_posts"), z_score.alias("z_score"))
     return days.where((F.col("z_score") >= min_z_score) & (F.col("n_posts") >= min_posts))
+
+
+def _count_posts(members: DataFrame, period: Column) -> DataFrame:
+    counts = drop_nulls(members, "created_at").groupBy(period, "cluster_id")
+    return materialize(counts.agg(F.sum(copies(members)).alias("n_posts")))

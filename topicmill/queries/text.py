@@ -1,7 +1,5 @@
 """The tokens, stems and terms of the posts."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,7 +77,9 @@ FROM docs LEFT JOIN terms USING (doc_no) GROUP BY doc_no, docs.post_id
 def rank_corpus_terms(spark: SparkSession, folder: str) -> DataFrame:
     """The twenty rarest and the twenty commonest unstemmed words outside the stop list."""
     tables = Tables(spark, folder)
-    counts = term_counts.count_terms(tables.texts(), replace(tables.analyzer, stemming=False))
+    words = tables.texts().select(F.explode(tokens("text")).alias("term"))
+    kept = words.where(~F.col("term").isin(sorted(tables.analyzer.stop_words)))
+    counts = kept.groupBy("term").agg(F.count("*").alias("term_count"))
     ranked = term_counts.extreme_terms(counts, 20).select("direction", "rank", "term", "term_count")
     return ranked.toDF("direction", "word_rank", "word", "freq")
 
