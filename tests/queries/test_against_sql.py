@@ -35,6 +35,7 @@ BATCH_QUERIES = {
     features.scan_features_parquet: features.VECTOR_ENTRIES_SQL,
     features.compact_feature_store: features.STORE_REPAIR_SQL,
     features.convert_vectors: features.UNIT_EMBEDDING_ENTRIES_SQL,
+    features.migrate_feature_store: features.MIGRATED_VECTORS_SQL,
     features.l2_normalize: features.POST_VECTORS_SQL,
     fitting.sample_seed_centroids: fitting.SEED_ENTRIES_SQL,
     scoring.score_documents_centroids: scoring.CENTROID_SCORES_SQL,
@@ -101,6 +102,7 @@ def test_streaming_query(spark, folder, database, query):
     [
         ingest.join_posts_users,
         features.compact_feature_store,
+        features.migrate_feature_store,
         scoring.label_new_posts,
         summaries.cluster_term_counts,
         summaries.join_assignments_documents,
@@ -112,6 +114,11 @@ def test_query_by_salted_joins(spark, folder, database, nothing_is_small, query)
     check(query(spark, folder), database.sql(BATCH_QUERIES[query]))
 
 
+@pytest.mark.parametrize("query", [streams.stream_centroid_means, streams.stream_topic_daily_counts])
+def test_stream_above_the_broadcast_limit(spark, folder, database, nothing_is_small, query):
+    check(query(spark, folder), database.sql(STREAMING_QUERIES[query]))
+
+
 def test_corpus_and_metadata_rejoin_into_one_row_per_pair(spark, folder, fetch):
     result = ingest.ingest_corpus_metadata(spark, folder)
     pairs = fetch("SELECT text, created_at, user_id, name FROM posts JOIN accounts ON user_id = id")

@@ -8,16 +8,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicmill.functions.batches import lists_by_row
+from topicmill.functions.batches import SparseRows, lists_by_row
 from topicmill.functions.predicates import drop_nulls
 from topicmill.functions.text import Analyzer, Occurrences
 from topicmill.functions.vectors import total, unit_length
 from topicmill.operators.joins import join_skewed
 from topicmill.operators.ranking import identify_rows
-from topicmill.operators.vector_forms import VECTOR_COLUMNS, from_entries
+from topicmill.operators.vector_forms import VECTOR_COLUMNS, from_entries, to_entries
 from topicmill.session import max_broadcast_bytes
+from topicmill.sources.small_tables import collect_if_small
 
 _BYTES_PER_TERM_BESIDES_TEXT = 12
+_BYTES_PER_MOVE = 16
 
 
 class Vectorizer:
@@ -85,6 +87,37 @@ def attach_count_vectors(
     )
 
 
+def renumber(vectors: DataFrame, moves: DataFrame) -> DataFrame:
+    """Move each entry from its ``term_index`` to the ``new_index``; entries without one are lost.
+
+    Moves within the broadcast limit are looked up inside the tasks, and larger ones are joined.
+    """
+    spark, moves = vectors.sparkSession, moves.select("term_index", "new_index")
+    small = collect_if_small(moves, max_broadcast_bytes(spark) // _BYTES_PER_MOVE)
+    if small is None:
+        rows = identify_rows(vectors, "_row")
+        entries = to_entries(rows.select("_row", *VECTOR_COLUMNS)).toDF("_row", "term", "term_count")
+        owners, places = rows.drop(*VECTOR_COLUMNS), moves.toDF("term", "term_index")
+        return attach_count_vectors(owners, entries, places, "_row").select(vectors.columns)
+    shared = spark.sparkContext.broadcast(small)
+
+    def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = pc.index_in(batch["indices"].flatten().cast(pa.int64()), shared.value[0])
+            indices = shared.value[1].take(places).fill_null(-1).to_numpy().astype(np.int32)
+            old = SparseRows(batch)
+            rows = old.per_entry(np.arange(len(batch)))
+            order = np.lexsort((indices, rows))
+            order = order[indices[order] >= 0]
+            moved = {
+                name: lists_by_row(rows[order], values[order], len(batch))
+                for name, values in zip(VECTOR_COLUMNS, (indices, old.weights))
+            }
+            yield pa.record_batch(dict(zip(batch.schema.names, batch.columns)) | moved)
+
+    return vectors.mapInArrow(move, vectors.schema)
+
+
 def vocabulary_coverage(documents: DataFrame, vectorizer: Vectorizer, by: str) -> DataFrame:
     """Per group: its documents, their terms, how many are unknown, and documents left empty."""
     n_unknown = F.sum(F.col("n_terms") - total("weights").cast("long"))

@@ -171,3 +171,25 @@ SELECT vec_id, width, entry_index,
        coalesce(x / sqrt(sum(x * x) OVER (PARTITION BY vec_id)), 0) AS weight
 FROM vectors LEFT JOIN entries USING (vec_id)
 """
+
+
+def migrate_feature_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Move the archived vectors to the vocabulary of the current posts, and list their entries."""
+    tables = Tables(spark, folder)
+    current = vocabulary.build_vocabulary(count_terms(tables.texts(), tables.analyzer))
+    saved = tables.vectors(), tables["saved_centroids"], tables["saved_vocabulary"]
+    entries = to_entries(features.migrate_store(*saved, current, tables.new_run()))
+    return entries.select("doc_id", "width", "term_index", "weight", "kept_share")
+
+
+MIGRATED_VECTORS_SQL = f"""
+WITH {POSTS}, {TERMS}, {_VOCABULARY},
+archived AS MATERIALIZED (SELECT row_number() OVER () AS row_no, * FROM feature_vectors),
+moved AS (
+    SELECT row_no, v.term_index, weight, sum(weight * weight) OVER (PARTITION BY row_no) AS kept
+    FROM (SELECT row_no, unnest(indices) AS term_index, unnest(weights) AS weight FROM archived)
+    JOIN saved_vocabulary s USING (term_index) JOIN vocabulary v ON v.term = s.term)
+SELECT doc_id, (SELECT count(*) FROM vocabulary)::INT AS width, term_index,
+       coalesce(weight / sqrt(kept), 0) AS weight, coalesce(kept, 0) AS kept_share
+FROM archived LEFT JOIN moved USING (row_no)
+"""
