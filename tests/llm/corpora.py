@@ -1,8 +1,12 @@
 """Small corpora that are made up for the tests."""
 
 import random
+from collections import Counter
+
+from pyspark.sql import functions as F
 
 DOCUMENT_SCHEMA = "doc_id long, text string"
+CLASHING_NAMES = "score label document count n_rows key row weight position root _part a.b".split()
 
 _SYLLABLES = "ba be bi bo da de di do ka ke ki ko la le li lo ma me mi mo na ne ni no ra re ri ro"
 
@@ -46,3 +50,27 @@ def numbered(spark, texts):
 
 def by_id(table):
     return {row.doc_id: row for row in table.collect()}
+
+
+def odd_documents(spark, long_words: int = 100_000):
+    """Null, empty, blank, repeated and very long rows, beside columns with names that might clash."""
+    rows = [(1, None), (2, ""), (3, " \n\t"), (4, "twice the same"), (4, "twice the same")]
+    rows += [(None, "no id"), (None, None), (5, "é 字 𝄞\0"), (6, Writer(9).text(long_words))]
+    own = {name: F.lit("own") for name in CLASHING_NAMES}
+    return spark.createDataFrame(rows, DOCUMENT_SCHEMA).withColumns(own)
+
+
+def assert_rows_are_kept(documents, result, added):
+    """The result has every input row, and every input column but those that were to be added."""
+    kept = [name for name in documents.columns if name not in added]
+    assert sorted(result.columns) == sorted({*documents.columns, *added})
+    rows = result.collect()
+    assert Counter(tuple(row[name] for name in kept) for row in rows) == Counter(
+        tuple(row[name] for name in kept) for row in documents.collect()
+    )
+    return {row.doc_id: row for row in rows}
+
+
+def labels_for(spark, labels):
+    """Labels for the documents of :func:`numbered`."""
+    return spark.createDataFrame(list(enumerate(labels)), "doc_id long, label int")

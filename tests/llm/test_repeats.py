@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from hashlib import sha256
 from itertools import groupby
 
 import numpy as np
@@ -11,7 +12,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tests.helpers import assert_same_rows
 from tests.llm.corpora import DOCUMENT_SCHEMA, Writer, numbered
+from topicmill.llm import queries
 from topicmill.llm.fragments import Shape, SortedFragments, cut_texts
 from topicmill.llm.repeats import remove_repeats
 from topicmill.llm.suffix_sort import deep_shallow_order
@@ -22,12 +25,13 @@ TEXTS = st.lists(st.text("ab\0é", max_size=60), min_size=1, max_size=8)
 def covered_bytes(texts, length):
     """For each text, the set of offsets that a window found twice covers."""
     data = [(text or "").encode() for text in texts]
-    windows = [[own[at : at + length] for at in range(len(own) - length + 1)] for own in data]
-    counts = Counter(window for own in windows for window in own)
-    return [
-        {at + n for at, window in enumerate(own) if counts[window] > 1 for n in range(length)}
-        for own in windows
-    ]
+
+    def windows(own):
+        return (hash(own[at : at + length]) for at in range(len(own) - length + 1))
+
+    counts = Counter(window for own in data for window in windows(own))
+    starts = [[at for at, window in enumerate(windows(own)) if counts[window] > 1] for own in data]
+    return [set().union(*(range(at, at + length) for at in own)) for own in starts]
 
 
 def assert_like_brute_force(documents, length, **options):
@@ -115,3 +119,13 @@ def test_very_long_texts(spark):
 
 def test_empty_table(spark):
     assert remove_repeats(numbered(spark, [])).collect() == []
+
+
+def test_repeat_removal_digests(spark, given_folder, given):
+    expected = []
+    for (doc_id, text), covered in zip(given.text.items(), covered_bytes(given.text, 200)):
+        data = text.encode()
+        kept = bytes(byte for at, byte in enumerate(data) if at not in covered)
+        spans = sum(at - 1 not in covered for at in covered)
+        expected.append((doc_id, len(data), len(covered), spans, sha256(kept).hexdigest()))
+    assert_same_rows(queries.repeat_removal_digests(spark, given_folder), expected)

@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from topicmill.llm.texts import add_columns, binaries, offsets_of, ranges, utf8
+from topicmill.functions.batches import offsets_of, ranges
+from topicmill.llm.texts import add_columns, binaries, utf8
 
 DEFAULT_RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 

@@ -21,10 +21,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from topicmill.functions.batches import offsets_of
+from topicmill.functions.names import private_name
 from topicmill.llm.latent_space import LatentSpace, fit_latent_space
-from topicmill.llm.tables import attach, document_key, store
-from topicmill.llm.texts import offsets_of, private_name, sliced, text_or_empty, unpack
+from topicmill.llm.tables import attach, document_key
+from topicmill.llm.texts import sliced, text_or_empty, unpack
 from topicmill.llm.words import Words
+from topicmill.sources.folders import materialize
 
 MATCH_SCHEMA = (
     "document struct<id: long, digest: long>, item_id long, first_word long, cosine double, "
@@ -71,7 +74,7 @@ def find_leaks(
 
     def search_block(number: int) -> DataFrame:
         own = items.where(F.pmod(F.xxhash64(*items.columns), blocks) == number).toArrow()
-        return store(texts.mapInArrow(_Queries(own, space, search).match_batches, MATCH_SCHEMA))
+        return materialize(texts.mapInArrow(_Queries(own, space, search).match_batches, MATCH_SCHEMA))
 
     return reduce(DataFrame.union, map(search_block, range(blocks)))
 
@@ -116,7 +119,7 @@ def _with_leaks(
     leaks = find_leaks(documents, benchmark, space or fit_latent_space(documents), search)
     items = F.sort_array(F.collect_set("item_id")).alias("item_ids")
     summary = F.struct(items, F.max("lcs_share").alias("lcs_share"))
-    return attach(documents, store(leaks.groupBy("document").agg(summary.alias(name))), name)
+    return attach(documents, materialize(leaks.groupBy("document").agg(summary.alias(name))), name)
 
 
 class Subsequences:

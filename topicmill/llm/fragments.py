@@ -13,8 +13,9 @@ import pyarrow as pa
 import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
 
+from topicmill.functions.batches import changes, offsets_of, ranges
 from topicmill.llm.suffix_sort import common_prefixes, deep_shallow_order
-from topicmill.llm.texts import changes, offsets_of, ranges, utf8
+from topicmill.llm.texts import utf8
 
 _WINDOWS_AT_ONCE = 1 << 16
 _PLACE_BITS = 32

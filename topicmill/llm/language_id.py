@@ -15,7 +15,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicmill.llm.texts import add_columns, ranges, sliced
+from topicmill.functions.batches import ranges
+from topicmill.llm.texts import add_columns, sliced
 from topicmill.llm.words import fold, is_letter
 from topicmill.operators.ranking import top_per_group
 from topicmill.sources.small_tables import collect_if_small

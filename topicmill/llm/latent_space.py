@@ -14,9 +14,11 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from topicmill.llm.tables import freeing_shuffles, shuffle_tasks
-from topicmill.llm.texts import offsets_of, ranges, sliced, text_or_empty
+from topicmill.functions.batches import offsets_of, ranges
+from topicmill.llm.texts import sliced, text_or_empty
 from topicmill.llm.words import Words
+from topicmill.session import shuffle_tasks
+from topicmill.sources.folders import freeing_shuffles
 
 _PASSAGES_AT_ONCE = 1 << 16
 _GATHERED_ROWS = 1024

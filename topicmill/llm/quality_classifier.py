@@ -14,10 +14,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from topicmill.functions.batches import changes, mix
 from topicmill.llm.linear import FEATURE_SCHEMA, ClassCounts, Features, fit_in_blocks, sigmoid
-from topicmill.llm.tables import labelled_sample, store
-from topicmill.llm.texts import add_columns, changes
-from topicmill.llm.words import Words, count_buckets, is_symbol, mix
+from topicmill.llm.tables import labelled_sample, one_per_id
+from topicmill.llm.texts import add_columns
+from topicmill.llm.words import Words, count_buckets, is_symbol
+from topicmill.sources.folders import materialize
 
 _HASH_BITS = 20
 _WIDTH = 1 << _HASH_BITS
@@ -53,7 +55,7 @@ def learn_quality(
     """
     sample = labelled_sample(documents, labels, max_examples)
     examples = add_columns(sample, FEATURE_SCHEMA, lambda texts: indicators(texts).as_lists())
-    examples = store(examples.drop("text"))
+    examples = materialize(one_per_id(examples.drop("text")))
     counts = ClassCounts.of(examples, _WIDTH)
     frequent = counts.positive + counts.negative >= min_examples_per_ngram
     ratios = ClassCounts(counts.positive * frequent, counts.negative * frequent).log_ratios()

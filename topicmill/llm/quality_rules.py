@@ -7,9 +7,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from topicmill.functions.batches import offsets_of
 from topicmill.llm.boosted_trees import Boosting, Forest, fit_forest
-from topicmill.llm.tables import draw, labelled_sample
-from topicmill.llm.texts import add_columns, binaries, offsets_of, utf8
+from topicmill.llm.tables import labelled_sample, one_per_id
+from topicmill.llm.texts import add_columns, binaries, utf8
 
 STATISTICS = {
     "n_words": "runs of characters other than ASCII white space",
@@ -55,7 +56,7 @@ _COUNTED_BYTES = {
 
 def add_statistics(documents: DataFrame) -> DataFrame:
     """Add the exact counts named in ``STATISTICS``; all are zero for a null or empty text."""
-    return add_columns(documents, _SCHEMA, lambda texts: list(_measure(texts).values()))
+    return add_columns(documents, _SCHEMA, lambda texts: list(measure(texts).values()))
 
 
 def learn_rules(
@@ -70,7 +71,7 @@ def learn_rules(
     once. Without examples, the trees reject nothing.
     """
     measured = add_statistics(labelled_sample(documents, labels, max_examples)).drop("text")
-    table = draw(measured.distinct(), max_examples).toArrow()
+    table = one_per_id(measured).toArrow().sort_by("doc_id")
     features = _features({name: table[name].to_numpy() for name in STATISTICS})
     directions = [direction for *_, direction in FEATURES]
     return fit_forest(features, table["label"].to_numpy(), directions, settings)
@@ -91,7 +92,7 @@ def apply_rules(
     """
 
     def compute(texts: pa.Array) -> list[np.ndarray]:
-        statistics = _measure(texts)
+        statistics = measure(texts)
         return [*statistics.values(), forest.probabilities(_features(statistics))]
 
     words, repeats = F.col("n_words"), F.col("n_repeat_words")
@@ -102,15 +103,8 @@ def apply_rules(
     )
 
 
-def _features(statistics: Mapping[str, np.ndarray]) -> np.ndarray:
-    ratios = [
-        statistics[name] / (np.maximum(statistics[base], 1) if base else 1)
-        for name, base, _ in FEATURES
-    ]
-    return np.stack(ratios, axis=1)
-
-
-def _measure(texts: pa.Array) -> dict[str, np.ndarray]:
+def measure(texts: pa.Array) -> dict[str, np.ndarray]:
+    """The ``STATISTICS`` of some texts."""
     data, borders = utf8(texts)
     found = _measure_words(data, borders)
     classes = np.stack([np.isin(np.arange(256), list(own)) for own in _COUNTED_BYTES.values()])
@@ -123,6 +117,14 @@ def _measure(texts: pa.Array) -> dict[str, np.ndarray]:
     return {name: found[name] for name in STATISTICS}
 
 
+def _features(statistics: Mapping[str, np.ndarray]) -> np.ndarray:
+    ratios = [
+        statistics[name] / (np.maximum(statistics[base], 1) if base else 1)
+        for name, base, _ in FEATURES
+    ]
+    return np.stack(ratios, axis=1)
+
+
 def _measure_words(data: np.ndarray, borders: np.ndarray) -> dict[str, np.ndarray]:
     """Count words, distinct words and repeats. Words and runs are numbered, never hashed."""
     inside = ~np.isin(np.arange(256), list(_SPACES))[data]

@@ -20,9 +20,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from topicmill.functions.names import private_name
 from topicmill.llm.fragments import Shape, SortedFragments, cut_texts
-from topicmill.llm.tables import attach, document_key, look_up, store
-from topicmill.llm.texts import private_name, sliced, text_or_empty, unpack
+from topicmill.llm.tables import attach, document_key
+from topicmill.llm.texts import sliced, text_or_empty, unpack
+from topicmill.operators.joins import join_counted
+from topicmill.sources.folders import materialize
 
 _KEY = "document struct<id: long, digest: long>"
 _PLACES = f"{_KEY}, core long, start int, size int, pivot int"
@@ -47,12 +50,12 @@ def find_repeats(documents: DataFrame, length: int = 200, max_group: int = 1024)
     fragments, spans = _shared_fragments(texts, shape), None
     while True:
         finer = Shape(length, -(-shape.width // _NARROWING))
-        outcomes = store(_sort_fragments(fragments, shape, finer, max_group))
+        outcomes = materialize(_sort_fragments(fragments, shape, finer, max_group))
         found = outcomes.where(F.col("end").isNotNull()).select("document", "start", "end")
         spans = found if spans is None else spans.union(found)
         passed_on = outcomes.where(F.col("end").isNull()).drop("end")
         if passed_on.isEmpty():
-            return store(_merge(spans))
+            return materialize(_merge(spans))
         fragments, shape = _with_shared_cores(passed_on).withColumn("origin", F.lit(0)), finer
 
 
@@ -119,9 +122,9 @@ def _shared_fragments(texts: DataFrame, shape: Shape) -> DataFrame:
             rows, columns = cut_texts(batch["text"], shape)
             yield pa.record_batch({"document": batch["document"].take(rows), **columns})
 
-    shared = _with_shared_cores(store(texts.mapInArrow(list_places, _PLACES)))
+    shared = _with_shared_cores(materialize(texts.mapInArrow(list_places, _PLACES)))
     place = F.struct("core", "start", "size", "pivot", "n_alike")
-    wanted = store(shared.groupBy("document").agg(F.collect_set(place).alias("places")))
+    wanted = materialize(shared.groupBy("document").agg(F.collect_set(place).alias("places")))
     # Only the input partition tells repeated rows apart, so it helps to spread them later.
     data = texts.withColumns({"text": F.col("text").cast("binary"), "origin": F.spark_partition_id()})
     places = data.join(wanted, "document").select(*data.columns, F.inline("places"))
@@ -132,8 +135,8 @@ def _shared_fragments(texts: DataFrame, shape: Shape) -> DataFrame:
 def _with_shared_cores(fragments: DataFrame) -> DataFrame:
     """Drop the fragments whose core is unique, and add the count of the core as ``n_alike``."""
     counts = fragments.groupBy("core").agg(F.count("*").alias("n_rows"))
-    shared = store(counts.where(F.col("n_rows") > 1)).withColumn("n_alike", F.col("n_rows"))
-    return look_up(fragments, shared, "core", F.struct("document", "start"), "inner")
+    shared = materialize(counts.where(F.col("n_rows") > 1)).withColumn("n_alike", F.col("n_rows"))
+    return join_counted(fragments, shared, "core", F.struct("document", "start"))
 
 
 def _sort_fragments(fragments: DataFrame, shape: Shape, finer: Shape, max_group: int) -> DataFrame:

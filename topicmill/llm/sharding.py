@@ -6,16 +6,15 @@ once, so a filter on any of them can skip most shards by their minimum and maxim
 """
 
 from collections.abc import Sequence
-from functools import reduce
 from itertools import accumulate
-from operator import add
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from topicmill.llm.tables import count_up_to, freeing_shuffles, shuffle_tasks
+from topicmill.llm.tables import count_up_to
 from topicmill.llm.texts import text_or_empty
 from topicmill.operators.ranking import number_rows
+from topicmill.session import shuffle_tasks
 
 
 def assign_shards(
@@ -36,16 +35,14 @@ def assign_shards(
     if shards < 1 or not 1 <= bits * len(dimensions) <= 63 or bits > 16:
         raise ValueError("need a shard, a dimension, and at most 16 bits each and 63 in all")
     cells = _cells(documents, dimensions, bits)
-    packed = documents.select(
+    indexed = documents.select(
         F.struct("*").alias("row"),
         F.xxhash64(text_or_empty()).alias("digest"),
         F.greatest(F.lit(1 if weight is None else weight), F.lit(1)).cast("long").alias("weight"),
-        *(cell.alias(f"axis{number}") for number, cell in enumerate(cells)),
+        hilbert_index(cells, bits).alias("curve_index"),
     )
-    indexed = with_hilbert_index(packed, packed.columns[3:], bits, "curve_index")
     ordered = ["curve_index", "digest", "row.doc_id", "weight"]
-    with freeing_shuffles(documents.sparkSession):
-        numbered = number_rows(indexed, ordered, "position")
+    numbered = number_rows(indexed, ordered, "position")
 
     firsts = _run_starts(numbered.select("position", "weight"), shards)
     starts = F.lit([first.position for first in firsts]).cast("array<long>")
@@ -75,33 +72,36 @@ def shard_bounds(sharded: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     return sharded.groupBy("shard").agg(F.count("*").alias("n_rows"), *bounds)
 
 
-def with_hilbert_index(rows: DataFrame, axes: Sequence[str], bits: int, name: str) -> DataFrame:
-    """Replace columns of coordinates below ``2 ** bits`` by their place on the Hilbert curve.
+def hilbert_index(coordinates: Sequence[Column], bits: int) -> Column:
+    """The place on the Hilbert curve of a point whose coordinates are below ``2 ** bits``.
 
     This follows Skilling, "Programming the Hilbert Curve" (2004). From the coarsest level down,
     the lower bits are mirrored or swapped as the curve turns. Interleaved, the bits are then the
-    Gray code of the index. Each turn is a projection of its own, which keeps the plan small.
+    Gray code of the index.
     """
-    first = F.col(axes[0])
-    for level in range(bits - 1, 0, -1):
-        lower = (1 << level) - 1
-        for axis in axes:
-            own = F.col(axis)
-            mirrored = own.bitwiseAND(1 << level) != 0
-            swap = first.bitwiseXOR(own).bitwiseAND(lower)
-            turned = {axis: F.when(mirrored, own).otherwise(own.bitwiseXOR(swap))}
-            turned[axes[0]] = first.bitwiseXOR(F.when(mirrored, lower).otherwise(swap))
-            rows = rows.withColumns(turned)
-
-    interleaved = [
-        F.shiftleft(F.getbit(axis, F.lit(level)).cast("long"), level * len(axes) + place)
-        for level in range(bits)
-        for place, axis in enumerate(reversed(axes))
-    ]
-    rows = rows.withColumn(name, reduce(add, interleaved)).drop(*axes)
-    for shift in (1, 2, 4, 8, 16, 32):
-        rows = rows.withColumn(name, F.col(name).bitwiseXOR(F.shiftright(name, shift)))
-    return rows
+    steps = F.lit([[level, axis] for level in range(bits)[::-1] for axis in range(len(coordinates))])
+
+    def bit(point: Column, step: Column) -> Column:
+        return F.getbit(point[step[1]], step[0])
+
+    def turn(point: Column, step: Column) -> Column:
+        lower = F.pow(2, step[0]).cast("int") - 1
+        swap = point[0].bitwiseXOR(point[step[1]]).bitwiseAND(lower)
+
+        def flipped(axis: Column) -> Column:
+            mirrored = F.when(axis == 0, lower).otherwise(0)
+            swapped = F.when((axis == 0) | (axis == step[1]), swap).otherwise(0)
+            return F.when(bit(point, step) == 1, mirrored).otherwise(swapped)
+
+        return F.transform(point, lambda value, axis: value.bitwiseXOR(flipped(axis)))
+
+    def decode(point: Column) -> Column:
+        def append_bit(index: Column, step: Column) -> Column:
+            return 2 * index + (index + bit(point, step)) % 2
+
+        return F.aggregate(steps, F.lit(0).cast("long"), append_bit)
+
+    return F.aggregate(steps, F.array(*coordinates).cast("array<int>"), turn, decode)
 
 
 def _cells(documents: DataFrame, dimensions: Sequence[str], bits: int) -> list[Column]:

@@ -19,9 +19,12 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicmill.llm.components import connected_components, join_up
-from topicmill.llm.tables import attach, document_key, look_up, store
-from topicmill.llm.texts import add_columns, private_name, unpack
+from topicmill.functions.names import private_name
+from topicmill.llm.tables import attach, document_key
+from topicmill.llm.texts import add_columns, unpack
+from topicmill.operators.components import connected_components, join_up
+from topicmill.operators.joins import join_counted
+from topicmill.sources.folders import materialize
 
 _ALL_BITS = (1 << 64) - 1
 _MAX_COMPARED_BUCKET = 64
@@ -87,7 +90,7 @@ def drop_near_duplicates(documents: DataFrame, rules: SimHash = SimHash()) -> Da
     winner = F.min_by(F.struct("document", "doc_id", "count"), order).alias("winner")
     name = private_name()
     winners = rows.groupBy("root").agg(winner).select("winner.document", F.col("winner").alias(name))
-    winners = store(winners)
+    winners = materialize(winners)
 
     def rows_of(chosen: DataFrame) -> DataFrame:
         is_winner = F.col(name).isNotNull() & F.col("doc_id").eqNullSafe(F.col(name)["doc_id"])
@@ -117,9 +120,11 @@ def link_fingerprints(fingerprints: DataFrame, rules: SimHash) -> DataFrame:
             free = batch["free"].to_numpy().view(np.uint64)
             for mask in np.unique(free).tolist():
                 members = batch["members"].filter(free == mask).flatten().to_numpy()
-                for a, b in _close_pairs(members.view(np.uint64), mask, rules):
-                    nodes, roots, _ = join_up(a.view(np.int64), b.view(np.int64))
-                    yield pa.record_batch({"a": nodes, "b": roots}).filter(nodes != roots)
+                forest = np.zeros((2, 0), np.int64)
+                for pairs in _close_pairs(members.view(np.uint64), mask, rules):
+                    nodes, roots, _ = join_up(*np.hstack([forest, pairs.view(np.int64)]))
+                    forest = np.stack([nodes, roots])[:, nodes != roots]
+                yield pa.record_batch(dict(zip("ab", forest)))
 
     return buckets.select("free", "members").mapInArrow(verify, "a long, b long")
 
@@ -131,33 +136,32 @@ def _grouped(documents: DataFrame, rules: SimHash) -> DataFrame:
         return [list(map(rules.fingerprint, texts.cast(pa.large_binary()).to_pylist()))]
 
     keyed = documents.select("doc_id", document_key().alias("document"), "text")
-    rows = store(add_columns(keyed, "fingerprint long", compute).drop("text"))
+    rows = materialize(add_columns(keyed, "fingerprint long", compute).drop("text"))
     totals = [F.min("doc_id").alias("first_id"), F.count("*").alias("n_rows")]
-    distinct = store(rows.groupBy("fingerprint").agg(*totals))
+    distinct = materialize(rows.groupBy("fingerprint").agg(*totals))
 
     roots = connected_components(link_fingerprints(distinct, rules)).toDF("fingerprint", "root")
-    linked = store(distinct.join(roots, "fingerprint"))
+    linked = materialize(distinct.join(roots, "fingerprint"))
     totals = [F.min("first_id").alias("component_id"), F.count("*").alias("n_rows")]
     components = linked.groupBy("root").agg(*totals)
     members = linked.select("fingerprint", "root")
-    named = look_up(members, components, "root", F.col("fingerprint"), "inner")
+    named = join_counted(members, components, "root", F.col("fingerprint"))
     classes = distinct.join(named, "fingerprint", "left").select(
         "fingerprint",
         "n_rows",
         F.coalesce("root", "fingerprint").alias("root"),
         F.coalesce("component_id", "first_id").alias("component_id"),
     )
-    return look_up(rows, store(classes), "fingerprint", F.col("doc_id"), "inner")
+    spread = F.struct("doc_id", F.spark_partition_id())
+    return join_counted(rows, materialize(classes), "fingerprint", spread)
 
 
-def _close_pairs(
-    fingerprints: np.ndarray, free: int, rules: SimHash
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Verified pairs among the fingerprints that agree outside the bits of ``free``."""
+def _close_pairs(fingerprints: np.ndarray, free: int, rules: SimHash) -> Iterator[np.ndarray]:
+    """Columns of verified pairs among the fingerprints that agree outside the bits of ``free``."""
     members = fingerprints[np.argsort(fingerprints | np.uint64(free))]
     _, first, sizes = np.unique(members | np.uint64(free), return_index=True, return_counts=True)
     if free.bit_count() <= rules.max_distance:
-        yield members, np.repeat(members[first], sizes)
+        yield np.stack([members, np.repeat(members[first], sizes)])
         return
 
     crowded = np.repeat(sizes > _MAX_COMPARED_BUCKET, sizes)
@@ -168,7 +172,7 @@ def _close_pairs(
         pair = np.stack([members[places], members[places + gap]])
         pairs.append(pair[:, np.bitwise_count(pair[0] ^ pair[1]) <= rules.max_distance])
     if pairs:
-        yield tuple(np.concatenate(pairs, axis=1))
+        yield np.hstack(pairs)
     if crowded.any():
         for mask in rules.free_masks(free):
             yield from _close_pairs(members[crowded], mask, rules)

@@ -9,7 +9,7 @@ from itertools import pairwise
 
 import numpy as np
 
-from topicmill.llm.texts import offsets_of, ranges
+from topicmill.functions.batches import offsets_of, ranges
 
 SHALLOW_BYTES = 32
 

@@ -1,39 +1,10 @@
-"""DataFrame steps that the operators share: storing, keying, looking up and sampling rows."""
+"""DataFrame steps that the operators share: keying, searching and sampling rows."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicmill.llm.texts import private_name, text_or_empty
-from topicmill.sources.folders import materialize
-
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_MIN_ROWS_PER_SALT = 256
-_HOT_KEYS_PER_TASK = 4
-
-
-@contextmanager
-def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop each query's shuffle files as it ends, not at some later garbage collection."""
-    earlier = spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_FREE_SHUFFLES, earlier)
-
-
-def store(table: DataFrame) -> DataFrame:
-    """Write a table to the shared scratch folder, and free the shuffle files that led to it."""
-    with freeing_shuffles(table.sparkSession):
-        return materialize(table)
-
-
-def shuffle_tasks(table: DataFrame) -> int:
-    """The number of tasks that the session gives a shuffle."""
-    return int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+from topicmill.functions.names import private_name
+from topicmill.llm.texts import text_or_empty
 
 
 def document_key() -> Column:
@@ -49,25 +20,6 @@ def attach(documents: DataFrame, findings: DataFrame, name: str) -> DataFrame:
     return documents.drop(name).join(keyed, document_key() == F.col(key), "left").drop(key)
 
 
-def look_up(rows: DataFrame, table: DataFrame, key: str, spread: Column, how: str) -> DataFrame:
-    """Join ``rows`` to a table with one row per ``key``, whose ``n_rows`` says how many seek it.
-
-    The rows of a frequent key are dealt over many tasks by the hash of ``spread``. Only four keys
-    per shuffle task are broadcast for this: any other has under a quarter of a task's fair share.
-    """
-    tasks, salts, salt = shuffle_tasks(rows), private_name(), private_name()
-    hot = F.broadcast(
-        table.where(F.col("n_rows") > _MIN_ROWS_PER_SALT)
-        .orderBy(F.desc("n_rows"), key)
-        .limit(_HOT_KEYS_PER_TASK * tasks)
-        .select(key, F.ceil(F.col("n_rows") / _MIN_ROWS_PER_SALT).alias(salts))
-    )
-    ways = F.least(F.coalesce(salts, F.lit(1)), F.lit(tasks))
-    dealt = rows.join(hot, key, "left").withColumn(salt, F.pmod(F.xxhash64(spread), ways))
-    copied = table.join(hot, key, "left").withColumn(salt, F.explode(F.sequence(F.lit(0), ways - 1)))
-    return dealt.drop(salts).join(copied.drop(salts, "n_rows"), [key, salt], how).drop(salt)
-
-
 def count_up_to(value: Column, ascending: Column, length: int) -> Column:
     """How many of the ``length`` sorted elements of an array are at most ``value``; 0 for null."""
 
@@ -94,6 +46,11 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, max_examples: int)
     return documents.select("doc_id", text_or_empty()).join(chosen, "doc_id")
 
 
+def one_per_id(examples: DataFrame) -> DataFrame:
+    """One row of each ``doc_id``, so that repeats cannot push a sample beyond its bound."""
+    return examples.groupBy("doc_id").agg(F.min(F.struct("*")).alias("row")).select("row.*")
+
+
 def draw(rows: DataFrame, count: int) -> DataFrame:
     """At most ``count`` rows, chosen and ordered by the hash of their ``doc_id``."""
     return rows.orderBy(F.xxhash64("doc_id"), *rows.columns).limit(count)

@@ -1,7 +1,6 @@
 """Running NumPy code over a column of texts in slices of a bounded size."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from topicmill.functions.batches import changes
+from topicmill.functions.names import private_name
+
 # Working arrays take some tens of bytes per character; at this size they stay in the CPU cache.
 SLICE_BYTES = 256 << 10
 
@@ -20,11 +22,6 @@ def text_or_empty() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
 
 
-def private_name() -> str:
-    """A name for a working column that no column of the caller has."""
-    return f"_{uuid4().hex}"
-
-
 def add_columns(
     rows: DataFrame,
     schema: str,
@@ -85,21 +82,3 @@ def binaries(data: np.ndarray, offsets: np.ndarray) -> pa.LargeBinaryArray:
     """The inverse of :func:`utf8`: the byte strings between consecutive offsets."""
     buffers = [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
-
-
-def offsets_of(lengths: np.ndarray) -> np.ndarray:
-    """Where runs of these lengths start when laid end to end, and where the last one ends."""
-    return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
-
-
-def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """All numbers of the ranges ``[start, start + length)``, one range after the other."""
-    offsets = offsets_of(lengths)
-    return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
-
-
-def changes(values: np.ndarray) -> np.ndarray:
-    """Whether each value starts a new run of equal values."""
-    changed = np.ones(len(values), bool)
-    np.not_equal(values[1:], values[:-1], out=changed[1:])
-    return changed

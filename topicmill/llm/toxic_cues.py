@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicmill.functions.batches import lists_by_row
-from topicmill.llm.tables import store
 from topicmill.llm.texts import add_columns
 from topicmill.llm.words import Words, count_buckets, phrase_hashes
+from topicmill.sources.folders import materialize
 
 # Everyday English abuse, by kind. Lexicons for other languages and communities are mined.
 LEXICONS = {
@@ -131,7 +131,7 @@ def mine_cues(
 
     listed = add_columns(examples, "family long, words array<long>, stems array<long>", list_cues)
     kinds = F.array(F.array_append("words", _ALWAYS), "stems")
-    counts = store(
+    counts = materialize(
         listed.groupBy("family", "label")
         .agg(F.min_by(kinds, "doc_id").alias("kinds"))
         .select("label", F.posexplode("kinds").alias("kind", "cues"))

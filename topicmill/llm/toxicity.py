@@ -18,12 +18,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from topicmill.functions.names import private_name
 from topicmill.llm.label_model import LabelModel, fit_label_model
 from topicmill.llm.linear import FEATURE_SCHEMA, ClassCounts, Features, fit_in_blocks, sigmoid
-from topicmill.llm.tables import draw, labelled_sample, store, usable_labels
-from topicmill.llm.texts import add_columns, private_name, text_or_empty
+from topicmill.llm.tables import draw, labelled_sample, one_per_id, usable_labels
+from topicmill.llm.texts import add_columns, text_or_empty
 from topicmill.llm.toxic_cues import LEXICONS, PATTERNS, RATE_PADDING, Ballot, Voters, mine_cues
 from topicmill.llm.words import Words, count_buckets
+from topicmill.sources.folders import materialize
 from topicmill.sources.small_tables import collect_if_small
 
 _HASH_BITS = 20
@@ -75,7 +77,7 @@ def learn_toxicity(
     drawn = F.broadcast(draw(ballots.select("doc_id", "label"), max_examples))
     schema = f"posterior double, {FEATURE_SCHEMA}"
     examples = add_columns(documents.join(drawn, "doc_id"), schema, as_examples).drop("text")
-    examples = store(examples.withColumn("label", F.coalesce("label", "posterior")))
+    examples = materialize(one_per_id(examples.withColumn("label", F.coalesce("label", "posterior"))))
     counts = ClassCounts.of(examples, _WIDTH)
     useful = (counts.positive >= 2) & (counts.positive > counts.negative)
     useful[-_CUE_RATES:] = True
@@ -155,7 +157,7 @@ def _distinct_ballots(documents: DataFrame, labels: DataFrame, voters: Voters) -
 
     voted = add_columns(documents, "family long, fired binary", vote).drop("text")
     labelled = voted.join(usable_labels(labels), "doc_id", "left")
-    return store(labelled.groupBy("family", "fired", "label").agg(F.min("doc_id").alias("doc_id")))
+    return materialize(labelled.groupBy("family", "fired", "label").agg(F.min("doc_id").alias("doc_id")))
 
 
 def _learn_label_model(ballots: DataFrame, voters: Voters) -> LabelModel:

@@ -13,8 +13,12 @@ range needs another's stack, and the rules are never broadcast.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from topicmill.llm.tables import count_up_to, look_up, shuffle_tasks, store
-from topicmill.llm.texts import private_name, unpack
+from topicmill.functions.names import private_name
+from topicmill.llm.tables import count_up_to
+from topicmill.llm.texts import unpack
+from topicmill.operators.joins import join_counted
+from topicmill.session import shuffle_tasks
+from topicmill.sources.folders import materialize
 from topicmill.sources.small_tables import collect_setting
 
 RULE_SCHEMA = "verdict string, host string, path string"
@@ -43,7 +47,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     """
     name = private_name()
     addressed = pages.withColumn(name, address(F.col("url")))
-    addresses = store(addressed.groupBy(name).count().toDF("address", "n_rows"))
+    addresses = materialize(addressed.groupBy(name).count().toDF("address", "n_rows"))
     intervals = _intervals(rules)
     depths = collect_setting(intervals.select("labels").distinct(), "depths of rule hosts")
     probes = _probes(addresses, [row.labels for row in depths])
@@ -56,10 +60,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
         F.coalesce(rule["verdict"], F.lit(default)).alias("verdict"),
     )
     judged = addresses.join(best, "address", "left").select("address", "n_rows", outcome)
-    spread = F.xxhash64(F.to_json(F.struct("*")))
-    return unpack(
-        look_up(addressed, store(judged.toDF(name, "n_rows", result)), name, spread, "inner"), result
-    ).drop(name)
+    judged = materialize(judged.toDF(name, "n_rows", result))
+    return unpack(join_counted(addressed, judged, name, F.spark_partition_id()).drop(name), result)
 
 
 def _lower_ascii(text: Column) -> Column:

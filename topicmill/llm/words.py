@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable
 import numpy as np
 import pyarrow as pa
 
-from topicmill.llm.texts import changes, offsets_of
+from topicmill.functions.batches import changes, mix, offsets_of
 
 _MAX_ASCII = 127
 _BASE = 0x9E3779B97F4A7C15
@@ -42,13 +42,6 @@ def fold(texts: pa.Array, keep: Callable[[str], bool]) -> tuple[np.ndarray, np.n
     return table.take(codes), offsets_of([len(string) + 1 for string in strings])
 
 
-def mix(values: np.ndarray) -> np.ndarray:
-    """Scramble unsigned 64-bit numbers one to one, by the finalizer of SplitMix64."""
-    values = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9
-    values = (values ^ (values >> 27)) * 0x94D049BB133111EB
-    return values ^ (values >> 31)
-
-
 class Words:
     """The runs of kept characters in some texts, in order, each as a 64-bit hash."""
 
