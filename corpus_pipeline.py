@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from topicmill.llm import byte_bpe, decontamination, repeats, simhash, toxicity
 from topicmill.llm.queries import read_table, toxicity_labels
-from topicmill.llm.tables import store
 from topicmill.operators.partitioning import spread
+from topicmill.sources.folders import materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,5 +52,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take ``documents`` through all stages. Each result is written as Parquet and read again."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+        docs = materialize(stage(spark, docs, sf_dir))
     return docs
