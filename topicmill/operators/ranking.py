@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from topicmill.session import shuffle_tasks
 from topicmill.sources.folders import materialize
 
 Order = Sequence[Column | str]
@@ -30,19 +31,20 @@ def top_per_group(
     return _first_of_each(rows, groups, n, order, rank)
 
 
-def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
+def number_rows(rows: DataFrame, order: Order, name: str, ranges: Column | None = None) -> DataFrame:
     """Put the column ``name`` in front: each row's place in ``order``, from 0, without gaps.
 
     Rows are sorted in ranges, and each range adds the sizes of those before it. Rows that tie are
-    also ranged by their input partition, so that a flood of copies fills several ranges.
+    also ranged by their input partition, so that a flood of copies fills several ranges. These
+    hold equally many rows, unless ``ranges`` gives each row a shuffle task that rises with ``order``.
     """
-    full_order = [*order, "_part"]
-    placed = materialize(
-        rows.withColumn("_part", F.spark_partition_id())
-        .repartitionByRange(*full_order)
-        .sortWithinPartitions(*full_order)
-        .withColumns({"_part": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
-    )
+    full_order, parts = [*order, "_part"], rows.withColumn("_part", F.spark_partition_id())
+    if ranges is None:
+        dealt = parts.repartitionByRange(*full_order)
+    else:
+        dealt = parts.withColumn("_part", ranges).repartitionById(shuffle_tasks(rows), "_part")
+    places = {"_part": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    placed = materialize(dealt.sortWithinPartitions(*full_order).withColumns(places))
     ranges = placed.groupBy("_part").agg(F.count("*").alias("size"), F.min("_place").alias("first"))
     rows_before = F.sum("size").over(Window.orderBy("_part")) - F.col("size")
     # One row per shuffle partition, however large the table is.
