@@ -114,7 +114,9 @@ def test_query_by_salted_joins(spark, folder, database, nothing_is_small, query)
     check(query(spark, folder), database.sql(BATCH_QUERIES[query]))
 
 
-@pytest.mark.parametrize("query", [streams.stream_centroid_means, streams.stream_topic_daily_counts])
+@pytest.mark.parametrize(
+    "query", [streams.stream_centroid_means, streams.stream_topic_daily_counts]
+)
 def test_stream_above_the_broadcast_limit(spark, folder, database, nothing_is_small, query):
     check(query(spark, folder), database.sql(STREAMING_QUERIES[query]))
 

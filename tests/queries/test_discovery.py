@@ -54,7 +54,7 @@ def test_discover_new_topics(spark, folder, fetch, stop_words, saved_centroids):
     def judge(centroids):
         labels = slow.assign(vectors, centroids)
         scores = (slow.dot(vector, centroids[label]) for vector, label in zip(vectors, labels))
-        return labels, {n for n, score in enumerate(scores) if vectors[n] and round(score, 9) < 0.05}
+        return labels, {n for n, own in enumerate(scores) if vectors[n] and round(own, 9) < 0.05}
 
     before, poor = judge(saved_centroids)
     first_id = max(saved_centroids) + 1
@@ -62,7 +62,8 @@ def test_discover_new_topics(spark, folder, fetch, stop_words, saved_centroids):
     after, still_poor = judge(saved_centroids | added)
     rescued = Counter(after[n] for n in poor - still_poor)
     expected = [
-        (c, c in added, before.count(c), after.count(c), rescued[c]) for c in saved_centroids | added
+        (c, c in added, before.count(c), after.count(c), rescued[c])
+        for c in saved_centroids | added
     ]
     assert_same_rows(discovery.discover_new_topics(spark, folder), expected)
 

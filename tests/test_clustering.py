@@ -97,7 +97,7 @@ def test_a_sweep_at_full_width_shares_its_passes(spark):
 def test_tasks_grow_with_the_input_and_not_with_the_cores(spark, monkeypatch):
     monkeypatch.setattr("topicmill.clustering.training.TASK_ENTRIES", 10)
     for size in (300, 900):
-        rows = spark.range(0, size, 1, 100).selectExpr("array(0) AS indices", "array(1D) AS weights")
+        rows = spark.range(0, size, 1, 100).selectExpr("array(0) indices", "array(1D) weights")
         with TrainingSet(rows, model_of(spark, {0: A})) as training:
             assert training.vectors().rdd.getNumPartitions() == size // 10
 
@@ -290,7 +290,7 @@ def test_an_inverted_index_skips_most_of_thousands_of_centroids(spark):
 
 
 def test_mixtures_in_blocks_equal_those_by_broadcast(spark, configure, monkeypatch):
-    counts = [{index: round(5 * weight) + 1 for index, weight in v.items()} for v in random_vectors(30)]
+    counts = [{i: round(5 * weight) + 1 for i, weight in v.items()} for v in random_vectors(30)]
     vectors, start = vector_table(spark, counts), model_of(spark, {0: A, 4: B, 7: C})
 
     def shares():

@@ -148,7 +148,8 @@ def test_many_waves_are_saved_from_one_read_and_free_their_broadcasts(
 
 
 def test_ingest_reads_each_dump_twice_and_compares_ids_exactly(spark, tmp_path, monkeypatch):
-    posts = [json.dumps({"text": str(n), "user_id": u}) for n, u in enumerate([7, "7", " 7", "7\n"])]
+    authors = [7, "7", " 7", "7\n"]
+    posts = [json.dumps({"text": str(n), "user_id": user}) for n, user in enumerate(authors)]
     dumps = write_lines(tmp_path / "posts", posts), write_lines(tmp_path / "users", ['{"id": 7}'])
     counters, read_objects = [], json_lines.read_objects
 

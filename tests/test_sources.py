@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_same_rows, rows_of, vector_table, write_lines
 from tests.made_up import ODD_JSON_LINES
 from topicmill.sources import csv_files, feature_store, json_lines, summaries
-from topicmill.sources.folders import Location, Relay, scratch_folder
+from topicmill.sources.folders import Location, Relay, scratch_folder, temporary_tables
 from topicmill.sources.small_tables import collect_if_small, collect_setting, small_table
 from topicmill.sources.versioned import VersionedTable
 
@@ -172,6 +172,13 @@ def test_a_relay_keeps_only_its_latest_table(spark):
     assert earlier_files and not any(Location(spark, file).exists() for file in earlier_files)
 
 
+def test_temporary_tables_go_with_their_block(spark):
+    with temporary_tables() as store:
+        files = [*store(spark.range(3)).inputFiles(), *store(spark.range(4)).inputFiles()]
+        assert all(Location(spark, file).exists() for file in files)
+    assert not any(Location(spark, file).exists() for file in files)
+
+
 def test_collecting_is_all_or_nothing(spark):
     assert collect_if_small(spark.range(3), 3).num_rows == 3
     assert collect_if_small(spark.range(4), 3) is None

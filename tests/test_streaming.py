@@ -80,7 +80,8 @@ def test_daily_counts_rewrite_only_the_days_of_a_late_batch(
 ):
     march, june = datetime(2023, 3, 1, 12), datetime(2023, 6, 1, 12)
     rows = [(1, march, "tax", 0), (1, march, "tax", 0), (2, june, "tax", 0)]
-    rows += [(1, march, "tax", 1), (1, march, "storm", 1), (3, march, "tax", 1), (4, None, "tax", 2)]
+    rows += [(1, march, "tax", 1), (1, march, "storm", 1), (3, march, "tax", 1)]
+    rows += [(4, None, "tax", 2)]
     table = small_table(spark, rows, "post_id long, created_at timestamp_ntz, text string, n int")
     feed, files = Feed(table, table.columns[:3], F.col("n")), []
     for name in feed.deliveries:

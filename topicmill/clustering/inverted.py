@@ -25,7 +25,7 @@ _PRUNING_SHARE = 0.1
 
 
 def label_within(vectors: DataFrame, centroids: DataFrame, max_loss: float) -> DataFrame:
-    """Replace each unit vector by a ``cluster_id`` whose dot product is within ``max_loss`` of the best.
+    """Replace each unit vector by a ``cluster_id`` that scores within ``max_loss`` of its best.
 
     ``n_products`` tells how many multiplications that took, where exact scoring takes one per entry
     and centroid. Equal vectors get equal labels. If even the pruned ``centroids`` exceed the

@@ -124,7 +124,11 @@ class _Stage:
 
 
 def _run_stage(
-    training: TrainingSet, model: Model, courses: dict[int, Course], settings: Settings, stage: _Stage
+    training: TrainingSet,
+    model: Model,
+    courses: dict[int, Course],
+    settings: Settings,
+    stage: _Stage,
 ) -> Model:
     waves, too_large = training.plan_waves(model)
     largest = max(map(training.max_entries, waves), default=0)
@@ -143,7 +147,8 @@ def _run_stage(
         pool.shutdown(cancel_futures=True)
     parts = [job.result() for job in jobs]
     for key in too_large.shapes:
-        step = partial(training.step_in_blocks, metric=settings.metric, centroids=Relay(model.spark))
+        centroids = Relay(model.spark)
+        step = partial(training.step_in_blocks, metric=settings.metric, centroids=centroids)
         parts.append(_iterate(step, too_large.select([key]), courses, settings, stage))
     return model.select([]).union(parts)
 

@@ -43,7 +43,8 @@ def fit_directions(
         for _ in range(max_iterations):
             basis = np.linalg.qr(image).Q
             image = _times_gram(training, _as_model(nothing, used, basis))
-            energies, rotation = (part[..., ::-1][..., :count] for part in np.linalg.eigh(basis.T @ image))
+            values, axes = np.linalg.eigh(basis.T @ image)
+            energies, rotation = values[::-1][:count], axes[:, ::-1][:, :count]
             earlier, total = total, energies.sum()
             if total - earlier <= tolerance * total:
                 break

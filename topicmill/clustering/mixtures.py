@@ -108,7 +108,8 @@ def _step_in_blocks(vectors: DataFrame, topics: Model, stored: Relay) -> tuple[M
         for batch in batches:
             for _, indices, counts, chances in pieces(batch):
                 parts, loss = _divide(counts, chances)
-                columns = np.broadcast_arrays(topic_ids, indices[:, :, None], parts, loss / parts.size)
+                columns = topic_ids, indices[:, :, None], parts, loss / parts.size
+                columns = np.broadcast_arrays(*columns)
                 names = ["cluster_id", "term_index", "weight", "loss"]
                 yield pa.record_batch([column.ravel() for column in columns], names)
 
@@ -156,7 +157,7 @@ def _term_chances(values: np.ndarray, totals: np.ndarray, n_terms: int) -> np.nd
 
 
 def _divide(counts: np.ndarray, chances: np.ndarray) -> tuple[np.ndarray, float]:
-    """Each count divided among the topics that may have made it, and the negative log-likelihood."""
+    """Each count divided among the topics that may have made it, and minus the log-likelihood."""
     shares = _shares(counts, chances)
     likelihoods = np.matmul(chances, shares[:, :, None])
     loss = -(counts * np.log(likelihoods[:, :, 0])).sum()
@@ -169,7 +170,8 @@ def _shares(counts: np.ndarray, chances: np.ndarray) -> np.ndarray:
     while len(moving):
         earlier = shares[moving]
         surprise = counts / np.matmul(chances, earlier[:, :, None])[:, :, 0]
-        shares[moving] = earlier * np.matmul(surprise[:, None, :], chances)[:, 0] + _PRIOR_OCCURRENCES
+        support = np.matmul(surprise[:, None, :], chances)[:, 0]
+        shares[moving] = earlier * support + _PRIOR_OCCURRENCES
         moved = np.abs(shares[moving] - earlier).max(axis=1) > _SHARE_TOLERANCE
         if not moved.all():
             moving, counts, chances = moving[moved], counts[moved], chances[moved]

@@ -210,7 +210,7 @@ class Model:
                 vectors.unpersist()
 
     def in_blocks(self, min_width: int = 0) -> Iterator["Model"]:
-        """The clusters of a single fit in blocks that can be broadcast, from the highest ids down."""
+        """The clusters of a single fit in blocks that can be broadcast, highest ids first."""
         ((fit, shape),) = self.shapes.items()
         cells = max(max_broadcast_bytes(self.spark) // _BYTES_PER_CELL, MIN_BLOCK_CELLS)
         size = max(1, cells // max(shape.width, min_width))
@@ -292,7 +292,7 @@ class Model:
     def _block_by_block(
         self, rows: DataFrame, added: str, in_task: Callable, merge: Callable, metric: str
     ) -> DataFrame:
-        """Pass the rows by each block in turn, carrying the ``_merged`` result. Nothing is shuffled."""
+        """Pass the rows by each block in turn, carrying the ``_merged`` result, with no shuffle."""
         if rows.isStreaming:
             raise ValueError("a model above the broadcast limit must be applied in foreachBatch")
         relay, own = self.relay or Relay(self.spark), F.struct(*StructType.fromDDL(added).names)

@@ -55,7 +55,7 @@ def merge_order(model: Model, sizes: dict[int, int], until: int) -> list[tuple[i
     """
     limit = max(max_broadcast_bytes(model.spark), DEFAULT_MAX_BROADCAST_BYTES)
     if model.shapes[0].clusters ** 2 * _BYTES_PER_PAIR > limit:
-        raise ValueError(f"too many centroids to merge in {limit} bytes; raise {MAX_BROADCAST_BYTES}")
+        raise ValueError(f"too many centroids to merge in {limit} bytes; see {MAX_BROADCAST_BYTES}")
     ids = sorted(sizes)
     centroids = from_entries(model.entries().withColumnRenamed("cluster_id", "own"), "own")
     scores = {row.own: row for row in model.score_all(centroids, "euclidean").collect()}

@@ -2,12 +2,13 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicmill.clustering.model import Model
 from topicmill.functions.predicates import drop_nulls
 from topicmill.functions.text import Analyzer
+from topicmill.operators.joins import join_lookup
 from topicmill.operators.ranking import top_per_group
 from topicmill.operators.vectorize import Vectorizer
 from topicmill.sources.runs import RunFolder
@@ -44,10 +45,17 @@ class Topics:
 
     def exemplars(self, documents: DataFrame, n: int) -> DataFrame:
         """Each topic's ``n`` best-scoring texts. Copies count once, under their lowest id."""
-        texts = documents.groupBy("text").agg(
-            F.min("doc_id").alias("doc_id"), F.count("*").alias("n_copies")
+        digest = F.unhex(F.sha2("text", 256)).alias("digest")
+        scored = self.label(documents.select("doc_id", digest, "text"))
+        distinct = scored.groupBy("cluster_id", "digest").agg(
+            F.min("doc_id").alias("doc_id"),
+            F.count("*").alias("n_copies"),
+            F.max("score").alias("score"),
         )
-        labelled = self.label(texts, keep_text=True)
-        order = [F.round("score", 9).desc(), "doc_id", "text"]
-        best = top_per_group(labelled, ["cluster_id"], n, order, "exemplar_rank")
+        # Only the leaders' texts are fetched; they are needed to break the last ties.
+        order = [F.round("score", 9).desc(), "doc_id"]
+        place = F.rank().over(Window.partitionBy("cluster_id").orderBy(order))
+        leaders = distinct.withColumn("place", place).where(F.col("place") <= n)
+        texts = join_lookup(documents.select(digest, "text"), leaders, ["digest"]).distinct()
+        best = top_per_group(texts, ["cluster_id"], n, [*order, "text"], "exemplar_rank")
         return best.select("cluster_id", "exemplar_rank", "doc_id", "text", "n_copies", "score")

@@ -109,8 +109,9 @@ class TrainingSet:
         (fit,), scratch = model.shapes, Relay(model.spark)
         members = replace(model, relay=scratch).label(self.vectors(), metric, keep_vectors=True)
         sums = scratch.store(term_sums(members))
-        outcome = Outcome(*cluster_errors(sums).agg(*map(F.sum, ["sse", "full_sse", F.lit(1)])).first())
-        means = cluster_means(sums).select(F.lit(fit).cast("long").alias("_fit"), "*").drop("n_docs")
+        errors = cluster_errors(sums).agg(F.sum("sse"), F.sum("full_sse"), F.count("*"))
+        outcome = Outcome(*errors.first())
+        means = cluster_means(sums).drop("n_docs").withColumn("_fit", F.lit(fit).cast("long"))
         advanced = model.storing(means, centroids.store)
         scratch.clear()
         return advanced, {fit: outcome}

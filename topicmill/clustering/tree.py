@@ -74,7 +74,8 @@ def learn_tree(
     reached on every side. A warning tells if ``max_iterations`` were not enough for that.
     """
     seeds = spread_seeds(vectors, n_leaves, seed)
-    fine = fit(vectors, seeds, Settings("euclidean", "full", max_iterations=seeding_iterations)).model
+    seeding = Settings("euclidean", "full", max_iterations=seeding_iterations)
+    fine = fit(vectors, seeds, seeding).model
     members = fine.label(vectors, "euclidean", keep_vectors=True)
     leaves, scratch = None, Relay(vectors.sparkSession)
     for iteration in range(1, max_iterations + 1):

@@ -46,7 +46,8 @@ def join_skewed(
         ordered = rows.withColumn("_turn", F.xxhash64("*")).sortWithinPartitions("_turn")
         turn = F.monotonically_increasing_id() % (1 << 33) + F.spark_partition_id()
         ways = {name: F.coalesce(name, F.lit(1)) for name in (own, other)}
-        sized = ordered.withColumn("_turn", turn).join(hot, F.xxhash64(*keys) == F.col("_key"), "left")
+        dealt = ordered.withColumns({"_turn": turn, "_key": F.xxhash64(*keys)})
+        sized = dealt.join(hot, "_key", "left")
         placed = sized.select(
             *rows.columns,
             (F.col("_turn") % ways[own]).cast("int").alias(own),

@@ -31,12 +31,14 @@ def top_per_group(
     return _first_of_each(rows, groups, n, order, rank)
 
 
-def number_rows(rows: DataFrame, order: Order, name: str, ranges: Column | None = None) -> DataFrame:
+def number_rows(
+    rows: DataFrame, order: Order, name: str, ranges: Column | None = None
+) -> DataFrame:
     """Put the column ``name`` in front: each row's place in ``order``, from 0, without gaps.
 
     Rows are sorted in ranges, and each range adds the sizes of those before it. Rows that tie are
     also ranged by their input partition, so that a flood of copies fills several ranges. These
-    hold equally many rows, unless ``ranges`` gives each row a shuffle task that rises with ``order``.
+    hold equally many rows, unless ``ranges`` names each row's shuffle task, rising with ``order``.
     """
     full_order, parts = [*order, "_part"], rows.withColumn("_part", F.spark_partition_id())
     if ranges is None:

@@ -96,7 +96,8 @@ def renumber(vectors: DataFrame, moves: DataFrame) -> DataFrame:
     small = collect_if_small(moves, max_broadcast_bytes(spark) // _BYTES_PER_MOVE)
     if small is None:
         rows = identify_rows(vectors, "_row")
-        entries = to_entries(rows.select("_row", *VECTOR_COLUMNS)).toDF("_row", "term", "term_count")
+        entries = to_entries(rows.select("_row", *VECTOR_COLUMNS))
+        entries = entries.toDF("_row", "term", "term_count")
         owners, places = rows.drop(*VECTOR_COLUMNS), moves.toDF("term", "term_index")
         return attach_count_vectors(owners, entries, places, "_row").select(vectors.columns)
     shared = spark.sparkContext.broadcast(small)

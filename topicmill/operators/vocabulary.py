@@ -21,7 +21,8 @@ def build_vocabulary(
     if min_doc_count > 1:
         counts = counts.where(F.col("doc_count") >= min_doc_count)
     scratch = Relay(counts.sparkSession)
-    numbered = number_rows(_without_long_tail(scratch.store(counts), max_terms), order, "term_index")
+    candidates = _without_long_tail(scratch.store(counts), max_terms)
+    numbered = number_rows(candidates, order, "term_index")
     scratch.clear()
     return numbered.where(F.col("term_index") < max_terms)
 

@@ -1,4 +1,4 @@
-"""Jobs in which the topics come from the data: month by month, where a model fails, or by merging."""
+"""Jobs whose topics come from the data: month by month, where a model fails, or by merging."""
 
 from datetime import date
 
@@ -43,7 +43,7 @@ def track_topics(
 
     A topic whose cosine with that one reaches ``min_cosine`` continues it and inherits its
     ``first_month``; several may continue the same. All months share one vocabulary and are fitted
-    in the same passes. Saves ``vocabulary``, ``centroids`` and ``labels``; returns ``TRACK_SCHEMA``.
+    together. Saves ``vocabulary``, ``centroids`` and ``labels``; returns ``TRACK_SCHEMA``.
     """
     month = (F.year("created_at") * 12 + F.month("created_at") - 1).alias("month")
     posts = drop_nulls(posts, "text", "created_at").select("post_id", month, "text")
@@ -55,7 +55,8 @@ def track_topics(
     drawn = seeds.draw_per_group(posts, "month", k, by="post_id", ties=["text"])
     drawn = vectorizer.unit_vectors(drawn.withColumn("text", analyzer.terms("text")))
     model = _fitted(vectors, Model.from_vectors(drawn, "month"), settings)
-    labels = run.save("labels", _dated(model.label(vectors).select("month", "post_id", "cluster_id")))
+    labels = model.label(vectors, settings.metric).select("month", "post_id", "cluster_id")
+    labels = run.save("labels", _dated(labels))
     centroids = run.save("centroids", _dated(model.entries()))
 
     sizes = labels.groupBy("month", "cluster_id").agg(F.count("*").alias("n_docs"))
@@ -140,7 +141,8 @@ def merge_fine_clusters(
     # Each centroid is scored like any vector, and only the few close ones leave the task.
     own = from_entries(centroids.withColumnRenamed("cluster_id", "a"), "a")
     scored = Model.from_entries(centroids).score_all(own, "cosine")
-    close = F.filter("cluster_ids", lambda _, at: F.round(F.get("scores", at), _DECIMALS) >= min_cosine)
+    rounds_up_to_it = min_cosine - 0.5 * 10**-_DECIMALS
+    close = F.filter("cluster_ids", lambda _, place: F.get("scores", place) >= rounds_up_to_it)
     links = scored.select("a", F.explode(close).alias("b")).where(F.col("a") < F.col("b"))
     roots = materialize(connected_components(links).toDF("cluster_id", "root"))
     names = roots.groupBy("root").agg(F.min("cluster_id").alias("lowest"))

@@ -129,7 +129,7 @@ def learn_mixtures(
 
 
 def learn_latent_space(vectors: DataFrame, run: RunFolder, n_dimensions: int) -> DataFrame:
-    """Save the leading ``directions`` of the vectors, and every row's dense ``coordinates`` on them.
+    """Save the vectors' leading ``directions``, and every row's dense ``coordinates`` on them.
 
     Returns the directions as ``(component, term_index, weight, energy)`` rows.
     """

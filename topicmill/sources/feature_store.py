@@ -34,7 +34,7 @@ def as_ml_vectors(vectors: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
 def write_vectors(
     vectors: DataFrame, path: str, mode: str = "errorifexists", extra: Sequence[str] = ()
 ) -> None:
-    """Store one sparse vector per row of ``(doc_id, width, indices, weights)``, and ``extra`` columns."""
+    """Store each ``(doc_id, width, indices, weights)`` row as a sparse vector, beside ``extra``."""
     as_ml_vectors(vectors, extra).write.mode(mode).parquet(path)
 
 
@@ -91,4 +91,5 @@ def read_deliveries(spark: SparkSession, store: str) -> DataFrame:
 
 
 def _store_schema(id_column: str, vector_column: str, others: StructType) -> StructType:
-    return StructType([*StructType().add(id_column, "long").add(vector_column, VectorUDT()), *others])
+    own = StructType().add(id_column, "long").add(vector_column, VectorUDT())
+    return StructType([*own, *others])

@@ -3,7 +3,7 @@
 import json
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cache
@@ -140,6 +140,22 @@ def materialize(table: DataFrame) -> DataFrame:
     return Relay(table.sparkSession).store(table)
 
 
+@contextmanager
+def temporary_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function like :func:`materialize`, whose tables are removed when the block ends."""
+    relays = []
+
+    def store(table: DataFrame) -> DataFrame:
+        relays.append(Relay(table.sparkSession))
+        return relays[-1].store(table)
+
+    try:
+        yield store
+    finally:
+        for relay in relays:
+            relay.clear()
+
+
 class Relay:
     """Scratch space for the steps of a loop, of which only the latest is needed."""
 

@@ -56,7 +56,7 @@ class RunFolder:
         (Location(self.spark, self.path) / _FINISHED).write_note({})
 
     def is_complete(self, arguments: dict | None = None) -> bool:
-        """Whether the last run into this folder finished, and had these arguments if any are given."""
+        """Whether the last run into this folder finished, with these arguments if any are given."""
         runs = self._runs()
         if not runs or not _is_published(runs[-1]):
             return False

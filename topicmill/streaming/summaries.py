@@ -69,4 +69,5 @@ def _completed_pairs(batch: DataFrame, batch_id: int, output: Location) -> DataF
     labels.add(new_labels, batch_id)
     all_labels = labels.before(batch_id + 1, parts_of(new_documents, part))
     older_documents = documents.before(batch_id, parts_of(new_labels, part))
-    return attach_labels(new_documents, all_labels).union(attach_labels(older_documents, new_labels))
+    labelled_late = attach_labels(older_documents, new_labels)
+    return attach_labels(new_documents, all_labels).union(labelled_late)

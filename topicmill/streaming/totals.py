@@ -54,7 +54,8 @@ def daily_counts(
 
     def count_first_sightings(batch: DataFrame, batch_id: int) -> DataFrame:
         day = F.col("created_at").cast("date").alias("post_day")
-        sightings = scratch.store(topics.label(batch).select(day, "cluster_id", "post_id").distinct())
+        labelled = topics.label(batch).select(day, "cluster_id", "post_id")
+        sightings = scratch.store(labelled.distinct())
         earlier = seen.before(batch_id, parts_of(sightings, part))
         first = scratch.store(sightings.join(earlier, sightings.columns, "anti"))
         seen.add(first, batch_id)
@@ -64,7 +65,8 @@ def daily_counts(
         counts.add(lambda: count_first_sightings(batch, batch_id), batch_id)
         scratch.clear()
 
-    return for_each_batch(drop_nulls(posts.select("post_id", "created_at", "text")), output_path, handle)
+    complete = drop_nulls(posts.select("post_id", "created_at", "text"))
+    return for_each_batch(complete, output_path, handle)
 
 
 def centroid_means(
