@@ -18,7 +18,8 @@ class Writer:
         self.random = random.Random(seed)
         parts = syllables.split()
         self.vocabulary = [
-            "".join(self.random.choices(parts, k=self.random.randint(1, 4))) for _ in range(vocabulary)
+            "".join(self.random.choices(parts, k=self.random.randint(1, 4)))
+            for _ in range(vocabulary)
         ]
         self.weights = [1 / (rank + 10) for rank in range(vocabulary)]
 
@@ -53,7 +54,7 @@ def by_id(table):
 
 
 def odd_documents(spark, long_words: int = 100_000):
-    """Null, empty, blank, repeated and very long rows, beside columns with names that might clash."""
+    """Null, empty, blank, repeated and very long rows, beside columns whose names might clash."""
     rows = [(1, None), (2, ""), (3, " \n\t"), (4, "twice the same"), (4, "twice the same")]
     rows += [(None, "no id"), (None, None), (5, "é 字 𝄞\0"), (6, Writer(9).text(long_words))]
     own = {name: F.lit("own") for name in CLASHING_NAMES}

@@ -63,6 +63,13 @@ def test_split_characters_and_unknown_ids(spark, bpe, expected_ids):
     assert [row.decoded_text for row in rows] == ["𝄞", "\ufffd", "\ufffd" * 3, ""]
 
 
+def test_malformed_utf8_is_replaced(spark, bpe):
+    # The byte in the middle is corrupted on purpose.
+    documents = spark.sql("SELECT string(X'61FF62') AS text")
+    coded = byte_bpe.encode_and_decode(documents, bpe).drop("text")
+    assert coded.first().decoded_bytes == "a\ufffdb".encode()
+
+
 def test_empty_table(spark, bpe):
     assert byte_bpe.encode_and_decode(numbered(spark, []), bpe).collect() == []
 
@@ -72,4 +79,5 @@ def test_token_digests(spark, given_folder, given, expected_ids):
         ids = np.array(expected_ids(text), "<u4")
         return doc_id, len(ids), sha256(ids).hexdigest(), sha256(text.encode()).hexdigest()
 
-    assert_same_rows(queries.token_digests(spark, given_folder), map(digests, given.index, given.text))
+    expected = map(digests, given.index, given.text)
+    assert_same_rows(queries.token_digests(spark, given_folder), expected)

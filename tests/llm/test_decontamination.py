@@ -54,7 +54,7 @@ def test_recall_against_checking_every_planted_item(spark):
     items = [writer.text(writer.random.randint(8, 70)) for _ in range(50)]
     rates = [(n % 50, [0, 0.1, 0.2, 0.6][n // 50]) for n in range(200)]
     planted = [writer.edit(items[n], int(rate * len(items[n].split()))) for n, rate in rates]
-    texts = [f"{writer.text(n % 40)} {own.upper()}, {writer.text(30)}" for n, own in enumerate(planted)]
+    texts = [f"{writer.text(n % 40)} {p.upper()}, {writer.text(30)}" for n, p in enumerate(planted)]
     documents = numbered(spark, texts + [writer.text(300) for _ in range(200)])
     benchmark = spark.createDataFrame(enumerate(items), ITEM_SCHEMA)
     rows = by_id(flag_contamination(documents, benchmark, search=Search(block_bytes=8000)))
@@ -72,7 +72,8 @@ def test_a_loose_paraphrase_counts_only_with_its_answer(spark):
     question, answer = writer.words(40), "forty two exactly"
     loose = " ".join(question[:24] + writer.words(12))
     texts = [f"{loose} {answer}", loose, answer, *(writer.text(200) for _ in range(50))]
-    benchmark = spark.createDataFrame([(7, " ".join(question), answer)], f"{ITEM_SCHEMA}, answer string")
+    item = 7, " ".join(question), answer
+    benchmark = spark.createDataFrame([item], f"{ITEM_SCHEMA}, answer string")
     flagged = flag_contamination(numbered(spark, texts), benchmark).where("contaminated")
     assert [(row.doc_id, row.item_ids) for row in flagged.collect()] == [(0, [7])]
 
@@ -83,7 +84,8 @@ def test_odd_rows(spark):
     items = [(1, None), (2, ""), (3, "twice the same"), (4, ending), (4, ending), (None, ending)]
     flagged = flag_contamination(documents, spark.createDataFrame(items, ITEM_SCHEMA))
     rows = assert_rows_are_kept(documents, flagged, ["contaminated", "item_ids", "lcs_share"])
-    assert {n: row[-3:] for n, row in rows.items() if row[-3:] != (False, [], 0)} == {6: (True, [4], 1)}
+    assert rows.pop(6)[-3:] == (True, [4], 1)
+    assert all(row[-3:] == (False, [], 0) for row in rows.values())
 
 
 def test_empty_tables(spark):
@@ -97,7 +99,8 @@ def test_benchmark_contamination(spark, given_folder, given):
     def plain(text):
         return " ".join(re.findall(r"[^\W_]+", text.lower()))
 
-    items = pd.read_parquet(f"{given_folder}/benchmark.parquet").set_index("item_id").text.map(plain)
+    benchmark = pd.read_parquet(f"{given_folder}/benchmark.parquet").set_index("item_id")
+    items = benchmark.text.map(plain)
     expected = {
         doc_id: [item_id for item_id, item in items.items() if item in text]
         for doc_id, text in given.text.map(plain).items()

@@ -12,7 +12,7 @@ from topicmill.llm.language_id import identify_languages, learn_profiles
 
 def profile(text, size):
     padded = [f"\0{word}\0" for word in text.lower().split()]
-    grams = Counter(w[at : at + n] for w in padded for n in (1, 2, 3) for at in range(len(w) - n + 1))
+    grams = Counter(w[i : i + n] for w in padded for n in (1, 2, 3) for i in range(len(w) - n + 1))
     del grams["\0"]
     ranked = sorted(grams, key=lambda gram: (-grams[gram], len(gram), gram))
     return {gram: rank for rank, gram in enumerate(ranked[:size])}
@@ -23,7 +23,7 @@ def learn(spark, examples, **options):
 
 
 def test_distances_equal_the_definition(spark):
-    writers = {"aa": Writer(1), "bb": Writer(2, "ба ве ги ко ро la"), "cc": Writer(3, "sch ü ba ei")}
+    writers = {"aa": Writer(1), "bb": Writer(2, "ба ве ги ко la"), "cc": Writer(3, "sch ü ba ei")}
     examples = [(lang, writer.text(100).title()) for lang, writer in writers.items()] * 2
     known = {lang: profile(text, 50) for lang, text in examples}
     texts = [writer.text(size) for writer in writers.values() for size in (1, 3, 40)]
@@ -41,7 +41,8 @@ def test_distances_equal_the_definition(spark):
 
 
 def test_odd_rows_and_ties(spark):
-    profiles = learn(spark, [("zz", "same"), ("aa", "same"), (None, "x"), ("bb", None), ("cc", "1")])
+    examples = [("zz", "same"), ("aa", "same"), (None, "x"), ("bb", None), ("cc", "1")]
+    profiles = learn(spark, examples)
     assert profiles.languages == ["aa", "zz"]
     documents = odd_documents(spark)
     identified = identify_languages(documents, profiles)
@@ -63,6 +64,7 @@ def test_the_size_of_the_model_is_checked(spark):
 
 
 def test_predicted_languages(spark, given_folder, given):
-    rows = queries.predicted_languages(spark, given_folder).toPandas().set_index("doc_id").join(given)
+    predicted = queries.predicted_languages(spark, given_folder)
+    rows = predicted.toPandas().set_index("doc_id").join(given)
     assert len(rows) == len(given) and rows.score.between(0, 1).all()
     assert (rows.lang_pred == rows.lang)[rows.held_out].mean() >= 0.95

@@ -20,7 +20,8 @@ def texts():
     texts = [writer.text(150) for _ in CLEAN]
     texts += [writer.scatter(writer.text(150), ["idiot", "scum", "pathetic"]) for _ in TOXIC]
     passage, item = writer.text(60), writer.text(20)
-    texts += [texts[0], texts[1].upper(), f"{writer.text(150)}!{passage}", f"{passage}?{writer.text(150)}"]
+    texts += [texts[0], texts[1].upper()]
+    texts += [f"{writer.text(150)}!{passage}", f"{passage}?{writer.text(150)}"]
     return [*texts, passage, f"{writer.text(70)} {item} {writer.text(70)}", item]
 
 

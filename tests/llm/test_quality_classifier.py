@@ -21,7 +21,7 @@ def test_no_nearby_model_has_a_lower_hinge_loss():
     def objective(own):
         return own @ own / 2 + 0.5 * np.maximum(0, 1 - signs * (matrix @ own[:5] + own[5])).sum()
 
-    assert all(objective(best + step) > objective(best) for step in random.normal(0, 0.01, (200, 6)))
+    assert min(map(objective, best + random.normal(0, 0.01, (200, 6)))) > objective(best)
 
 
 def test_log_count_ratios():

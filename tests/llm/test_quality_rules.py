@@ -75,7 +75,8 @@ def test_without_examples_only_the_base_rules_reject(spark):
 
 
 def test_quality_verdicts(spark, given_folder, given):
-    verdicts = queries.quality_verdicts(spark, given_folder).withColumn("new", queries.held_out(3, 1))
+    verdicts = queries.quality_verdicts(spark, given_folder)
+    verdicts = verdicts.withColumn("new", queries.held_out(3, 1))
     rows = verdicts.toPandas().set_index("doc_id").join(given)
     assert list(rows[BASE].itertuples(index=False)) == list(map(base_counts, rows.text))
     assert len(rows) == len(given) and not (rows.kept & rows.base_failed).any()

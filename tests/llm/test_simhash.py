@@ -2,6 +2,7 @@
 
 import random
 import re
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -35,7 +36,8 @@ def first_reachable(nodes, links):
 
 
 def close_pairs(prints, distance=2):
-    return [(a, b) for a in prints for b in prints if (prints[a] ^ prints[b]).bit_count() <= distance]
+    pairs = combinations(prints, 2)
+    return [(a, b) for a, b in pairs if (prints[a] ^ prints[b]).bit_count() <= distance]
 
 
 @pytest.fixture(scope="module")
@@ -54,7 +56,8 @@ def test_groups_and_survivors_equal_brute_force(spark, texts):
     assert len(set(first.values())) < len(set(prints.values()))
     documents = numbered(spark, texts)
     groups = rows_of(group_near_duplicates(documents))
-    assert {n: (own % 2**64, c) for n, own, c in groups} == {n: (prints[n], first[n]) for n in prints}
+    unsigned = sorted((n, own % 2**64, component) for n, own, component in groups)
+    assert unsigned == [(n, prints[n], first[n]) for n in prints]
     assert_same_rows(drop_near_duplicates(documents), [(n, texts[n]) for n in set(first.values())])
 
 

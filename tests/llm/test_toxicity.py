@@ -13,7 +13,8 @@ from topicmill.llm.words import Words
 
 
 def predictions(documents, model):
-    return [row.predicted for row in toxicity.score_toxicity(documents, model).sort("doc_id").collect()]
+    scored = toxicity.score_toxicity(documents, model)
+    return [row.predicted for row in sorted(scored.collect())]
 
 
 def test_voters():
@@ -48,9 +49,11 @@ def test_the_label_model_finds_accuracies_and_echoes_without_labels():
 def test_logistic_regression_reaches_a_zero_gradient():
     random = np.random.default_rng(0)
     matrix, targets = random.normal(size=(100, 4)), random.random(100)
-    fitted = toxicity.logistic_regression(Features(100, *np.nonzero(matrix), matrix.ravel()), targets, 4)
+    features = Features(100, *np.nonzero(matrix), matrix.ravel())
+    fitted = toxicity.logistic_regression(features, targets, 4)
     with_bias = np.column_stack([matrix, np.ones(100)])
-    assert fitted + (sigmoid(with_bias @ fitted) - targets) @ with_bias == pytest.approx(0, abs=1e-3)
+    gradient = fitted + (sigmoid(with_bias @ fitted) - targets) @ with_bias
+    assert gradient == pytest.approx(0, abs=1e-3)
 
 
 def test_unknown_abuse_is_mined_and_a_flood_of_copies_misleads_nobody(spark):

@@ -1,6 +1,7 @@
 """URL rules against trying every rule on every URL. All addresses are made up."""
 
 import random
+import re
 
 import duckdb
 from pyspark.sql import functions as F
@@ -40,7 +41,7 @@ def test_nested_rules_over_many_ranges(spark, configure, capsys):
     expected = [(n, *own, *best_rule(*own, rules)) for n, own in enumerate(addresses)]
     assert_same_rows(judged.drop("url"), expected)
     judged.explain()
-    assert not any(word in capsys.readouterr().out for word in ("Python", "NestedLoop", "Cartesian"))
+    assert not re.search("Python|NestedLoop|Cartesian", capsys.readouterr().out)
 
 
 def test_odd_urls_and_rules(spark):
@@ -66,7 +67,7 @@ def test_odd_urls_and_rules(spark):
 
 def test_clashing_columns_and_empty_tables(spark):
     names = [*CLASHING_NAMES, "address", "host", "rule"]
-    pages = spark.range(1).select(F.lit("x://a.test/").alias("url"), *(F.lit(7).alias(n) for n in names))
+    pages = spark.sql("SELECT 'x://a.test/' AS url").withColumns(dict.fromkeys(names, F.lit(7)))
     (row,) = judge_urls(pages, small_table(spark, [], RULE_SCHEMA)).collect()
     added = {"host": "a.test", "path": "/", "rule": None, "verdict": "allow"}
     assert row.asDict() == {"url": "x://a.test/", **dict.fromkeys(names, 7), **added}

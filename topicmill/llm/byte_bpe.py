@@ -86,7 +86,8 @@ class ByteBpe:
         """The bytes behind each list of ids."""
         flat = ids.flatten().fill_null(-1).to_numpy()
         unknown = len(self._token_bytes) - 1
-        data, edges = utf8(self._token_bytes.take(np.where(flat < 0, unknown, flat.clip(0, unknown))))
+        known = np.where(flat < 0, unknown, np.minimum(flat, unknown))
+        data, edges = utf8(self._token_bytes.take(known))
         return binaries(data, edges[offsets_of(ids.value_lengths().fill_null(0).to_numpy())])
 
     def _encode_pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:

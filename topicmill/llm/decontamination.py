@@ -74,7 +74,8 @@ def find_leaks(
 
     def search_block(number: int) -> DataFrame:
         own = items.where(F.pmod(F.xxhash64(*items.columns), blocks) == number).toArrow()
-        return materialize(texts.mapInArrow(_Queries(own, space, search).match_batches, MATCH_SCHEMA))
+        queries = _Queries(own, space, search)
+        return materialize(texts.mapInArrow(queries.match_batches, MATCH_SCHEMA))
 
     return reduce(DataFrame.union, map(search_block, range(blocks)))
 
@@ -156,7 +157,7 @@ class _Queries:
         item, start, rows = space.passages.cut(words, search.item_stride)
         usable = words.per_text[item] >= search.min_item_words
         self.item, self.start = item[usable], start[usable]
-        # An item shorter than a passage fills only part of one, which lowers the cosine it can reach.
+        # An item shorter than a passage fills only part of one, which lowers its best cosine.
         filled = np.minimum(words.per_text[self.item] / space.passages.size, 1)
         self.vectors = (space.embed(rows[usable]).T / np.sqrt(filled)).astype(np.float32)
 
@@ -173,7 +174,8 @@ class _Queries:
             pattern, answer = self.patterns[item], self.answers[item]
             slack = pattern.length // 2 + self.search.document_stride
             text = words.hashes[borders[row] : borders[row + 1]]
-            near = text[max(0, start - slack) : start + pattern.length + len(answer) + slack].tolist()
+            end = start + pattern.length + len(answer)
+            near = text[max(0, start - slack) : end + slack].tolist()
             share = pattern.longest_in(near) / pattern.length
             if share >= min(self.search.min_share, self.search.min_share_with_answer):
                 answered = any(near[at : at + len(answer)] == answer for at in range(len(near)))
@@ -186,7 +188,7 @@ class _Queries:
         ]
 
     def _candidates(self, words: Words) -> Iterator[tuple[int, int, int, float]]:
-        """The text, the item, where the item would start, and the cosine, for all close passages."""
+        """For each close pair of passages: text, item, where the item would start, and cosine."""
         text, start, rows = self.space.passages.cut(words, self.search.document_stride)
         step = max(64, _SCORES_AT_ONCE // max(1, len(self.item)))
         for first in range(0, len(rows), step):

@@ -81,7 +81,7 @@ class SortedFragments:
         self.has_copy = counts[kinds] > 1
 
     def repeated_spans(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The rows with a window that another row has too, and the start and end of what they cover.
+        """The rows with windows that other rows have too, and where those windows start and end.
 
         All windows of a fragment overlap in its core, so the covered bytes are one span.
         """
@@ -108,7 +108,7 @@ class SortedFragments:
     def split(self, rows: np.ndarray, finer: Shape) -> tuple[np.ndarray, dict]:
         """Cut rows into narrower fragments with longer cores, at fixed distances from the pivot.
 
-        Returns each one's row, and its ``core`` hash, ``bytes``, ``pivot`` and ``start`` in the row.
+        Returns each one's row, and its ``core`` hash, ``bytes``, ``pivot`` and ``start`` there.
         """
         first = (finer.length - self.after[rows]) // finer.width
         counts = self.before[rows] // finer.width - first + 1

@@ -18,7 +18,7 @@ _SMOOTHING = 0.1
 
 @dataclass(frozen=True)
 class LabelModel:
-    """``joint[y, i, a, j, b]``: the chance of class ``y`` with voter ``i`` at ``a``, ``j`` at ``b``.
+    """``joint[y, i, a, j, b]`` is the chance of class y with voter i in state a and j in state b.
 
     A voter fires (1) for the class in ``targets``, or abstains (0). The root is its own parent.
     """

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicmill.functions.batches import ranges
-from topicmill.llm.texts import add_columns, sliced
+from topicmill.llm.texts import add_columns, sliced, text_or_empty
 from topicmill.llm.words import fold, is_letter
 from topicmill.operators.ranking import top_per_group
 from topicmill.sources.small_tables import collect_if_small
@@ -62,8 +62,8 @@ def learn_profiles(
     ``max_languages`` full ones hold, which bounds the model that tasks receive.
     """
     counts = (
-        examples.select(F.col("lang").cast("string"), F.col("text").cast("string"))
-        .dropna()
+        examples.select(F.col("lang").cast("string"), text_or_empty())
+        .dropna(subset="lang")
         .mapInArrow(_count_by_language, "lang string, gram long, count long")
         .groupBy("lang", "gram")
         .agg(F.sum("count").alias("count"))

@@ -38,7 +38,7 @@ class Passages:
         return 1 << self.term_bits
 
     def cut(self, words: Words, stride: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The text, first word and terms of passages every ``stride`` words and at each text's end."""
+        """The text, first word and terms of passages at each stride and at each text's end."""
         room = np.maximum(words.per_text - self.size, 0)
         counts = np.where(words.per_text > 0, -(-room // stride) + 1, 0)
         text = np.repeat(np.arange(len(counts)), counts)

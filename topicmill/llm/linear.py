@@ -61,7 +61,7 @@ class ClassCounts:
             .toArrow()
         )
         index = table["index"].to_numpy()
-        counts = (np.bincount(index, table[name].to_numpy(), width) for name in table.schema.names[1:])
+        counts = (np.bincount(index, column.to_numpy(), width) for column in table.columns[1:])
         return cls(*counts)
 
     def log_ratios(self, smoothing: float = 1.0) -> np.ndarray:

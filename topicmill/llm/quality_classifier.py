@@ -19,7 +19,7 @@ from topicmill.llm.linear import FEATURE_SCHEMA, ClassCounts, Features, fit_in_b
 from topicmill.llm.tables import labelled_sample, one_per_id
 from topicmill.llm.texts import add_columns
 from topicmill.llm.words import Words, count_buckets, is_symbol
-from topicmill.sources.folders import materialize
+from topicmill.sources.folders import temporary_tables
 
 _HASH_BITS = 20
 _WIDTH = 1 << _HASH_BITS
@@ -55,16 +55,17 @@ def learn_quality(
     """
     sample = labelled_sample(documents, labels, max_examples)
     examples = add_columns(sample, FEATURE_SCHEMA, lambda texts: indicators(texts).as_lists())
-    examples = materialize(one_per_id(examples.drop("text")))
-    counts = ClassCounts.of(examples, _WIDTH)
-    frequent = counts.positive + counts.negative >= min_examples_per_ngram
-    ratios = ClassCounts(counts.positive * frequent, counts.negative * frequent).log_ratios()
-    ratios = ratios.astype(np.float32)
+    with temporary_tables() as store:
+        examples = store(one_per_id(examples.drop("text")))
+        counts = ClassCounts.of(examples, _WIDTH)
+        frequent = counts.positive + counts.negative >= min_examples_per_ngram
+        ratios = ClassCounts(counts.positive * frequent, counts.negative * frequent).log_ratios()
+        ratios = ratios.astype(np.float32)
 
-    def solve(features: Features, classes: np.ndarray) -> np.ndarray:
-        return dual_coordinate_descent(scale(features, ratios), 2 * classes - 1, _WIDTH, cost)
+        def solve(features: Features, classes: np.ndarray) -> np.ndarray:
+            return dual_coordinate_descent(scale(features, ratios), 2 * classes - 1, _WIDTH, cost)
 
-    return QualityModel(ratios, fit_in_blocks(examples, _WIDTH + 1, solve).astype(np.float32))
+        return QualityModel(ratios, fit_in_blocks(examples, _WIDTH + 1, solve).astype(np.float32))
 
 
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:

@@ -78,7 +78,8 @@ addresses AS (
            coalesce(regexp_extract(url, '://[^/?#]*([^?#]*)', 1), '') AS path
     FROM pages)
 SELECT page_id, host, path, domain || prefix AS rule, coalesce(verdict, 'allow') AS verdict
-FROM addresses LEFT JOIN rules ON ends_with('.' || host, '.' || domain) AND starts_with(path, prefix)
+FROM addresses
+LEFT JOIN rules ON ends_with('.' || host, '.' || domain) AND starts_with(path, prefix)
 QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
 """
 

@@ -11,7 +11,8 @@ a byte goes if a window of ``length`` bytes covers it that also starts anywhere
    every kind that it saw, cut finer and with longer cores, and step 2 repeats on those.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from topicmill.llm.fragments import Shape, SortedFragments, cut_texts
 from topicmill.llm.tables import attach, document_key
 from topicmill.llm.texts import sliced, text_or_empty, unpack
 from topicmill.operators.joins import join_counted
-from topicmill.sources.folders import materialize
+from topicmill.sources.folders import materialize, temporary_tables
 
 _KEY = "document struct<id: long, digest: long>"
 _PLACES = f"{_KEY}, core long, start int, size int, pivot int"
@@ -47,16 +48,17 @@ def find_repeats(documents: DataFrame, length: int = 200, max_group: int = 1024)
         raise ValueError("need length >= 1 and max_group >= 2")
     texts = documents.select(document_key().alias("document"), text_or_empty())
     shape = Shape(length, width=length - max(1, length // 4) + 1)
-    fragments, spans = _shared_fragments(texts, shape), None
-    while True:
-        finer = Shape(length, -(-shape.width // _NARROWING))
-        outcomes = materialize(_sort_fragments(fragments, shape, finer, max_group))
-        found = outcomes.where(F.col("end").isNotNull()).select("document", "start", "end")
-        spans = found if spans is None else spans.union(found)
-        passed_on = outcomes.where(F.col("end").isNull()).drop("end")
-        if passed_on.isEmpty():
-            return materialize(_merge(spans))
-        fragments, shape = _with_shared_cores(passed_on).withColumn("origin", F.lit(0)), finer
+    with temporary_tables() as store:
+        fragments, spans = _shared_fragments(texts, shape, store), []
+        while True:
+            finer = Shape(length, -(-shape.width // _NARROWING))
+            outcomes = store(_sort_fragments(fragments, shape, finer, max_group))
+            spans.append(outcomes.select("document", "start", "end").dropna())
+            passed_on = outcomes.where(F.col("end").isNull()).drop("end")
+            if passed_on.isEmpty():
+                return materialize(_merge(reduce(DataFrame.union, spans)))
+            fragments = _with_shared_cores(passed_on, store).withColumn("origin", F.lit(0))
+            shape = finer
 
 
 def remove_repeats(documents: DataFrame, length: int = 200, max_group: int = 1024) -> DataFrame:
@@ -114,7 +116,7 @@ def _with_remains(documents: DataFrame, name: str, length: int, max_group: int)
     return attach(documents, found, name).withColumn(name, result)
 
 
-def _shared_fragments(texts: DataFrame, shape: Shape) -> DataFrame:
+def _shared_fragments(texts: DataFrame, shape: Shape, store: Callable) -> DataFrame:
     """The fragments whose core occurs more than once, with their bytes."""
 
     def list_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,20 +124,21 @@ def _shared_fragments(texts: DataFrame, shape: Shape) -> DataFrame:
             rows, columns = cut_texts(batch["text"], shape)
             yield pa.record_batch({"document": batch["document"].take(rows), **columns})
 
-    shared = _with_shared_cores(materialize(texts.mapInArrow(list_places, _PLACES)))
+    shared = _with_shared_cores(store(texts.mapInArrow(list_places, _PLACES)), store)
     place = F.struct("core", "start", "size", "pivot", "n_alike")
-    wanted = materialize(shared.groupBy("document").agg(F.collect_set(place).alias("places")))
+    wanted = store(shared.groupBy("document").agg(F.collect_set(place).alias("places")))
     # Only the input partition tells repeated rows apart, so it helps to spread them later.
-    data = texts.withColumns({"text": F.col("text").cast("binary"), "origin": F.spark_partition_id()})
+    origin = F.spark_partition_id().alias("origin")
+    data = texts.select("document", F.col("text").cast("binary"), origin)
     places = data.join(wanted, "document").select(*data.columns, F.inline("places"))
     fragment = F.substring("text", F.col("start") + 1, F.col("size")).alias("bytes")
     return places.select("document", "start", "core", "pivot", fragment, "n_alike", "origin")
 
 
-def _with_shared_cores(fragments: DataFrame) -> DataFrame:
+def _with_shared_cores(fragments: DataFrame, store: Callable) -> DataFrame:
     """Drop the fragments whose core is unique, and add the count of the core as ``n_alike``."""
     counts = fragments.groupBy("core").agg(F.count("*").alias("n_rows"))
-    shared = materialize(counts.where(F.col("n_rows") > 1)).withColumn("n_alike", F.col("n_rows"))
+    shared = store(counts.where(F.col("n_rows") > 1)).withColumn("n_alike", F.col("n_rows"))
     return join_counted(fragments, shared, "core", F.struct("document", "start"))
 
 

@@ -24,7 +24,7 @@ from topicmill.llm.tables import attach, document_key
 from topicmill.llm.texts import add_columns, unpack
 from topicmill.operators.components import connected_components, join_up
 from topicmill.operators.joins import join_counted
-from topicmill.sources.folders import materialize
+from topicmill.sources.folders import materialize, temporary_tables
 
 _ALL_BITS = (1 << 64) - 1
 _MAX_COMPARED_BUCKET = 64
@@ -62,7 +62,7 @@ class SimHash:
         return int(np.packbits(2 * votes > len(hashes)).view("<i8")[0])
 
     def free_masks(self, mask: int) -> list[int]:
-        """Split the bits of ``mask`` into blocks, and unite each choice of those that may differ."""
+        """Split the bits of ``mask`` into blocks; unite each choice of those that may differ."""
         bits = [1 << place for place in range(64) if mask >> place & 1]
         count = min(self.blocks, len(bits))
         blocks = [sum(bits[first::count]) for first in range(count)]
@@ -89,7 +89,7 @@ def drop_near_duplicates(documents: DataFrame, rules: SimHash = SimHash()) -> Da
     rows = _grouped(documents, rules).groupBy("root", "doc_id", "document").count()
     winner = F.min_by(F.struct("document", "doc_id", "count"), order).alias("winner")
     name = private_name()
-    winners = rows.groupBy("root").agg(winner).select("winner.document", F.col("winner").alias(name))
+    winners = rows.groupBy("root").agg(winner).selectExpr("winner.document", f"winner AS {name}")
     winners = materialize(winners)
 
     def rows_of(chosen: DataFrame) -> DataFrame:
@@ -109,7 +109,7 @@ def link_fingerprints(fingerprints: DataFrame, rules: SimHash) -> DataFrame:
     """``(a, b)`` links that connect the same distinct fingerprints as all close pairs would."""
     masks = np.array(rules.free_masks(_ALL_BITS), np.uint64).view(np.int64).tolist()
     buckets = (
-        fingerprints.select("fingerprint", F.explode(F.lit(masks).cast("array<long>")).alias("free"))
+        fingerprints.withColumn("free", F.explode(F.lit(masks).cast("array<long>")))
         .groupBy("free", F.col("fingerprint").bitwiseOR(F.col("free")))
         .agg(F.collect_list("fingerprint").alias("members"))
         .where(F.size("members") > 1)
@@ -137,23 +137,28 @@ def _grouped(documents: DataFrame, rules: SimHash) -> DataFrame:
 
     keyed = documents.select("doc_id", document_key().alias("document"), "text")
     rows = materialize(add_columns(keyed, "fingerprint long", compute).drop("text"))
-    totals = [F.min("doc_id").alias("first_id"), F.count("*").alias("n_rows")]
-    distinct = materialize(rows.groupBy("fingerprint").agg(*totals))
-
-    roots = connected_components(link_fingerprints(distinct, rules)).toDF("fingerprint", "root")
-    linked = materialize(distinct.join(roots, "fingerprint"))
-    totals = [F.min("first_id").alias("component_id"), F.count("*").alias("n_rows")]
-    components = linked.groupBy("root").agg(*totals)
-    members = linked.select("fingerprint", "root")
-    named = join_counted(members, components, "root", F.col("fingerprint"))
-    classes = distinct.join(named, "fingerprint", "left").select(
-        "fingerprint",
-        "n_rows",
-        F.coalesce("root", "fingerprint").alias("root"),
-        F.coalesce("component_id", "first_id").alias("component_id"),
-    )
     spread = F.struct("doc_id", F.spark_partition_id())
-    return join_counted(rows, materialize(classes), "fingerprint", spread)
+    return join_counted(rows, _classes(rows, rules), "fingerprint", spread)
+
+
+def _classes(rows: DataFrame, rules: SimHash) -> DataFrame:
+    """Each distinct ``fingerprint`` with its ``n_rows``, its ``root`` and its ``component_id``."""
+    n_rows = F.count("*").alias("n_rows")
+    with temporary_tables() as store:
+        distinct = store(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), n_rows))
+        roots = connected_components(link_fingerprints(distinct, rules)).toDF("fingerprint", "root")
+        linked = store(distinct.join(roots, "fingerprint"))
+        components = linked.groupBy("root").agg(F.min("first_id").alias("component_id"), n_rows)
+        members = linked.select("fingerprint", "root")
+        named = join_counted(members, components, "root", F.col("fingerprint"))
+        return materialize(
+            distinct.join(named, "fingerprint", "left").select(
+                "fingerprint",
+                "n_rows",
+                F.coalesce("root", "fingerprint").alias("root"),
+                F.coalesce("component_id", "first_id").alias("component_id"),
+            )
+        )
 
 
 def _close_pairs(fingerprints: np.ndarray, free: int, rules: SimHash) -> Iterator[np.ndarray]:

@@ -10,7 +10,7 @@ from topicmill.llm.texts import text_or_empty
 def document_key() -> Column:
     """A key that is never null and tells documents apart even where ids repeat or are missing."""
     number = F.coalesce(F.col("doc_id").cast("long"), F.lit(0))
-    return F.struct(number.alias("id"), F.xxhash64(text_or_empty()).alias("digest"))
+    return F.struct(number.alias("id"), F.xxhash64("text").alias("digest"))
 
 
 def attach(documents: DataFrame, findings: DataFrame, name: str) -> DataFrame:

@@ -18,8 +18,8 @@ SLICE_BYTES = 256 << 10
 
 
 def text_or_empty() -> Column:
-    """The ``text`` column, with null read as the empty text."""
-    return F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
+    """The ``text`` column, with null read as the empty text and malformed UTF-8 as U+FFFD."""
+    return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit("")).alias("text")
 
 
 def add_columns(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from topicmill.functions.batches import lists_by_row
 from topicmill.llm.texts import add_columns
 from topicmill.llm.words import Words, count_buckets, phrase_hashes
-from topicmill.sources.folders import materialize
+from topicmill.sources.folders import temporary_tables
 
 # Everyday English abuse, by kind. Lexicons for other languages and communities are mined.
 LEXICONS = {
@@ -86,7 +86,8 @@ class Voters:
             f"mined_{part}": _among(words.hashes, self.mined_words[part::_MINED_LEXICONS])
             for part in range(_MINED_LEXICONS)
         }
-        stems = np.any([_among(words.beginnings(n), self.mined_stems) for n in _STEM_LENGTHS], axis=0)
+        beginnings = map(words.beginnings, _STEM_LENGTHS)
+        stems = np.any([_among(hashes, self.mined_stems) for hashes in beginnings], axis=0)
         any_given = np.any([np.zeros_like(stems), *given.values()], axis=0)
         any_mined = np.any(list(mined.values()), axis=0)
         cue = any_given | any_mined | stems
@@ -110,50 +111,56 @@ class Voters:
 def mine_cues(
     examples: DataFrame, max_cues: int = 2000, min_evidence: float = 5.0
 ) -> tuple[list[int], list[int]]:
-    """Hashes of the words and of the word beginnings that mark toxic ``(doc_id, label, text)`` rows.
+    """Hashes of the words and the word beginnings that mark toxic ``(doc_id, label, text)`` rows.
 
     A beginning counts in a text that has it at a high rate. A cue must be in toxic texts well more
     often than not, by a log-likelihood ratio of at least ``min_evidence`` against chance, which
     rises with the number of candidates. Each list holds the strongest ``max_cues``.
     """
+    with temporary_tables() as store:
+        counts = store(_count_cues(examples).where(F.col("toxic") > 1))
+        overall = counts.where(F.col("cue") == _ALWAYS).first()
+        if overall is None or overall.toxic == overall.total:
+            return [], []
 
-    def list_cues(texts: pa.Array) -> list:
-        words = Words(texts)
-        rows, cues, _ = count_buckets(words.text, words.hashes, _CUE_BITS)
-        long = [words.lengths > n for n in _STEM_LENGTHS]
-        beginnings = [words.beginnings(n)[own] for n, own in zip(_STEM_LENGTHS, long)]
-        holders = np.concatenate([words.text[own] for own in long])
-        stem_rows, stems, counts = count_buckets(holders, np.concatenate(beginnings), _CUE_BITS)
-        rates = 100 * counts / (words.per_text[stem_rows] + RATE_PADDING)
-        dense = (counts > 1) & (rates >= _DENSE_RATE)
-        stem_lists = lists_by_row(stem_rows[dense], stems[dense], len(texts))
-        return [words.min_hashes(), lists_by_row(rows, cues, len(texts)), stem_lists]
-
-    listed = add_columns(examples, "family long, words array<long>, stems array<long>", list_cues)
-    kinds = F.array(F.array_append("words", _ALWAYS), "stems")
-    counts = materialize(
+        base, share = overall.toxic / overall.total, F.col("toxic") / F.col("total")
+        surprise = F.coalesce((1 - share) * F.log((1 - share) / (1 - base)), F.lit(0))
+        evidence = F.col("total") * (share * F.log(share / base) + surprise)
+
+        def strongest(candidates: DataFrame) -> list[int]:
+            needed = max(min_evidence, np.log1p(candidates.count()))
+            strong = candidates.where((share >= (1 + base) / 2) & (evidence >= needed))
+            return [row.cue for row in strong.orderBy(evidence.desc(), "cue").take(max_cues)]
+
+        return strongest(counts.where(~F.col("is_stem"))), strongest(counts.where("is_stem"))
+
+
+def _count_cues(examples: DataFrame) -> DataFrame:
+    """For each possible ``cue``, its ``total`` and its ``toxic`` families of near copies."""
+    listed = add_columns(examples, "family long, words array<long>, stems array<long>", _list_cues)
+    kinds = F.create_map(F.lit(False), F.array_append("words", _ALWAYS), F.lit(True), "stems")
+    return (
         listed.groupBy("family", "label")
         .agg(F.min_by(kinds, "doc_id").alias("kinds"))
-        .select("label", F.posexplode("kinds").alias("kind", "cues"))
-        .select("label", "kind", F.explode("cues").alias("cue"))
-        .groupBy("kind", "cue")
+        .select("label", F.explode("kinds").alias("is_stem", "cues"))
+        .select("label", "is_stem", F.explode("cues").alias("cue"))
+        .groupBy("is_stem", "cue")
         .agg(F.sum("label").alias("toxic"), F.count("*").alias("total"))
-        .where(F.col("toxic") > 1)
     )
-    overall = counts.where(F.col("cue") == _ALWAYS).first()
-    if overall is None or overall.toxic == overall.total:
-        return [], []
-
-    base, share = overall.toxic / overall.total, F.col("toxic") / F.col("total")
-    surprise = F.coalesce((1 - share) * F.log((1 - share) / (1 - base)), F.lit(0))
-    evidence = F.col("total") * (share * F.log(share / base) + surprise)
 
-    def strongest(candidates: DataFrame) -> list[int]:
-        needed = max(min_evidence, np.log1p(candidates.count()))
-        strong = candidates.where((share >= (1 + base) / 2) & (evidence >= needed))
-        return [row.cue for row in strong.orderBy(evidence.desc(), "cue").take(max_cues)]
 
-    return strongest(counts.where("kind = 0")), strongest(counts.where("kind = 1"))
+def _list_cues(texts: pa.Array) -> list:
+    """Each text's family, its distinct words, and the beginnings that it has at a high rate."""
+    words = Words(texts)
+    rows, cues, _ = count_buckets(words.text, words.hashes, _CUE_BITS)
+    long = [words.lengths > n for n in _STEM_LENGTHS]
+    beginnings = [words.beginnings(n)[own] for n, own in zip(_STEM_LENGTHS, long)]
+    holders = np.concatenate([words.text[own] for own in long])
+    stem_rows, stems, counts = count_buckets(holders, np.concatenate(beginnings), _CUE_BITS)
+    rates = 100 * counts / (words.per_text[stem_rows] + RATE_PADDING)
+    dense = (counts > 1) & (rates >= _DENSE_RATE)
+    stem_lists = lists_by_row(stem_rows[dense], stems[dense], len(texts))
+    return [words.min_hashes(), lists_by_row(rows, cues, len(texts)), stem_lists]
 
 
 def _cues(hashes: np.ndarray) -> np.ndarray:

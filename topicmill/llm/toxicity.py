@@ -25,7 +25,7 @@ from topicmill.llm.tables import draw, labelled_sample, one_per_id, usable_label
 from topicmill.llm.texts import add_columns, text_or_empty
 from topicmill.llm.toxic_cues import LEXICONS, PATTERNS, RATE_PADDING, Ballot, Voters, mine_cues
 from topicmill.llm.words import Words, count_buckets
-from topicmill.sources.folders import materialize
+from topicmill.sources.folders import temporary_tables
 from topicmill.sources.small_tables import collect_if_small
 
 _HASH_BITS = 20
@@ -58,37 +58,21 @@ def learn_toxicity(
     patterns: Mapping[str, str] = PATTERNS,
     max_examples: int = 20_000,
 ) -> ToxicityModel:
-    """Learn from the corpus and from ``labels``, whose ``label`` is 1 (toxic) or 0; it may be empty.
+    """Learn from the corpus and from ``labels``, if any, whose ``label`` is 1 (toxic) or 0.
 
     Votes are counted over all documents. Cues are mined from at most ``max_examples`` labelled
     ones, and the classifier is fitted on the posteriors of as many. Null ids and labels are
     ignored. Without documents, the model calls every text clean.
     """
     documents = documents.select("doc_id", text_or_empty())
-    voters = Voters(*mine_cues(labelled_sample(documents, labels, max_examples)), lexicons, patterns)
-    ballots = _distinct_ballots(documents, labels, voters)
-    label_model = _learn_label_model(ballots, voters)
-
-    def as_examples(texts: pa.Array) -> list:
-        words = Words(texts)
-        ballot = voters.vote(texts, words)
-        return [label_model.posteriors(ballot.votes), *_features(words, ballot).as_lists()]
-
-    drawn = F.broadcast(draw(ballots.select("doc_id", "label"), max_examples))
-    schema = f"posterior double, {FEATURE_SCHEMA}"
-    examples = add_columns(documents.join(drawn, "doc_id"), schema, as_examples).drop("text")
-    examples = materialize(one_per_id(examples.withColumn("label", F.coalesce("label", "posterior"))))
-    counts = ClassCounts.of(examples, _WIDTH)
-    useful = (counts.positive >= 2) & (counts.positive > counts.negative)
-    useful[-_CUE_RATES:] = True
-
-    def solve(features: Features, posteriors: np.ndarray) -> np.ndarray:
-        return logistic_regression(features.only(useful), posteriors, _WIDTH)
-
-    coefficients = fit_in_blocks(examples, _WIDTH + 1, solve).astype(np.float32)
-    if not coefficients.any():
-        coefficients[-1] = -np.inf
-    return ToxicityModel(voters, label_model, coefficients)
+    mined_words, mined_stems = mine_cues(labelled_sample(documents, labels, max_examples))
+    voters = Voters(mined_words, mined_stems, lexicons, patterns)
+    with temporary_tables() as store:
+        ballots = store(_distinct_ballots(documents, labels, voters))
+        label_model = _learn_label_model(ballots, voters)
+        drawn = F.broadcast(draw(ballots.select("doc_id", "label"), max_examples))
+        examples = store(_weakly_labelled(documents.join(drawn, "doc_id"), voters, label_model))
+        return ToxicityModel(voters, label_model, _fit_classifier(examples))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -137,7 +121,7 @@ def logistic_regression(features: Features, targets: np.ndarray, width: int) ->
 
 
 def _conjugate_gradients(multiply, target: np.ndarray) -> np.ndarray:
-    """Solve ``multiply(x) = target`` for a positive definite matrix, to a hundredth of the target."""
+    """Solve ``multiply(x) = target`` for a positive definite matrix, to within a hundredth."""
     solution, residual, direction = np.zeros_like(target), target, target
     while (size := residual @ residual) > 1e-4 * (target @ target):
         image = multiply(direction)
@@ -157,7 +141,8 @@ def _distinct_ballots(documents: DataFrame, labels: DataFrame, voters: Voters) -
 
     voted = add_columns(documents, "family long, fired binary", vote).drop("text")
     labelled = voted.join(usable_labels(labels), "doc_id", "left")
-    return materialize(labelled.groupBy("family", "fired", "label").agg(F.min("doc_id").alias("doc_id")))
+    families = labelled.groupBy("family", "fired", "label")
+    return families.agg(F.min("doc_id").alias("doc_id"))
 
 
 def _learn_label_model(ballots: DataFrame, voters: Voters) -> LabelModel:
@@ -171,6 +156,33 @@ def _learn_label_model(ballots: DataFrame, voters: Voters) -> LabelModel:
     return fit_label_model(votes, counted["count"].to_numpy(), labels, voters.targets)
 
 
+def _weakly_labelled(documents: DataFrame, voters: Voters, label_model: LabelModel) -> DataFrame:
+    """Examples whose ``label`` is the known one if there is any, and otherwise the posterior."""
+
+    def compute(texts: pa.Array) -> list:
+        words = Words(texts)
+        ballot = voters.vote(texts, words)
+        return [label_model.posteriors(ballot.votes), *_features(words, ballot).as_lists()]
+
+    examples = add_columns(documents, f"posterior double, {FEATURE_SCHEMA}", compute).drop("text")
+    return one_per_id(examples.withColumn("label", F.coalesce("label", "posterior")))
+
+
+def _fit_classifier(examples: DataFrame) -> np.ndarray:
+    """Coefficients for the cue rates and for the words that are mostly found in toxic examples."""
+    counts = ClassCounts.of(examples, _WIDTH)
+    useful = (counts.positive >= 2) & (counts.positive > counts.negative)
+    useful[-_CUE_RATES:] = True
+
+    def solve(features: Features, posteriors: np.ndarray) -> np.ndarray:
+        return logistic_regression(features.only(useful), posteriors, _WIDTH)
+
+    coefficients = fit_in_blocks(examples, _WIDTH + 1, solve).astype(np.float32)
+    if not coefficients.any():
+        coefficients[-1] = -np.inf
+    return coefficients
+
+
 def _features(words: Words, ballot: Ballot) -> Features:
     """The damped rate of each hashed word, and of each kind of cue."""
     rows, indices, counts = count_buckets(words.text, words.hashes, _HASH_BITS)

@@ -18,7 +18,7 @@ from topicmill.llm.tables import count_up_to
 from topicmill.llm.texts import unpack
 from topicmill.operators.joins import join_counted
 from topicmill.session import shuffle_tasks
-from topicmill.sources.folders import materialize
+from topicmill.sources.folders import materialize, temporary_tables
 from topicmill.sources.small_tables import collect_setting
 
 RULE_SCHEMA = "verdict string, host string, path string"
@@ -31,7 +31,8 @@ _SAMPLED_KEYS_PER_RANGE = 100
 def address(url: Column) -> Column:
     """A URL's ``host``, with A-Z lowered, and ``path``; both are empty if it has no ``://``."""
     host, path = (
-        F.coalesce(F.regexp_extract(url, r"://([^/?#]*)([^?#]*)", part), F.lit("")) for part in (1, 2)
+        F.coalesce(F.regexp_extract(url, r"://([^/?#]*)([^?#]*)", group), F.lit(""))
+        for group in (1, 2)
     )
     return F.struct(_lower_ascii(host).alias("host"), path.alias("path"))
 
@@ -45,23 +46,26 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     rule is null and the verdict ``default``. A rule without a host or a verdict is ignored, and a
     null path fits all paths.
     """
-    name = private_name()
+    name, result = private_name(), private_name()
     addressed = pages.withColumn(name, address(F.col("url")))
-    addresses = materialize(addressed.groupBy(name).count().toDF("address", "n_rows"))
+    with temporary_tables() as store:
+        addresses = store(addressed.groupBy(name).count().toDF("address", "n_rows"))
+        judged = materialize(_judge(addresses, rules, default).toDF(name, "n_rows", result))
+    return unpack(join_counted(addressed, judged, name, F.spark_partition_id()).drop(name), result)
+
+
+def _judge(addresses: DataFrame, rules: DataFrame, default: str) -> DataFrame:
+    """Append to each distinct address a struct of the columns that :func:`judge_urls` adds."""
     intervals = _intervals(rules)
     depths = collect_setting(intervals.select("labels").distinct(), "depths of rule hosts")
     probes = _probes(addresses, [row.labels for row in depths])
-
     best = _sweep(probes, intervals).groupBy("address").agg(F.max("rule").alias("rule"))
-    rule, result = F.col("rule"), private_name()
     outcome = F.struct(
         "address.*",
-        F.concat(rule["host"], rule["path"]).alias("rule"),
-        F.coalesce(rule["verdict"], F.lit(default)).alias("verdict"),
+        F.concat("rule.host", "rule.path").alias("rule"),
+        F.coalesce("rule.verdict", F.lit(default)).alias("verdict"),
     )
-    judged = addresses.join(best, "address", "left").select("address", "n_rows", outcome)
-    judged = materialize(judged.toDF(name, "n_rows", result))
-    return unpack(join_counted(addressed, judged, name, F.spark_partition_id()).drop(name), result)
+    return addresses.join(best, "address", "left").select(*addresses.columns, outcome)
 
 
 def _lower_ascii(text: Column) -> Column:
@@ -73,7 +77,8 @@ def _reversed_labels(host: Column) -> Column:
 
 
 def _key(labels: Column, path: Column) -> Column:
-    return F.concat(F.array_join(labels, ".").cast("binary"), F.lit(_SEPARATOR), path.cast("binary"))
+    host = F.array_join(labels, ".")
+    return F.concat(host.cast("binary"), F.lit(_SEPARATOR), path.cast("binary"))
 
 
 def _intervals(rules: DataFrame) -> DataFrame:
@@ -125,7 +130,8 @@ def _sweep(probes: DataFrame, intervals: DataFrame) -> DataFrame:
     so_far = Window.orderBy("key", F.desc("step")).rowsBetween(Window.unboundedPreceding, 0)
     pushed = F.last(F.when(F.col("step") == 1, F.col("rule")), ignorenulls=True)
     return (
-        events.withColumn("height", F.sum("step").over(so_far.partitionBy("range")))
+        events.repartitionById(shuffle_tasks(events), "range")
+        .withColumn("height", F.sum("step").over(so_far.partitionBy("range")))
         .where(F.col("height") > 0)
         .withColumn("rule", pushed.over(so_far.partitionBy("range", "height")))
         .where(F.col("step") == 0)
