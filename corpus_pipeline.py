@@ -5,12 +5,15 @@ A stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with the
 empty texts are neither toxic nor contaminated; they count as copies of each other, so one stays.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from topicmill.llm import byte_bpe, decontamination, repeats, simhash, toxicity
 from topicmill.llm.queries import read_table, toxicity_labels
 from topicmill.operators.partitioning import spread
-from topicmill.sources.folders import materialize
+from topicmill.session import session_builder
+from topicmill.sources.folders import Relay
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -25,7 +28,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out all strings of 200 bytes that occur twice, and drop the documents that this empties."""
+    """Cut out all strings of 200 bytes that occur twice, and drop documents that this empties."""
     return repeats.cut_repeats(docs, length=200)
 
 
@@ -50,7 +53,20 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take ``documents`` through all stages. Each result is written as Parquet and read again."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs, results = read_table(spark, sf_dir, "documents"), Relay(spark)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = results.store(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on the folder named on the command line, and save the tokens."""
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("tables", help="folder with documents, labels and benchmark as Parquet")
+    parser.add_argument("output", help="new folder for the tokenized documents")
+    arguments = parser.parse_args()
+    run(session_builder().getOrCreate(), arguments.tables).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
