@@ -9,6 +9,8 @@ from tests import made_up
 from topicmill.queries.tables import SCHEMAS
 from topicmill.session import local_session
 
+JVM_FOR_SHORT_JOBS = ["-XX:TieredStopAtLevel=1", "-XX:ReservedCodeCacheSize=256m"]
+
 
 def pytest_addoption(parser):
     parser.addoption(
@@ -35,6 +37,7 @@ def spark(tmp_path_factory):
     """Started elsewhere, so that tasks cannot import the package from the working directory."""
     with pytest.MonkeyPatch.context() as patch:
         patch.chdir(tmp_path_factory.mktemp("spark"))
+        patch.setenv("JAVA_TOOL_OPTIONS", " ".join(JVM_FOR_SHORT_JOBS), prepend=" ")
         return local_session(cores=2)
 
 

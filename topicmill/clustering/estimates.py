@@ -50,7 +50,9 @@ def estimate_run_errors(
             sse, members_per_id = found.get(k, (0.0, 1.0))
             if rate < 1 and rate * sse < needed(k, members_per_id):
                 rates[k] = min(1.0, _GROWTH * rate)
-            elif rates.pop(k) and k in found:
+                continue
+            del rates[k]
+            if k in found:
                 estimates.append((k, sse, rate))
     return small_table(vectors.sparkSession, estimates, "k int, est_sse double, rate double")
 

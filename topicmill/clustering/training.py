@@ -37,7 +37,7 @@ TASK_ENTRIES = 1 << 23
 _BLOCK_BYTES = 4 << 20
 _MIN_TASK_ENTRIES = 1 << 18
 # Fits that would all go into one broadcast still form a few waves, whose work can then overlap.
-_OVERLAPPING_WAVES = 4
+_MAX_WAVE_SHARE = 0.22
 _MIN_WAVE_CELLS = 1 << 23
 
 
@@ -70,7 +70,7 @@ class TrainingSet:
 
     def plan_waves(self, model: Model) -> tuple[list[Model], Model]:
         """The groups of fits that share a pass, and the fits that have to go block by block."""
-        wave_cells = max(_MIN_WAVE_CELLS, self._cells(model) // (_OVERLAPPING_WAVES - 1))
+        wave_cells = max(_MIN_WAVE_CELLS, int(_MAX_WAVE_SHARE * self._cells(model)))
         return model.plan_waves(self.width, wave_cells)
 
     def vectors(self) -> DataFrame:

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 MAX_BROADCAST_BYTES = "spark.topicmill.maxBroadcastBytes"
 DEFAULT_MAX_BROADCAST_BYTES = 256 << 20
+MAX_SETTING_ROWS = "spark.topicmill.maxSettingRows"
+DEFAULT_MAX_SETTING_ROWS = 100_000
 
 
 def max_broadcast_bytes(spark: SparkSession) -> int:
@@ -35,6 +37,7 @@ def local_session(cores: int, memory: str = "4g") -> SparkSession:
         .config("spark.sql.shuffle.partitions", cores)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.log.level", "ERROR")
         .getOrCreate()
     )

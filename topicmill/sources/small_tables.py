@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
 
-MAX_SETTING_ROWS = 100_000
+from topicmill.session import DEFAULT_MAX_SETTING_ROWS, MAX_SETTING_ROWS
 
 
 def collect_if_small(table: DataFrame, max_rows: int) -> pa.Table | None:
@@ -17,9 +17,10 @@ def collect_if_small(table: DataFrame, max_rows: int) -> pa.Table | None:
 
 def collect_setting(table: DataFrame, what: str) -> list[Row]:
     """The rows of a list that steers a job, such as stop words or run names. Fails if huge."""
-    rows = table.take(MAX_SETTING_ROWS + 1)
-    if len(rows) > MAX_SETTING_ROWS:
-        raise ValueError(f"expected at most {MAX_SETTING_ROWS} {what}")
+    limit = int(table.sparkSession.conf.get(MAX_SETTING_ROWS, str(DEFAULT_MAX_SETTING_ROWS)))
+    rows = table.take(limit + 1)
+    if len(rows) > limit:
+        raise ValueError(f"there are over {limit} {what}; raise {MAX_SETTING_ROWS} to allow that")
     return rows
 
 
