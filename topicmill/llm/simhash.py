@@ -1,12 +1,14 @@
 """Near-duplicate detection by SimHash fingerprints and pigeonhole blocks.
 
 After Manku, Jain and Das Sarma, "Detecting Near-Duplicates for Web Crawling" (2007). The 64 bits
-are split into blocks. Fingerprints that differ in at most ``d`` bits differ in at most ``d``
-blocks, so they meet when joined on the other blocks, for some choice of those ``d``.
-
-Only distinct fingerprints are joined, so exact copies cost one row. With the defaults a join key
-has at least 42 bits: chance meetings stay rare among trillions of documents, and a bucket can
-never exceed 2**22 fingerprints. A crowded bucket is split by the same principle again.
+are split into ``3 * d`` blocks. Fingerprints that differ in at most ``d`` bits differ in at most
+``d`` blocks, so they meet when joined on the other blocks, for some choice of those ``d``. That
+takes 15 keys per fingerprint for two bits, and 84 for three.
+
+Only distinct fingerprints are joined, so exact copies cost one row. A key has two thirds of the
+bits: chance meetings stay rare among trillions of documents, and a bucket has room for only about
+2**22 fingerprints. A crowded bucket is split by the same principle again, and it passes on a
+spanning forest of its close pairs, never all of them.
 """
 
 from collections.abc import Iterator
@@ -27,6 +29,7 @@ from topicmill.operators.joins import join_counted
 from topicmill.sources.folders import materialize, temporary_tables
 
 _ALL_BITS = (1 << 64) - 1
+_BLOCKS_PER_DIFFERING_BIT = 3
 _MAX_COMPARED_BUCKET = 64
 _SHINGLES_AT_ONCE = 1 << 16
 
@@ -37,12 +40,11 @@ class SimHash:
 
     shingle_words: int = 3
     max_distance: int = 2
-    blocks: int = 6
     seed: int = 42
 
     def __post_init__(self):
-        if self.shingle_words < 1 or not 0 <= self.max_distance < self.blocks <= 64:
-            raise ValueError("need shingle_words >= 1 and 0 <= max_distance < blocks <= 64")
+        if self.shingle_words < 1 or self.max_distance < 0:
+            raise ValueError("need shingle_words >= 1 and max_distance >= 0")
 
     def fingerprint(self, text: bytes) -> int:
         """The bits that are set in over half of the XXH64 hashes of the text's shingles.
@@ -64,7 +66,7 @@ class SimHash:
     def free_masks(self, mask: int) -> list[int]:
         """Split the bits of ``mask`` into blocks; unite each choice of those that may differ."""
         bits = [1 << place for place in range(64) if mask >> place & 1]
-        count = min(self.blocks, len(bits))
+        count = min(_BLOCKS_PER_DIFFERING_BIT * self.max_distance, len(bits))
         blocks = [sum(bits[first::count]) for first in range(count)]
         return [sum(chosen) for chosen in combinations(blocks, self.max_distance)]
 
@@ -176,6 +178,9 @@ def _close_pairs(fingerprints: np.ndarray, free: int, rules: SimHash) -> Iterato
         places = places[following[places] >= gap]
         pair = np.stack([members[places], members[places + gap]])
         pairs.append(pair[:, np.bitwise_count(pair[0] ^ pair[1]) <= rules.max_distance])
+        if sum(own.size for own in pairs) > len(members):
+            yield np.hstack(pairs)
+            pairs = []
     if pairs:
         yield np.hstack(pairs)
     if crowded.any():
