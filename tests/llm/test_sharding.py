@@ -61,6 +61,16 @@ def test_weights_are_even_although_one_cell_holds_most_rows(grid):
     assert_slots_are_gapless(rows)
 
 
+def test_long_documents_do_not_pile_up_in_one_task(spark, configure):
+    configure("spark.sql.shuffle.partitions", 5)
+    sizes = spark.range(20_000).selectExpr("id AS doc_id", "if(id % 10 = 0, 3000, 10) AS n_chars")
+    documents = sizes.withColumn("text", F.expr("repeat('x', n_chars)"))
+    sharded = sharding.assign_shards(documents, ["n_chars"], 3)
+    files = spark.read.parquet(*sharded.inputFiles()).groupBy("_metadata.file_name")
+    totals = [row[1] for row in files.agg(F.sum("row.n_chars")).collect()]
+    assert max(totals) < 0.4 * sum(totals)
+
+
 def test_odd_rows_and_more_shards_than_rows(spark):
     documents = odd_documents(spark).withColumn("shard", F.lit("stale"))
     sharded = sharding.assign_shards(documents, ["doc_id", "weight"], 24, bits=3)

@@ -11,11 +11,16 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from topicmill.llm.tables import count_up_to
-from topicmill.llm.texts import text_or_empty
+from topicmill.clustering.seeds import uniform
+from topicmill.llm.tables import count_up_to, document_key
 from topicmill.operators.ranking import number_rows
 from topicmill.session import shuffle_tasks
 
+# The input partition comes last, so that even a flood of repeated rows can fill several ranges.
+_ORDER = ["curve_index", "key.digest", "key.id", "origin"]
+_BYTES_BESIDES_TEXT = 100
+_SAMPLED_ROWS_PER_RANGE = 100
+
 
 def assign_shards(
     documents: DataFrame,
@@ -37,12 +42,13 @@ def assign_shards(
     cells = _cells(documents, dimensions, bits)
     indexed = documents.select(
         F.struct("*").alias("row"),
-        F.xxhash64(text_or_empty()).alias("digest"),
+        document_key().alias("key"),
+        F.spark_partition_id().alias("origin"),
+        (F.coalesce(F.octet_length("text"), F.lit(0)) + _BYTES_BESIDES_TEXT).alias("bytes"),
         F.greatest(F.lit(1 if weight is None else weight), F.lit(1)).cast("long").alias("weight"),
         hilbert_index(cells, bits).alias("curve_index"),
     )
-    ordered = ["curve_index", "digest", "row.doc_id", "weight"]
-    numbered = number_rows(indexed, ordered, "position")
+    numbered = number_rows(indexed, [*_ORDER, "weight"], "position", _ranges_by_bytes(indexed))
 
     firsts = _run_starts(numbered.select("position", "weight"), shards)
     starts = F.lit([first.position for first in firsts]).cast("array<long>")
@@ -67,7 +73,9 @@ def write_shards(sharded: DataFrame, path: str) -> DataFrame:
 def shard_bounds(sharded: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     """The manifest for pruning: each shard's ``n_rows`` and ``min_``/``max_`` of each dimension."""
     bounds = [
-        bound(name).alias(f"{bound.__name__}_{name}") for name in dimensions for bound in (F.min, F.max)
+        bound(name).alias(f"{prefix}_{name}")
+        for name in dimensions
+        for prefix, bound in (("min", F.min), ("max", F.max))
     ]
     return sharded.groupBy("shard").agg(F.count("*").alias("n_rows"), *bounds)
 
@@ -79,7 +87,8 @@ def hilbert_index(coordinates: Sequence[Column], bits: int) -> Column:
     the lower bits are mirrored or swapped as the curve turns. Interleaved, the bits are then the
     Gray code of the index.
     """
-    steps = F.lit([[level, axis] for level in range(bits)[::-1] for axis in range(len(coordinates))])
+    axes = range(len(coordinates))
+    steps = F.lit([[level, axis] for level in reversed(range(bits)) for axis in axes])
 
     def bit(point: Column, step: Column) -> Column:
         return F.getbit(point[step[1]], step[0])
@@ -104,6 +113,20 @@ def hilbert_index(coordinates: Sequence[Column], bits: int) -> Column:
     return F.aggregate(steps, F.array(*coordinates).cast("array<int>"), turn, decode)
 
 
+def _ranges_by_bytes(indexed: DataFrame) -> Column:
+    """Each row's range of the sort. Long documents lie together, so equal counts would not do.
+
+    The borders come from rows drawn with chances in proportion to their bytes. They decide which
+    task sorts a row, never where it ends up.
+    """
+    place, lot = F.array(*_ORDER), F.ln(uniform(0, "key", "origin")) / F.col("bytes")
+    drawn = indexed.select(place.alias("place"), lot.alias("lot")).orderBy(F.desc("lot"))
+    size = shuffle_tasks(indexed) * _SAMPLED_ROWS_PER_RANGE
+    sample = sorted(row.place for row in drawn.take(size))
+    borders = sample[_SAMPLED_ROWS_PER_RANGE::_SAMPLED_ROWS_PER_RANGE]
+    return count_up_to(place, F.lit(borders).cast("array<array<long>>"), len(borders))
+
+
 def _cells(documents: DataFrame, dimensions: Sequence[str], bits: int) -> list[Column]:
     """Each dimension's cell, from exact counts of its values in one pass over all rows."""
     names = [f"value{number}" for number in range(len(dimensions))]
@@ -123,7 +146,7 @@ def _cells(documents: DataFrame, dimensions: Sequence[str], bits: int) -> list[C
 
 
 def _run_starts(numbered: DataFrame, runs: int) -> list[Row]:
-    """Cut rows in order of ``position`` into runs of even ``weight``: the first row of each ``run``.
+    """Cut rows by ``position`` into runs of even ``weight``; return the first row of each ``run``.
 
     A row belongs to the run in which its middle falls. Running sums are taken within blocks of
     positions, one per shuffle task, and shifted by the weight of the blocks before.
