@@ -19,7 +19,8 @@ from topicmill.llm.fragments import Shape, SortedFragments, cut_texts
 from topicmill.llm.repeats import remove_repeats
 from topicmill.llm.suffix_sort import deep_shallow_order
 
-TEXTS = st.lists(st.text("ab\0é", max_size=60), min_size=1, max_size=8)
+LOOPS = st.builds(str.__mul__, st.text("ab\0é", max_size=15), st.sampled_from([1, 1, 2, 9]))
+TEXTS = st.lists(st.lists(LOOPS, max_size=4).map("".join), min_size=1, max_size=8)
 
 
 def covered_bytes(texts, length):
@@ -63,12 +64,18 @@ def test_fragments_hold_each_window_once_and_reveal_all_repeats(texts, length, w
     shape = Shape(length, min(width, length))
     rows, places = cut_texts(pa.array(texts), shape)
     spans = list(zip(rows, places["start"], places["start"] + places["size"]))
-    windows = [(row, at) for row, start, end in spans for at in range(start, end - length + 1)]
+    runs = [
+        (row, range(start, start + times * (end - start - length + 1)), times)
+        for (row, start, end), times in zip(spans, places["times"])
+    ]
+    windows = [(row, at) for row, starts, _ in runs for at in starts]
     sizes = [len(text.encode()) for text in texts]
     assert windows == [(row, at) for row, n in enumerate(sizes) for at in range(n - length + 1)]
 
     data = pa.array([texts[row].encode()[start:end] for row, start, end in spans], pa.binary())
     found = [set() for _ in texts]
+    for row, starts, times in runs:
+        found[row].update(range(starts[0], starts[-1] + length) if times > 1 else ())
     for number, start, end in zip(*SortedFragments(data, places["pivot"], shape).repeated_spans()):
         row, shift, _ = spans[number]
         found[row].update(range(shift + start, shift + end))
@@ -111,10 +118,10 @@ def test_odd_rows_and_clashing_columns(spark):
 def test_very_long_texts(spark):
     writer = Writer()
     passage = writer.text(50)
-    texts = [f"{passage} {writer.text(60_000)} {passage}", "ab" * 200_000]
+    texts = [f"{passage} {writer.text(60_000)} {passage}", "ab" * 5_000_000]
     first, second = remove_repeats(numbered(spark, texts)).orderBy("doc_id").collect()
     assert first.kept_text == texts[0][len(passage) : -len(passage)]
-    assert second.removed_spans == [(0, 400_000)]
+    assert second.removed_spans == [(0, 10_000_000)]
 
 
 def test_empty_table(spark):

@@ -42,9 +42,11 @@ class Shape:
 
 
 def cut_texts(texts: pa.Array, shape: Shape) -> tuple[np.ndarray, dict[str, np.ndarray]]:
-    """The row of every fragment, and its ``core`` hash, ``start``, ``size`` and ``pivot``.
+    """Each fragment's row, and its ``core`` hash, ``start``, ``size``, ``pivot`` and ``times``.
 
-    A window's pivot is its minimizer: the first of its possible cores with the smallest hash.
+    A window's pivot is its minimizer: the first of its possible cores with the smallest hash. Where
+    a text goes round in a short loop, the same fragment follows itself so many ``times``, and is
+    listed once.
     """
     data, borders = utf8(texts)
     pivots, firsts = _minimizers(data, shape)
@@ -52,8 +54,11 @@ def cut_texts(texts: pa.Array, shape: Shape) -> tuple[np.ndarray, dict[str, np.n
     starts = np.maximum(firsts, borders[rows])
     ends = np.append(firsts[1:] - 1 + shape.length, len(data))[: len(firsts)]
     sizes = np.minimum(ends, borders[rows + 1]) - starts
-    rows, pivots, starts, sizes = np.stack([rows, pivots, starts, sizes])[:, sizes >= shape.length]
+    whole = np.stack([rows, pivots, starts, sizes])[:, sizes >= shape.length]
+    listed = np.flatnonzero(~_echoes(data, whole[0], *whole[2:]))
+    rows, pivots, starts, sizes = whole[:, listed]
     places = {"start": starts - borders[rows], "size": sizes, "pivot": pivots - starts}
+    places["times"] = np.diff(listed, append=whole.shape[1])
     return rows, {"core": shape.core_hashes(data, pivots), **_as_int32(places)}
 
 
@@ -165,6 +170,17 @@ def _minimizers(data: np.ndarray, shape: Shape) -> tuple[np.ndarray, np.ndarray]
     return pivots[changes(pivots)], firsts[changes(pivots)]
 
 
+def _echoes(
+    data: np.ndarray, rows: np.ndarray, starts: np.ndarray, sizes: np.ndarray
+) -> np.ndarray:
+    """Whether each fragment has the same bytes as the one before it in its text."""
+    echoes, raw = ~(changes(rows) | changes(sizes) | changes(data[starts])), data.tobytes()
+    alike = np.flatnonzero(echoes)
+    pairs = zip(starts[alike - 1].tolist(), starts[alike].tolist(), sizes[alike].tolist())
+    echoes[alike] = [raw[a : a + size] == raw[b : b + size] for a, b, size in pairs]
+    return echoes
+
+
 def _slide(values: np.ndarray, size: int, combine) -> np.ndarray:
     """Combine every ``size`` consecutive values, doubling the reach in each step."""
     reach = 1

@@ -4,7 +4,7 @@ The rule is that of Lee et al., "Deduplicating Training Data Makes Language Mode
 a byte goes if a window of ``length`` bytes covers it that also starts anywhere else.
 
 1. Texts are cut into fragments (see :mod:`topicmill.llm.fragments`), and their cores are counted.
-   A fragment whose core is unique holds no repeat, and its bytes never move.
+   A fragment whose core is unique matches no other, and its bytes never move.
 2. The other fragments are dealt out by core. Each task builds suffix arrays over a bounded block of
    them, and reads the repeats off their common prefixes. Hashes only route; bytes decide.
 3. A core with too many fragments is spread over several tasks. Each passes on one fragment of
@@ -29,7 +29,7 @@ from topicmill.operators.joins import join_counted
 from topicmill.sources.folders import materialize, temporary_tables
 
 _KEY = "document struct<id: long, digest: long>"
-_PLACES = f"{_KEY}, core long, start int, size int, pivot int"
+_PLACES = f"{_KEY}, core long, start int, size int, pivot int, times int"
 # A row is either a repeated span, which has an end, or a fragment to look at again.
 _OUTCOMES = f"{_KEY}, start int, end int, core long, pivot int, bytes binary"
 _SPANS = "array<struct<start: int, end: int>>"
@@ -49,7 +49,8 @@ def find_repeats(documents: DataFrame, length: int = 200, max_group: int = 1024)
     texts = documents.select(document_key().alias("document"), text_or_empty())
     shape = Shape(length, width=length - max(1, length // 4) + 1)
     with temporary_tables() as store:
-        fragments, spans = _shared_fragments(texts, shape, store), []
+        places = store(_places(texts, shape))
+        fragments, spans = _shared_fragments(texts, places, store), [_loops(places, length)]
         while True:
             finer = Shape(length, -(-shape.width // _NARROWING))
             outcomes = store(_sort_fragments(fragments, shape, finer, max_group))
@@ -116,23 +117,35 @@ def _with_remains(documents: DataFrame, name: str, length: int, max_group: int)
     return attach(documents, found, name).withColumn(name, result)
 
 
-def _shared_fragments(texts: DataFrame, shape: Shape, store: Callable) -> DataFrame:
-    """The fragments whose core occurs more than once, with their bytes."""
+def _places(texts: DataFrame, shape: Shape) -> DataFrame:
+    """Where the fragments of all texts lie."""
 
     def list_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
             rows, columns = cut_texts(batch["text"], shape)
             yield pa.record_batch({"document": batch["document"].take(rows), **columns})
 
-    shared = _with_shared_cores(store(texts.mapInArrow(list_places, _PLACES)), store)
+    return texts.mapInArrow(list_places, _PLACES)
+
+
+def _loops(places: DataFrame, length: int) -> DataFrame:
+    """The spans of fragments that follow themselves, all of whose windows are repeats."""
+    windows = F.col("times") * (F.col("size") - length + 1)
+    end = (F.col("start") + windows + length - 1).alias("end")
+    return places.where(F.col("times") > 1).select("document", "start", end)
+
+
+def _shared_fragments(texts: DataFrame, places: DataFrame, store: Callable) -> DataFrame:
+    """The fragments whose core occurs more than once, with their bytes."""
+    shared = _with_shared_cores(places.drop("times"), store)
     place = F.struct("core", "start", "size", "pivot", "n_alike")
     wanted = store(shared.groupBy("document").agg(F.collect_set(place).alias("places")))
     # Only the input partition tells repeated rows apart, so it helps to spread them later.
     origin = F.spark_partition_id().alias("origin")
     data = texts.select("document", F.col("text").cast("binary"), origin)
-    places = data.join(wanted, "document").select(*data.columns, F.inline("places"))
+    listed = data.join(wanted, "document").select(*data.columns, F.inline("places"))
     fragment = F.substring("text", F.col("start") + 1, F.col("size")).alias("bytes")
-    return places.select("document", "start", "core", "pivot", fragment, "n_alike", "origin")
+    return listed.select("document", "start", "core", "pivot", fragment, "n_alike", "origin")
 
 
 def _with_shared_cores(fragments: DataFrame, store: Callable) -> DataFrame:
