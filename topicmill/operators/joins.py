@@ -35,7 +35,7 @@ def join_skewed(
     if not many_to_many and _will_be_broadcast(right):
         return left.join(right, list(keys))
     left, right = _with_common_key_types(left, right, keys)
-    if not (grids := _plan_grids(left, right, keys)):
+    if (grids := _plan_grids(left, right, keys)) is None:
         return left.join(right, list(keys))
     hot = F.broadcast(small_table(left.sparkSession, grids, "_key long, _lines int, _columns int"))
     cell = [*keys, "_lines", "_columns"]
@@ -65,16 +65,14 @@ def join_counted(
 ) -> DataFrame:
     """Join ``rows`` to a table with one row per ``key``, whose ``n_rows`` says how many seek it.
 
-    The rows of a frequent key are dealt over many tasks by the hash of ``spread``. Only four keys
-    per shuffle task are broadcast for this: any other has under a quarter of a task's fair share.
+    The rows of a key with over a quarter of a task's fair share are dealt out by the hash of
+    ``spread``. Such keys are broadcast; there can be only four of them per shuffle task.
     """
     tasks, salts, salt = shuffle_tasks(rows), private_name(), private_name()
-    hot = F.broadcast(
-        table.where(F.col("n_rows") > _MIN_ROWS_PER_SALT)
-        .orderBy(F.desc("n_rows"), key)
-        .limit(4 * tasks)
-        .select(key, F.ceil(F.col("n_rows") / _MIN_ROWS_PER_SALT).alias(salts))
-    )
+    quarter = table.agg(F.sum("n_rows") / (4 * tasks)).scalar()
+    frequent = table.where(F.col("n_rows") > F.greatest(quarter, F.lit(_MIN_ROWS_PER_SALT)))
+    n_salts = F.ceil(F.col("n_rows") / _MIN_ROWS_PER_SALT).alias(salts)
+    hot = F.broadcast(frequent.select(key, n_salts))
     ways = F.least(F.coalesce(salts, F.lit(1)), F.lit(tasks))
     dealt = rows.join(hot, key, "left").withColumn(salt, F.pmod(F.xxhash64(spread), ways))
     every_salt = F.explode(F.sequence(F.lit(0), ways - 1))
@@ -122,11 +120,11 @@ def copies(members: DataFrame) -> Column:
     return F.col("copies") if "copies" in members.columns else F.lit(1).cast("long")
 
 
-def _plan_grids(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[tuple]:
-    """The hash of each hot key, with the lines and columns of its grid, from exact counts.
+def _plan_grids(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[tuple] | None:
+    """The hash of each key to split, with the lines and columns of its grid, from exact counts.
 
     Keys are judged by the product of their counts. No more of them can exceed the size of a piece
-    than there are pieces, so that many are collected, however large the tables are.
+    than there are pieces, however large the tables are. Returns None if no key is hot at all.
     """
     key = F.xxhash64(*keys).alias("key")
     sides = [
@@ -137,10 +135,15 @@ def _plan_grids(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[
     counts = DataFrame.union(*sides).groupBy("key").agg(F.count_if(is_left), F.count_if(~is_left))
     size = F.col("n_left").cast("double") * F.col("n_right")
     n_pieces = _PIECES_PER_TASK * shuffle_tasks(left)
-    large = counts.toDF("key", "n_left", "n_right").where(size >= HOT_KEY_ROWS)
-    largest = large.orderBy(size.desc()).take(n_pieces)
+    hot = counts.toDF("key", "n_left", "n_right").where(size >= HOT_KEY_ROWS).persist()
+    try:
+        if (total := hot.agg(F.sum(size)).first()[0]) is None:
+            return None
+        piece = max(HOT_KEY_ROWS / 2, total / n_pieces)
+        largest = hot.where(size > piece).collect()
+    finally:
+        hot.unpersist()
 
-    piece = max(HOT_KEY_ROWS / 2, sum(row.n_left * row.n_right for row in largest) / n_pieces)
     grids = []
     for key_hash, n_left, n_right in largest:
         cells = math.ceil(n_left * n_right / piece)
