@@ -11,15 +11,13 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from topicmill.clustering.seeds import uniform
-from topicmill.llm.tables import count_up_to, document_key
+from topicmill.llm.tables import count_up_to, document_key, range_borders
 from topicmill.operators.ranking import number_rows
 from topicmill.session import shuffle_tasks
 
 # The input partition comes last, so that even a flood of repeated rows can fill several ranges.
 _ORDER = ["curve_index", "key.digest", "key.id", "origin"]
 _BYTES_BESIDES_TEXT = 100
-_SAMPLED_ROWS_PER_RANGE = 100
 
 
 def assign_shards(
@@ -114,16 +112,9 @@ def hilbert_index(coordinates: Sequence[Column], bits: int) -> Column:
 
 
 def _ranges_by_bytes(indexed: DataFrame) -> Column:
-    """Each row's range of the sort. Long documents lie together, so equal counts would not do.
-
-    The borders come from rows drawn with chances in proportion to their bytes. They decide which
-    task sorts a row, never where it ends up.
-    """
-    place, lot = F.array(*_ORDER), F.ln(uniform(0, "key", "origin")) / F.col("bytes")
-    drawn = indexed.select(place.alias("place"), lot.alias("lot")).orderBy(F.desc("lot"))
-    size = shuffle_tasks(indexed) * _SAMPLED_ROWS_PER_RANGE
-    sample = sorted(row.place for row in drawn.take(size))
-    borders = sample[_SAMPLED_ROWS_PER_RANGE::_SAMPLED_ROWS_PER_RANGE]
+    """Each row's range of the sort. Long documents lie together, so equal counts would not do."""
+    place = F.array(*_ORDER)
+    borders = range_borders(indexed, place, F.col("bytes"))
     return count_up_to(place, F.lit(borders).cast("array<array<long>>"), len(borders))
 
 

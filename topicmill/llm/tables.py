@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from topicmill.functions.names import private_name
 from topicmill.llm.texts import text_or_empty
+from topicmill.session import shuffle_tasks
+
+_SAMPLED_ROWS_PER_RANGE = 100
 
 
 def document_key() -> Column:
@@ -20,6 +23,19 @@ def attach(documents: DataFrame, findings: DataFrame, name: str) -> DataFrame:
     return documents.drop(name).join(keyed, document_key() == F.col(key), "left").drop(key)
 
 
+def range_borders(rows: DataFrame, place: Column, weight: Column) -> list:
+    """Ascending places that cut the rows into at most one range of even weight per shuffle task.
+
+    They come from about a hundred rows per task, drawn with chances in proportion to their weight,
+    and decide only which task handles a row.
+    """
+    tasks, total = shuffle_tasks(rows), rows.agg(F.sum(weight)).first()[0] or 1
+    drawn = rows.where(F.rand(0) < weight * (tasks * _SAMPLED_ROWS_PER_RANGE / total))
+    sample = sorted(row[0] for row in drawn.select(place).collect())
+    step = max(_SAMPLED_ROWS_PER_RANGE, -(-len(sample) // tasks))
+    return sample[step::step]
+
+
 def count_up_to(value: Column, ascending: Column, length: int) -> Column:
     """How many of the ``length`` sorted elements of an array are at most ``value``; 0 for null."""
 
