@@ -68,5 +68,10 @@ def one_per_id(examples: DataFrame) -> DataFrame:
 
 
 def draw(rows: DataFrame, count: int) -> DataFrame:
-    """At most ``count`` rows, chosen and ordered by the hash of their ``doc_id``."""
-    return rows.orderBy(F.xxhash64("doc_id"), *rows.columns).limit(count)
+    """At most ``count`` rows, those with the smallest hashes of their ``doc_id``.
+
+    Hashes too large to have a chance are dropped first, so about twice as many rows are merged.
+    """
+    lot = F.xxhash64("doc_id")
+    share = (2 * count + 100) / max(1, rows.count())
+    return rows.where(lot / 2.0**64 + 0.5 < share).orderBy(lot, *rows.columns).limit(count)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicmill.functions.names import private_name
-from topicmill.llm.tables import count_up_to
+from topicmill.llm.tables import count_up_to, range_borders
 from topicmill.llm.texts import unpack
 from topicmill.operators.joins import join_counted
 from topicmill.session import shuffle_tasks
@@ -25,7 +25,6 @@ RULE_SCHEMA = "verdict string, host string, path string"
 
 # Neither byte occurs in UTF-8.
 _SEPARATOR, _BEYOND = b"\xfe", b"\xff"
-_SAMPLED_KEYS_PER_RANGE = 100
 
 
 def address(url: Column) -> Column:
@@ -109,7 +108,8 @@ def _probes(addresses: DataFrame, depths: list[int]) -> DataFrame:
 
 def _sweep(probes: DataFrame, intervals: DataFrame) -> DataFrame:
     """``(address, rule)`` with the innermost rule around each probe that has one."""
-    splitters = _splitters(probes)
+    borders = range_borders(probes, F.struct("key", "salt"), F.lit(1))
+    splitters = [_place(F.lit(key), F.lit(salt)) for key, salt in borders]
 
     def range_of(key: Column, salt: Column) -> Column:
         return count_up_to(_place(key, salt), F.array(*splitters), len(splitters))
@@ -139,13 +139,5 @@ def _sweep(probes: DataFrame, intervals: DataFrame) -> DataFrame:
     )
 
 
-def _splitters(probes: DataFrame) -> list[Column]:
-    """Ascending places that cut the probes into even ranges. They steer only who sweeps what."""
-    size = shuffle_tasks(probes) * _SAMPLED_KEYS_PER_RANGE
-    sample = probes.select("key", "salt").orderBy(F.xxhash64("key", "salt")).take(size)
-    chosen = sorted(sample)[_SAMPLED_KEYS_PER_RANGE::_SAMPLED_KEYS_PER_RANGE]
-    return [_place(F.lit(key), F.lit(salt)) for key, salt in chosen]
-
-
 def _place(key: Column, salt: Column) -> Column:
     return F.struct(key.alias("key"), salt.cast("long").alias("salt"))
