@@ -1,8 +1,7 @@
 """Models and fits, broadcast whole and block by block."""
 
 import random
-from pathlib import Path
-from urllib.parse import urlparse
+from itertools import count
 
 import pytest
 from pyspark.sql import functions as F
@@ -22,7 +21,6 @@ from topicmill.clustering.tree import learn_tree
 from topicmill.operators.cluster_stats import run_errors
 from topicmill.operators.joins import attach_labels
 from topicmill.session import MAX_BROADCAST_BYTES
-from topicmill.sources.folders import scratch_folder
 
 A, B, C = {0: 0.6, 1: 0.8}, {2: 1.0}, {3: 0.8, 4: 0.6}
 
@@ -102,13 +100,14 @@ def test_tasks_grow_with_the_input_and_not_with_the_cores(spark, monkeypatch):
             assert training.vectors().rdd.getNumPartitions() == size // 10
 
 
-def test_a_fit_in_blocks_leaves_only_its_last_centroids(spark, configure):
+def test_a_fit_in_blocks_leaves_only_its_last_centroids(spark, configure, tmp_path, monkeypatch):
     configure(MAX_BROADCAST_BYTES, 0)
-    scratch = Path(urlparse(scratch_folder(spark, "test")).path).parent
-    vectors, before = random_vectors(40), set(scratch.iterdir())
+    paths = (str(tmp_path / str(number)) for number in count())
+    monkeypatch.setattr("topicmill.sources.folders.scratch_folder", lambda *_: next(paths))
+    vectors = random_vectors(40)
     start = model_of(spark, dict(enumerate(vectors[:3])))
     fit(vector_table(spark, vectors), start, Settings(max_iterations=2))
-    assert len(set(scratch.iterdir()) - before) == 1
+    assert len(list(tmp_path.iterdir())) == 1
 
 
 def test_errors_are_measured_over_stored_entries(spark, either_way):
