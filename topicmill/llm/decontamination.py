@@ -193,10 +193,11 @@ class _Queries:
         step = max(64, _SCORES_AT_ONCE // max(1, len(self.item)))
         for first in range(0, len(rows), step):
             cosines = self.space.embed(rows[first : first + step]) @ self.vectors
-            close = np.flatnonzero(cosines >= self.search.min_cosine)
-            passage, query = np.unravel_index(close, cosines.shape)
+            near = np.flatnonzero(cosines.max(axis=1, initial=-1) >= self.search.min_cosine)
+            which, query = np.nonzero(cosines[near] >= self.search.min_cosine)
+            passage = near[which]
             shift = start[first + passage] - self.start[query]
-            found = text[first + passage], self.item[query], shift, cosines.ravel()[close]
+            found = text[first + passage], self.item[query], shift, cosines[passage, query]
             yield from zip(*(column.tolist() for column in found))
 
 

@@ -83,19 +83,30 @@ def fit_latent_space(
         counts = np.bincount(rows[_run_places(rows) == 0], minlength=terms + 1)
         return np.append(counts[:terms], len(rows))
 
-    counts = _sum_over_passages(texts, passages, count_passages, np.zeros(terms + 1, np.int64))
+    counts = _sum_over_passages(texts, passages, count_passages, (terms + 1,), "i8")
     idf = np.append(np.log1p(counts[terms] / (1 + counts[:terms])), 0).astype(np.float32)
 
-    sketch = np.random.default_rng(0).standard_normal((terms + 1, dimensions + oversampling))
+    shape = terms + 1, dimensions + oversampling
+    sketch = np.random.default_rng(0).standard_normal(shape, np.float32)
     for _ in range(power_iterations + 1):
-        probe = np.linalg.qr(sketch).Q.astype(np.float32)
-        sketch = _sum_over_passages(texts, passages, _gram_times(idf, probe), np.zeros_like(probe))
+        probe = _whitened(sketch, sketch)
+        sketch = _sum_over_passages(texts, passages, _gram_times(idf, probe), probe.shape, "f4")
 
-    values, rotation = np.linalg.eigh(probe.T.astype(float) @ sketch)
-    kept = values > 1e-5 * values.max()
-    singular = np.linalg.svd(sketch @ (rotation[:, kept] / np.sqrt(values[kept])), False).U
-    seen = idf * (counts > 0)
-    return LatentSpace(passages, _unit(singular[:, :dimensions].astype(np.float32)) * seen[:, None])
+    factor = _whitened(sketch, probe)
+    singular = _whitened(factor, factor)[:, :dimensions]
+    return LatentSpace(passages, _unit(singular) * (idf * (counts > 0))[:, None])
+
+
+def _whitened(matrix: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """``matrix`` on the axes of the small matrix ``other' matrix``, divided by their roots.
+
+    The strongest axis comes first and negligible ones are left out. Against itself, this gives a
+    matrix's left singular vectors without a copy of it in double precision.
+    """
+    parts = [slice(at, at + _GATHERED_ROWS) for at in range(0, len(matrix), _GATHERED_ROWS)]
+    values, axes = np.linalg.eigh(sum(other[own].T.astype(float) @ matrix[own] for own in parts))
+    kept = np.flatnonzero(values > 1e-6 * values.max(initial=0))[::-1]
+    return matrix @ (axes[:, kept] / np.sqrt(values[kept])).astype(np.float32)
 
 
 def _gram_times(idf: np.ndarray, probe: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
@@ -112,10 +123,9 @@ def _gram_times(idf: np.ndarray, probe: np.ndarray) -> Callable[[np.ndarray], np
 
 
 def _sum_over_passages(
-    texts: DataFrame, passages: Passages, measure: Callable, zero: np.ndarray
+    texts: DataFrame, passages: Passages, measure: Callable, shape: tuple, dtype: str
 ) -> np.ndarray:
     """Add up ``measure`` over all passages. Tasks split their sum into blocks for many reducers."""
-    shape, dtype = zero.shape, zero.dtype
     ways = -(-shuffle_tasks(texts) // _SUM_BLOCKS)
     schema = "block long, way long, values binary"
 
@@ -142,7 +152,7 @@ def _sum_over_passages(
         sums = sums.repartition(*keys).mapInArrow(sum_blocks, schema)
     with freeing_shuffles(texts.sparkSession):
         data = b"".join(sums.toArrow().sort_by("block")["values"].to_pylist())
-    return np.frombuffer(data, dtype).reshape(shape) if data else zero
+    return np.frombuffer(data, dtype).reshape(shape) if data else np.zeros(shape, dtype)
 
 
 def _sorted_passages(batches: Iterator[pa.RecordBatch], passages: Passages) -> Iterator[np.ndarray]:
@@ -189,7 +199,9 @@ def _sum_by_term(vectors: np.ndarray, rows: np.ndarray, terms: int) -> np.ndarra
     holders.ravel()[ranges(firsts[:-1] * width, counts)] = by_term // width
     partial = _sum_rows(np.pad(vectors, ((0, 1), (0, 0))), holders)
     sums = np.zeros((terms, vectors.shape[1]), vectors.dtype)
-    sums[counts > 0] = np.add.reduceat(partial, firsts[:-1][counts > 0])
+    sums[counts > 0] = partial[firsts[:-1][counts > 0]]
+    for term in np.flatnonzero(counts > width).tolist():
+        np.add.reduce(partial[firsts[term] : firsts[term + 1]], out=sums[term])
     return sums
 
 
