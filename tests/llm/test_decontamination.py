@@ -78,6 +78,27 @@ def test_a_loose_paraphrase_counts_only_with_its_answer(spark):
     assert [(row.doc_id, row.item_ids) for row in flagged.collect()] == [(0, [7])]
 
 
+def test_an_excerpt_of_a_long_item_is_a_leak(spark):
+    writer = Writer()
+    item = writer.words(600)
+    excerpts = [" ".join(item[first : first + 60]) for first in (0, 271, 540)]
+    planted = [*excerpts, writer.edit(excerpts[1], 6), " ".join(item[100:120])]
+    texts = [f"{writer.text(45)} {own} {writer.text(45)}" for own in planted]
+    documents = numbered(spark, texts + [writer.text(300) for _ in range(100)])
+    benchmark = spark.createDataFrame([(7, " ".join(item))], ITEM_SCHEMA)
+    rows = by_id(flag_contamination(documents, benchmark).where("contaminated"))
+    assert sorted(rows) == [0, 1, 2, 3]
+    assert all(row.item_ids == [7] and 0.09 <= row.lcs_share <= 0.25 for row in rows.values())
+
+
+def test_a_very_long_item_is_compared_whole(spark):
+    writer = Writer()
+    item = writer.text(20_000)
+    documents = numbered(spark, [item, writer.edit(item, 2000), writer.text(20_000)])
+    rows = by_id(flag_contamination(documents, spark.createDataFrame([(7, item)], ITEM_SCHEMA)))
+    assert [rows[n].lcs_share for n in range(3)] == pytest.approx([1, 0.9, 0], abs=0.01)
+
+
 def test_odd_rows(spark):
     documents = odd_documents(spark)
     ending = " ".join(by_id(documents)[6].text.split()[-20:])

@@ -2,7 +2,8 @@
 
 Overlapping passages of every document are compared with those of the items by their cosine in a
 :mod:`~topicmill.llm.latent_space`. Around each candidate, the item is then checked word by word:
-by the longest common subsequence, and by whether its answer stands there.
+by the longest common subsequence, and by whether its answer stands there. A long item also leaks
+through an excerpt, which is checked by its own longest common subsequence.
 
 The items are the queries. They go to the tasks in blocks of a bounded size, one scan of the corpus
 per block, and no text is shuffled for the search.
@@ -11,7 +12,7 @@ per block, and no text is shuffled for the search.
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -35,6 +36,8 @@ MATCH_SCHEMA = (
 )
 
 _SCORES_AT_ONCE = 1 << 19
+# Candidates that lie this many times closer together than their item is long share one comparison.
+_PLACES_PER_ITEM = 128
 
 
 @dataclass(frozen=True)
@@ -43,14 +46,16 @@ class Search:
 
     A leak holds ``min_share`` of the item's words in order, or ``min_share_with_answer`` and the
     answer unchanged. An item without an ``answer`` is read as a cloze test: its answer is its last
-    ``ending_words`` words. Items of under ``min_item_words`` words match nothing, because any
-    corpus holds them by chance.
+    ``ending_words`` words. Of a longer item, ``min_share`` of ``excerpt_words`` consecutive words
+    are enough. Items of under ``min_item_words`` words match nothing, because any corpus holds them
+    by chance.
     """
 
     min_cosine: float = 0.6
     min_share: float = 0.7
     min_share_with_answer: float = 0.5
     ending_words: int = 4
+    excerpt_words: int = 50
     min_item_words: int = 5
     document_stride: int = 8
     item_stride: int = 4
@@ -63,7 +68,8 @@ def find_leaks(
     """The best match of each item in each document that leaks it, in ``MATCH_SCHEMA``.
 
     ``benchmark`` has an integer ``item_id``, a ``text`` and optionally an ``answer``. Case,
-    punctuation and spacing do not matter. ``first_word`` is about where the item starts.
+    punctuation and spacing do not matter. ``first_word`` is about where the item starts, and
+    ``lcs_share`` is a share of the whole item, also where only an excerpt leaks.
     """
     texts = documents.select(document_key().alias("document"), text_or_empty())
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None)
@@ -151,7 +157,7 @@ class _Queries:
         self.schema = to_arrow_schema(StructType.fromDDL(MATCH_SCHEMA))
         words = Words(items["text"])
         texts, given = _per_text(words), _per_text(Words(items["answer"]))
-        self.patterns = list(map(Subsequences, texts))
+        self.texts, self.patterns = texts, list(map(Subsequences, texts))
         self.answers = [own or text[-search.ending_words :] for own, text in zip(given, texts)]
 
         item, start, rows = space.passages.cut(words, search.item_stride)
@@ -169,35 +175,62 @@ class _Queries:
 
     def _match(self, words: Words) -> list[tuple]:
         """The row of each leaking text, followed by the other fields of its match."""
-        borders, best = offsets_of(words.per_text), {}
-        for row, item, start, cosine in self._candidates(words):
-            pattern, answer = self.patterns[item], self.answers[item]
-            slack = pattern.length // 2 + self.search.document_stride
-            text = words.hashes[borders[row] : borders[row + 1]]
-            end = start + pattern.length + len(answer)
-            near = text[max(0, start - slack) : end + slack].tolist()
-            share = pattern.longest_in(near) / pattern.length
-            if share >= min(self.search.min_share, self.search.min_share_with_answer):
-                answered = any(near[at : at + len(answer)] == answer for at in range(len(near)))
-                if answered or share >= self.search.min_share:
-                    match = (share, answered, min(cosine, 1.0), max(start, 0))
-                    best[row, item] = max(best.get((row, item), match), match)
+        texts, best = np.split(words.hashes, offsets_of(words.per_text)[1:-1]), {}
+
+        @cache
+        def compare(row: int, item: int, start: int) -> tuple[float, bool]:
+            return self._compare(texts[row], item, start)
+
+        for row, item, place, start, cosine in self._candidates(words):
+            grid = self.patterns[item].length // _PLACES_PER_ITEM + 1
+            share, answered = compare(row, item, start - start % grid)
+            leaks = answered or share >= self.search.min_share
+            if leaks or self._holds_excerpt(texts[row], item, place, start):
+                match = (share, answered, min(cosine, 1.0), max(start, 0))
+                best[row, item] = max(best.get((row, item), match), match)
         return [
             (row, self.ids[item], start, cosine, share, answered)
             for (row, item), (share, answered, cosine, start) in best.items()
         ]
 
-    def _candidates(self, words: Words) -> Iterator[tuple[int, int, int, float]]:
-        """For each close pair of passages: text, item, where the item would start, and cosine."""
+    def _compare(self, text: np.ndarray, item: int, start: int) -> tuple[float, bool]:
+        """The share of an item found around ``start``, and whether its answer confirms that."""
+        pattern, answer = self.patterns[item], self.answers[item]
+        near = self._around(text, start, pattern.length, len(answer))
+        share = pattern.longest_in(near) / pattern.length
+        if share < min(self.search.min_share, self.search.min_share_with_answer):
+            return share, False
+        starts = (at for at, word in enumerate(near) if word == answer[0])
+        return share, any(near[at : at + len(answer)] == answer for at in starts)
+
+    def _holds_excerpt(self, text: np.ndarray, item: int, place: int, start: int) -> bool:
+        """Whether the text has the part of a long item that surrounds its passage at ``place``."""
+        words, size = self.texts[item], self.search.excerpt_words
+        if len(words) <= size:
+            return False
+        first = min(max(0, place - (size - self.space.passages.size) // 2), len(words) - size)
+        excerpt, near = words[first : first + size], self._around(text, start + first, size)
+        return Subsequences(excerpt).longest_in(near) / size >= self.search.min_share
+
+    def _around(self, text: np.ndarray, start: int, length: int, more: int = 0) -> list[int]:
+        """The words in which ``length`` words from ``start`` on may lie once they are reworded."""
+        slack = length // 2 + self.search.document_stride
+        return text[max(0, start - slack) : start + length + more + slack].tolist()
+
+    def _candidates(self, words: Words) -> Iterator[tuple[int, int, int, int, float]]:
+        """Each close pair of passages, as its text, its item and three numbers.
+
+        These are the passage's place in the item, where the item would start, and the cosine.
+        """
         text, start, rows = self.space.passages.cut(words, self.search.document_stride)
         step = max(64, _SCORES_AT_ONCE // max(1, len(self.item)))
         for first in range(0, len(rows), step):
             cosines = self.space.embed(rows[first : first + step]) @ self.vectors
             near = np.flatnonzero(cosines.max(axis=1, initial=-1) >= self.search.min_cosine)
             which, query = np.nonzero(cosines[near] >= self.search.min_cosine)
-            passage = near[which]
-            shift = start[first + passage] - self.start[query]
-            found = text[first + passage], self.item[query], shift, cosines[passage, query]
+            passage, place = near[which], self.start[query]
+            shift = start[first + passage] - place
+            found = text[first + passage], self.item[query], place, shift, cosines[passage, query]
             yield from zip(*(column.tolist() for column in found))
 
 
