@@ -12,6 +12,7 @@ from tests.made_up import ODD_JSON_LINES
 from topicmill.sources import csv_files, feature_store, json_lines, summaries
 from topicmill.sources.folders import Location, Relay, scratch_folder, temporary_tables
 from topicmill.sources.small_tables import collect_if_small, collect_setting, small_table
+from topicmill.sources.runs import RunFolder
 from topicmill.sources.versioned import VersionedTable
 
 KEPT_LINES = {
@@ -121,6 +122,28 @@ def test_a_delivery_counts_once_and_only_when_complete(spark, tmp_path):
     assert feature_store.read_deliveries(spark, store).count() == 2
 
 
+@pytest.mark.parametrize("name", ["delivery=first", "version-000000000"])
+def test_a_retry_leaves_files_that_it_did_not_write(spark, tmp_path, name):
+    foreign = tmp_path / name / "foreign.txt"
+    foreign.parent.mkdir()
+    foreign.write_text("not ours")
+    vectors = vector_table(spark, [{0: 1}]).withColumn("width", F.lit(1))
+    table = VersionedTable(spark, str(tmp_path))
+    table.commit(vectors)
+    assert feature_store.append_delivery(vectors, str(tmp_path), "first")
+    assert table.read().count() == feature_store.read_deliveries(spark, str(tmp_path)).count() == 1
+    assert foreign.read_text() == "not ours"
+
+
+def test_a_run_folder_replaces_only_what_it_saved_itself(spark, tmp_path):
+    run = RunFolder(spark, str(tmp_path))
+    run.save("curve", spark.range(3))
+    assert run.save("curve", spark.range(4)).count() == 4
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        RunFolder(spark, str(tmp_path)).save("curve", spark.range(5))
+    assert run.table("curve").count() == 4
+
+
 def test_a_failed_commit_leaves_the_earlier_version(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path))
     assert table.read() is None

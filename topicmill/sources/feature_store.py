@@ -1,5 +1,6 @@
 """Parquet stores of ``(doc_id, features)`` rows, whose vectors MLlib can use as they are."""
 
+import uuid
 from collections.abc import Sequence
 from urllib.parse import quote
 
@@ -71,14 +72,15 @@ def read_vectors(
 def append_delivery(vectors: DataFrame, store: str, delivery: str) -> bool:
     """Add a named delivery to a growing store, unless it is there. Returns whether it was added.
 
-    Each delivery has its own folder, which counts once it is marked as complete. So a delivery
-    that was stopped halfway can simply be run again, and earlier ones are never touched.
+    Each attempt has its own folder, which counts once the delivery's note names it. So a delivery
+    that was stopped halfway can simply be run again, and nothing stored earlier is ever touched.
     """
     folder = Location(vectors.sparkSession, store) / f"{_DELIVERY_PREFIX}{quote(delivery, '')}"
-    if (folder / _DELIVERED).exists():
+    if _delivered(folder):
         return False
-    write_vectors(vectors, folder.path, mode="overwrite")
-    (folder / _DELIVERED).write_note({"delivery": delivery})
+    attempt = f"attempt-{uuid.uuid4().hex}"
+    write_vectors(vectors, (folder / attempt).path)
+    (folder / _DELIVERED).write_note({"delivery": delivery, "attempt": attempt})
     return True
 
 
@@ -86,8 +88,13 @@ def read_deliveries(spark: SparkSession, store: str) -> DataFrame:
     """The vectors of all complete deliveries in a store."""
     root = Location(spark, store)
     folders = [root / name for name in root.names() if name.startswith(_DELIVERY_PREFIX)]
-    complete = [folder.path for folder in folders if (folder / _DELIVERED).exists()]
-    return read_vectors(spark, *complete)
+    return read_vectors(spark, *filter(None, map(_delivered, folders)))
+
+
+def _delivered(folder: Location) -> str | None:
+    """Where a complete delivery's files lie: in the attempt that its note names, or beside it."""
+    note = (folder / _DELIVERED).read_note()
+    return None if note is None else (folder / note.get("attempt", "")).path
 
 
 def _store_schema(id_column: str, vector_column: str, others: StructType) -> StructType:

@@ -3,7 +3,7 @@
 import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,10 +24,13 @@ class RunFolder:
     A job that may be run again writes each run to a numbered folder of its own, and publishes it by
     one last note. Readers then get all datasets from the latest published run, and never anything
     of an older or an unfinished one. Nothing is deleted; :meth:`superseded` lists what may go.
+
+    Saving replaces a dataset only within the run that wrote it, and fails on any other.
     """
 
     spark: SparkSession
     path: str
+    _created: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
 
     @contextmanager
     def replacing(self, arguments: dict | None = None) -> Iterator["RunFolder"]:
@@ -79,24 +82,24 @@ class RunFolder:
         return child(self.path, self._place_of(name, current))
 
     def save(self, name: str, table: DataFrame) -> DataFrame:
-        """Replace a Parquet dataset and return it as read back."""
-        return save_table(table, self._target(name), "overwrite")
+        """Write a Parquet dataset and return it as read back."""
+        return save_table(table, self._target(name), self._mode(name))
 
     def table(self, name: str) -> DataFrame:
         """A dataset stored by :meth:`save`."""
         return self.spark.read.parquet(self.path_of(name))
 
     def save_vectors(self, vectors: DataFrame, extra: Sequence[str] = ()) -> None:
-        """Replace the ``(doc_id, width, indices, weights)`` rows, with any ``extra`` columns."""
-        feature_store.write_vectors(vectors, self._target("vectors"), "overwrite", extra)
+        """Write the ``(doc_id, width, indices, weights)`` rows, with any ``extra`` columns."""
+        feature_store.write_vectors(vectors, self._target("vectors"), self._mode("vectors"), extra)
 
     def vectors(self) -> DataFrame:
         """The stored vectors."""
         return feature_store.read_vectors(self.spark, self.path_of("vectors"))
 
     def save_labels(self, labels: DataFrame, add: bool = False) -> None:
-        """Replace all ``(k, cluster_id, doc_id)`` rows, or ``add`` those of further k."""
-        mode = "append" if add else "overwrite"
+        """Write all ``(k, cluster_id, doc_id)`` rows, or ``add`` those of further k."""
+        mode = "append" if add else self._mode("labels")
         csv_files.write_labels(labels, self._target("labels"), by_k=True, mode=mode)
 
     def labels(self) -> DataFrame:
@@ -108,8 +111,9 @@ class RunFolder:
         return csv_files.read_labels(self.spark, child(self.path_of("labels"), f"k={k}"))
 
     def save_summary(self, top_terms: DataFrame) -> None:
-        """Replace the ``(k, cluster_id, term_rank, term, freq)`` rows."""
-        summaries.write_summary(top_terms, self._target("summary"), by_k=True, mode="overwrite")
+        """Write the ``(k, cluster_id, term_rank, term, freq)`` rows."""
+        mode = self._mode("summary")
+        summaries.write_summary(top_terms, self._target("summary"), by_k=True, mode=mode)
 
     def summary(self) -> DataFrame:
         """The stored summary, one row per term."""
@@ -146,6 +150,15 @@ class RunFolder:
             raise ValueError(f"{self.path} holds whole runs; begin another one to write there")
         return child(self.path, name)
 
+    def _mode(self, name: str) -> str:
+        """Allow overwriting what this object created, or what its run wrote before it stopped."""
+        run = Location(self.spark, self.path)
+        if not (run / name).exists():
+            self._created.add(name)
+            return "errorifexists"
+        is_open = (run / _STARTED).exists() and not _is_published(run)
+        return "overwrite" if is_open or name in self._created else "errorifexists"
+
 
 def _is_published(run: Location) -> bool:
     return (run / _FINISHED).exists()
