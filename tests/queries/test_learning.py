@@ -99,12 +99,16 @@ def test_classifier_is_accurate_on_later_posts(spark, folder, fetch, stop_words)
 
 def test_topic_mixtures_are_shares_that_follow_the_known_labels(spark, folder, fetch):
     rows = learning.learn_topic_mixtures(spark, folder).collect()
-    shares = defaultdict(Counter)
+    topics, shares = [row for row in rows if row.post_id is None], defaultdict(Counter)
     for row in rows:
-        shares[row.post_id][row.topic_id] += row.share
+        if row.post_id is not None:
+            assert len(row.shares) == 12 and min(row.shares) > 0
+            assert row.topic_id == np.argmax(row.shares)
+            shares[row.post_id].update(dict(enumerate(row.shares)))
     n_texts = dict(fetch("SELECT post_id, count(*) FROM posts WHERE text IS NOT NULL GROUP BY 1"))
     assert {post_id: own.total() for post_id, own in shares.items()} == pytest.approx(n_texts)
-    assert all(row.share > 0 and len(row.topic_terms.split()) == 5 for row in rows)
+    assert sorted(row.topic_id for row in topics) == list(range(12))
+    assert all(len(row.topic_terms.split()) == 5 for row in topics)
 
     known = dict(fetch("SELECT doc_id, min(cluster_id) FROM post_labels GROUP BY 1"))
     by_topic = defaultdict(Counter)

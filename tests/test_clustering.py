@@ -295,7 +295,8 @@ def test_mixtures_in_blocks_equal_those_by_broadcast(spark, configure, monkeypat
     def shares():
         with pytest.warns(ConvergenceWarning):
             topics = mixtures.fit_mixtures(vectors, start, max_iterations=2)
-        return mixtures.topic_shares(vectors, topics)
+        listed = mixtures.topic_shares(vectors, topics)
+        return listed.selectExpr("doc_id", "topic_id", "posexplode(shares)")
 
     expected = rows_of(shares())
     configure(MAX_BROADCAST_BYTES, 0)

@@ -65,7 +65,10 @@ def term_weights(topics: Model) -> DataFrame:
 
 
 def topic_shares(count_vectors: DataFrame, topics: Model) -> DataFrame:
-    """One ``(doc_id, topic_id, share)`` row per document and topic of :func:`fit_mixtures`."""
+    """Each document's ``shares`` in the topics of :func:`fit_mixtures`, by rising topic id.
+
+    ``topic_id`` names the topic with the largest share; the lowest id wins a tie.
+    """
     vectors, topic_ids, pieces = _meet(count_vectors.select("doc_id", *VECTOR_COLUMNS), topics)
 
     def infer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,11 +76,12 @@ def topic_shares(count_vectors: DataFrame, topics: Model) -> DataFrame:
             shares = np.full((len(batch), len(topic_ids)), 1 / len(topic_ids))
             for rows, _, counts, chances in pieces(batch):
                 shares[rows] = _shares(counts, chances)
-            for topic_id, column in zip(topic_ids, shares.T):
-                columns = [batch["doc_id"], np.full(len(batch), topic_id), column]
-                yield pa.record_batch(columns, ["doc_id", "topic_id", "share"])
+            main = np.take(topic_ids, shares.argmax(axis=1))
+            offsets = np.arange(len(batch) + 1, dtype=np.int32) * len(topic_ids)
+            columns = [batch["doc_id"], main, pa.ListArray.from_arrays(offsets, shares.ravel())]
+            yield pa.record_batch(columns, ["doc_id", "topic_id", "shares"])
 
-    return vectors.mapInArrow(infer, "doc_id bigint, topic_id bigint, share double")
+    return vectors.mapInArrow(infer, "doc_id bigint, topic_id bigint, shares array<double>")
 
 
 class _ExpectedCounts(RunningSums):

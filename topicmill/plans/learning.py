@@ -113,7 +113,7 @@ def learn_mixtures(
     tolerance: float = 1e-4,
     max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
-    """Learn overlapping topics, and give each ``(doc_id, text)`` row its ``share`` in every one.
+    """Learn overlapping topics, and give each ``(doc_id, text)`` row its ``shares`` in them.
 
     The run's ``topics`` table gets the ``weight`` of each term in each topic. Weights and shares
     sum to 1; a document without known terms has equal shares.

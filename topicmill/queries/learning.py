@@ -53,7 +53,11 @@ def learn_label_classifier(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def learn_topic_mixtures(spark: SparkSession, folder: str) -> DataFrame:
-    """Each post's share in twelve overlapping topics, named by their five weightiest terms."""
+    """Twelve overlapping topics: one row per post, and one row without ``post_id`` per topic.
+
+    A post has its ``shares`` in topics 0 to 11 and the ``topic_id`` of the largest. A topic has its
+    five weightiest terms as ``topic_terms``.
+    """
     tables = Tables(spark, folder)
     posts, run = tables.post_documents(), tables.new_run()
     shares = learning.learn_mixtures(posts, run, 12, tables.analyzer.for_summaries())
@@ -61,9 +65,8 @@ def learn_topic_mixtures(spark: SparkSession, folder: str) -> DataFrame:
     entry = F.struct("rank", F.format_string("%s:%.4f", "term", "weight").alias("text"))
     terms = F.concat_ws(" ", F.sort_array(F.collect_list(entry))["text"])
     names = top.groupBy("topic_id").agg(terms.alias("topic_terms"))
-    # One short row for each of the twelve topics.
-    named = shares.join(F.broadcast(names), "topic_id", "left")
-    return named.select(F.col("doc_id").alias("post_id"), "topic_id", "share", "topic_terms")
+    by_post = shares.withColumnRenamed("doc_id", "post_id")
+    return by_post.unionByName(names, allowMissingColumns=True)
 
 
 def learn_latent_space(spark: SparkSession, folder: str) -> DataFrame:
