@@ -182,10 +182,13 @@ class _Queries:
             return self._compare(texts[row], item, start)
 
         for row, item, place, start, cosine in self._candidates(words):
-            grid = self.patterns[item].length // _PLACES_PER_ITEM + 1
+            length = self.patterns[item].length
+            grid = length // _PLACES_PER_ITEM + 1
             share, answered = compare(row, item, start - start % grid)
             leaks = answered or share >= self.search.min_share
-            if leaks or self._holds_excerpt(texts[row], item, place, start):
+            # No excerpt has more words in common with the text than the whole item has.
+            may_hold = round(share * length) / self.search.excerpt_words >= self.search.min_share
+            if leaks or (may_hold and self._holds_excerpt(texts[row], item, place, start)):
                 match = (share, answered, min(cosine, 1.0), max(start, 0))
                 best[row, item] = max(best.get((row, item), match), match)
         return [
@@ -224,8 +227,10 @@ class _Queries:
         """
         text, start, rows = self.space.passages.cut(words, self.search.document_stride)
         step = max(64, _SCORES_AT_ONCE // max(1, len(self.item)))
+        scores = np.empty((min(step, len(rows)), len(self.item)), np.float32)
         for first in range(0, len(rows), step):
-            cosines = self.space.embed(rows[first : first + step]) @ self.vectors
+            embedded = self.space.embed(rows[first : first + step])
+            cosines = np.matmul(embedded, self.vectors, out=scores[: len(embedded)])
             near = np.flatnonzero(cosines.max(axis=1, initial=-1) >= self.search.min_cosine)
             which, query = np.nonzero(cosines[near] >= self.search.min_cosine)
             passage, place = near[which], self.start[query]
