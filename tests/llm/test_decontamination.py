@@ -12,8 +12,8 @@ from hypothesis import strategies as st
 
 from tests.llm.corpora import Writer, assert_rows_are_kept, by_id, numbered, odd_documents
 from topicmill.llm import queries
-from topicmill.llm.decontamination import Search, Subsequences, flag_contamination
-from topicmill.llm.latent_space import Passages, fit_latent_space
+from topicmill.llm.decontamination import Search, Subsequences, find_leaks, flag_contamination
+from topicmill.llm.latent_space import LatentSpace, Passages, fit_latent_space
 from topicmill.llm.words import Words
 
 ITEM_SCHEMA = "item_id long, text string"
@@ -67,6 +67,42 @@ def test_recall_against_checking_every_planted_item(spark):
         assert rows[row].lcs_share <= most / len(items[n].split())
 
 
+def space_with_heavy_word(word):
+    """Random term vectors, among which this word outweighs the rest of any passage it is in."""
+    passages = Passages()
+    vectors = np.random.default_rng(0).standard_normal((passages.terms + 1, 64), np.float32)
+    vectors[passages.cut(Words(pa.array([word])), 1)[2][0, 0]] *= 100
+    vectors[passages.terms] = 0
+    return LatentSpace(passages, vectors)
+
+
+@pytest.mark.parametrize("size", [1, 7, 16, 21])
+def test_sliding_sums_are_those_of_each_passage(size):
+    random = np.random.default_rng(0)
+    vectors, terms = random.standard_normal((9, 3)), random.integers(0, 9, 40)
+    expected = vectors[np.lib.stride_tricks.sliding_window_view(terms, size)].sum(axis=1)
+    assert LatentSpace(Passages(size, 3), vectors).sliding_sums(terms) == pytest.approx(expected)
+
+
+def test_a_copy_is_found_at_every_offset_whatever_its_cosine(spark):
+    items = [" ".join(f"w{size}x{n}" for n in range(size)) for size in (5, 9, 15, 16, 20, 24)]
+    cases = [(n, offset) for n in range(len(items)) for offset in range(17)]
+    documents = numbered(spark, ["rare " * offset + items[n] + " rare" * 20 for n, offset in cases])
+    benchmark = spark.createDataFrame(enumerate(items), ITEM_SCHEMA)
+    leaks = sorted(find_leaks(documents, benchmark, space_with_heavy_word("rare")).collect())
+    assert [row.item_id for row in leaks] == [n for n, _ in cases]
+    assert all(row.lcs_share == 1 and -1 <= row.cosine <= 1 for row in leaks)
+
+
+def test_a_reworded_short_item_is_found_at_every_offset(spark):
+    item = [f"word{n}" for n in range(16)]
+    reworded = " ".join("other" + word if n % 5 == 3 else word for n, word in enumerate(item))
+    texts = ["rare " * offset + reworded + " rare" * 20 for offset in range(50)]
+    benchmark = spark.createDataFrame([(7, " ".join(item))], ITEM_SCHEMA)
+    flagged = flag_contamination(numbered(spark, texts), benchmark, space_with_heavy_word("rare"))
+    assert [(row.item_ids, row.lcs_share) for row in flagged.collect()] == [([7], 13 / 16)] * 50
+
+
 def test_a_loose_paraphrase_counts_only_with_its_answer(spark):
     writer = Writer()
     question, answer = writer.words(40), "forty two exactly"

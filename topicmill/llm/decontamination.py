@@ -1,7 +1,8 @@
 """Finding benchmark items in a corpus, copied or reworded, by latent semantic retrieval.
 
 Overlapping passages of every document are compared with those of the items by their cosine in a
-:mod:`~topicmill.llm.latent_space`. Around each candidate, the item is then checked word by word:
+:mod:`~topicmill.llm.latent_space`. Runs of a few words are also looked up exactly, so that a copy is
+a candidate whatever its cosine. Around each candidate, the item is then checked word by word:
 by the longest common subsequence, and by whether its answer stands there. A long item also leaks
 through an excerpt, which is checked by its own longest common subsequence.
 
@@ -13,7 +14,7 @@ from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache, reduce
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from topicmill.functions.batches import offsets_of
+from topicmill.functions.batches import changes, offsets_of, ranges
 from topicmill.functions.names import private_name
 from topicmill.llm.latent_space import LatentSpace, fit_latent_space
 from topicmill.llm.tables import attach, document_key
@@ -36,6 +37,8 @@ MATCH_SCHEMA = (
 )
 
 _SCORES_AT_ONCE = 1 << 19
+_SLIDING_AT_ONCE = 1 << 10
+_PAIRS_AT_ONCE = 1 << 18
 # Candidates that lie this many times closer together than their item is long share one comparison.
 _PLACES_PER_ITEM = 128
 
@@ -49,6 +52,10 @@ class Search:
     ``ending_words`` words. Of a longer item, ``min_share`` of ``excerpt_words`` consecutive words
     are enough. Items of under ``min_item_words`` words match nothing, because any corpus holds them
     by chance.
+
+    A document's passages start every ``document_stride`` words, and at every word for items so
+    short that they could fall between two of those. Any ``lookup_words`` consecutive words of an
+    item, or all words of a shorter one, make a candidate too.
     """
 
     min_cosine: float = 0.6
@@ -60,6 +67,7 @@ class Search:
     document_stride: int = 8
     item_stride: int = 4
     block_bytes: int = 2 << 20
+    lookup_words: int = 5
 
 
 def find_leaks(
@@ -149,6 +157,37 @@ class Subsequences:
         return self.length - unmatched.bit_count()
 
 
+class _Runs:
+    """An index of every run of ``size`` words in the ``chosen`` items."""
+
+    def __init__(self, items: Words, size: int, chosen: np.ndarray):
+        first, hashes = items.ngrams(size)
+        kept = np.flatnonzero(chosen[items.text[first]])
+        kept = kept[np.argsort(hashes[kept])]
+        self.size, self.hashes, first = size, hashes[kept], first[kept]
+        self.item, self.before = items.text[first], items.hashes[first - 1]
+        self.place = first - offsets_of(items.per_text)[self.item]
+        # A table of the hashes' first bits spares most runs of a text the binary search.
+        self.shift = 64 - (len(kept).bit_length() + 5)
+        self.present = np.zeros(1 << (64 - self.shift), bool)
+        self.present[self.hashes >> self.shift] = True
+
+    def shared_with(self, words: Words) -> Iterator[tuple[np.ndarray, ...]]:
+        """Where common runs of ``size`` or more words begin: text, item, and the place in each."""
+        first, hashes = words.ngrams(self.size)
+        likely = self.present.take((hashes >> self.shift).view(np.int64))
+        first, hashes, offsets = first[likely], hashes[likely], offsets_of(words.per_text)
+        low = np.searchsorted(self.hashes, hashes)
+        counts = np.searchsorted(self.hashes, hashes, "right") - low
+        borders = np.flatnonzero(changes(offsets_of(counts)[:-1] // _PAIRS_AT_ONCE)).tolist()
+        for part in map(slice, borders, [*borders[1:], len(counts)]):
+            word, entry = np.repeat(first[part], counts[part]), ranges(low[part], counts[part])
+            text, place = words.text[word], self.place[entry]
+            at = word - offsets[text]
+            begins = (at == 0) | (place == 0) | (words.hashes[word - 1] != self.before[entry])
+            yield text[begins], self.item[entry[begins]], at[begins], place[begins]
+
+
 class _Queries:
     """One block of items: their words and answers, and the vectors of their passages."""
 
@@ -166,6 +205,11 @@ class _Queries:
         # An item shorter than a passage fills only part of one, which lowers its best cosine.
         filled = np.minimum(words.per_text[self.item] / space.passages.size, 1)
         self.vectors = (space.embed(rows[usable]).T / np.sqrt(filled)).astype(np.float32)
+        self.short = words.per_text[self.item] < space.passages.size + search.document_stride
+
+        sizes = np.minimum(words.per_text, search.lookup_words)
+        sizes[words.per_text < search.min_item_words] = 0
+        self.runs = [_Runs(words, size, sizes == size) for size in set(sizes.tolist()) - {0}]
 
     def match_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
@@ -221,22 +265,66 @@ class _Queries:
         return text[max(0, start - slack) : start + length + more + slack].tolist()
 
     def _candidates(self, words: Words) -> Iterator[tuple[int, int, int, int, float]]:
-        """Each close pair of passages, as its text, its item and three numbers.
+        """Each close pair of passages and each common run, as its text, its item and three numbers.
 
-        These are the passage's place in the item, where the item would start, and the cosine.
+        These are its place in the item, where the item would start, and the cosine.
         """
+        for found in chain(self._strided(words), self._sliding(words), self._looked_up(words)):
+            yield from zip(*(column.tolist() for column in found))
+
+    def _strided(self, words: Words) -> Iterator[tuple[np.ndarray, ...]]:
+        """Candidates for the items that cover a whole passage of a text wherever they stand."""
+        queries = np.flatnonzero(~self.short)
+        vectors = self.vectors[:, queries]
         text, start, rows = self.space.passages.cut(words, self.search.document_stride)
-        step = max(64, _SCORES_AT_ONCE // max(1, len(self.item)))
-        scores = np.empty((min(step, len(rows)), len(self.item)), np.float32)
+        step = max(64, _SCORES_AT_ONCE // max(1, len(queries)))
+        scores = np.empty((min(step, len(rows)), len(queries)), np.float32)
         for first in range(0, len(rows), step):
             embedded = self.space.embed(rows[first : first + step])
-            cosines = np.matmul(embedded, self.vectors, out=scores[: len(embedded)])
+            cosines = np.matmul(embedded, vectors, out=scores[: len(embedded)])
             near = np.flatnonzero(cosines.max(axis=1, initial=-1) >= self.search.min_cosine)
-            which, query = np.nonzero(cosines[near] >= self.search.min_cosine)
-            passage, place = near[which], self.start[query]
-            shift = start[first + passage] - place
-            found = text[first + passage], self.item[query], place, shift, cosines[passage, query]
-            yield from zip(*(column.tolist() for column in found))
+            yield self._close(text[first + near], start[first + near], queries, cosines[near])
+
+    def _sliding(self, words: Words) -> Iterator[tuple[np.ndarray, ...]]:
+        """Candidates for the short items, among the passages at every word."""
+        queries, passages = np.flatnonzero(self.short), self.space.passages
+        if not len(queries):
+            return
+        vectors = self.vectors.T[queries]
+        # The texts lie end to end, each padded to at least one passage.
+        offsets = offsets_of(np.maximum(words.per_text, passages.size))
+        terms = np.full(offsets[-1], passages.terms)
+        terms[ranges(offsets[:-1], words.per_text)] = passages.numbers(words)
+        step = min(_SLIDING_AT_ONCE, max(64, _SCORES_AT_ONCE // len(queries)))
+        for first in range(0, len(terms) - passages.size + 1, step):
+            sums = self.space.sliding_sums(terms[first : first + step + passages.size - 1])
+            products, lengths = vectors @ sums.T, np.sqrt(np.vecdot(sums, sums))
+            lengths[lengths == 0] = 1
+            near = np.flatnonzero(products.max(axis=0) / lengths >= self.search.min_cosine)
+            if len(near):
+                text = np.searchsorted(offsets, first + near, "right") - 1
+                inside = first + near + passages.size <= offsets[text + 1]
+                text, near = text[inside], near[inside]
+                cosines = (products[:, near] / lengths[near]).T
+                yield self._close(text, first + near - offsets[text], queries, cosines)
+
+    def _close(
+        self, text: np.ndarray, start: np.ndarray, queries: np.ndarray, cosines: np.ndarray
+    ) -> tuple[np.ndarray, ...]:
+        """The candidates in a matrix with a row per passage of a text and a column per query."""
+        row, column = np.nonzero(cosines >= self.search.min_cosine)
+        item, place = self.item[queries[column]], self.start[queries[column]]
+        return text[row], item, place, start[row] - place, cosines[row, column]
+
+    def _looked_up(self, words: Words) -> Iterator[tuple[np.ndarray, ...]]:
+        """Candidates where a common run begins, each with the cosine of the passages there."""
+        for runs in self.runs:
+            for text, item, at, place in runs.shared_with(words):
+                query = np.searchsorted(self.item, item) + place // self.search.item_stride
+                query = np.minimum(query, np.searchsorted(self.item, item, "right") - 1)
+                starts = np.maximum(at - place + self.start[query], 0)
+                embedded = self.space.embed(self.space.passages.at(words, text, starts))
+                yield text, item, place, at - place, np.vecdot(embedded, self.vectors.T[query])
 
 
 def _per_text(words: Words) -> list[list[int]]:

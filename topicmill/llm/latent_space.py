@@ -43,11 +43,19 @@ class Passages:
         counts = np.where(words.per_text > 0, -(-room // stride) + 1, 0)
         text = np.repeat(np.arange(len(counts)), counts)
         starts = np.minimum(ranges(np.zeros_like(counts), counts) * stride, room[text])
-        numbers = np.pad((words.hashes >> (64 - self.term_bits)).astype(np.int32), (0, self.size))
+        return text, starts, self.at(words, text, starts)
+
+    def at(self, words: Words, text: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """The terms of the passages that begin at these words of these texts."""
+        numbers = np.pad(self.numbers(words), (0, self.size))
         windows = np.lib.stride_tricks.sliding_window_view(numbers, self.size)
         rows = windows[offsets_of(words.per_text)[text] + starts]
-        rows[np.arange(self.size) >= words.per_text[text, None]] = self.terms
-        return text, starts, rows
+        rows[np.arange(self.size) >= (words.per_text[text] - starts)[:, None]] = self.terms
+        return rows
+
+    def numbers(self, words: Words) -> np.ndarray:
+        """The term of each word."""
+        return (words.hashes >> (64 - self.term_bits)).astype(np.int32)
 
 
 @dataclass(frozen=True)
@@ -64,6 +72,19 @@ class LatentSpace:
         """The unit vector of each passage; zero if the corpus has none of its terms."""
         return _unit(_sum_rows(self.term_vectors, rows))
 
+    def sliding_sums(self, terms: np.ndarray) -> np.ndarray:
+        """The vector, not yet of unit length, of the passage at each place in a row of terms.
+
+        Neighbouring passages share their work: sums of 2, 4, 8, ... terms are built from halves.
+        """
+        sums = single = self.term_vectors.take(terms, axis=0)
+        width = 1
+        for bit in f"{self.passages.size:b}"[1:]:
+            sums, width = sums[:-width] + sums[width:], 2 * width
+            if bit == "1":
+                sums, width = sums[:-1] + single[width:], width + 1
+        return sums
+
 
 def fit_latent_space(
     documents: DataFrame,
