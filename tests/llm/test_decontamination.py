@@ -106,12 +106,14 @@ def test_a_reworded_short_item_is_found_at_every_offset(spark):
 def test_a_loose_paraphrase_counts_only_with_its_answer(spark):
     writer = Writer()
     question, answer = writer.words(40), "forty two exactly"
-    loose = " ".join(question[:24] + writer.words(12))
-    texts = [f"{loose} {answer}", loose, answer, *(writer.text(200) for _ in range(50))]
+    others = writer.words(12)
+    copied = " ".join(question[:24] + others)
+    loose = " ".join(question[:12] + others[:1] + question[12:24] + others[1:])
+    texts = [f"{loose} {answer}", loose, answer, copied, *(writer.text(200) for _ in range(50))]
     item = 7, " ".join(question), answer
     benchmark = spark.createDataFrame([item], f"{ITEM_SCHEMA}, answer string")
     flagged = flag_contamination(numbered(spark, texts), benchmark).where("contaminated")
-    assert [(row.doc_id, row.item_ids) for row in flagged.collect()] == [(0, [7])]
+    assert [(row.doc_id, row.item_ids) for row in sorted(flagged.collect())] == [(0, [7]), (3, [7])]
 
 
 def test_an_excerpt_of_a_long_item_is_a_leak(spark):
@@ -119,14 +121,33 @@ def test_an_excerpt_of_a_long_item_is_a_leak(spark):
     item = writer.words(600)
     excerpts = [" ".join(item[first : first + 60]) for first in (0, 271, 540)]
     planted = [*excerpts, writer.edit(excerpts[1], 6), " ".join(item[100:120])]
+    planted.append(" ".join(item[100:112]))
     texts = [f"{writer.text(45)} {own} {writer.text(45)}" for own in planted]
     documents = numbered(spark, texts + [writer.text(300) for _ in range(100)])
     benchmark = spark.createDataFrame([(7, " ".join(item))], ITEM_SCHEMA)
     rows = by_id(flag_contamination(documents, benchmark).where("contaminated"))
-    assert sorted(rows) == [0, 1, 2, 3]
+    assert sorted(rows) == [0, 1, 2, 3, 4]
+    run = rows.pop(4)
+    assert run.item_ids == [7] and 20 / 600 <= run.lcs_share < 0.09
     assert all(row.item_ids == [7] and 0.09 <= row.lcs_share <= 0.25 for row in rows.values())
 
 
+def test_a_long_unbroken_run_leaks_whatever_the_length_of_its_item(spark):
+    items = [[f"w{size}x{n}" for n in range(size)] for size in (30, 50, 51, 600)]
+    cases = [(1, 0, 30)] + [
+        (n, first, size)
+        for n, item in enumerate(items)
+        for size in (12, 13, 20)
+        for first in (0, 1, 6, len(item) - size)
+    ]
+    runs = [" ".join(items[n][first : first + size]) for n, first, size in cases]
+    texts = ["rare " * (row % 9) + run + " rare" * (row % 5) for row, run in enumerate(runs)]
+    benchmark = spark.createDataFrame(enumerate(map(" ".join, items)), ITEM_SCHEMA)
+    flagged = flag_contamination(numbered(spark, texts), benchmark, space_with_heavy_word("rare"))
+    expected = [[n] if size >= 13 else [] for n, _, size in cases]
+    assert [row.item_ids for row in sorted(flagged.collect())] == expected
+
+
 def test_a_very_long_item_is_compared_whole(spark):
     writer = Writer()
     item = writer.text(20_000)

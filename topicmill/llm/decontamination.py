@@ -1,10 +1,11 @@
 """Finding benchmark items in a corpus, copied or reworded, by latent semantic retrieval.
 
 Overlapping passages of every document are compared with those of the items by their cosine in a
-:mod:`~topicmill.llm.latent_space`. Runs of a few words are also looked up exactly, so that a copy is
+:mod:`~topicmill.llm.latent_space`. Runs of a few words are also looked up exactly, so a copy is
 a candidate whatever its cosine. Around each candidate, the item is then checked word by word:
 by the longest common subsequence, and by whether its answer stands there. A long item also leaks
-through an excerpt, which is checked by its own longest common subsequence.
+through an excerpt, which is checked by its own longest common subsequence, and any item through one
+long run of its words.
 
 The items are the queries. They go to the tasks in blocks of a bounded size, one scan of the corpus
 per block, and no text is shuffled for the search.
@@ -50,8 +51,8 @@ class Search:
     A leak holds ``min_share`` of the item's words in order, or ``min_share_with_answer`` and the
     answer unchanged. An item without an ``answer`` is read as a cloze test: its answer is its last
     ``ending_words`` words. Of a longer item, ``min_share`` of ``excerpt_words`` consecutive words
-    are enough. Items of under ``min_item_words`` words match nothing, because any corpus holds them
-    by chance.
+    are enough, and of any item ``run_words`` consecutive words unchanged. Items of under
+    ``min_item_words`` words match nothing, because any corpus holds them by chance.
 
     A document's passages start every ``document_stride`` words, and at every word for items so
     short that they could fall between two of those. Any ``lookup_words`` consecutive words of an
@@ -68,6 +69,7 @@ class Search:
     item_stride: int = 4
     block_bytes: int = 2 << 20
     lookup_words: int = 5
+    run_words: int = 13
 
 
 def find_leaks(
@@ -207,7 +209,7 @@ class _Queries:
         self.vectors = (space.embed(rows[usable]).T / np.sqrt(filled)).astype(np.float32)
         self.short = words.per_text[self.item] < space.passages.size + search.document_stride
 
-        sizes = np.minimum(words.per_text, search.lookup_words)
+        sizes = np.minimum(words.per_text, min(search.lookup_words, search.run_words))
         sizes[words.per_text < search.min_item_words] = 0
         self.runs = [_Runs(words, size, sizes == size) for size in set(sizes.tolist()) - {0}]
 
@@ -230,6 +232,7 @@ class _Queries:
             grid = length // _PLACES_PER_ITEM + 1
             share, answered = compare(row, item, start - start % grid)
             leaks = answered or share >= self.search.min_share
+            leaks = leaks or self._holds_run(texts[row], item, place, start)
             # No excerpt has more words in common with the text than the whole item has.
             may_hold = round(share * length) / self.search.excerpt_words >= self.search.min_share
             if leaks or (may_hold and self._holds_excerpt(texts[row], item, place, start)):
@@ -250,6 +253,12 @@ class _Queries:
         starts = (at for at, word in enumerate(near) if word == answer[0])
         return share, any(near[at : at + len(answer)] == answer for at in starts)
 
+    def _holds_run(self, text: np.ndarray, item: int, place: int, start: int) -> bool:
+        """Whether the text has ``run_words`` words of the item unchanged, from ``place`` on."""
+        size, at = self.search.run_words, start + place
+        run = self.texts[item][place : place + size]
+        return len(run) == size and text[at : at + size].tolist() == run
+
     def _holds_excerpt(self, text: np.ndarray, item: int, place: int, start: int) -> bool:
         """Whether the text has the part of a long item that surrounds its passage at ``place``."""
         words, size = self.texts[item], self.search.excerpt_words
