@@ -90,9 +90,10 @@ class _ExpectedCounts(RunningSums):
     chances: np.ndarray | None = None
 
     def add(self, scored: FitScores) -> None:
-        vectors, matrix = scored.rows.vectors, scored.rows.panel.matrix
+        vectors, panel = scored.rows.vectors, scored.rows.panel
         if self.chances is None:
-            self.chances = _term_chances(matrix, matrix.sum(axis=0), len(matrix))
+            totals = panel.centroids.row_sums(panel.centroids.weights)
+            self.chances = _term_chances(panel.matrix, totals, panel.width + 1)
         self.n_docs += len(vectors)
         self.n_stored[:, np.unique(vectors.indices)] = 1
         topic_starts = np.arange(len(self.totals)) * self.totals.shape[1]
