@@ -10,6 +10,7 @@ from topicmill.clustering.kmeans import fit
 from topicmill.clustering.model import Model
 from topicmill.clustering.sums import RunningSums
 from topicmill.clustering.training import TrainingSet
+from topicmill.session import MAX_BROADCAST_BYTES
 
 VECTORS = random_vectors(60)
 START = dict(enumerate(VECTORS[:5]))
@@ -47,3 +48,22 @@ def test_a_task_takes_a_wave_a_few_fits_at_a_time(spark, large_set, monkeypatch)
     fits = fit(vector_table(spark, VECTORS), keyed_model(spark, starts), Settings(max_iterations=2))
     for k, start in starts.items():
         assert fits.courses[k].errors == pytest.approx(slow.fit(VECTORS, start, 2).errors)
+
+
+@pytest.fixture
+def blocks_of_two(configure, monkeypatch):
+    """Centroids of 15 positions come two to a block, and a task scores them one by one."""
+    configure(MAX_BROADCAST_BYTES, 0)
+    monkeypatch.setattr("topicmill.clustering.model.MIN_BLOCK_CELLS", 30)
+    monkeypatch.setattr("topicmill.clustering.lanes.PANEL_CELLS", 0)
+
+
+def test_a_fit_in_blocks_stays_off_the_driver(spark, large_set, blocks_of_two):
+    fits = fit(vector_table(spark, VECTORS), model_of(spark, START), Settings(max_iterations=2))
+    assert fits.courses[0].errors == pytest.approx(slow.fit(VECTORS, START, 2).errors)
+
+
+def test_a_fit_in_blocks_judges_ties_by_the_highest_score(spark, large_set, blocks_of_two):
+    start = model_of(spark, {n: {14: 0.5 + step * 7e-10} for n, step in enumerate([0, 1, 0, 2])})
+    fits = fit(vector_table(spark, [{14: 1}]), start, Settings(max_iterations=1))
+    assert_same_rows(fits.model.entries(), [(1, 14, 1.0)])

@@ -140,10 +140,11 @@ def merge_fine_clusters(
 
     # Each centroid is scored like any vector, and only the few close ones leave the task.
     own = from_entries(centroids.withColumnRenamed("cluster_id", "a"), "a")
-    scored = Model.from_entries(centroids).score_all(own, "cosine")
+    scored = model.score_all(own, "cosine")
     rounds_up_to_it = min_cosine - 0.5 * 10**-_DECIMALS
     close = F.filter("cluster_ids", lambda _, place: F.get("scores", place) >= rounds_up_to_it)
     links = scored.select("a", F.explode(close).alias("b")).where(F.col("a") < F.col("b"))
+    links = join_lookup(links, clusters.toDF("b"), ["b"]).select("a", "b")
     roots = materialize(connected_components(links).toDF("cluster_id", "root"))
     names = roots.groupBy("root").agg(F.min("cluster_id").alias("lowest"))
     topics = clusters.join(roots.join(names, "root"), "cluster_id", "left")
