@@ -67,3 +67,11 @@ def test_a_fit_in_blocks_judges_ties_by_the_highest_score(spark, large_set, bloc
     start = model_of(spark, {n: {14: 0.5 + step * 7e-10} for n, step in enumerate([0, 1, 0, 2])})
     fits = fit(vector_table(spark, [{14: 1}]), start, Settings(max_iterations=1))
     assert_same_rows(fits.model.entries(), [(1, 14, 1.0)])
+
+
+def test_a_fit_that_stops_early_keeps_its_centroids(spark, large_set):
+    starts = {1: {0: VECTORS[0]}, 5: START}
+    fits = fit(vector_table(spark, VECTORS), keyed_model(spark, starts), Settings(max_iterations=3))
+    assert [len(course.errors) for course in fits.courses.values()] == [2, 3]
+    mean = slow.means(VECTORS, [0] * len(VECTORS))[0]
+    assert_same_rows(fits.only(1).model.entries().select("term_index", "weight"), mean.items())
