@@ -75,3 +75,12 @@ def test_a_fit_that_stops_early_keeps_its_centroids(spark, large_set):
     assert [len(course.errors) for course in fits.courses.values()] == [2, 3]
     mean = slow.means(VECTORS, [0] * len(VECTORS))[0]
     assert_same_rows(fits.only(1).model.entries().select("term_index", "weight"), mean.items())
+
+
+def test_groups_are_fitted_on_their_own_vectors_off_the_driver(spark, large_set):
+    groups = {3: VECTORS[:20], 8: VECTORS[20:]}
+    starts = {k: dict(enumerate(own[:3])) for k, own in groups.items()}
+    table = vector_table(spark, VECTORS, k=[3] * 20 + [8] * 40)
+    fits = fit(table, keyed_model(spark, starts), Settings(max_iterations=2))
+    for k, own in groups.items():
+        assert fits.courses[k].errors == pytest.approx(slow.fit(own, starts[k], 2).errors)
