@@ -84,3 +84,12 @@ def test_groups_are_fitted_on_their_own_vectors_off_the_driver(spark, large_set)
     fits = fit(table, keyed_model(spark, starts), Settings(max_iterations=2))
     for k, own in groups.items():
         assert fits.courses[k].errors == pytest.approx(slow.fit(own, starts[k], 2).errors)
+
+
+def test_a_cycle_is_found_without_collecting_the_centroids(spark, large_set, monkeypatch):
+    vectors = [dict(enumerate(point)) for point in [(-3, -2), (-4, -1), (-2, -4)]]
+    start, passes, step = dict(enumerate(vectors[:2])), [], TrainingSet.step
+    monkeypatch.setattr(TrainingSet, "step", lambda *a, **kw: passes.append(1) or step(*a, **kw))
+    fits = fit(vector_table(spark, vectors), model_of(spark, start), Settings(max_iterations=41))
+    assert len(passes) < 20
+    assert fits.courses[0].errors == pytest.approx(slow.fit(vectors, start, 41).errors)
