@@ -18,7 +18,7 @@ from pyspark.sql.types import StructField, StructType
 
 from topicmill.clustering import blocks, packing
 from topicmill.clustering.scorer import METRICS, FitScores, Scorer
-from topicmill.functions.batches import lists_by_row
+from topicmill.functions.batches import lists_by_row, releasing_memory
 from topicmill.operators.vector_forms import VECTOR_COLUMNS, from_entries, to_entries
 from topicmill.session import max_broadcast_bytes
 from topicmill.sources.folders import Relay, materialize
@@ -361,6 +361,7 @@ def _share_out(sizes: dict[int, int], capacity: int) -> list[list[int]]:
 def _scoring_task(
     shared: Broadcast, metric: str, compute: Callable, kept: list[str], names: list[str]
 ) -> Callable:
+    @releasing_memory
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = Scorer(shared.value, metric)
         for batch in batches:

@@ -24,7 +24,7 @@ from topicmill.clustering.sums import (
     from_arrow,
     to_arrow,
 )
-from topicmill.functions.batches import regroup
+from topicmill.functions.batches import regroup, releasing_memory, task_memory
 from topicmill.operators.vector_forms import VECTOR_COLUMNS
 from topicmill.sources.folders import Relay
 
@@ -167,8 +167,9 @@ class TrainingSet:
             blocks = self._by_lane(blocks)
 
         def meet(own: pa.Table, centroids: pa.Table) -> pa.Table:
-            fits = unpack_fits(centroids)
-            return task(Lane(own, list(fits), width), fits)
+            with task_memory():
+                fits = pc.unique(centroids["_fit"]).to_pylist()
+                return task(Lane(own, fits, width), unpack_fits(centroids))
 
         return blocks.groupBy("lane").cogroup(copies.groupBy("lane")).applyInArrow(meet, schema)
 
@@ -221,6 +222,7 @@ class TrainingSet:
         return sums
 
 
+@releasing_memory
 def _to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Serialize the rows, shortest first, since equally long ones are scored together."""
     ordered = (
@@ -231,6 +233,7 @@ def _to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _summing_task(shared: Broadcast, metric: str, summing: type, width: int) -> Callable:
+    @releasing_memory
     def sum_clusters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if blocks := list(batches):
             lane = Lane(pa.Table.from_batches(blocks), list(shared.value), width)

@@ -1,7 +1,8 @@
 """Helpers for the Arrow batches that Spark hands to a task."""
 
-from collections.abc import Iterable, Iterator
-from functools import cached_property
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
+from functools import cached_property, wraps
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,34 @@ import pyarrow as pa
 _GATHER_CELLS = 1 << 16
 
 
+@contextmanager
+def task_memory() -> Iterator[None]:
+    """Return the memory that a block has freed to the system when the block ends.
+
+    Spark keeps idle Python workers, and each would hold on to the most that any task of it needed.
+    Arrow's own allocator gives little back, so the block uses that of the system.
+    """
+    usual = pa.default_memory_pool()
+    pa.set_memory_pool(pa.system_memory_pool())
+    try:
+        yield
+    finally:
+        pa.set_memory_pool(usual)
+        usual.release_unused()
+        pa.system_memory_pool().release_unused()
+
+
+def releasing_memory(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """A function from batches to batches that runs within :func:`task_memory`."""
+
+    @wraps(task)
+    def releasing(batches):
+        with task_memory():
+            yield from task(batches)
+
+    return releasing
+
+
 def regroup(batches: Iterable[pa.RecordBatch], target_bytes: int) -> Iterator[pa.RecordBatch]:
     """Join consecutive batches until each holds about ``target_bytes``."""
     pending, size = [], 0

@@ -12,7 +12,7 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from topicmill.functions.batches import lists_by_row
+from topicmill.functions.batches import lists_by_row, releasing_memory
 from topicmill.functions.stemmer import stem
 
 WORD = "[a-z0-9_]+"
@@ -92,6 +92,7 @@ class Analyzer:
         new_reader = self.reader_factory()
 
         @F.arrow_udf("array<string>")
+        @releasing_memory
         def terms(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             reader = new_reader()
             for texts in batches:

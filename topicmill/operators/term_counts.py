@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from topicmill.functions.batches import regroup
+from topicmill.functions.batches import regroup, releasing_memory
 from topicmill.functions.predicates import drop_nulls
 from topicmill.functions.text import Analyzer, TermReader
 from topicmill.operators.joins import copies
@@ -109,6 +109,7 @@ def _partial_counts(
     )
     new_reader = analyzer.reader_factory()
 
+    @releasing_memory
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = new_reader()
         for batch in regroup(batches, _COUNTED_BYTES):

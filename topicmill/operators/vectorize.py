@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicmill.functions.batches import SparseRows, lists_by_row
+from topicmill.functions.batches import SparseRows, lists_by_row, releasing_memory
 from topicmill.functions.predicates import drop_nulls
 from topicmill.functions.text import Analyzer, Occurrences
 from topicmill.functions.vectors import total, unit_length
@@ -48,6 +48,7 @@ class Vectorizer:
         new_reader, shared = self.analyzer.reader_factory(), self._shared
 
         @F.arrow_udf("struct<n_terms: bigint, indices: array<int>, weights: array<double>>")
+        @releasing_memory
         def count_vector(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             reader = new_reader()
             for texts in batches:
