@@ -6,7 +6,7 @@ from tests import brute_force as slow
 from tests.helpers import assert_same_rows, model_of, vector_table
 from tests.test_clustering import random_vectors
 from topicmill.clustering.course import Settings
-from topicmill.clustering.kmeans import fit
+from topicmill.clustering.kmeans import fit, fit_in_stages
 from topicmill.clustering.model import Model
 from topicmill.clustering.sums import RunningSums
 from topicmill.clustering.training import TrainingSet
@@ -93,3 +93,12 @@ def test_a_cycle_is_found_without_collecting_the_centroids(spark, large_set, mon
     fits = fit(vector_table(spark, vectors), model_of(spark, start), Settings(max_iterations=41))
     assert len(passes) < 20
     assert fits.courses[0].errors == pytest.approx(slow.fit(vectors, start, 41).errors)
+
+
+def test_the_centroids_of_a_stage_outlast_the_next(spark, large_set):
+    table, start = vector_table(spark, VECTORS), model_of(spark, START)
+    first, second = fit_in_stages(table, start, Settings(max_iterations=2), 1)
+    means = slow.means(VECTORS, slow.assign(VECTORS, START))
+    entries = [(label, *entry) for label, mean in means.items() for entry in mean.items()]
+    assert_same_rows(first.model.entries().dropna(), entries)
+    assert second.courses[0].errors == pytest.approx(slow.fit(VECTORS, START, 2).errors)
