@@ -102,3 +102,10 @@ def test_the_centroids_of_a_stage_outlast_the_next(spark, large_set):
     entries = [(label, *entry) for label, mean in means.items() for entry in mean.items()]
     assert_same_rows(first.model.entries().dropna(), entries)
     assert second.courses[0].errors == pytest.approx(slow.fit(VECTORS, START, 2).errors)
+
+
+def test_a_group_may_be_missing_from_a_lane_and_have_no_terms(spark, large_set):
+    table = vector_table(spark, [{}, *[{2: 1}] * 9], k=[1] + [2] * 9)
+    start = keyed_model(spark, {1: {0: {}}, 2: {0: {2: 5}}})
+    fits = fit(table, start, Settings(max_iterations=2))
+    assert_same_rows(fits.model.entries(), [(1, 0, None, 0.0), (2, 0, 2, 1.0)])
