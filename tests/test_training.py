@@ -109,3 +109,10 @@ def test_a_group_may_be_missing_from_a_lane_and_have_no_terms(spark, large_set):
     start = keyed_model(spark, {1: {0: {}}, 2: {0: {2: 5}}})
     fits = fit(table, start, Settings(max_iterations=2))
     assert_same_rows(fits.model.entries(), [(1, 0, None, 0.0), (2, 0, 2, 1.0)])
+
+
+def test_a_large_fit_leaves_no_tables_behind(spark, large_set, tmp_path, monkeypatch):
+    paths = (str(tmp_path / str(number)) for number in range(2))
+    monkeypatch.setattr("topicmill.sources.folders.scratch_folder", lambda *_: next(paths))
+    fit(vector_table(spark, VECTORS), model_of(spark, START), Settings(max_iterations=2))
+    assert not list(paths) and not list(tmp_path.iterdir())
