@@ -116,3 +116,9 @@ def test_a_large_fit_leaves_no_tables_behind(spark, large_set, tmp_path, monkeyp
     monkeypatch.setattr("topicmill.sources.folders.scratch_folder", lambda *_: next(paths))
     fit(vector_table(spark, VECTORS), model_of(spark, START), Settings(max_iterations=2))
     assert not list(paths) and not list(tmp_path.iterdir())
+
+
+def test_cosines_count_the_centroid_positions_that_no_vector_has(spark, large_set):
+    start = model_of(spark, {0: {0: 5, 4: 1, 9: 5}, 1: {4: 0.5}})
+    fits = fit(vector_table(spark, [{4: 1}]), start, Settings("cosine", max_iterations=1))
+    assert_same_rows(fits.model.entries(), [(1, 4, 1.0)])
