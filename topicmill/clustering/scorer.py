@@ -15,7 +15,7 @@ METRICS = ("dot", "cosine", "euclidean")
 # Scores this close to the highest one tie, so that floating-point noise never decides a label.
 SCORE_TOLERANCE = 1e-9
 
-_MAX_SCORES_AT_ONCE = 1 << 21
+_MAX_SCORES_AT_ONCE = 1 << 19
 
 
 class Panel:
