@@ -5,8 +5,9 @@ import pytest
 from tests import brute_force as slow
 from tests.helpers import assert_same_rows, model_of, vector_table
 from tests.test_clustering import random_vectors
-from topicmill.clustering.course import Settings
+from topicmill.clustering.course import ConvergenceWarning, Settings
 from topicmill.clustering.kmeans import fit, fit_in_stages
+from topicmill.clustering.mixtures import fit_mixtures
 from topicmill.clustering.model import Model
 from topicmill.clustering.sums import RunningSums
 from topicmill.clustering.training import TrainingSet
@@ -122,3 +123,15 @@ def test_cosines_count_the_centroid_positions_that_no_vector_has(spark, large_se
     start = model_of(spark, {0: {0: 5, 4: 1, 9: 5}, 1: {4: 0.5}})
     fits = fit(vector_table(spark, [{4: 1}]), start, Settings("cosine", max_iterations=1))
     assert_same_rows(fits.model.entries(), [(1, 4, 1.0)])
+
+
+def test_mixtures_off_the_driver_equal_those_by_broadcast(spark, request):
+    counts = [{i: round(5 * weight) + 1 for i, weight in v.items()} for v in VECTORS]
+
+    def topics():
+        with pytest.warns(ConvergenceWarning):
+            return fit_mixtures(vector_table(spark, counts), model_of(spark, START), 1e-4, 2)
+
+    expected = topics().entries().collect()
+    request.getfixturevalue("large_set")
+    assert_same_rows(topics().entries(), expected)

@@ -19,7 +19,7 @@ from topicmill.clustering.model import CENTROID_SCHEMA, Model
 from topicmill.clustering.scorer import FitScores, Panel
 from topicmill.clustering.sums import RunningSums
 from topicmill.clustering.training import TrainingSet
-from topicmill.functions.batches import SparseRows
+from topicmill.functions.batches import SparseRows, releasing_memory
 from topicmill.functions.predicates import drop_nulls
 from topicmill.operators.vector_forms import VECTOR_COLUMNS
 from topicmill.sources.folders import Relay
@@ -49,7 +49,7 @@ def fit_mixtures(
             if training.plan_waves(topics)[1].shapes:
                 topics, loss = _step_in_blocks(training.vectors(), topics, stored)
             else:
-                topics, outcomes = training.step(topics, summing=_ExpectedCounts)
+                topics, outcomes = training.step(topics, summing=_ExpectedCounts, relay=stored)
                 loss = outcomes[0].squares
             if earlier - loss <= tolerance * loss:
                 return topics
@@ -69,12 +69,14 @@ def topic_shares(count_vectors: DataFrame, topics: Model) -> DataFrame:
 
     ``topic_id`` names the topic with the largest share; the lowest id wins a tie.
     """
-    vectors, topic_ids, pieces = _meet(count_vectors.select("doc_id", *VECTOR_COLUMNS), topics)
+    count_vectors = count_vectors.select("doc_id", *VECTOR_COLUMNS)
+    vectors, topic_ids, with_pieces = _meet(count_vectors, topics)
 
+    @releasing_memory
     def infer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch, pieces in with_pieces(batches):
             shares = np.full((len(batch), len(topic_ids)), 1 / len(topic_ids))
-            for rows, _, counts, chances in pieces(batch):
+            for rows, _, counts, chances in pieces:
                 shares[rows] = _shares(counts, chances)
             main = np.take(topic_ids, shares.argmax(axis=1))
             offsets = np.arange(len(batch) + 1, dtype=np.int32) * len(topic_ids)
@@ -107,11 +109,11 @@ class _ExpectedCounts(RunningSums):
 def _step_in_blocks(vectors: DataFrame, topics: Model, stored: Relay) -> tuple[Model, float]:
     """A pass for topics above the broadcast limit, whose expected counts Spark adds up by term."""
     scratch = Relay(topics.spark)
-    vectors, topic_ids, pieces = _meet(vectors, replace(topics, relay=scratch))
+    vectors, topic_ids, with_pieces = _meet(vectors, replace(topics, relay=scratch))
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, indices, counts, chances in pieces(batch):
+        for _, pieces in with_pieces(batches):
+            for _, indices, counts, chances in pieces:
                 parts, loss = _divide(counts, chances)
                 columns = topic_ids, indices[:, :, None], parts, loss / parts.size
                 columns = np.broadcast_arrays(*columns)
@@ -129,10 +131,8 @@ def _step_in_blocks(vectors: DataFrame, topics: Model, stored: Relay) -> tuple[M
     return topics, loss or 0.0
 
 
-def _meet(
-    vectors: DataFrame, topics: Model
-) -> tuple[DataFrame, np.ndarray, Callable[[pa.RecordBatch], Pieces]]:
-    """The vectors, the topics' ids, and how a task gathers the chances of a batch's terms.
+def _meet(vectors: DataFrame, topics: Model) -> tuple[DataFrame, np.ndarray, Callable]:
+    """The vectors, the topics' ids, and how a task pairs each batch with its terms' chances.
 
     Topics within the limit are broadcast. Of larger ones, each vector is given the values it needs.
     """
@@ -142,18 +142,21 @@ def _meet(
     if not topics.plan_waves()[1].shapes:
         shared = topics.broadcast()
 
-        def from_broadcast(batch: pa.RecordBatch) -> Pieces:
-            matrix = Panel(list(shared.value.values())).matrix
-            return SparseRows(batch).gather(_term_chances(matrix, totals, n_terms))
+        def from_broadcast(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+            chances = _term_chances(Panel(list(shared.value.values())).matrix, totals, n_terms)
+            return ((batch, SparseRows(batch).gather(chances)) for batch in batches)
 
         return vectors, topic_ids, from_broadcast
 
-    def from_values(batch: pa.RecordBatch) -> Pieces:
+    def pieces(batch: pa.RecordBatch) -> Pieces:
         for rows, indices, counts, _ in SparseRows(batch).gather(np.zeros((1, len(totals)))):
             values = batch["values"].take(rows).flatten().to_numpy()
             by_term = values.reshape(len(rows), len(totals), -1).swapaxes(1, 2)
             yield rows, indices, counts, _term_chances(by_term, totals, n_terms)
 
+    def from_values(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        return ((batch, pieces(batch)) for batch in batches)
+
     return topics.look_up(vectors), topic_ids, from_values
 
 
