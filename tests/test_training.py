@@ -135,3 +135,11 @@ def test_mixtures_off_the_driver_equal_those_by_broadcast(spark, request):
     expected = topics().entries().collect()
     request.getfixturevalue("large_set")
     assert_same_rows(topics().entries(), expected)
+
+
+def test_a_stored_model_is_refitted_without_being_loaded(spark, large_set, monkeypatch):
+    monkeypatch.setattr("topicmill.clustering.kmeans.MAX_KEPT_ENTRIES", 0)
+    start = model_of(spark, {4: {0: 1}, 9: {1: 1}}).storing()
+    fits = fit(vector_table(spark, [{0: 2}, {1: 3}]), start, Settings(max_iterations=1))
+    assert not fits.model.held
+    assert_same_rows(fits.model.entries(), [(4, 0, 2.0), (9, 1, 3.0)])
