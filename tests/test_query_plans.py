@@ -3,6 +3,7 @@
 import pytest
 
 from topicmill.queries import evaluation, features, ingest, scoring, summaries, text
+from topicmill.queries.tables import Tables
 
 
 def final_plan(table, capsys, mode="simple"):
@@ -56,6 +57,12 @@ def test_wide_columns_are_not_read_without_need(spark, made_up_folder, capsys, q
     assert scans and not any(unread in scan for scan in scans)
 
 
+def test_vectors_are_scaled_in_the_task_that_counts_them(spark, made_up_folder, capsys):
+    tables = Tables(spark, made_up_folder)
+    plan = final_plan(tables.vectorizer.unit_vectors(tables.post_documents()), capsys)
+    assert plan.count("ArrowEvalPython") == 1 and "lambdafunction" not in plan
+
+
 def test_null_filters_reach_the_parquet_reader(spark, made_up_folder, capsys):
     plan = final_plan(summaries.cluster_term_counts(spark, made_up_folder), capsys, "formatted")
     assert "IsNotNull(text)" in plan and "IsNotNull(cluster_id)" in plan

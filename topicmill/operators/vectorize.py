@@ -45,22 +45,15 @@ class Vectorizer:
         """Add ``n_terms``, and the counts of the known ones as ``indices`` and ``weights``."""
         if self._shared is None:
             return self._count_by_join(documents)
-        new_reader, shared = self.analyzer.reader_factory(), self._shared
-
-        @F.arrow_udf("struct<n_terms: bigint, indices: array<int>, weights: array<double>>")
-        @releasing_memory
-        def count_vector(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            reader = new_reader()
-            for texts in batches:
-                yield _count_known_terms(reader.read(texts), shared.value, len(texts))
-
-        counted = documents.withColumn("_vector", count_vector(self.analyzer.task_input("text")))
-        return counted.select(*documents.columns, "_vector.*")
+        return self._count_in_tasks(documents, scaled=False)
 
     def unit_vectors(self, documents: DataFrame, keep_text: bool = False) -> DataFrame:
         """Replace ``text`` by counts scaled to length 1. Without known terms a vector is empty."""
-        counted = self.count_vectors(documents).drop("n_terms", *([] if keep_text else ["text"]))
-        return counted.withColumn("weights", unit_length("weights"))
+        if self._shared is None:
+            vectors = self._count_by_join(documents).withColumn("weights", unit_length("weights"))
+        else:
+            vectors = self._count_in_tasks(documents, scaled=True)
+        return vectors.drop("n_terms", *([] if keep_text else ["text"]))
 
     def name_terms(self, entries: DataFrame) -> DataFrame:
         """Add the ``term`` at each ``term_index`` of this vocabulary; a null index has none."""
@@ -69,6 +62,19 @@ class Vectorizer:
         named = join_skewed(drop_nulls(entries, "term_index"), self.vocabulary, ["term_index"])
         return named.unionByName(entries.where(F.isnull("term_index")), allowMissingColumns=True)
 
+    def _count_in_tasks(self, documents: DataFrame, scaled: bool) -> DataFrame:
+        new_reader, shared = self.analyzer.reader_factory(), self._shared
+
+        @F.arrow_udf("struct<n_terms: bigint, indices: array<int>, weights: array<double>>")
+        @releasing_memory
+        def count_vector(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            reader = new_reader()
+            for texts in batches:
+                yield _count_known_terms(reader.read(texts), shared.value, len(texts), scaled)
+
+        counted = documents.withColumn("_vector", count_vector(self.analyzer.task_input("text")))
+        return counted.select(*documents.columns, "_vector.*")
+
     def _count_by_join(self, documents: DataFrame) -> DataFrame:
         rows = identify_rows(documents.withColumn("_terms", self.analyzer.terms("text")), "_row")
         occurrences = rows.select("_row", F.explode("_terms").alias("term"))
@@ -132,17 +138,24 @@ def vocabulary_coverage(documents: DataFrame, vectorizer: Vectorizer, by: str) -
     return counted.withColumn("unknown_share", F.try_divide("n_unknown", "n_terms"))
 
 
-def _count_known_terms(found: Occurrences, vocabulary: pa.Table, n_rows: int) -> pa.StructArray:
-    places = pc.index_in(found.terms, vocabulary["term"])
-    positions = vocabulary["term_index"].take(places).fill_null(-1).to_numpy()[found.codes]
+def _count_known_terms(
+    found: Occurrences, vocabulary: pa.Table, n_rows: int, scaled: bool
+) -> pa.StructArray:
+    # Without this cut, every batch would build a hash table of the whole vocabulary.
+    needed = vocabulary.filter(pc.is_in(vocabulary["term"], found.terms))
+    places = pc.index_in(found.terms, needed["term"])
+    positions = needed["term_index"].take(places).fill_null(-1).to_numpy()[found.codes]
     pairs = (found.rows << 32 | positions)[positions >= 0]
     pairs, counts = np.unique(pairs, return_counts=True)
     rows, indices = pairs >> 32, pairs.astype(np.int32)
+    weights = counts.astype(np.float64)
+    if scaled:
+        weights /= np.sqrt(np.bincount(rows, weights * weights))[rows]
     return pa.StructArray.from_arrays(
         [
             np.bincount(found.rows, minlength=n_rows),
             lists_by_row(rows, indices, n_rows),
-            lists_by_row(rows, counts.astype(np.float64), n_rows),
+            lists_by_row(rows, weights, n_rows),
         ],
         ["n_terms", *VECTOR_COLUMNS],
     )
