@@ -6,6 +6,7 @@ from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from contextlib import closing
 from dataclasses import dataclass, field, replace
 from functools import cached_property, reduce
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from topicmill.clustering import blocks, packing
+from topicmill.clustering.layout import Layout
 from topicmill.clustering.scorer import METRICS, FitScores, Scorer
 from topicmill.functions.batches import lists_by_row, releasing_memory
 from topicmill.operators.vector_forms import VECTOR_COLUMNS, from_entries, to_entries
@@ -63,6 +65,9 @@ class Model:
     Each fit's centroids, one row for each, are either ``held`` in memory or ``stored`` as a packed
     table in which ``_fit`` stands for the key. A loop can lend the model a ``relay``, in which each
     result that is worked out block by block then replaces the one before.
+
+    A model with a fit per group grows with the data. If it is stored, vectors that name their fit
+    therefore meet it in a shuffle, and the centroids never pass through the driver.
     """
 
     spark: SparkSession
@@ -73,10 +78,11 @@ class Model:
     relay: Relay | None = None
 
     @classmethod
-    def from_entries(cls, entries: DataFrame, key: str | None = None) -> "Model":
+    def from_entries(cls, entries: DataFrame, key: str | None = None, hold: bool = True) -> "Model":
         """Read ``(cluster_id, term_index, weight)`` rows. A null index marks an empty centroid.
 
         A model too large to be held is read twice, so a costly plan is better stored first.
+        Without ``hold``, it goes straight to shared storage whatever its size.
         """
         model = cls(entries.sparkSession, entries.schema[key] if key else None)
         rows = entries.select(
@@ -85,7 +91,7 @@ class Model:
             F.col("term_index").cast("long"),
             F.col("weight").cast("double"),
         )
-        table = collect_if_small(rows, MAX_HELD_ENTRIES)
+        table = collect_if_small(rows, MAX_HELD_ENTRIES) if hold else None
         return model.storing(rows) if table is None else model.holding(_pack_by_fit(table))
 
     @classmethod
@@ -285,14 +291,17 @@ class Model:
         if metric not in METRICS:
             raise ValueError(f"metric must be one of {METRICS}, not {metric!r}")
         waves, too_large = self.plan_waves()
+        rows = self._own_rows(self.with_fit_column(vectors))
+        kept = rows.drop("_fit", *([] if keep_vectors else VECTOR_COLUMNS)).columns
+        in_groups = self.stored is not None and "_fit" in rows.columns and not rows.isStreaming
+        if in_groups and not too_large.shapes:
+            return self._with_key(self._in_groups(rows, kept, added, in_task, metric))
         if len(waves) + len(too_large.shapes) > 1:
             options = added, in_task, merge, metric, keep_vectors
             with closing(self.in_waves(vectors)) as parts:
                 results = [materialize(part._apply(vectors, *options)) for part in parts]
             return reduce(DataFrame.union, results)
 
-        rows = self._own_rows(self.with_fit_column(vectors))
-        kept = rows.drop("_fit", *([] if keep_vectors else VECTOR_COLUMNS)).columns
         if too_large.shapes:
             merged = self._block_by_block(rows.drop("_fit"), added, in_task, merge, metric)
             return self._with_key(merged.select(*kept, "_fit", "_merged.*"))
@@ -301,10 +310,22 @@ class Model:
     def _in_tasks(
         self, rows: DataFrame, kept: list[str], added: str, in_task: Callable, metric: str
     ) -> DataFrame:
-        schema = StructType([*rows.select(kept).schema, *StructType.fromDDL(f"_fit long, {added}")])
+        schema = _scored_schema(rows, kept, added)
         task = _scoring_task(self._shared, metric, in_task, kept, schema.names)
         return rows.mapInArrow(task, schema)
 
+    def _in_groups(
+        self, rows: DataFrame, kept: list[str], added: str, in_task: Callable, metric: str
+    ) -> DataFrame:
+        """Sort each fit's centroids in ahead of its rows. A task holds one fit at a time."""
+        layout, schema = Layout(rows, self.shapes), _scored_schema(rows, kept, added)
+        centroids = self.packed().select("_fit", F.struct(*packing.PACKED.names).alias("_centroid"))
+        copies = layout.copies(centroids, "_lane")
+        both = layout.vectors("_lane").unionByName(copies, allowMissingColumns=True)
+        lanes = both.repartitionById(layout.n_lanes, "_lane")
+        task = _group_scoring_task(metric, in_task, kept, schema.names)
+        return lanes.sortWithinPartitions("_fit", F.isnull("_centroid")).mapInArrow(task, schema)
+
     def _block_by_block(
         self, rows: DataFrame, added: str, in_task: Callable, merge: Callable, metric: str
     ) -> DataFrame:
@@ -358,6 +379,19 @@ def _share_out(sizes: dict[int, int], capacity: int) -> list[list[int]]:
     return sorted(sorted(fits) for _, fits in groups if fits)
 
 
+def _scored_schema(rows: DataFrame, kept: list[str], added: str) -> StructType:
+    return StructType([*rows.select(kept).schema, *StructType.fromDDL(f"_fit long, {added}")])
+
+
+def _scored(
+    scorer: Scorer, batch: pa.RecordBatch, compute: Callable, kept: list[str], names: list[str]
+) -> Iterator[pa.RecordBatch]:
+    for scored in scorer.score(batch):
+        rows = scored.rows.batch
+        added = [np.full(len(rows), scored.fit), *compute(scored)]
+        yield pa.record_batch([*rows.select(kept).columns, *added], names)
+
+
 def _scoring_task(
     shared: Broadcast, metric: str, compute: Callable, kept: list[str], names: list[str]
 ) -> Callable:
@@ -365,14 +399,40 @@ def _scoring_task(
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = Scorer(shared.value, metric)
         for batch in batches:
-            for scored in scorer.score(batch):
-                rows = scored.rows.batch
-                added = [np.full(len(rows), scored.fit), *compute(scored)]
-                yield pa.record_batch([*rows.select(kept).columns, *added], names)
+            yield from _scored(scorer, batch, compute, kept, names)
+
+    return score
+
+
+def _group_scoring_task(
+    metric: str, compute: Callable, kept: list[str], names: list[str]
+) -> Callable:
+    @releasing_memory
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, pieces in groupby(_cut_by_fit(batches), lambda piece: piece["_fit"][0].as_py()):
+            centroids, scorer = [], None
+            for piece in pieces:
+                if n_centroids := len(piece) - piece["_centroid"].null_count:
+                    packed = piece["_centroid"].slice(0, n_centroids)
+                    centroids.append(pa.RecordBatch.from_struct_array(packed))
+                if n_centroids == len(piece):
+                    continue
+                if scorer is None:
+                    scorer = Scorer(packing.unpack_fits(pa.Table.from_batches(centroids)), metric)
+                rows = piece.slice(n_centroids).drop_columns(["_centroid"])
+                yield from _scored(scorer, rows, compute, kept, names)
 
     return score
 
 
+def _cut_by_fit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches that are sorted by ``_fit``, in pieces that have one fit each."""
+    for batch in batches:
+        fits = batch["_fit"].to_numpy()
+        _, starts, sizes = np.unique(fits, return_index=True, return_counts=True)
+        yield from map(batch.slice, starts, sizes)
+
+
 def _pack_by_fit(entries: pa.Table) -> dict[int, pa.RecordBatch]:
     """Turn ``(_fit, cluster_id, term_index, weight)`` rows into one row per centroid and fit."""
     order = [(name, "ascending") for name in ("_fit", "cluster_id", "term_index")]

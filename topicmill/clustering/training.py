@@ -2,7 +2,7 @@
 
 import hashlib
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import groupby
 
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicmill.clustering.lanes import BLOCK_SCHEMA, Lane, from_blocks, to_blocks
+from topicmill.clustering.layout import Layout
 from topicmill.clustering.model import Model, Shape
 from topicmill.clustering.packing import PACKED, PACKED_SCHEMA, pack_fits, unpack_fits
 from topicmill.clustering.sums import (
@@ -55,6 +56,7 @@ class TrainingSet:
 
     The vectors are cached as compressed Arrow blocks, so a pass hands them to NumPy without
     converting rows. The cache keeps its lineage: a lost executor's blocks are computed again.
+    In all but a small set, vectors that name their fit lie together with the others of that fit.
     """
 
     def __init__(self, vectors: DataFrame, start: Model):
@@ -67,8 +69,14 @@ class TrainingSet:
             raise ValueError("there are no vectors to cluster")
         self.width = (last_index or 0) + 1
         self.is_small = self.n_entries <= SMALL_SET_ENTRIES
-        self._n_lanes = self._count_lanes(start)
-        rows = start.with_fit_column(vectors).repartition(self._n_lanes)
+        in_groups = bool(own_fit) and not self.is_small
+        self._n_lanes = self._count_lanes(start, in_groups)
+        rows = start.with_fit_column(vectors)
+        self._layout = Layout(rows, start.shapes, self._n_lanes) if in_groups else None
+        if in_groups:
+            rows = self._layout.vectors("lane").repartitionById(self._n_lanes, "lane").drop("lane")
+        else:
+            rows = rows.repartition(self._n_lanes)
         self._schema = rows.schema
         blocks = rows.mapInArrow(_to_blocks, BLOCK_SCHEMA)
         self._blocks = (blocks if self.is_small else self._by_lane(blocks)).persist()
@@ -114,7 +122,8 @@ class TrainingSet:
         shared = wave.broadcast()
         try:
             task = _summing_task(shared, metric, summing, self.width)
-            collected = self._merged(self._blocks.mapInArrow(task, SUMS_SCHEMA), wave).toArrow()
+            by_lane = self._blocks.mapInArrow(task, SUMS_SCHEMA)
+            collected = self._merged(by_lane, self._n_lanes, wave).toArrow()
         finally:
             shared.destroy()
 
@@ -142,29 +151,38 @@ class TrainingSet:
     def _cells(self, model: Model) -> int:
         return sum(shape.clusters for shape in model.shapes.values()) * self.width
 
-    def _count_lanes(self, start: Model) -> int:
+    def _count_lanes(self, start: Model, in_groups: bool) -> int:
         """Size the tasks by their entries, so that each outweighs its centroids and its sums.
 
         Concurrent waves share the cores, so they need fewer lanes and copies of their centroids.
+        That does not hold ``in_groups``, where each wave has lanes of its own.
         """
         cores = start.spark.sparkContext.defaultParallelism
         n_waves = min(MAX_CONCURRENT_WAVES, len(self.plan_waves(start)[0]))
-        if n_waves > 1 and not self.is_small:
+        if n_waves > 1 and not self.is_small and not in_groups:
             cores = cores // n_waves + 1
         if self.n_entries > cores * TASK_ENTRIES:
             return min(self.n_rows, cores * math.ceil(self.n_entries / (cores * TASK_ENTRIES)))
         task_entries = max(_MIN_TASK_ENTRIES, min(self._cells(start), _MIN_WAVE_CELLS) // 8)
         return min(cores, self.n_entries // task_entries + 1)
 
+    def _lanes_of(self, model: Model) -> Sequence[int]:
+        return range(self._n_lanes) if self._layout is None else self._layout.lanes_of(model.shapes)
+
     def _by_lane(self, rows: DataFrame) -> DataFrame:
         return rows.repartitionById(self._n_lanes, "lane").sortWithinPartitions("lane")
 
     def _meet(self, blocks: DataFrame, model: Model, task: Callable, schema: str) -> DataFrame:
-        """Run ``task`` on each lane with a copy of the centroids. Cached lanes do not move."""
-        every_lane, width = F.explode(F.sequence(F.lit(0), F.lit(self._n_lanes - 1))), self.width
-        copies = self._by_lane(model.packed().withColumn("lane", every_lane))
+        """Run ``task`` on each lane with a copy of its centroids. Cached lanes do not move."""
         if self.is_small or blocks is not self._blocks:
             blocks = self._by_lane(blocks)
+        if self._layout is None:
+            every_lane = F.explode(F.sequence(F.lit(0), F.lit(self._n_lanes - 1)))
+            copies = model.packed().withColumn("lane", every_lane)
+        else:
+            copies = self._layout.copies(model.packed(), "lane")
+            blocks = blocks.where(F.col("lane").isin(self._lanes_of(model)))
+        copies, width = self._by_lane(copies), self.width
 
         def meet(own: pa.Table, centroids: pa.Table) -> pa.Table:
             with task_memory():
@@ -177,7 +195,7 @@ class TrainingSet:
         self, sums: DataFrame, model: Model, relay: Relay
     ) -> tuple[Model, dict[int, Outcome]]:
         """Store the clusters' means, and collect only a few numbers about each."""
-        width = self.width
+        n_lanes, width = max(1, len(self._lanes_of(model))), self.width
 
         def mean(lanes: pa.Table) -> pa.Table:
             total = add_up(from_arrow(lanes), width)
@@ -188,7 +206,7 @@ class TrainingSet:
                 row = row.append_column(name, [[getattr(outcome, name)]])
             return row.append_column("digest", [[digest]])
 
-        clusters = self._merged(sums).repartition(self._n_lanes, "fit", "cluster_id")
+        clusters = self._merged(sums, n_lanes).repartition(n_lanes, "fit", "cluster_id")
         means = relay.store(clusters.groupBy("fit", "cluster_id").applyInArrow(mean, _MEANS_SCHEMA))
         shapes, outcomes = {}, {}
         for fit, own in groupby(sorted(means.drop(*VECTOR_COLUMNS).collect()), lambda row: row[0]):
@@ -200,12 +218,12 @@ class TrainingSet:
         stored = means.select(PACKED.names)
         return Model(model.spark, model.key, stored=stored, stored_shapes=shapes), outcomes
 
-    def _merged(self, sums: DataFrame, collected: Model | None = None) -> DataFrame:
+    def _merged(self, sums: DataFrame, n_lanes: int, collected: Model | None = None) -> DataFrame:
         """Merge each cluster's sums up a tree, so that no task gets more than a few of them.
 
         The sums of a model that is to be ``collected`` are merged until that is safe.
         """
-        n_lanes, width = self._n_lanes, self.width
+        width = self.width
 
         def merge(lanes: pa.Table) -> pa.Table:
             total = add_up(from_arrow(lanes), width)

@@ -63,7 +63,7 @@ def track_topics(
     alive = materialize(centroids.join(sizes, ["month", "cluster_id"]))
     topics = from_entries(alive.withColumnRenamed("cluster_id", "own"), "month", "own", "n_docs")
     looking_back = topics.withColumn("month", F.col("month") - 1)
-    nearest = Model.from_entries(alive, "month").label(looking_back, "cosine")
+    nearest = Model.from_entries(alive, "month", hold=False).label(looking_back, "cosine")
     links = nearest.select((F.col("month") + 1).alias("month"), "own", "cluster_id", "score")
     linked = topics.drop(*VECTOR_COLUMNS).join(links, ["month", "own"], "left")
 
