@@ -110,14 +110,14 @@ def average(clusters: Sequence[ClusterSums]) -> tuple[pa.RecordBatch, Outcome]:
     The full error is the members' squares less ``mean * total``. Each member without an entry at a
     position has ``mean ** 2`` of it, which the error over stored entries leaves out.
     """
-    indices, means, sse, full_sse = [], [], 0.0, 0.0
+    indices, means, sse, full_sse = [], [], [], []
     for cluster in clusters:
         entries = np.frombuffer(cluster.entries, _ENTRY)
         mean = entries["total"] / cluster.n_docs
         error = cluster.squares - (mean * entries["total"]).sum()
         where_absent = (mean * mean * (cluster.n_docs - entries["n_stored"])).sum()
-        full_sse += max(0.0, float(error))
-        sse += max(0.0, float(error - where_absent))
+        full_sse.append(max(0.0, float(error)))
+        sse.append(max(0.0, float(error - where_absent)))
         indices.append(entries["index"].copy())
         means.append(mean)
     centroids = pa.record_batch(
@@ -128,7 +128,7 @@ def average(clusters: Sequence[ClusterSums]) -> tuple[pa.RecordBatch, Outcome]:
         }
     )
     squares = math.fsum(cluster.squares for cluster in clusters)
-    return centroids, Outcome(sse, full_sse, len(clusters), squares)
+    return centroids, Outcome(math.fsum(sse), math.fsum(full_sse), len(clusters), squares)
 
 
 def _pack(n_stored: np.ndarray, totals: np.ndarray, terms: np.ndarray | None = None) -> bytes:

@@ -35,6 +35,8 @@ MAX_COLLECTED_ENTRIES = 1 << 22
 
 # Up to this many entries of vectors, collecting their sums is quicker than storing the centroids.
 SMALL_SET_ENTRIES = 1 << 20
+# Once all its passes together have collected this much, a small set stores its centroids too.
+MAX_COLLECTED_BYTES = 1 << 28
 
 # Waves run as concurrent Spark jobs, so that one's scheduling overlaps with another's tasks.
 MAX_CONCURRENT_WAVES = 8
@@ -69,6 +71,7 @@ class TrainingSet:
             raise ValueError("there are no vectors to cluster")
         self.width = (last_index or 0) + 1
         self.is_small = self.n_entries <= SMALL_SET_ENTRIES
+        self._collected_bytes: list[int] = []
         in_groups = bool(own_fit) and not self.is_small
         self._n_lanes = self._count_lanes(start, in_groups)
         rows = start.with_fit_column(vectors)
@@ -114,8 +117,10 @@ class TrainingSet:
 
         With a ``relay``, the centroids of all but a small set stay off the driver: executors store
         them there, in place of those before, and deal them out to the lanes for the next pass.
+        A small set goes on in that way after ``MAX_COLLECTED_BYTES``, with the same results.
         """
-        if relay is not None and not self.is_small:
+        may_collect = self.is_small and sum(self._collected_bytes) < MAX_COLLECTED_BYTES
+        if relay is not None and not may_collect:
             task = partial(_lane_sums, metric=metric, summing=summing)
             return self._averaged(self._meet(self._blocks, wave, task, SUMS_SCHEMA), wave, relay)
 
@@ -126,6 +131,7 @@ class TrainingSet:
             collected = self._merged(by_lane, self._n_lanes, wave).toArrow()
         finally:
             shared.destroy()
+        self._collected_bytes.append(collected.nbytes)
 
         centroids, outcomes = {}, {}
         for fit, sums in groupby(from_arrow(collected), lambda row: row.fit):
@@ -208,7 +214,7 @@ class TrainingSet:
             _, ids, widths, sse, full_sse, squares, digests = zip(*own)
             shapes[fit] = Shape(len(ids), max(widths))
             outcomes[fit] = Outcome(
-                sum(sse), sum(full_sse), len(ids), math.fsum(squares), b"".join(digests)
+                math.fsum(sse), math.fsum(full_sse), len(ids), math.fsum(squares), b"".join(digests)
             )
         stored = means.select(PACKED.names)
         return Model(model.spark, model.key, stored=stored, stored_shapes=shapes), outcomes
